@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import dimensions, facts, reports, staging
+from carelake.plans import analyses, diagnostics, dimensions, facts, metrics, quality, reports, staging
 from carelake.plans.marts import shared_marts
 from carelake.sources import raw as raw_io
 
@@ -209,3 +209,185 @@ def table_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _m(spark, raw_dir)
     return raw_io.table_row_counts({ds: m.loaded(ds) for ds in ("ipps_charges", "hospital_general_info",
                                                                "readmissions")})
+
+
+# -- intermediate metrics ----------------------------------------------------
+def int_charges_quality_merged(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    return metrics.int_charges_quality_merged(m.stg_charges, m.stg_hospitals)
+
+
+def hospital_cost_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _m(spark, raw_dir).cost_totals
+
+
+def state_cost_statistics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return metrics.state_cost_statistics(_m(spark, raw_dir).cost_totals)
+
+
+def hospital_readmission_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _m(spark, raw_dir).readmission_totals
+
+
+def state_readmission_statistics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return metrics.state_readmission_statistics(_m(spark, raw_dir).readmission_totals)
+
+
+def int_hospital_cost_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _m(spark, raw_dir).hospital_cost_metrics
+
+
+def int_readmission_analysis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _m(spark, raw_dir).readmission_analysis
+
+
+# -- analyses ----------------------------------------------------------------
+def cost_quality_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    return analyses.cost_quality_correlation(m.hospital_summary, m.current_hospitals)
+
+
+def cost_quality_correlation_corrected(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    return analyses.cost_quality_correlation(m.hospital_summary, m.current_hospitals, corrected=True)
+
+
+def ownership_statistics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    return analyses.ownership_statistics(m.hospital_summary, m.current_hospitals)
+
+
+def ownership_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    return analyses.ownership_impact(analyses.ownership_statistics(m.hospital_summary, m.current_hospitals))
+
+
+def geographic_efficiency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analyses.geographic_efficiency(_m(spark, raw_dir).state_summary)
+
+
+# -- diagnostics -------------------------------------------------------------
+def orphan_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    return diagnostics.orphan_status(m.fct_charges, m.dim_hospitals)
+
+
+def orphan_source_trace(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    return diagnostics.orphan_source_trace(m.fct_charges, m.stg_hospitals)
+
+
+def key_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    return diagnostics.key_coverage(m.fct_charges, m.dim_hospitals)
+
+
+def null_key_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return diagnostics.null_key_rate(_m(spark, raw_dir).fct_charges)
+
+
+def sample_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    loaded = {ds: m.loaded(ds) for ds in ("ipps_charges", "hospital_general_info", "readmissions")}
+    return diagnostics.sample_rows(loaded, m.fct_charges)
+
+
+# -- data quality ------------------------------------------------------------
+def validate_charge_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    stored = quality.store_validation_results(m.charge_suite_results, m.path("validation_results"),
+                                              m.run_id, m.as_of)
+    return stored.where(stored["run_id"] == m.run_id).select(*quality.RESULT_COLUMNS)
+
+
+def store_validation_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    return quality.store_validation_results(m.charge_suite_results, m.path("validation_results"), m.run_id, m.as_of)
+
+
+def validation_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.validation_summary(_m(spark, raw_dir).charge_suite_results)
+
+
+def quality_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    card = m.keep("quality_scorecard", quality.quality_scorecard(
+        m.charge_suite_results, "marts_charges_suite", m.as_of))
+    quality.write_scorecard(card, m.path("quality_scorecard_json"))
+    return card
+
+
+def quality_category_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.quality_category_scores(_m(spark, raw_dir).charge_suite_results)
+
+
+def profile_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.profile_columns(_m(spark, raw_dir).fct_charges)
+
+
+def validate_profile_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.validate_profile_checks(_m(spark, raw_dir).fct_charges)
+
+
+def assert_business_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    return quality.assert_business_rules(m.fct_charges, m.fct_readmissions)
+
+
+def assert_positive_charges(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.assert_positive_charges(_m(spark, raw_dir).fct_charges)
+
+
+def assert_readmission_ratio_valid(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.assert_readmission_ratio_valid(_m(spark, raw_dir).fct_readmissions)
+
+
+def assert_valid_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.assert_valid_ratings(_m(spark, raw_dir).dim_hospitals)
+
+
+def orphan_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    return quality.orphan_foreign_keys([
+        ("fct_inpatient_charges", m.fct_charges, "hospital_key", m.dim_hospitals, "hospital_key"),
+        ("fct_inpatient_charges", m.fct_charges, "drg_key", m.dim_drg_codes, "drg_key"),
+        ("fct_readmissions", m.fct_readmissions, "hospital_key", m.dim_hospitals, "hospital_key"),
+        ("fct_hospital_summary", m.hospital_summary, "hospital_key", m.dim_hospitals, "hospital_key"),
+    ])
+
+
+def duplicate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    return quality.duplicate_keys([
+        ("stg_hospitals", m.stg_hospitals, "facility_id"),
+        ("dim_hospitals", m.dim_hospitals, "hospital_key"),
+        ("dim_drg_codes", m.dim_drg_codes, "drg_key"),
+        ("dim_drg_codes", m.dim_drg_codes, "drg_code"),
+        ("dim_geography", m.dim_geography, "geography_key"),
+        ("dim_dates", m.dim_dates, "date_key"),
+        ("fct_inpatient_charges", m.fct_charges, "charge_key"),
+        ("fct_readmissions", m.fct_readmissions, "readmission_key"),
+        ("fct_hospital_summary", m.hospital_summary, "hospital_key"),
+        ("fct_state_summary", m.state_summary, "state_summary_key"),
+    ])
+
+
+def run_model_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    return quality.run_model_tests({
+        "ipps_charges": m.loaded("ipps_charges"),
+        "stg_ipps_charges": m.stg_charges,
+        "stg_hospitals": m.stg_hospitals,
+        "stg_readmissions": m.stg_readmissions,
+        "int_charges_quality_merged": metrics.int_charges_quality_merged(m.stg_charges, m.stg_hospitals),
+        "int_hospital_cost_metrics": m.hospital_cost_metrics,
+        "int_readmission_analysis": m.readmission_analysis,
+        "dim_hospitals": m.dim_hospitals,
+        "dim_drg_codes": m.dim_drg_codes,
+        "dim_geography": m.dim_geography,
+        "dim_dates": m.dim_dates,
+        "fct_inpatient_charges": m.fct_charges,
+        "fct_readmissions": m.fct_readmissions,
+        "fct_hospital_summary": m.hospital_summary,
+        "fct_state_summary": m.state_summary,
+    })

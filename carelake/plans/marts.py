@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.aggregates import sized_broadcast
-from carelake.plans import dimensions, facts, staging, summaries
+from carelake.plans import dimensions, facts, metrics, quality, staging, summaries
 from carelake.sources import raw as raw_io
 
 # Dimensions at or below this many rows are broadcast to the fact scans.
@@ -66,6 +66,16 @@ class Marts:
         self._kept[name] = df
         return df
 
+    def path(self, name: str) -> str:
+        """A folder for a job's own output next to the materialized marts."""
+        root = self.store or f"{checkpoint_root(self.spark)}/carelake-output"
+        return f"{root}/{name}"
+
+    @property
+    def run_id(self) -> str:
+        t = self.as_of
+        return "run-" + (t.strftime("%Y%m%dT%H%M%S") if hasattr(t, "strftime") else str(t))
+
     def small(self, df: DataFrame) -> DataFrame:
         """Broadcast a materialized dimension when its row count is under the bound."""
         return sized_broadcast(df, self.broadcast_max_rows) if self.store else df
@@ -152,6 +162,30 @@ class Marts:
             self.hospital_summary, self.dim_hospitals, self.dim_geography))
 
 
+    # -- intermediate metrics and validation ------------------------------
+    @cached_property
+    def cost_totals(self) -> DataFrame:
+        return self.keep("hospital_cost_totals", metrics.hospital_cost_totals(self.stg_charges))
+
+    @cached_property
+    def readmission_totals(self) -> DataFrame:
+        return self.keep("hospital_readmission_totals", metrics.hospital_readmission_totals(self.stg_readmissions))
+
+    @cached_property
+    def hospital_cost_metrics(self) -> DataFrame:
+        return self.keep("int_hospital_cost_metrics", metrics.int_hospital_cost_metrics(
+            self.cost_totals, metrics.state_cost_statistics(self.cost_totals)))
+
+    @cached_property
+    def readmission_analysis(self) -> DataFrame:
+        return self.keep("int_readmission_analysis", metrics.int_readmission_analysis(
+            self.readmission_totals, metrics.state_readmission_statistics(self.readmission_totals)))
+
+    @cached_property
+    def charge_suite_results(self) -> DataFrame:
+        return self.keep("charge_suite_results", quality.validate_charge_suite(self.fct_charges))
+
+
 _SHARED: dict[tuple, Marts] = {}
 
 

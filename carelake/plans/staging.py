@@ -7,6 +7,8 @@ column the caller does not use.  No row is deduplicated here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def stg_ipps_charges(loaded: DataFrame) -> DataFrame:
     return loaded.where(F.col("rndrng_prvdr_ccn").isNotNull() & F.col("drg_cd").isNotNull()).select(*cols)
 
 
-def stg_hospitals(loaded: DataFrame, corrected: bool = False) -> DataFrame:
+def stg_hospitals(loaded: DataFrame, corrected: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Hospital records with ownership classified and yes/no and rating fields normalised (P12).
 
     ``corrected`` tests non-profit before the PROFIT substring and reads
@@ -61,7 +63,7 @@ def stg_hospitals(loaded: DataFrame, corrected: bool = False) -> DataFrame:
         else:
             e = v
         cols.append(e.alias(staged))
-    return loaded.where(F.col("facility_id").isNotNull()).select(*cols)
+    return loaded.where(F.col("facility_id").isNotNull()).select(*cols, *keep)
 
 
 def stg_readmissions(loaded: DataFrame) -> DataFrame:

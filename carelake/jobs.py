@@ -9,11 +9,16 @@ one materialized set of marts (see :func:`carelake.plans.marts.shared_marts`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.plans import analyses, diagnostics, dimensions, facts, metrics, quality, reports, staging
-from carelake.plans.marts import shared_marts
+from carelake.plans import history, star
+from carelake.plans.marts import checkpoint_root, default_store, shared_marts
+from carelake.sources import bronze, landings
 from carelake.sources import raw as raw_io
 
+DATASETS = ("ipps_charges", "hospital_general_info", "readmissions")
+
 
 def _m(spark: SparkSession, raw_dir: str):
     return shared_marts(spark, raw_dir)
@@ -391,3 +396,91 @@ def run_model_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
         "fct_hospital_summary": m.hospital_summary,
         "fct_state_summary": m.state_summary,
     })
+
+
+# -- loading and publication -------------------------------------------------
+def load_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load the three landings: bronze copies, quarantined rejects, a manifest, and load counts."""
+    m = _m(spark, raw_dir)
+    root = m.path("lake")
+    out = None
+    for ds in DATASETS:
+        landed = m.landed(ds)
+        bronze.land_bronze(raw_io.load_dataset(landed, ds), root, ds, m.as_of)
+        bronze.quarantine(raw_io.split_load_rejects(landed, ds), root, ds)
+        counts = raw_io.load_counts(landed, ds)
+        out = counts if out is None else out.unionByName(counts)
+    bronze.write_manifest(bronze.load_manifest({ds: m.landed(ds) for ds in DATASETS}), root)
+    return out
+
+
+def land_bronze(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    return bronze.land_bronze(m.loaded("ipps_charges"), m.path("lake"), "ipps_charges", m.as_of)
+
+
+def load_manifest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    manifest = m.keep("load_manifest", bronze.load_manifest({ds: m.landed(ds) for ds in DATASETS}))
+    bronze.write_manifest(manifest, m.path("lake"))
+    return manifest
+
+
+def build_star_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    root = f"{checkpoint_root(spark)}/carelake-warehouse/{default_store(spark, raw_dir).rsplit('/', 1)[-1]}"
+    return star.build_star_schema(spark, raw_dir, root, as_of=m.as_of)
+
+
+# -- hospital history --------------------------------------------------------
+def _landing_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{raw_dir.rstrip('/')}/hospital_info_landings.parquet")
+
+
+def ingest_hospital_landings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Parse the earlier monthly hospital files; write parsed rows per landing and quarantine rejects."""
+    m = _m(spark, raw_dir)
+    lines = _landing_lines(spark, raw_dir)
+    parsed = landings.ingest_hospital_landings(lines)
+    parsed.write.mode("overwrite").partitionBy("_source_file").parquet(m.path("hospital_landings_parsed"))
+    landings.landing_rejects(lines).write.mode("overwrite").parquet(m.path("hospital_landings_quarantine"))
+    return spark.read.parquet(m.path("hospital_landings_parsed")).select(*parsed.columns)
+
+
+def _all_hospital_landings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    earlier = landings.ingest_hospital_landings(_landing_lines(spark, raw_dir)).drop("line_number")
+    return earlier.unionByName(m.loaded("hospital_general_info"))
+
+
+def _snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    if "snapshot_hospitals" in m._kept:
+        return m._kept["snapshot_hospitals"]
+    rows = history.staged_landing_rows(_all_hospital_landings(spark, raw_dir))
+    store = history.SnapshotStore(spark, m.path("hospitals_snapshot"))
+    times = sorted(r["landed_at"] for r in rows.select("landed_at").distinct().collect())
+    last = store.last_applied()
+    state = store.latest()
+    for t in times:
+        if last is None or t.replace(tzinfo=None) > last:
+            state = store.apply(rows.where(rows["landed_at"] == t), t)
+    m._kept["snapshot_hospitals"] = state
+    return state
+
+
+def snapshot_hospitals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _snapshot(spark, raw_dir).select(*history.VERSION_COLUMNS)
+
+
+def dim_hospitals_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return history.dim_hospitals_history(_snapshot(spark, raw_dir))
+
+
+def snapshot_as_of(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return history.snapshot_as_of(_snapshot(spark, raw_dir), _m(spark, raw_dir).as_of)
+
+
+def snapshot_change_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    times = _all_hospital_landings(spark, raw_dir).select(F.col("_loaded_at").alias("landed_at")).distinct()
+    return history.snapshot_change_counts(_snapshot(spark, raw_dir), times)

@@ -23,7 +23,7 @@ HOSPITAL_COUNT_COLUMNS = [
 ]
 
 
-def stg_ipps_charges(loaded: DataFrame) -> DataFrame:
+def stg_ipps_charges(loaded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Charge records with money and counts parsed; rows without hospital id or DRG dropped (P11)."""
     names = schemas.staged_names("ipps_charges")
     money = {"avg_submtd_cvrd_chrg", "avg_tot_pymt_amt", "avg_mdcr_pymt_amt"}
@@ -35,7 +35,7 @@ def stg_ipps_charges(loaded: DataFrame) -> DataFrame:
             cols.append(C.parse_amount(raw).alias(staged))
         else:
             cols.append(F.col(raw).alias(staged))
-    return loaded.where(F.col("rndrng_prvdr_ccn").isNotNull() & F.col("drg_cd").isNotNull()).select(*cols)
+    return loaded.where(F.col("rndrng_prvdr_ccn").isNotNull() & F.col("drg_cd").isNotNull()).select(*cols, *keep)
 
 
 def stg_hospitals(loaded: DataFrame, corrected: bool = False, keep: Sequence[str] = ()) -> DataFrame:
@@ -66,7 +66,7 @@ def stg_hospitals(loaded: DataFrame, corrected: bool = False, keep: Sequence[str
     return loaded.where(F.col("facility_id").isNotNull()).select(*cols, *keep)
 
 
-def stg_readmissions(loaded: DataFrame) -> DataFrame:
+def stg_readmissions(loaded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Readmission records: N/A as missing, counts rounded, lenient month/day/year dates (P13)."""
     return loaded.where(F.col("facility_id").isNotNull() & F.col("measure_name").isNotNull()).select(
         F.col("facility_name"),
@@ -81,4 +81,5 @@ def stg_readmissions(loaded: DataFrame) -> DataFrame:
         C.parse_rounded("number_of_readmissions").alias("number_of_readmissions"),
         C.parse_mdy("start_date").alias("start_date"),
         C.parse_mdy("end_date").alias("end_date"),
+        *keep,
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carelake.plans import analyses, diagnostics, dimensions, facts, metrics, quality, reports, staging
 from carelake.plans import history, star
-from carelake.plans.marts import checkpoint_root, default_store, shared_marts
+from carelake.plans.marts import adopt_marts, checkpoint_root, default_store, shared_marts
 from carelake.sources import bronze, landings
 from carelake.sources import raw as raw_io
 
@@ -87,7 +87,7 @@ def fct_readmissions(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fct_readmissions_stable_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _m(spark, raw_dir)
     return facts.fct_readmissions(m.deduped_readmissions, m.dim_hospitals, m.dim_geography, stable_keys=True,
-                                  broadcast_max_rows=m.broadcast_max_rows)
+                                  lookup=m.small)
 
 
 def fct_hospital_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -427,9 +427,11 @@ def load_manifest(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
-    m = _m(spark, raw_dir)
+    """Rebuild and publish every mart; later jobs of this application read the published tables."""
     root = f"{checkpoint_root(spark)}/carelake-warehouse/{default_store(spark, raw_dir).rsplit('/', 1)[-1]}"
-    return star.build_star_schema(spark, raw_dir, root, as_of=m.as_of)
+    built, counts = star.build_star_schema(spark, raw_dir, root, as_of=_m(spark, raw_dir).as_of)
+    adopt_marts(spark, raw_dir, built)
+    return counts
 
 
 # -- hospital history --------------------------------------------------------

@@ -15,18 +15,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.ordering import null_safe_join, with_positions
+from carelake.operators.ordering import fits_one_task, null_safe_join, with_positions
 
 
 def group_percentiles(df: DataFrame, keys: Sequence[str], value: str,
-                      percentiles: dict[str, float]) -> DataFrame:
+                      percentiles: dict[str, float], one_task: bool | None = None) -> DataFrame:
     """Exact continuous percentiles (linear interpolation) of ``value`` per group.
 
     Returns one row per group that has at least one non-NULL value, with the
-    group keys and one double column per entry of ``percentiles``.
+    group keys and one double column per entry of ``percentiles``.  When the
+    whole input is small enough for one task (so no group can outgrow a task's
+    memory), Spark's exact ``percentile`` aggregate is used directly.
     """
     keys = list(keys)
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    if one_task if one_task is not None else fits_one_task(vals):
+        return vals.groupBy(*keys).agg(*[F.percentile("_v", float(p)).alias(name)
+                                         for name, p in percentiles.items()])
     pos = with_positions(vals, [(k, True) for k in keys] + [("_v", True)], name="_pos").drop("_total")
     groups = pos.groupBy(*keys).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
     bounds = []
@@ -79,11 +84,11 @@ def keep_best(df: DataFrame, keys: Sequence[Column | str], order: Sequence[Colum
     return grouped.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = 5_000_000) -> DataFrame:
-    """``F.broadcast(df)`` when the table has at most ``max_rows`` rows, else ``df``.
+def sized_broadcast(df: DataFrame, size_bytes: int | None, max_bytes: int) -> DataFrame:
+    """``F.broadcast(df)`` when its stored size is known and at most ``max_bytes``, else ``df``.
 
-    Use it on dimensions read back from storage, where counting is a footer
-    scan.  A larger side is left to the shuffle join (AQE may still convert it
-    at run time from measured sizes).
+    The size is that of the table's files as written, so the bound is proven
+    before any executor receives a copy.  A larger or unknown side is left to
+    the shuffle join (AQE may still convert it at run time from measured sizes).
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if size_bytes is not None and size_bytes <= max_bytes else df

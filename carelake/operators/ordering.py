@@ -25,6 +25,16 @@ from pyspark.sql import types as T
 
 Order = Sequence[tuple[str, bool]]  # (column, ascending)
 
+# Inputs with at most this many rows are ordered in one task with a plain
+# window: exact, and cheaper than the distributed plan's extra jobs.
+ONE_TASK_ROWS = 1_000_000
+
+
+def fits_one_task(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether the table is small enough (by an exact count) to order in one task."""
+    limit = ONE_TASK_ROWS if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
+
 
 def sort_columns(order: Order) -> list[Column]:
     """Sort expressions in which NULL counts as the highest value."""
@@ -111,8 +121,16 @@ def ntile_of(position: Column, total: Column, buckets: int) -> Column:
 
 
 def add_row_numbers(df: DataFrame, order: Order, row_number: str | None = None,
-                    ntiles: dict[str, int] | None = None) -> DataFrame:
+                    ntiles: dict[str, int] | None = None, one_task: bool | None = None) -> DataFrame:
     """Global ROW_NUMBER and NTILE columns over a total order (ties broken by later columns)."""
+    if one_task if one_task is not None else fits_one_task(df):
+        w = Window.orderBy(*sort_columns(order))
+        out = df
+        if row_number:
+            out = out.withColumn(row_number, F.row_number().over(w))
+        for name, b in (ntiles or {}).items():
+            out = out.withColumn(name, F.ntile(b).over(w))
+        return out
     pos = with_positions(df, order, name="_pos")
     if row_number:
         pos = pos.withColumn(row_number, F.col("_pos").cast("int"))
@@ -135,7 +153,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def add_ranks(df: DataFrame, order: Order, rank: str | None = None, dense_rank: str | None = None,
-              running_sums: dict[str, str] | None = None) -> DataFrame:
+              running_sums: dict[str, str] | None = None, one_task: bool | None = None) -> DataFrame:
     """Global RANK / DENSE_RANK and RANGE-frame running sums over the order key.
 
     Rows equal on the key share a rank (gaps follow), a dense rank and a running
@@ -143,6 +161,21 @@ def add_ranks(df: DataFrame, order: Order, rank: str | None = None, dense_rank:
     """
     keys = [c for c, _ in order]
     running_sums = running_sums or {}
+    if one_task if one_task is not None else fits_one_task(df):
+        w = Window.orderBy(*sort_columns(order))
+        out = df
+        if rank:
+            out = out.withColumn(rank, F.rank().over(w))
+        if dense_rank:
+            out = out.withColumn(dense_rank, F.dense_rank().over(w))
+        frame = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        for name, src in running_sums.items():
+            total = F.sum(src).over(frame)
+            src_type = df.schema[src].dataType
+            if isinstance(src_type, (T.IntegerType, T.LongType, T.ShortType)):
+                total = total.cast("long")
+            out = out.withColumn(name, total)
+        return out
     vals = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(src).alias(f"_g_{name}") for name, src in running_sums.items()],

@@ -13,19 +13,24 @@ from pyspark.sql import functions as F
 
 from carelake.functions import columns as C
 from carelake.functions import lookups
-from carelake.operators.aggregates import keep_best, sized_broadcast
+from collections.abc import Callable
+
+from carelake.operators.aggregates import keep_best
 from carelake.operators.ordering import add_row_numbers
 from carelake.plans.dimensions import in_calendar
 
 NULL_DATE = "1900-01-01"
 
 
-def lookup(dim: DataFrame, max_rows: int | None) -> DataFrame:
-    return sized_broadcast(dim, max_rows) if max_rows else dim
+Lookup = Callable[..., DataFrame]
+
+
+def as_is(dim: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    return dim
 
 
 def fct_inpatient_charges(stg_charges: DataFrame, dim_hospitals: DataFrame, dim_drg_codes: DataFrame,
-                          dim_geography: DataFrame, broadcast_max_rows: int | None = None) -> DataFrame:
+                          dim_geography: DataFrame, lookup: Lookup = as_is) -> DataFrame:
     """Charge fact at hospital x DRG grain with keys, repaired amounts, ratios and flags.
 
     Keeps rows with positive discharges and covered charge.  Every matching
@@ -34,14 +39,14 @@ def fct_inpatient_charges(stg_charges: DataFrame, dim_hospitals: DataFrame, dim_
     """
     charges = stg_charges.where((F.col("total_discharges") > 0) & (F.col("avg_covered_charges") > 0))
     hosp = lookup(dim_hospitals.where(F.col("is_current")).select(
-        "hospital_key", F.col("facility_id").alias("_h_id")), broadcast_max_rows)
-    drg = lookup(dim_drg_codes.select("drg_key", F.col("drg_code").alias("_d_code")), broadcast_max_rows)
+        "hospital_key", F.col("facility_id").alias("_h_id")), of=dim_hospitals)
+    drg = lookup(dim_drg_codes.select("drg_key", F.col("drg_code").alias("_d_code")), of=dim_drg_codes)
     geo = lookup(dim_geography.select(
         "geography_key",
         F.col("state_abbreviation").alias("_g_state"),
         F.col("city").alias("_g_city"),
         F.col("zip_code").alias("_g_zip"),
-    ), broadcast_max_rows)
+    ), of=dim_geography)
     joined = (
         charges.join(hosp, charges["hospital_id"] == hosp["_h_id"], "left")
         .join(drg, F.col("drg_code") == F.col("_d_code"), "left")
@@ -153,7 +158,7 @@ def state_representative_geography(dim_geography: DataFrame) -> DataFrame:
 
 
 def fct_readmissions(deduped: DataFrame, dim_hospitals: DataFrame, dim_geography: DataFrame,
-                     stable_keys: bool = False, broadcast_max_rows: int | None = None) -> DataFrame:
+                     stable_keys: bool = False, lookup: Lookup = as_is) -> DataFrame:
     """Readmission fact: one row per deduplicated record with keys and categories.
 
     ``stable_keys`` hashes only the business columns into ``readmission_key``;
@@ -161,9 +166,9 @@ def fct_readmissions(deduped: DataFrame, dim_hospitals: DataFrame, dim_geography
     """
     hosp = lookup(
         dim_hospitals.where(F.col("is_current")).select("facility_id", "hospital_key").distinct()
-        .withColumnRenamed("facility_id", "_h_id"), broadcast_max_rows)
+        .withColumnRenamed("facility_id", "_h_id"), of=dim_hospitals)
     geo = lookup(state_representative_geography(dim_geography).withColumnRenamed(
-        "state_abbreviation", "_g_state"), broadcast_max_rows)
+        "state_abbreviation", "_g_state"), of=dim_geography)
     base = deduped
     if stable_keys:
         key = C.surrogate_key("facility_id", "measure_name", C.date_text("start_date"), C.date_text("end_date"))

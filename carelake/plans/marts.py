@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from carelake.operators.aggregates import sized_broadcast
 from carelake.plans import dimensions, facts, metrics, quality, staging, summaries
 from carelake.sources import raw as raw_io
+from carelake.sources.bronze import stored_bytes
 
-# Dimensions at or below this many rows are broadcast to the fact scans.
-BROADCAST_MAX_ROWS = 2_000_000
+# Materialized dimensions whose files take at most this many bytes are broadcast.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -47,13 +48,14 @@ class Marts:
     """
 
     def __init__(self, spark: SparkSession, raw_dir: str, as_of=None, store: str | None = None,
-                 broadcast_max_rows: int = BROADCAST_MAX_ROWS):
+                 broadcast_max_bytes: int = BROADCAST_MAX_BYTES):
         self.spark = spark
         self.raw_dir = raw_dir.rstrip("/")
         self._as_of = as_of
         self.store = store
-        self.broadcast_max_rows = broadcast_max_rows
+        self.broadcast_max_bytes = broadcast_max_bytes
         self._kept: dict[str, DataFrame] = {}
+        self._sizes: dict[int, int] = {}
 
     # -- materialization -------------------------------------------------
     def keep(self, name: str, df: DataFrame) -> DataFrame:
@@ -62,10 +64,15 @@ class Marts:
         if self.store:
             path = f"{self.store}/{name}"
             df.write.mode("overwrite").parquet(path)
-            df = self.spark.read.parquet(path)
+            df = self.remember(self.spark.read.parquet(path), path)
         self._kept[name] = df
         return df
 
+    def remember(self, df: DataFrame, path: str) -> DataFrame:
+        """Record the stored size of a materialized table for broadcast decisions."""
+        self._sizes[id(df)] = stored_bytes(self.spark, path)
+        return df
+
     def path(self, name: str) -> str:
         """A folder for a job's own output next to the materialized marts."""
         root = self.store or f"{checkpoint_root(self.spark)}/carelake-output"
@@ -76,9 +83,12 @@ class Marts:
         t = self.as_of
         return "run-" + (t.strftime("%Y%m%dT%H%M%S") if hasattr(t, "strftime") else str(t))
 
-    def small(self, df: DataFrame) -> DataFrame:
-        """Broadcast a materialized dimension when its row count is under the bound."""
-        return sized_broadcast(df, self.broadcast_max_rows) if self.store else df
+    def size_of(self, df: DataFrame) -> int | None:
+        return self._sizes.get(id(df))
+
+    def small(self, df: DataFrame, of: DataFrame | None = None) -> DataFrame:
+        """Broadcast a dimension (or a projection ``df`` of the stored table ``of``) within the size bound."""
+        return sized_broadcast(df, self.size_of(of if of is not None else df), self.broadcast_max_bytes)
 
     # -- inputs ----------------------------------------------------------
     def landed(self, dataset: str) -> DataFrame:
@@ -131,14 +141,13 @@ class Marts:
 
     @property
     def current_hospitals(self) -> DataFrame:
-        return self.small(dimensions.current(self.dim_hospitals))
+        return self.small(dimensions.current(self.dim_hospitals), of=self.dim_hospitals)
 
     # -- facts -----------------------------------------------------------
     @cached_property
     def fct_charges(self) -> DataFrame:
-        bmax = self.broadcast_max_rows if self.store else None
         return self.keep("fct_inpatient_charges", facts.fct_inpatient_charges(
-            self.stg_charges, self.dim_hospitals, self.dim_drg_codes, self.dim_geography, bmax))
+            self.stg_charges, self.dim_hospitals, self.dim_drg_codes, self.dim_geography, self.small))
 
     @cached_property
     def deduped_readmissions(self) -> DataFrame:
@@ -146,9 +155,8 @@ class Marts:
 
     @cached_property
     def fct_readmissions(self) -> DataFrame:
-        bmax = self.broadcast_max_rows if self.store else None
         return self.keep("fct_readmissions", facts.fct_readmissions(
-            self.deduped_readmissions, self.dim_hospitals, self.dim_geography, broadcast_max_rows=bmax))
+            self.deduped_readmissions, self.dim_hospitals, self.dim_geography, lookup=self.small))
 
     # -- summaries -------------------------------------------------------
     @cached_property
@@ -197,3 +205,8 @@ def shared_marts(spark: SparkSession, raw_dir: str) -> Marts:
         m = Marts(spark, raw_dir, store=default_store(spark, raw_dir))
         _SHARED[key] = m
     return m
+
+
+def adopt_marts(spark: SparkSession, raw_dir: str, marts: Marts) -> None:
+    """Make an already built set of marts the shared one for this application."""
+    _SHARED[(spark.sparkContext.applicationId, raw_dir.rstrip("/"))] = marts

@@ -92,6 +92,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under a folder, from the filesystem's metadata."""
+    fs, jvm = _fs(spark, path)
+    return int(fs.getContentSummary(jvm.org.apache.hadoop.fs.Path(path)).getLength())
+
+
 def new_version() -> str:
     """A version name that sorts by creation time."""
     return "v=" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")

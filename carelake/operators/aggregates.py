@@ -72,15 +72,15 @@ def safe_corr(x: str | Column, y: str | Column) -> Column:
 
 
 def keep_best(df: DataFrame, keys: Sequence[Column | str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the row whose ``order`` struct is greatest.
+    """One row per key: the row whose ``order`` struct is smallest (first in that order).
 
-    ``max_by`` is a declarative aggregate, so Spark combines map-side before the
+    ``min_by`` is a declarative aggregate, so Spark combines map-side before the
     shuffle and a key repeated by a third of all rows is reduced per task.
     """
     cols = df.columns
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     grouped = df.groupBy(*[k.alias(f"_key{i}") for i, k in enumerate(key_cols)]).agg(
-        F.max_by(F.struct(*cols), F.struct(*order)).alias("_best"))
+        F.min_by(F.struct(*cols), F.struct(*order)).alias("_best"))
     return grouped.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
@@ -92,3 +92,15 @@ def sized_broadcast(df: DataFrame, size_bytes: int | None, max_bytes: int) -> Da
     the shuffle join (AQE may still convert it at run time from measured sizes).
     """
     return F.broadcast(df) if size_bytes is not None and size_bytes <= max_bytes else df
+
+
+def first_in(*cols: Column, descending: Sequence[bool] | None = None) -> list[Column]:
+    """Struct fields ordering rows like ORDER BY with NULLS LAST, for ``keep_best``.
+
+    Each column contributes (is NULL, value); a descending numeric column is negated.
+    """
+    out: list[Column] = []
+    descending = descending or [False] * len(cols)
+    for c, desc in zip(cols, descending):
+        out += [c.isNull(), -c if desc else c]
+    return out

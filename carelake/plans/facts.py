@@ -15,7 +15,7 @@ from carelake.functions import columns as C
 from carelake.functions import lookups
 from collections.abc import Callable
 
-from carelake.operators.aggregates import keep_best
+from carelake.operators.aggregates import first_in, keep_best
 from carelake.operators.ordering import add_row_numbers
 from carelake.plans.dimensions import in_calendar
 
@@ -113,24 +113,17 @@ def dedupe_readmissions(stg_readmissions: DataFrame) -> DataFrame:
     """One record per hospital, measure and period: most discharges, then most readmissions.
 
     Rows without a ratio or without positive discharges are removed first; a
-    NULL date groups as 1900-01-01.  Remaining ties go to the smallest of the
-    other columns, so the choice is repeatable.
+    NULL date groups as 1900-01-01.  Remaining ties go to the smallest ratio,
+    rates, state, name and footnote (NULL last), so the choice is repeatable.
     """
     kept = stg_readmissions.where(
         F.col("excess_readmission_ratio").isNotNull() & (F.col("number_of_discharges") > 0)
     ).select(*READMISSION_COLUMNS)
-    order = [
-        F.col("number_of_discharges"),
-        F.col("number_of_readmissions").isNotNull(),
-        F.col("number_of_readmissions"),
-        # Deterministic tie-break: prefer the smallest remaining values.
-        -F.col("excess_readmission_ratio"),
-        -F.col("predicted_readmission_rate"),
-        -F.col("expected_readmission_rate"),
-        F.col("state").isNull(),
-        F.col("facility_name").isNull(),
-        F.col("footnote").isNull(),
-    ]
+    c = F.col
+    order = first_in(
+        c("number_of_discharges"), c("number_of_readmissions"), c("excess_readmission_ratio"),
+        c("predicted_readmission_rate"), c("expected_readmission_rate"), c("state"), c("facility_name"),
+        c("footnote"), descending=[True, True, False, False, False, False, False, False])
     best = keep_best(kept, ["facility_id", "measure_name", _period("start_date"), _period("end_date")], order)
     return best.select(*READMISSION_COLUMNS)
 

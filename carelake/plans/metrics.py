@@ -124,8 +124,9 @@ def int_hospital_cost_metrics(totals: DataFrame, state_stats: DataFrame) -> Data
     ranked = add_row_numbers(ranked, [("avg_payment_per_drg", True)] + ids,
                              ntiles={"payment_percentile_quartile": 4})
     st = Window.partitionBy("state_abbreviation")
-    by_vol = st.orderBy(F.col(vol).desc(), F.col("hospital_id"), F.col("hospital_name"))
-    by_vol_range = st.orderBy(F.col(vol).desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    by_vol = st.orderBy(F.col(vol).desc_nulls_first(), F.col("hospital_id").asc_nulls_last(),
+                        F.col("hospital_name").asc_nulls_last())
+    by_vol_range = st.orderBy(F.col(vol).desc_nulls_first()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     whole = by_vol.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     mean_w = F.avg(charge).over(st)
     sd_w = F.stddev_samp(charge).over(st)
@@ -167,7 +168,8 @@ def int_readmission_analysis(totals: DataFrame, state_stats: DataFrame) -> DataF
     ranked = add_row_numbers(ranked, [(r, True)] + ids,
                              ntiles={"performance_quintile": 5, "performance_decile": 10})
     st = Window.partitionBy("state")
-    by_r = st.orderBy(F.col(r).asc_nulls_last(), F.col("facility_id"), F.col("facility_name"))
+    by_r = st.orderBy(F.col(r).asc_nulls_last(), F.col("facility_id").asc_nulls_last(),
+                      F.col("facility_name").asc_nulls_last())
     mean_w = F.avg(r).over(st)
     sd_w = F.stddev_samp(r).over(st)
     out = ranked.select(

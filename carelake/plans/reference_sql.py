@@ -18,14 +18,58 @@ READS: dict[str, list[str]] = {
     "loaded_ipps_charges": [],
     "loaded_hospital_general_info": [],
     "loaded_readmissions": [],
+    "table_row_counts": ["loaded_ipps_charges", "loaded_hospital_general_info", "loaded_readmissions"],
     "stg_ipps_charges": ["loaded_ipps_charges"],
     "stg_hospitals": ["loaded_hospital_general_info"],
     "stg_readmissions": ["loaded_readmissions"],
     "dim_hospitals": ["stg_hospitals"],
     "dim_drg_codes": ["stg_ipps_charges"],
     "dim_geography": ["stg_ipps_charges", "stg_hospitals"],
+    "dim_geography_corrected": ["dim_geography"],
     "fct_inpatient_charges": ["stg_ipps_charges", "dim_hospitals", "dim_drg_codes", "dim_geography"],
+    "dedupe_readmissions": ["stg_readmissions"],
+    "readmission_sequence_ids": ["dedupe_readmissions"],
+    "state_representative_geography": ["dim_geography"],
+    "fct_readmissions": ["dedupe_readmissions", "readmission_sequence_ids", "dim_hospitals",
+                         "state_representative_geography"],
+    "fct_hospital_summary": ["fct_inpatient_charges", "fct_readmissions", "dim_hospitals"],
+    "fct_state_summary": ["fct_hospital_summary", "dim_hospitals", "dim_geography"],
+    "fct_state_summary_corrected": ["fct_hospital_summary", "dim_hospitals", "dim_geography"],
+    "int_charges_quality_merged": ["stg_ipps_charges", "stg_hospitals"],
+    "hospital_cost_totals": ["stg_ipps_charges"],
+    "state_cost_statistics": ["hospital_cost_totals"],
+    "hospital_readmission_totals": ["stg_readmissions"],
+    "state_readmission_statistics": ["hospital_readmission_totals"],
+    "int_hospital_cost_metrics": ["hospital_cost_totals", "state_cost_statistics"],
+    "int_readmission_analysis": ["hospital_readmission_totals", "state_readmission_statistics"],
+    "dash_kpis": ["fct_inpatient_charges"],
+    "dash_top_hospitals": ["fct_inpatient_charges", "dim_hospitals"],
+    "dash_by_ownership": ["fct_inpatient_charges", "dim_hospitals"],
     "dash_top_drgs": ["fct_inpatient_charges", "dim_drg_codes"],
+    "dash_by_drg_category": ["fct_inpatient_charges", "dim_drg_codes"],
+    "dash_by_state": ["fct_inpatient_charges", "dim_geography"],
+    "dash_urban_rural": ["fct_inpatient_charges", "dim_geography"],
+    "dash_quality_vs_cost": ["fct_inpatient_charges", "fct_readmissions", "dim_hospitals"],
+    "dash_quality_vs_cost_corrected": ["fct_inpatient_charges", "fct_readmissions", "dim_hospitals"],
+    "dash_top_readmission_rates": ["fct_readmissions", "dim_hospitals"],
+    "dash_quality_summary": ["fct_inpatient_charges"],
+    "dash_top_orphans": ["fct_inpatient_charges"],
+    "bi_charges_wide": ["fct_inpatient_charges", "dim_hospitals", "dim_drg_codes", "dim_geography"],
+    "bi_readmissions_wide": ["fct_readmissions", "dim_hospitals", "dim_geography"],
+    "bi_drg_summary": ["fct_inpatient_charges", "dim_drg_codes"],
+    "bi_hospital_summary": ["fct_inpatient_charges", "dim_hospitals", "dim_geography"],
+    "drg_charge_percentiles": ["fct_inpatient_charges"],
+    "cost_quality_correlation": ["fct_hospital_summary", "dim_hospitals"],
+    "ownership_statistics": ["fct_hospital_summary", "dim_hospitals"],
+    "ownership_impact": ["ownership_statistics"],
+    "geographic_efficiency": ["fct_state_summary"],
+    "orphan_status": ["fct_inpatient_charges", "dim_hospitals"],
+    "key_coverage": ["fct_inpatient_charges", "dim_hospitals"],
+    "null_key_rate": ["fct_inpatient_charges"],
+    "assert_business_rules": ["fct_inpatient_charges", "fct_readmissions"],
+    "assert_positive_charges": ["fct_inpatient_charges"],
+    "assert_readmission_ratio_valid": ["fct_readmissions"],
+    "assert_valid_ratings": ["dim_hospitals"],
 }
 
 

@@ -98,7 +98,8 @@ def dash_top_drgs(charges: DataFrame, drgs: DataFrame, n: int = 20) -> DataFrame
         F.sum("total_covered_charges").alias("total_charges"),
         F.sum("total_medicare_payments").alias("total_medicare_payments"),
     )
-    return agg.orderBy(F.col("total_charges").desc_nulls_first(), "drg_code", "drg_description").limit(n)
+    return agg.orderBy(F.col("total_charges").desc_nulls_first(), F.col("drg_code").asc_nulls_last(),
+                       F.col("drg_description").asc_nulls_last()).limit(n)
 
 
 def dash_by_drg_category(charges: DataFrame, drgs: DataFrame) -> DataFrame:

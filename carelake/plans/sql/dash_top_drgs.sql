@@ -5,8 +5,8 @@ SELECT
     d.drg_category_description,
     count(DISTINCT f.charge_key) AS charge_records,
     sum(f.total_discharges) AS total_discharges,
-    avg(CAST(f.avg_covered_charges AS DOUBLE)) AS avg_charge,
-    avg(CAST(f.avg_medicare_payment AS DOUBLE)) AS avg_medicare_payment,
+    (CAST(sum(f.avg_covered_charges) AS DOUBLE) / count(f.avg_covered_charges)) AS avg_charge,
+    (CAST(sum(f.avg_medicare_payment) AS DOUBLE) / count(f.avg_medicare_payment)) AS avg_medicare_payment,
     avg(f.markup_ratio) AS avg_markup_ratio,
     sum(f.total_covered_charges) AS total_charges,
     sum(f.total_medicare_payments) AS total_medicare_payments

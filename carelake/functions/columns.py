@@ -69,7 +69,7 @@ def parse_mdy(c: str | Column) -> Column:
 
 def first_match(c: Column, rules: Iterable[tuple[Sequence[str], str]], default: str | None,
                 transform=None) -> Column:
-    """Label of the first rule whose substring the text contains (P5)."""
+    """Label of the first rule whose substring the text contains."""
     v = transform(c) if transform is not None else c
     expr = None
     for patterns, label in rules:
@@ -93,7 +93,7 @@ def classify_measure(c: str | Column) -> Column:
 
 
 def by_range(v: Column, bands: Iterable[tuple[float, float, str]], default: str) -> Column:
-    """Label of the first inclusive numeric band holding the value (P6)."""
+    """Label of the first inclusive numeric band holding the value."""
     expr = None
     for lo, hi, label in bands:
         cond = v.between(lo, hi)
@@ -134,7 +134,7 @@ def ruca_class(code: str | Column, floor: bool = False) -> Column:
 
 
 def census(state: str | Column, corrected: bool = False) -> tuple[Column, Column]:
-    """(region, division) of a state abbreviation (P7)."""
+    """(region, division) of a state abbreviation."""
     table = lookups.CENSUS_DIVISIONS_CORRECTED if corrected else lookups.CENSUS_DIVISIONS
     s = col(state)
     region = None

@@ -18,7 +18,7 @@ def open_end() -> F.Column:
 
 
 def dim_hospitals(stg_hospitals: DataFrame, as_of) -> DataFrame:
-    """Hospital dimension: one current row per staged row, valid from ``as_of`` (D1)."""
+    """Hospital dimension: one current row per staged row, valid from ``as_of``."""
     carried = [c for c in stg_hospitals.columns if c not in FOOTNOTES]
     return stg_hospitals.select(
         C.surrogate_key("facility_id").alias("hospital_key"),
@@ -32,7 +32,7 @@ def dim_hospitals(stg_hospitals: DataFrame, as_of) -> DataFrame:
 
 
 def dim_drg_codes(stg_charges: DataFrame) -> DataFrame:
-    """Distinct (code, description) pairs with a key on the code and a category (D2)."""
+    """Distinct (code, description) pairs with a key on the code and a category."""
     pairs = stg_charges.select("drg_code", "drg_description").distinct()
     return pairs.select(
         C.surrogate_key("drg_code").alias("drg_key"),
@@ -84,7 +84,7 @@ def _label_places(places: DataFrame, corrected: bool) -> DataFrame:
 
 
 def dim_geography(stg_charges: DataFrame, stg_hospitals: DataFrame) -> DataFrame:
-    """Places seen in charges and hospitals, full outer joined on (state, city) (D3).
+    """Places seen in charges and hospitals, full outer joined on (state, city).
 
     Reproduces the published build: the key is (state, city, ZIP) but the join
     is on (state, city), so a key can repeat.
@@ -106,7 +106,7 @@ def dim_geography_corrected(stg_charges: DataFrame, stg_hospitals: DataFrame) ->
 
 
 def date_spine(spark: SparkSession, start, end) -> DataFrame:
-    """One row per day from ``start`` to ``end``, both included (D4)."""
+    """One row per day from ``start`` to ``end``, both included."""
     s = dt.date.fromisoformat(str(start)[:10])
     e = dt.date.fromisoformat(str(end)[:10])
     days = (e - s).days + 1
@@ -116,7 +116,7 @@ def date_spine(spark: SparkSession, start, end) -> DataFrame:
 
 def dim_dates(spark: SparkSession, start=lookups.CALENDAR_START, end=lookups.CALENDAR_END,
               corrected: bool = False) -> DataFrame:
-    """Calendar dimension (D5).
+    """Calendar dimension.
 
     Day of week counts Sunday as 0.  As published, ``fiscal_quarter`` is the
     fiscal month (October = 1) and the weekend flag selects day numbers 1 and 7;

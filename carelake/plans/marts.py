@@ -95,7 +95,14 @@ class Marts:
         return raw_io.read_landed(self.spark, self.raw_dir, dataset)
 
     def loaded(self, dataset: str) -> DataFrame:
-        return raw_io.load_dataset(self.landed(dataset), dataset)
+        """Loaded records of one dataset.
+
+        The width check reads every field of every record, so with a store the
+        loaded table is written once and later steps read only the columns
+        they need from it.
+        """
+        df = raw_io.load_dataset(self.landed(dataset), dataset)
+        return self.keep(f"loaded_{dataset}", df) if self.store else df
 
     @cached_property
     def as_of(self):

@@ -24,7 +24,7 @@ HOSPITAL_COUNT_COLUMNS = [
 
 
 def stg_ipps_charges(loaded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Charge records with money and counts parsed; rows without hospital id or DRG dropped (P11)."""
+    """Charge records with money and counts parsed; rows without hospital id or DRG dropped."""
     names = schemas.staged_names("ipps_charges")
     money = {"avg_submtd_cvrd_chrg", "avg_tot_pymt_amt", "avg_mdcr_pymt_amt"}
     cols = []
@@ -39,7 +39,7 @@ def stg_ipps_charges(loaded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def stg_hospitals(loaded: DataFrame, corrected: bool = False, keep: Sequence[str] = ()) -> DataFrame:
-    """Hospital records with ownership classified and yes/no and rating fields normalised (P12).
+    """Hospital records with ownership classified and yes/no and rating fields normalised.
 
     ``corrected`` tests non-profit before the PROFIT substring and reads
     unreadable counts as NULL instead of failing the query.
@@ -67,7 +67,7 @@ def stg_hospitals(loaded: DataFrame, corrected: bool = False, keep: Sequence[str
 
 
 def stg_readmissions(loaded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Readmission records: N/A as missing, counts rounded, lenient month/day/year dates (P13)."""
+    """Readmission records: N/A as missing, counts rounded, lenient month/day/year dates."""
     return loaded.where(F.col("facility_id").isNotNull() & F.col("measure_name").isNotNull()).select(
         F.col("facility_name"),
         F.col("facility_id"),

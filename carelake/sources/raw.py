@@ -72,7 +72,7 @@ def is_rejected(dataset: str) -> Column:
 
 
 def split_load_rejects(raw: DataFrame, dataset: str) -> DataFrame:
-    """One row per rejected record, naming the first offending column (S2)."""
+    """One row per rejected record, naming the first offending column."""
     name, width, length = offending_column(dataset)
     id_col = schemas.ID_COLUMNS[dataset]
     return (
@@ -108,7 +108,7 @@ def load_counts(raw: DataFrame, dataset: str) -> DataFrame:
 
 
 def table_row_counts(loaded: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, row_count) of each loaded raw table (U1)."""
+    """(table_name, row_count) of each loaded raw table."""
     out = None
     for name, df in loaded.items():
         one = df.agg(F.count(F.lit(1)).alias("row_count")).select(

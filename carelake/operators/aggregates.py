@@ -62,6 +62,24 @@ def group_percentiles(df: DataFrame, keys: Sequence[str], value: str,
     return res.select(*out)
 
 
+def aggregate_with_percentiles(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
+                               percentiles: dict[str, tuple[str, float]]) -> DataFrame:
+    """``groupBy(keys).agg(*aggs)`` plus exact percentiles ``name -> (column, p)``.
+
+    A small input gets everything in one aggregation; a large one computes
+    each percentile with the distributed :func:`group_percentiles` and joins
+    it to the aggregate on the (NULL-safe) keys.
+    """
+    keys = list(keys)
+    if fits_one_task(df):
+        return df.groupBy(*keys).agg(*aggs, *[F.percentile(F.col(c).cast("double"), float(p)).alias(name)
+                                              for name, (c, p) in percentiles.items()])
+    out = df.groupBy(*keys).agg(*aggs)
+    for name, (c, p) in percentiles.items():
+        out = null_safe_join(out, group_percentiles(df, keys, c, {name: p}, one_task=False), keys, "left")
+    return out
+
+
 def safe_corr(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over non-NULL pairs; NULL (never an error) when undefined."""
     x = F.col(x) if isinstance(x, str) else x

@@ -101,8 +101,22 @@ class Marts:
         loaded table is written once and later steps read only the columns
         they need from it.
         """
-        df = raw_io.load_dataset(self.landed(dataset), dataset)
-        return self.keep(f"loaded_{dataset}", df) if self.store else df
+        if not self.store:
+            return raw_io.load_dataset(self.landed(dataset), dataset)
+        return self.keep(f"loaded_{dataset}", raw_io.load_dataset(self.spread(self.landed(dataset)), dataset))
+
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Spread a table read in fewer splits than the cluster has cores over all of them.
+
+        A landing of a few large row groups would otherwise run every later
+        stage in a handful of tasks; inputs that already have enough splits
+        are left as they are (no extra shuffle).
+        """
+        want = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() >= want:
+            return df
+        # Hash of the whole record: deterministic on retry and needs no sort.
+        return df.repartition(want, F.xxhash64(*df.columns))
 
     @cached_property
     def as_of(self):

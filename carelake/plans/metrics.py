@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import columns as C
-from carelake.operators.aggregates import group_percentiles
-from carelake.operators.ordering import add_ranks, add_row_numbers, null_safe_join
+from carelake.operators.aggregates import aggregate_with_percentiles
+from carelake.operators.ordering import add_ranks, add_row_numbers
 from carelake.plans.summaries import mean
 
 MERGED_QUALITY_COLUMNS = [
@@ -65,17 +65,13 @@ def hospital_cost_totals(stg_charges: DataFrame) -> DataFrame:
 
 def state_cost_statistics(totals: DataFrame) -> DataFrame:
     """Per state: hospital count, volume mean and deviation, per-DRG charge and payment spread."""
-    agg = totals.groupBy("state_abbreviation").agg(
+    out = aggregate_with_percentiles(totals, ["state_abbreviation"], [
         F.count(F.lit(1)).alias("hospital_count"),
         F.avg("total_hospital_discharges").alias("avg_state_discharges"),
         F.stddev_samp("total_hospital_discharges").alias("stddev_state_discharges"),
         F.avg("avg_charge_per_drg").alias("avg_state_charge_per_drg"),
         F.avg("avg_payment_per_drg").alias("avg_state_payment_per_drg"),
-    )
-    med_c = group_percentiles(totals, ["state_abbreviation"], "avg_charge_per_drg", {"median_state_charge": 0.5})
-    med_p = group_percentiles(totals, ["state_abbreviation"], "avg_payment_per_drg", {"median_state_payment": 0.5})
-    out = null_safe_join(null_safe_join(agg, med_c, ["state_abbreviation"], "left"), med_p,
-                         ["state_abbreviation"], "left")
+    ], {"median_state_charge": ("avg_charge_per_drg", 0.5), "median_state_payment": ("avg_payment_per_drg", 0.5)})
     return out.select("state_abbreviation", "hospital_count", "avg_state_discharges", "stddev_state_discharges",
                       "avg_state_charge_per_drg", "avg_state_payment_per_drg", "median_state_charge",
                       "median_state_payment")
@@ -100,13 +96,12 @@ def hospital_readmission_totals(stg_readmissions: DataFrame) -> DataFrame:
 def state_readmission_statistics(totals: DataFrame) -> DataFrame:
     """Per state: count, mean, sample deviation and median of hospitals' mean excess ratio."""
     r = "avg_excess_readmission_ratio"
-    agg = totals.groupBy("state").agg(
+    out = aggregate_with_percentiles(totals, ["state"], [
         F.count(F.lit(1)).alias("state_hospital_count"),
         F.avg(r).alias("state_avg_excess_ratio"),
         F.stddev_samp(r).alias("state_stddev_excess_ratio"),
-    )
-    med = group_percentiles(totals, ["state"], r, {"state_median_excess_ratio": 0.5})
-    return null_safe_join(agg, med, ["state"], "left").select(
+    ], {"state_median_excess_ratio": (r, 0.5)})
+    return out.select(
         "state", "state_hospital_count", "state_avg_excess_ratio", "state_stddev_excess_ratio",
         "state_median_excess_ratio")
 

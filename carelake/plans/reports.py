@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import columns as C
 from carelake.functions import lookups
-from carelake.operators.aggregates import group_percentiles
+from carelake.operators.aggregates import aggregate_with_percentiles, group_percentiles
 from carelake.operators.ordering import null_safe_join
 from carelake.plans.summaries import mean
 
@@ -297,7 +297,7 @@ def bi_drg_summary(charges: DataFrame, drgs: DataFrame) -> DataFrame:
     """Per DRG: records, hospitals, totals, means, charge range and exact median."""
     keys = ["drg_key", "drg_code", "drg_description", "drg_category_description"]
     joined = charges.drop("drg_code").join(drgs.select(*keys), "drg_key")
-    agg = joined.groupBy(*keys).agg(
+    out = aggregate_with_percentiles(joined, keys, [
         F.count_distinct("charge_key").alias("total_charge_records"),
         F.count_distinct("hospital_key").alias("hospital_count"),
         F.sum("total_discharges").alias("total_discharges"),
@@ -311,9 +311,7 @@ def bi_drg_summary(charges: DataFrame, drgs: DataFrame) -> DataFrame:
         F.min("avg_covered_charges").alias("min_charge"),
         F.max("avg_covered_charges").alias("max_charge"),
         F.count_if(F.col("has_data_quality_issues")).alias("records_with_quality_issues"),
-    )
-    med = group_percentiles(joined, keys, "avg_covered_charges", {"median_charge": 0.5})
-    out = null_safe_join(agg, med, keys, "left")
+    ], {"median_charge": ("avg_covered_charges", 0.5)})
     return out.select(
         *keys, "total_charge_records", "hospital_count", "total_discharges", "total_covered_charges",
         "total_payments", "total_medicare_payments", "avg_covered_charges", "avg_total_payment",

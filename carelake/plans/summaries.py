@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import columns as C
-from carelake.operators.aggregates import group_percentiles
+from carelake.operators.aggregates import aggregate_with_percentiles
 
 
 def mean(c: str | Column) -> Column:
@@ -25,7 +25,7 @@ def mean(c: str | Column) -> Column:
 def charges_by_hospital(charges: DataFrame) -> DataFrame:
     """Per hospital key: DRG count, four sums, three means, markup mean and two medians."""
     keyed = charges.where(F.col("hospital_key").isNotNull())
-    aggs = keyed.groupBy("hospital_key").agg(
+    return aggregate_with_percentiles(keyed, ["hospital_key"], [
         F.count_distinct("drg_code").alias("distinct_drg_count"),
         F.sum("total_discharges").alias("total_discharges"),
         F.sum("total_covered_charges").alias("total_covered_charges"),
@@ -35,10 +35,7 @@ def charges_by_hospital(charges: DataFrame) -> DataFrame:
         mean("avg_total_payment").alias("avg_total_payment"),
         mean("avg_medicare_payment").alias("avg_medicare_payment"),
         F.avg("markup_ratio").alias("avg_markup_ratio"),
-    )
-    med_c = group_percentiles(keyed, ["hospital_key"], "avg_covered_charges", {"median_charge": 0.5})
-    med_p = group_percentiles(keyed, ["hospital_key"], "avg_total_payment", {"median_payment": 0.5})
-    return aggs.join(med_c, "hospital_key", "left").join(med_p, "hospital_key", "left")
+    ], {"median_charge": ("avg_covered_charges", 0.5), "median_payment": ("avg_total_payment", 0.5)})
 
 
 def readmissions_by_hospital(readm: DataFrame) -> DataFrame:
@@ -124,7 +121,7 @@ def fct_state_summary(summary: DataFrame, dim_hospitals: DataFrame, dim_geograph
     )
     k = F.lit(1) if corrected else F.first("_k")
     kc = F.lit(1) if corrected else F.col("_k")
-    aggs = base.groupBy("state_abbreviation").agg(
+    s = aggregate_with_percentiles(base, ["state_abbreviation"], [
         F.first("census_region").alias("census_region"),
         F.first("census_division").alias("census_division"),
         F.first("_k").alias("_k"),
@@ -148,11 +145,7 @@ def fct_state_summary(summary: DataFrame, dim_hospitals: DataFrame, dim_geograph
         F.max("avg_covered_charges").alias("state_max_charge"),
         F.min("avg_excess_readmission_ratio").alias("state_best_readmission_ratio"),
         F.max("avg_excess_readmission_ratio").alias("state_worst_readmission_ratio"),
-    )
-    med = group_percentiles(base, ["state_abbreviation"], "avg_covered_charges", {"state_median_charge": 0.5}) \
-        .join(group_percentiles(base, ["state_abbreviation"], "avg_total_payment",
-                                {"state_median_payment": 0.5}), "state_abbreviation", "full")
-    s = aggs.join(med, "state_abbreviation", "left")
+    ], {"state_median_charge": ("avg_covered_charges", 0.5), "state_median_payment": ("avg_total_payment", 0.5)})
     scale = kc if corrected else F.col("_k")
     dis = (F.col("_dis") * scale).cast("bigint")
     pay = (F.col("_pay") * scale).cast("decimal(38,2)")

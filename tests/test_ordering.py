@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from carelake.operators.aggregates import group_percentiles, keep_best, safe_corr
+from carelake.operators.aggregates import first_in, group_percentiles, keep_best, safe_corr
 from carelake.operators.ordering import add_ranks, add_row_numbers
 
 
@@ -66,7 +66,8 @@ def test_percentiles_of_one_hot_group_and_single_values(spark):
 def test_keep_best_prefers_more_readmissions_and_handles_nulls(spark):
     rows = [("k", 50, 5), ("k", 80, None), ("k", 80, 3), ("j", 10, None)]
     df = spark.createDataFrame(rows, "k string, d int, r int")
-    out = {r.k: (r.d, r.r) for r in keep_best(df, ["k"], [F.col("d"), F.col("r").isNotNull(), F.col("r")]).collect()}
+    order = first_in(F.col("d"), F.col("r"), descending=[True, True])
+    out = {r.k: (r.d, r.r) for r in keep_best(df, ["k"], order).collect()}
     assert out == {"k": (80, 3), "j": (10, None)}
 
 

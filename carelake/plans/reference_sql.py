@@ -70,6 +70,18 @@ READS: dict[str, list[str]] = {
     "assert_positive_charges": ["fct_inpatient_charges"],
     "assert_readmission_ratio_valid": ["fct_readmissions"],
     "assert_valid_ratings": ["dim_hospitals"],
+    "split_load_rejects": [],
+    "load_raw_tables": [],
+    "stg_hospitals_corrected": ["loaded_hospital_general_info"],
+    "fct_readmissions_stable_keys": ["dedupe_readmissions", "dim_hospitals", "state_representative_geography"],
+    "validate_charge_suite": ["fct_inpatient_charges"],
+    "validation_summary": ["validate_charge_suite"],
+    "quality_category_scores": ["validate_charge_suite"],
+    "orphan_foreign_keys": ["fct_inpatient_charges", "fct_readmissions", "fct_hospital_summary", "dim_hospitals",
+                            "dim_drg_codes"],
+    "duplicate_keys": ["stg_hospitals", "dim_hospitals", "dim_drg_codes", "dim_geography", "fct_inpatient_charges",
+                       "fct_readmissions", "fct_hospital_summary", "fct_state_summary"],
+    "orphan_source_trace": ["fct_inpatient_charges", "stg_hospitals"],
 }
 
 

@@ -35,10 +35,11 @@ def test_state_repetition_scales_sums_not_means(spark):
         "hospital_key string, total_discharges bigint, total_payments decimal(38,2), avg_total_payment double")
     for c, t in (("total_covered_charges", "decimal(38,2)"), ("total_medicare_payments", "decimal(38,2)"),
                  ("total_readmissions", "bigint"), ("total_readmission_discharges", "bigint"),
-                 ("avg_covered_charges", "double"), ("avg_medicare_payment", "double"),
+                 ("avg_medicare_payment", "double"),
                  ("avg_markup_ratio", "double"), ("avg_excess_readmission_ratio", "double"),
                  ("weighted_excess_ratio", "double")):
         summary = summary.withColumn(c, F.lit(None).cast(t))
+    summary = summary.withColumn("avg_covered_charges", F.col("avg_total_payment"))
     dims = spark.createDataFrame([("h1", "MA", True), ("h2", "MA", True)],
                                  "hospital_key string, state string, is_current boolean")
     geo = spark.createDataFrame([("g1", "MA", "Northeast", "New England"), ("g2", "MA", "Northeast", "New England"),
@@ -52,7 +53,8 @@ def test_state_repetition_scales_sums_not_means(spark):
     assert pub.state_median_payment == 2.0
     # Sample deviation of [1,1,1,3,3,3] against [1,3].
     assert abs(pub.state_stddev_payments - (6 / 5) ** 0.5) < 1e-12
-    assert abs(fixed.state_stddev_payments - 2 ** 0.5) < 1e-12
+    assert abs(pub.state_stddev_charges - (6 / 5) ** 0.5) < 1e-12
+    assert abs(fixed.state_stddev_charges - 2 ** 0.5) < 1e-12
 
 
 def test_quality_vs_cost_weights(spark):

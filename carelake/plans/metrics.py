@@ -1,8 +1,10 @@
 """Intermediate hospital metrics: merged quality attributes, cost and readmission totals.
 
 Global ranks, tiles and running totals come from
-:mod:`carelake.operators.ordering` (range-partitioned, no single-task window);
-per-state windows partition by state.
+:mod:`carelake.operators.ordering` (range-partitioned, no single-task window).
+Per-state statistics and first/last values are grouped aggregates joined back;
+only per-state row numbers, running totals and neighbours use windows
+partitioned by state.
 """
 
 from __future__ import annotations
@@ -11,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import columns as C
-from carelake.operators.aggregates import aggregate_with_percentiles
-from carelake.operators.ordering import add_ranks, add_row_numbers
+from carelake.operators.aggregates import aggregate_with_percentiles, first_in
+from carelake.operators.ordering import add_ranks, add_row_numbers, null_safe_join
 from carelake.plans.summaries import mean
 
 MERGED_QUALITY_COLUMNS = [
@@ -118,22 +120,27 @@ def int_hospital_cost_metrics(totals: DataFrame, state_stats: DataFrame) -> Data
     ranked = add_row_numbers(ranked, [(charge, True)] + ids, ntiles={"charge_percentile_decile": 10})
     ranked = add_row_numbers(ranked, [("avg_payment_per_drg", True)] + ids,
                              ntiles={"payment_percentile_quartile": 4})
+    # Per-state statistics and the first/last hospital by volume are grouped
+    # aggregates (combined map-side), joined back on the state.
+    by_volume = F.struct(*first_in(F.col(vol), F.col("hospital_id"), F.col("hospital_name"),
+                                   descending=[True, False, False]))
+    per_state = ranked.groupBy("state_abbreviation").agg(
+        F.avg(charge).alias("state_avg_charge_window"),
+        F.stddev_samp(charge).alias("state_stddev_charge_window"),
+        F.min_by(charge, by_volume).alias("state_top_charge"),
+        F.max_by(charge, by_volume).alias("state_bottom_charge"),
+    )
+    ranked = null_safe_join(ranked, per_state, ["state_abbreviation"], "left")
     st = Window.partitionBy("state_abbreviation")
     by_vol = st.orderBy(F.col(vol).desc_nulls_first(), F.col("hospital_id").asc_nulls_last(),
                         F.col("hospital_name").asc_nulls_last())
     by_vol_range = st.orderBy(F.col(vol).desc_nulls_first()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = by_vol.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    mean_w = F.avg(charge).over(st)
-    sd_w = F.stddev_samp(charge).over(st)
+    mean_w, sd_w = F.col("state_avg_charge_window"), F.col("state_stddev_charge_window")
     out = ranked.select(
         "*",
         F.row_number().over(by_vol).alias("state_volume_rank"),
-        mean_w.alias("state_avg_charge_window"),
-        sd_w.alias("state_stddev_charge_window"),
         F.when(sd_w > 0, (F.col(charge) - mean_w) / sd_w).alias("charge_z_score"),
         F.sum(vol).over(by_vol_range).cast("bigint").alias("state_running_total_discharges"),
-        F.first(charge).over(whole).alias("state_top_charge"),
-        F.last(charge).over(whole).alias("state_bottom_charge"),
         F.lag(charge).over(by_vol).alias("prev_hospital_charge"),
         F.lead(charge).over(by_vol).alias("next_hospital_charge"),
     )
@@ -162,19 +169,20 @@ def int_readmission_analysis(totals: DataFrame, state_stats: DataFrame) -> DataF
     ranked = add_ranks(ranked, [(r, False)], dense_rank="rank_worst_performance")
     ranked = add_row_numbers(ranked, [(r, True)] + ids,
                              ntiles={"performance_quintile": 5, "performance_decile": 10})
-    st = Window.partitionBy("state")
-    by_r = st.orderBy(F.col(r).asc_nulls_last(), F.col("facility_id").asc_nulls_last(),
-                      F.col("facility_name").asc_nulls_last())
-    mean_w = F.avg(r).over(st)
-    sd_w = F.stddev_samp(r).over(st)
+    per_state = ranked.groupBy("state").agg(
+        F.avg(r).alias("state_avg_window"),
+        F.stddev_samp(r).alias("state_stddev_window"),
+        F.min(r).alias("state_best_ratio"),
+        F.max(r).alias("state_worst_ratio"),
+    )
+    ranked = null_safe_join(ranked, per_state, ["state"], "left")
+    by_r = Window.partitionBy("state").orderBy(F.col(r).asc_nulls_last(), F.col("facility_id").asc_nulls_last(),
+                                               F.col("facility_name").asc_nulls_last())
+    mean_w, sd_w = F.col("state_avg_window"), F.col("state_stddev_window")
     out = ranked.select(
         "*",
         F.row_number().over(by_r).alias("state_rank"),
-        mean_w.alias("state_avg_window"),
-        sd_w.alias("state_stddev_window"),
         F.when(sd_w > 0, (F.col(r) - mean_w) / sd_w).alias("performance_z_score"),
-        F.min(r).over(st).alias("state_best_ratio"),
-        F.max(r).over(st).alias("state_worst_ratio"),
     )
     return out.select(
         "facility_id", "facility_name", "state", "measure_count", "total_discharges", "total_readmissions", r,

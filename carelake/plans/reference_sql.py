@@ -82,6 +82,12 @@ READS: dict[str, list[str]] = {
     "duplicate_keys": ["stg_hospitals", "dim_hospitals", "dim_drg_codes", "dim_geography", "fct_inpatient_charges",
                        "fct_readmissions", "fct_hospital_summary", "fct_state_summary"],
     "orphan_source_trace": ["fct_inpatient_charges", "stg_hospitals"],
+    "profile_columns": ["fct_inpatient_charges"],
+    "validate_profile_checks": ["fct_inpatient_charges"],
+    "cost_quality_correlation_corrected": ["fct_hospital_summary", "dim_hospitals"],
+    "quality_scorecard": ["validate_charge_suite"],
+    "dash_monthly_trend": ["fct_inpatient_charges"],
+    "load_manifest": [],
 }
 
 

@@ -194,3 +194,56 @@ def add_ranks(df: DataFrame, order: Order, rank: str | None = None, dense_rank:
         if isinstance(src_type, (T.IntegerType, T.LongType, T.ShortType)):
             ranked = ranked.withColumn(name, F.col(name).cast("long"))
     return null_safe_join(df, ranked, keys, "inner")
+
+
+def add_group_order_columns(df: DataFrame, group: str, order: Order, row_number: str | None = None,
+                            lag_lead: dict[str, tuple[str, int]] | None = None,
+                            running_sum: tuple[str, str, Order] | None = None,
+                            one_task: bool | None = None) -> DataFrame:
+    """Per-group ROW_NUMBER, LAG/LEAD and RANGE-frame running sums without one task per group.
+
+    ``order`` must make rows unique within the group (append id columns).
+    ``lag_lead`` maps an output name to (value column, offset): -1 is the
+    previous row, +1 the next.  ``running_sum`` is (output name, summed column,
+    key order); rows equal on the key share the total.  Small inputs use
+    windows partitioned by the group; large ones number all rows globally,
+    subtract each group's first position and join neighbours by position, so
+    a group holding a large share of the rows is spread over many tasks.
+    """
+    lag_lead = lag_lead or {}
+    if one_task if one_task is not None else fits_one_task(df):
+        w = Window.partitionBy(group).orderBy(*sort_columns(order))
+        out = df
+        if row_number:
+            out = out.withColumn(row_number, F.row_number().over(w))
+        for name, (col, k) in lag_lead.items():
+            out = out.withColumn(name, F.lead(col, k).over(w) if k > 0 else F.lag(col, -k).over(w))
+        if running_sum:
+            name, src, key_order = running_sum
+            frame = Window.partitionBy(group).orderBy(*sort_columns(key_order)) \
+                .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+            out = out.withColumn(name, F.sum(src).over(frame))
+        return out
+    full = [(group, True)] + list(order)
+    pos = with_positions(df, full, name="_gpos").drop("_total")
+    starts = pos.groupBy(group).agg(F.min("_gpos").alias("_gstart"))
+    pos = null_safe_join(pos, starts, [group], "inner")
+    if row_number:
+        pos = pos.withColumn(row_number, (F.col("_gpos") - F.col("_gstart") + 1).cast("int"))
+    for name, (col, k) in lag_lead.items():
+        other = pos.select((F.col("_gpos") - k).alias("_gpos"), F.col(group).alias("_ogroup"),
+                           F.col(col).alias(name))
+        pos = pos.join(other, "_gpos", "left")
+        pos = pos.withColumn(name, F.when(F.col("_ogroup").eqNullSafe(F.col(group)), F.col(name))).drop("_ogroup")
+    if running_sum:
+        name, src, key_order = running_sum
+        keys = [group] + [c for c, _ in key_order]
+        vals = df.groupBy(*keys).agg(F.sum(src).alias("_gs"))
+        vpos = with_positions(vals, [(group, True)] + list(key_order), sums=["_gs"], name="_kpos")
+        base = vpos.groupBy(group).agg(F.min("_before__gs").alias("_gbase"))
+        vpos = null_safe_join(vpos, base, [group], "inner").select(
+            *keys, (F.col("_before__gs") + F.coalesce(F.col("_gs"), F.lit(0)) - F.col("_gbase")).alias(name))
+        pos = null_safe_join(pos, vpos, keys, "left")
+        if isinstance(df.schema[src].dataType, (T.IntegerType, T.LongType, T.ShortType)):
+            pos = pos.withColumn(name, F.col(name).cast("long"))
+    return pos.drop("_gpos", "_gstart")

@@ -3,18 +3,20 @@
 Global ranks, tiles and running totals come from
 :mod:`carelake.operators.ordering` (range-partitioned, no single-task window).
 Per-state statistics and first/last values are grouped aggregates joined back;
-only per-state row numbers, running totals and neighbours use windows
-partitioned by state.
+per-state row numbers, running totals and neighbours come from the same
+global numbering (or from windows partitioned by state when the table fits
+one task), so one large state never lands in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import columns as C
 from carelake.operators.aggregates import aggregate_with_percentiles, first_in
-from carelake.operators.ordering import add_ranks, add_row_numbers, null_safe_join
+from carelake.operators.ordering import (add_group_order_columns, add_ranks, add_row_numbers, fits_one_task,
+                                         null_safe_join)
 from carelake.plans.summaries import mean
 
 MERGED_QUALITY_COLUMNS = [
@@ -115,11 +117,13 @@ def int_hospital_cost_metrics(totals: DataFrame, state_stats: DataFrame) -> Data
     s = state_stats.withColumnRenamed("hospital_count", "state_hospital_count") \
         .withColumnRenamed("state_abbreviation", "_s_state")
     base = totals.join(s, totals["state_abbreviation"] == s["_s_state"], "left").drop("_s_state")
-    ranked = add_ranks(base, [(vol, False)], rank="rank_by_volume", running_sums={"running_total_discharges": vol})
-    ranked = add_ranks(ranked, [(charge, False)], dense_rank="rank_by_avg_charge")
-    ranked = add_row_numbers(ranked, [(charge, True)] + ids, ntiles={"charge_percentile_decile": 10})
+    small = fits_one_task(base)
+    ranked = add_ranks(base, [(vol, False)], rank="rank_by_volume", running_sums={"running_total_discharges": vol},
+                       one_task=small)
+    ranked = add_ranks(ranked, [(charge, False)], dense_rank="rank_by_avg_charge", one_task=small)
+    ranked = add_row_numbers(ranked, [(charge, True)] + ids, ntiles={"charge_percentile_decile": 10}, one_task=small)
     ranked = add_row_numbers(ranked, [("avg_payment_per_drg", True)] + ids,
-                             ntiles={"payment_percentile_quartile": 4})
+                             ntiles={"payment_percentile_quartile": 4}, one_task=small)
     # Per-state statistics and the first/last hospital by volume are grouped
     # aggregates (combined map-side), joined back on the state.
     by_volume = F.struct(*first_in(F.col(vol), F.col("hospital_id"), F.col("hospital_name"),
@@ -131,19 +135,15 @@ def int_hospital_cost_metrics(totals: DataFrame, state_stats: DataFrame) -> Data
         F.max_by(charge, by_volume).alias("state_bottom_charge"),
     )
     ranked = null_safe_join(ranked, per_state, ["state_abbreviation"], "left")
-    st = Window.partitionBy("state_abbreviation")
-    by_vol = st.orderBy(F.col(vol).desc_nulls_first(), F.col("hospital_id").asc_nulls_last(),
-                        F.col("hospital_name").asc_nulls_last())
-    by_vol_range = st.orderBy(F.col(vol).desc_nulls_first()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    out = add_group_order_columns(
+        ranked, "state_abbreviation", [(vol, False), ("hospital_id", True), ("hospital_name", True)],
+        row_number="state_volume_rank",
+        lag_lead={"prev_hospital_charge": (charge, -1), "next_hospital_charge": (charge, 1)},
+        running_sum=("state_running_total_discharges", vol, [(vol, False)]), one_task=small)
     mean_w, sd_w = F.col("state_avg_charge_window"), F.col("state_stddev_charge_window")
-    out = ranked.select(
-        "*",
-        F.row_number().over(by_vol).alias("state_volume_rank"),
-        F.when(sd_w > 0, (F.col(charge) - mean_w) / sd_w).alias("charge_z_score"),
-        F.sum(vol).over(by_vol_range).cast("bigint").alias("state_running_total_discharges"),
-        F.lag(charge).over(by_vol).alias("prev_hospital_charge"),
-        F.lead(charge).over(by_vol).alias("next_hospital_charge"),
-    )
+    out = out.withColumn("charge_z_score", F.when(sd_w > 0, (F.col(charge) - mean_w) / sd_w)) \
+        .withColumn("state_volume_rank", F.col("state_volume_rank").cast("int")) \
+        .withColumn("state_running_total_discharges", F.col("state_running_total_discharges").cast("bigint"))
     return out.select(
         "hospital_id", "hospital_name", "state_abbreviation", vol, "total_covered_charges", "total_payments",
         "total_medicare_payments", "distinct_drg_count", charge, "avg_payment_per_drg",
@@ -164,11 +164,12 @@ def int_readmission_analysis(totals: DataFrame, state_stats: DataFrame) -> DataF
     ids = [("facility_id", True), ("facility_name", True), ("state", True)]
     s = state_stats.withColumnRenamed("state", "_s_state")
     base = totals.join(s, totals["state"] == s["_s_state"], "left").drop("_s_state")
+    small = fits_one_task(base)
     ranked = add_ranks(base, [(r, True)], rank="rank_best_performance",
-                       running_sums={"running_total_discharges": "total_discharges"})
-    ranked = add_ranks(ranked, [(r, False)], dense_rank="rank_worst_performance")
+                       running_sums={"running_total_discharges": "total_discharges"}, one_task=small)
+    ranked = add_ranks(ranked, [(r, False)], dense_rank="rank_worst_performance", one_task=small)
     ranked = add_row_numbers(ranked, [(r, True)] + ids,
-                             ntiles={"performance_quintile": 5, "performance_decile": 10})
+                             ntiles={"performance_quintile": 5, "performance_decile": 10}, one_task=small)
     per_state = ranked.groupBy("state").agg(
         F.avg(r).alias("state_avg_window"),
         F.stddev_samp(r).alias("state_stddev_window"),
@@ -176,14 +177,11 @@ def int_readmission_analysis(totals: DataFrame, state_stats: DataFrame) -> DataF
         F.max(r).alias("state_worst_ratio"),
     )
     ranked = null_safe_join(ranked, per_state, ["state"], "left")
-    by_r = Window.partitionBy("state").orderBy(F.col(r).asc_nulls_last(), F.col("facility_id").asc_nulls_last(),
-                                               F.col("facility_name").asc_nulls_last())
+    out = add_group_order_columns(ranked, "state", [(r, True), ("facility_id", True), ("facility_name", True)],
+                                  row_number="state_rank", one_task=small)
     mean_w, sd_w = F.col("state_avg_window"), F.col("state_stddev_window")
-    out = ranked.select(
-        "*",
-        F.row_number().over(by_r).alias("state_rank"),
-        F.when(sd_w > 0, (F.col(r) - mean_w) / sd_w).alias("performance_z_score"),
-    )
+    out = out.withColumn("performance_z_score", F.when(sd_w > 0, (F.col(r) - mean_w) / sd_w)) \
+        .withColumn("state_rank", F.col("state_rank").cast("int"))
     return out.select(
         "facility_id", "facility_name", "state", "measure_count", "total_discharges", "total_readmissions", r,
         "avg_predicted_rate", "avg_expected_rate", "weighted_excess_ratio", "state_hospital_count",

@@ -1,0 +1,35 @@
+"""The distributed paths used above the one-task bound give the same answers as the reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from carelake.operators import ordering
+from carelake.plans import metrics, reference_sql, reports, summaries
+from carelake.plans.marts import Marts
+from compare import compare, duck
+
+
+@pytest.fixture()
+def force_distributed(monkeypatch):
+    monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 10)
+
+
+def check(df, raw, name):
+    cur = duck(raw).execute(reference_sql.reference_sql(name))
+    problems = compare(df.collect(), cur.fetchall(), df.columns)
+    assert not problems, "\n".join(problems)
+
+
+def test_metrics_and_summaries_distributed(spark, small_dir, force_distributed, scratch):
+    m = Marts(spark, small_dir, store=f"{scratch}/marts")
+    totals = metrics.hospital_cost_totals(m.stg_charges)
+    check(metrics.int_hospital_cost_metrics(totals, metrics.state_cost_statistics(totals)), small_dir,
+          "int_hospital_cost_metrics")
+    rtotals = metrics.hospital_readmission_totals(m.stg_readmissions)
+    check(metrics.int_readmission_analysis(rtotals, metrics.state_readmission_statistics(rtotals)), small_dir,
+          "int_readmission_analysis")
+    check(summaries.fct_hospital_summary(m.fct_charges, m.fct_readmissions, m.dim_hospitals), small_dir,
+          "fct_hospital_summary")
+    check(reports.bi_drg_summary(m.fct_charges, m.dim_drg_codes), small_dir, "bi_drg_summary")
+    check(reports.drg_charge_percentiles(m.fct_charges), small_dir, "drg_charge_percentiles")

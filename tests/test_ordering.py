@@ -75,3 +75,18 @@ def test_safe_corr_is_null_for_constant_side(spark):
     df = spark.createDataFrame([(3, 1.0, 2.0), (3, 2.0, 4.1), (3, 3.0, 5.9)], "r int, x double, y double")
     out = df.agg(safe_corr("r", "x").alias("c0"), safe_corr("x", "y").alias("c1")).first()
     assert out.c0 is None and out.c1 > 0.99
+
+
+@pytest.mark.parametrize("one_task", [False, True])
+def test_group_order_columns_match_windows(spark, one_task):
+    from carelake.operators.ordering import add_group_order_columns
+    df = sample(spark, 600)
+    order = [("v", False), ("id", True)]
+    ours = add_group_order_columns(df, "g", order, row_number="rn", lag_lead={"prev": ("x", -1), "next": ("x", 1)},
+                                   running_sum=("run", "w", [("v", False)]), one_task=one_task)
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first(), F.col("id").asc_nulls_last())
+    frame = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ref = df.select("id", F.row_number().over(w).alias("rn"), F.lag("x").over(w).alias("prev"),
+                    F.lead("x").over(w).alias("next"), F.sum("w").over(frame).alias("run"))
+    assert sorted(ours.select("id", "rn", "prev", "next", "run").collect()) == sorted(ref.collect())

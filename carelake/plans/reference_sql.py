@@ -88,6 +88,7 @@ READS: dict[str, list[str]] = {
     "quality_scorecard": ["validate_charge_suite"],
     "dash_monthly_trend": ["fct_inpatient_charges"],
     "load_manifest": [],
+    "dim_dates": [],
 }
 
 

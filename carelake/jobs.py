@@ -456,15 +456,26 @@ def _all_hospital_landings(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Apply every landing newer than the stored history, in time order.
+
+    A landing with two different records for one hospital is refused: it is
+    not applied, and its time is written to the refused-landings table.
+    """
     m = _m(spark, raw_dir)
     if "snapshot_hospitals" in m._kept:
         return m._kept["snapshot_hospitals"]
-    rows = history.staged_landing_rows(_all_hospital_landings(spark, raw_dir))
+    landed = _all_hospital_landings(spark, raw_dir)
+    rows = history.staged_landing_rows(landed, check=False)
+    refused = history.conflicting_landings(landed)
+    refused.write.mode("overwrite").parquet(m.path("hospitals_snapshot_refused"))
+    skip = {r["landed_at"] for r in spark.read.parquet(m.path("hospitals_snapshot_refused")).collect()}
     store = history.SnapshotStore(spark, m.path("hospitals_snapshot"))
     times = sorted(r["landed_at"] for r in rows.select("landed_at").distinct().collect())
     last = store.last_applied()
     state = store.latest()
     for t in times:
+        if t in skip:
+            continue
         if last is None or t.replace(tzinfo=None) > last:
             state = store.apply(rows.where(rows["landed_at"] == t), t)
     m._kept["snapshot_hospitals"] = state

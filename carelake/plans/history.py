@@ -32,17 +32,27 @@ class LandingConflict(ValueError):
     """A landing holds two different records for one hospital."""
 
 
-def staged_landing_rows(loaded: DataFrame) -> DataFrame:
+def staged_landing_rows(loaded: DataFrame, check: bool = True) -> DataFrame:
     """Staged hospital rows of loaded landings with their landing time (``landed_at``).
 
-    Identical staged records of one landing count once; two different records
-    for one facility id in one landing are refused.
+    Identical staged records of one landing count once.  With ``check``, two
+    different records for one facility id in one landing raise
+    :class:`LandingConflict`; without it, :func:`conflicting_landings` lists
+    such landings so a caller can leave them out.
     """
     staged = stg_hospitals(loaded, keep=["_loaded_at"]).distinct()
-    check_landings(staged.withColumnRenamed("_loaded_at", "landed_at"))
+    if check:
+        check_landings(staged.withColumnRenamed("_loaded_at", "landed_at"))
     return staged.select("facility_id", *CARRIED, *TRACKED, F.col("_loaded_at").alias("landed_at"))
 
 
+def conflicting_landings(loaded: DataFrame) -> DataFrame:
+    """Landing times that hold two different staged records for one facility id."""
+    staged = stg_hospitals(loaded, keep=["_loaded_at"]).distinct()
+    return staged.groupBy("facility_id", "_loaded_at").count().where(F.col("count") > 1) \
+        .select(F.col("_loaded_at").alias("landed_at")).distinct()
+
+
 def check_landings(rows: DataFrame) -> None:
     """Refuse landings where one facility id carries two different records."""
     conflicts = rows.groupBy("facility_id", "landed_at").count().where(F.col("count") > 1).limit(1).collect()

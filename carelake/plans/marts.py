@@ -20,8 +20,9 @@ from carelake.plans import dimensions, facts, metrics, quality, staging, summari
 from carelake.sources import raw as raw_io
 from carelake.sources.bronze import stored_bytes
 
-# Materialized dimensions whose files take at most this many bytes are broadcast.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Materialized dimensions whose files take at most this many bytes are broadcast
+# (compressed Parquet; the in-memory hash table is several times larger).
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -76,8 +76,8 @@ def compose(first: dict, second: dict) -> dict:
 def _machine() -> tuple[np.ndarray, np.ndarray, dict, tuple]:
     """Hashes of the known words in order, their symbols, the composed transducer and its first state."""
     known = sorted((word_key(w), SYMBOLS.index(s)) for s, words in LEXICON.items() for w in set(words.split()) if "'" not in w)
-    keys, symbols = (np.array(x) for x in zip(*known, strict=True))
-    return keys.astype(np.uint64), symbols, compose(compose(NEGATION, SPEECH), CLAUSES), (("plain", "direct"), "open")
+    keys, symbols = (np.array(x, dtype=np.uint64) for x in zip(*known, strict=True))
+    return keys, symbols.astype(np.int64), compose(compose(NEGATION, SPEECH), CLAUSES), (("plain", "direct"), "open")
 
 
 def clause_weights(symbols: list[str]) -> list[float]:

@@ -4,8 +4,10 @@ Words are read as symbols: insult, threat, target, negation, speech verb, senten
 Three small transducers rewrite them one after the other: one weakens what follows a negation,
 one weakens what somebody is quoted as saying, and one recognises clauses, so that an insult
 aimed at somebody counts more than the word alone and a threat needs a target.  Composed,
-they are a single machine that reads a text once.  A logistic curve fitted to labelled
-documents turns a document's sum of clause weights into a score.
+they are a single machine that reads a text once.
+
+Labelled documents teach the rest: words that mark toxic documents in any language join the
+grammar as slurs, and a logistic curve turns a document's sum of clause weights into a score.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.storage import identified, stored
-from carelake.llm.words import find_words, text_blocks, word_key
+from carelake.llm.words import find_words, signed, text_blocks, word_key
 
 #: The symbol of each word that the grammar knows; English, German, French, Spanish.
 LEXICON = {
@@ -39,24 +41,33 @@ LEXICON = {
 #: A word counts for the clause of the word before it if at most so many words apart.
 REACH = 6
 STOPS = np.isin(np.arange(256), list(b".!?\n"))
-CURVE = (-3.0, 3.0, 1.0)
+#: Where the fit of the score starts: intercept, any clause, only slurs that do not add up to 1, log(1 + sum).
+CURVE = (-3.0, 3.0, -1.0, 1.0)
+#: At most so many labelled documents teach new words.
+TEACHING_ROWS = 16_000
+#: A learned word stands in this share of toxic documents and in MIN_TOXIC of them, and is so much rarer in others.
+MIN_SHARE, MIN_TOXIC, MIN_RATIO = 0.005, 4, 20.0
 
 #: Transducers: state -> symbol -> (next state, symbol written, weight); what is not listed passes through.
 NEGATION = {
     "plain": {"not": ("negated", "", 1.0)},
-    "negated": {"insult": ("plain", "insult", 0.3), "threat": ("plain", "threat", 0.3), "end": ("plain", "end", 1.0)},
+    "negated": {"insult": ("plain", "insult", 0.3), "slur": ("plain", "slur", 0.3), "threat": ("plain", "threat", 0.3),
+                "end": ("plain", "end", 1.0)},
 }
 SPEECH = {
     "direct": {"said": ("reported", "", 1.0)},
-    "reported": {"insult": ("reported", "insult", 0.5), "threat": ("reported", "threat", 0.5),
-                 "end": ("direct", "end", 1.0)},
+    "reported": {"insult": ("reported", "insult", 0.5), "slur": ("reported", "slur", 0.5),
+                 "threat": ("reported", "threat", 0.5), "end": ("direct", "end", 1.0)},
 }
 CLAUSES = {
-    "open": {"insult": ("open", "clause", 1.0), "target": ("aimed", "", 1.0), "threat": ("menace", "", 1.0)},
-    "aimed": {"insult": ("aimed", "clause", 1.5), "threat": ("menace", "", 1.0), "end": ("open", "", 1.0)},
-    "menace": {"target": ("aimed", "clause", 1.5), "insult": ("menace", "clause", 1.5), "end": ("open", "", 1.0)},
+    "open": {"insult": ("open", "clause", 1.0), "slur": ("open", "clause", 0.7), "target": ("aimed", "", 1.0),
+             "threat": ("menace", "", 1.0)},
+    "aimed": {"insult": ("aimed", "clause", 1.5), "slur": ("aimed", "clause", 0.7), "threat": ("menace", "", 1.0),
+              "end": ("open", "", 1.0)},
+    "menace": {"target": ("aimed", "clause", 1.5), "insult": ("menace", "clause", 1.5), "slur": ("menace", "clause", 0.7),
+               "end": ("open", "", 1.0)},
 }
-SYMBOLS = [*LEXICON, "end"]
+SYMBOLS = [*LEXICON, "slur", "end"]
 
 
 def compose(first: dict, second: dict) -> dict:
@@ -92,13 +103,50 @@ def clause_weights(symbols: list[str]) -> list[float]:
     return found
 
 
-def clause_sums(documents: DataFrame) -> DataFrame:
+def learned_slurs(documents: DataFrame, labels: DataFrame) -> list[int]:
+    """Hashes of words that mark toxic documents, learned from up to TEACHING_ROWS labelled ones.
+
+    Of documents that are nearly copies (the same smallest word hash) one counts, so that
+    a text that was copied often does not teach its words.
+    """
+    known = labels.where("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
+    taught = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TEACHING_ROWS))  # 16 bytes a row
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch["text"]):
+                words = find_words(block)
+                own = [np.unique(words.key[low:high]) for low, high in zip(*_runs(words.text), strict=True)]
+                toxic = batch["toxic"].take(pa.array(block.first_row + np.unique(words.text)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(signed(k)[0]) for k in own], pa.int64()), toxic,
+                     pa.array([signed(k) for k in own], pa.list_(pa.int64()))], ["first", "toxic", "words"])
+
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(taught, "doc_id").select("text", "toxic")
+    seen = stored(texts.mapInArrow(scan, "first long, toxic boolean, words array<long>")
+                  .dropDuplicates(["first", "toxic"]), "taught")
+    toxic, others = (F.sum(F.when(F.col("toxic") == t, 1).otherwise(0)) for t in (True, False))
+    total = seen.agg(toxic.alias("toxic"), others.alias("others")).first()
+    if not total["toxic"]:
+        return []
+    found = (seen.select("toxic", F.explode("words").alias("word")).groupBy("word")
+             .agg(toxic.alias("n"), others.alias("others"))
+             .where(F.col("n") >= max(MIN_TOXIC, MIN_SHARE * total["toxic"]))
+             .where(F.col("n") / total["toxic"] >= MIN_RATIO * (F.col("others") + 0.5) / (total["others"] + 1)))
+    return [r["word"] for r in found.select("word").collect()]  # at most as many as documents have words / MIN_SHARE
+
+
+def clause_sums(documents: DataFrame, slurs: list[int] | None = None) -> DataFrame:
     """(doc_id, text_key, weight, clauses): the sum and number of hostile clauses of every row's whole text."""
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    learned = np.array(slurs or [], dtype=np.int64).view(np.uint64)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, kinds, _, _ = _machine()
-        hostile = [SYMBOLS.index("insult"), SYMBOLS.index("threat")]
+        new = np.setdiff1d(learned, keys)
+        order = np.argsort(np.append(keys, new))
+        keys, kinds = np.append(keys, new)[order], np.append(kinds, np.full(len(new), SYMBOLS.index("slur")))[order]
+        hostile = [SYMBOLS.index(s) for s in ("insult", "slur", "threat")]
         for batch in batches:
             weight, clauses = np.zeros(batch.num_rows), np.zeros(batch.num_rows, dtype=np.int64)
             for block in text_blocks(batch["text"]):
@@ -130,8 +178,8 @@ def _runs(values: np.ndarray) -> tuple[list[int], list[int]]:
     return starts.tolist(), np.append(starts[1:], len(values)).tolist()
 
 
-def fit_curve(sums: DataFrame, labels: DataFrame) -> tuple[float, float, float]:
-    """Logistic curve through the labelled documents: intercept, weight of any clause, weight of log(1 + sum).
+def fit_curve(sums: DataFrame, labels: DataFrame) -> tuple[float, ...]:
+    """Logistic curve through the labelled documents, with weights as in CURVE.
 
     All labelled rows count, as numbers of toxic and other documents per clause sum (in tenths, up to
     50).  Few or no labels leave the curve near CURVE.
@@ -142,13 +190,13 @@ def fit_curve(sums: DataFrame, labels: DataFrame) -> tuple[float, float, float]:
     start = np.array(CURVE)
     if not rows:
         return CURVE
-    x = np.array([[1.0, r["level"] > 0, np.log1p(r["level"])] for r in rows])
+    x = np.array([[1.0, r["level"] > 0, 0 < r["level"] < 1, np.log1p(r["level"])] for r in rows])
     n, y = (np.array([float(r[c]) for r in rows]) for c in ("all", "toxic"))
     curve = start.copy()
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
         slope = x.T @ (y - n * p) - (curve - start)
-        step = np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + np.eye(3), slope)
+        step = np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + np.eye(len(start)), slope)
         curve = curve + step * min(1.0, 2.0 / max(1e-9, float(np.abs(step).max())))
     return tuple(float(c) for c in curve)
 
@@ -165,10 +213,13 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     used), score (0 to 1) and clauses.  Null and empty texts have no clauses and the lowest
     score; repeated rows are each scored; a null id has no label.
     """
-    sums = stored(clause_sums(documents), "clauses").withColumn("held_out", held_out(F.col("doc_id")))
-    a, b, c = fit_curve(sums.where("not held_out"), labels)
-    curve = F.lit(a) + F.when(F.col("weight") > 0, F.lit(b)).otherwise(0.0) + F.lit(c) * F.log1p("weight")
-    return sums.select("doc_id", "text_key", "held_out", (1 / (1 + F.exp(-curve))).alias("score"), "clauses")
+    labels = labels.where(~held_out(F.col("doc_id")))
+    sums = stored(clause_sums(documents, learned_slurs(documents, labels)), "clauses")
+    base, some, slight, more = fit_curve(sums, labels)
+    curve = (F.lit(base) + F.when(F.col("weight") > 0, F.lit(some)).otherwise(0.0)
+             + F.when((F.col("weight") > 0) & (F.round("weight", 1) < 1), F.lit(slight)).otherwise(0.0)
+             + F.lit(more) * F.log1p("weight"))
+    return sums.select("doc_id", "text_key", held_out(F.col("doc_id")).alias("held_out"), (1 / (1 + F.exp(-curve))).alias("score"), "clauses")
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, toxic_from: float = 0.7) -> DataFrame:

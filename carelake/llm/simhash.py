@@ -25,7 +25,7 @@ from carelake.llm.words import text_blocks
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
-GROUP_SIZE = 16_384
+GROUP_SIZE = 65_536
 MAX_GROUPS = 65_536
 HASH_SEED = 42
 FAN_OUT = 8

@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,7 +130,7 @@ def remove_shared_blocks(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
                     [pa.array(signed(lines.key)[at]), batch["doc"].take(source),
                      pa.array((at - first[at]).astype(np.int32))], ["key", "doc", "place"])
 
-    runs = texts.mapInArrow(scan, "key long, doc long, place int")
+    runs = stored(texts.mapInArrow(scan, "key long, doc long, place int"), "line-runs")
     holders = (runs.groupBy("key").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last"))
                .where("first.doc < last").select("key", "first"))
     shared = (runs.select("key", "doc").join(holders, "key").where("doc <> first.doc").groupBy("doc")
@@ -141,13 +142,13 @@ def remove_shared_blocks(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text, removed = batch["text"], np.zeros(batch.num_rows, dtype=np.int64)
-            touched = np.flatnonzero(batch["__shared"].is_valid().to_numpy(zero_copy_only=False))
-            if len(touched):
-                new = text.to_pylist()
-                for i in touched.tolist():
-                    out, removed[i] = _without_shared(new[i].encode(), batch["__shared"][i].as_py(), min_words)
-                    new[i] = out.decode() if removed[i] else new[i]
-                text = pa.array(new, text.type)
+            touched = batch["__shared"].is_valid()
+            if touched.true_count:
+                old, new = text.filter(touched).to_pylist(), []
+                for i, value, shared in zip(np.flatnonzero(touched), old, batch["__shared"].drop_null(), strict=True):
+                    out, removed[i] = _without_shared(value.encode(), shared.as_py(), min_words)
+                    new.append(out.decode() if removed[i] else value)
+                text = pc.replace_with_mask(text, touched, pa.array(new, text.type))
             yield pa.RecordBatch.from_arrays([*(text if c == "text" else batch[c] for c in names), pa.array(removed)],
                                              [*names, "removed_words"])
 

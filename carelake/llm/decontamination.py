@@ -25,8 +25,11 @@ from carelake.llm.words import find_words, range_keys, signed, text_blocks
 WINDOW_WORDS = 10
 SLOP = 2
 SHARD_BYTES = 1 << 22
+#: Up to so many different words (8 bytes each) the benchmark's vocabulary goes to every executor; beyond, it is joined.
+BROADCAST_WORDS = 1_000_000
 #: Places left free between two documents of a shard, so that no window reaches across.
 GAP = 64
+LAST_PLACE = 2**62
 
 
 class Index(NamedTuple):
@@ -36,6 +39,18 @@ class Index(NamedTuple):
     texts: DataFrame
 
 
+def _by_key(keys: np.ndarray) -> np.ndarray:
+    """Places 0 .. n - 1 with equal keys together and in order.
+
+    Sorting the top bits of each key with its place below them is much faster than an argsort.  Two
+    keys with equal top bits may alternate, so a key can show up in several runs.
+    """
+    low = np.uint64(max(1, len(keys)).bit_length())
+    packed = keys >> low << low | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return (packed & (np.uint64(1) << low) - np.uint64(1)).astype(np.int64)
+
+
 def build_index(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> Index:
     """Index every word of every text and store it in the shared folder."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +60,7 @@ def build_index(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> Index:
                 words = find_words(block)
                 counts = np.bincount(words.text, minlength=len(block.bounds) - 1)
                 places = (np.arange(len(words.key)) + GAP * words.text).astype("<i4")
-                order = np.argsort(words.key, kind="stable")
+                order = _by_key(words.key)
                 key = signed(words.key)[order]
                 new = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
                 offsets = np.append(new, len(key)).astype(np.int32) * 4
@@ -92,15 +107,17 @@ def item_windows(items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFram
 
 
 def window_places(words: list[int], postings: dict[int, np.ndarray], slop: int = 0) -> np.ndarray:
-    """Places where a window starts: every word stands at its offset, give or take ``slop`` places."""
-    lists = sorted(((postings.get(word), i) for i, word in enumerate(words)),
-                   key=lambda x: -1 if x[0] is None else len(x[0]))
-    if lists[0][0] is None:
-        return np.zeros(0, dtype=np.int32)
-    found = lists[0][0] - lists[0][1]
-    for places, offset in lists[1:]:
-        near = np.searchsorted(places, found + offset - slop)
-        found = found[(near < len(places)) & (places[np.minimum(near, len(places) - 1)] <= found + offset + slop)]
+    """Places where a window starts: every word stands at its offset, give or take ``slop`` places.
+
+    Each list of ``postings`` is in order and ends with LAST_PLACE.
+    """
+    if not all(word in postings for word in words):
+        return np.zeros(0, dtype=np.int64)
+    rarest, *others = sorted(range(len(words)), key=lambda i: len(postings[words[i]]))
+    found = postings[words[rarest]][:-1] - rarest
+    for offset in others:
+        places, wanted = postings[words[offset]], found + (offset - slop)
+        found = found[places[places.searchsorted(wanted)] <= wanted + 2 * slop]
         if not len(found):
             break
     return found
@@ -110,8 +127,10 @@ def _search_shard(texts: pa.Table, entries: pa.Table, slop: int) -> pa.Table:
     """Hits in each document of one shard; ``entries`` has its postings and the windows to look for."""
     firsts, counts = (np.array(texts[c][0].as_py(), dtype=np.int64) for c in ("firsts", "counts"))
     listed = entries.filter(entries["item_ids"].is_null())
-    postings = {word: np.frombuffer(places, dtype="<i4") for word, places in
-                zip(listed["word"].to_pylist(), listed["places"].to_pylist(), strict=True)}
+    postings: dict[int, np.ndarray] = {}
+    for word, places in zip(listed["word"].to_pylist(), listed["places"].to_pylist(), strict=True):
+        places = np.append(np.frombuffer(places, dtype="<i4").astype(np.int64), LAST_PLACE)
+        postings[word] = np.sort(np.append(postings[word][:-1], places)) if word in postings else places
     change = np.zeros(int(firsts[-1] + counts[-1]) + 2, dtype=np.int64)
     exact: dict[int, set[str]] = {}
     close: dict[int, set[str]] = {}
@@ -151,12 +170,16 @@ def find_benchmark_text(documents: DataFrame, items: DataFrame, window_words: in
     windows = stored(item_windows(items, window_words).groupBy("window").agg(
         F.first("words").alias("words"), F.collect_set("item_id").alias("item_ids")), "windows")
     terms = windows.select("window", F.explode("words").alias("word")).distinct()
-    postings = index.postings.join(terms.select("word").distinct(), "word", "left_semi")
+    vocabulary = stored(terms.select("word").distinct(), "vocabulary")
+    if vocabulary.count() <= BROADCAST_WORDS:
+        vocabulary = F.broadcast(vocabulary)
+    postings = stored(index.postings.join(vocabulary, "word", "left_semi"), "postings")
     uses = postings.groupBy("word").agg(F.sum(F.length("places")).alias("uses"))
     rarest = (terms.join(uses, "word", "left").groupBy("window")
               .agg(F.min(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "word")).alias("rarest"))
               .where("rarest.uses > 0").select("window", F.col("rarest.word").alias("word")))
-    wanted = rarest.join(windows, "window").join(index.postings.select("shard", "word"), "word")
+    wanted = rarest.join(windows, "window").join(
+        postings.select("shard", "word").distinct(), "word")
     entries = postings.select("shard", "word", "places", F.lit(None).cast("array<long>").alias("words"),
                               F.lit(None).cast("array<string>").alias("item_ids")).union(
         wanted.select("shard", "word", F.lit(None).cast("binary"), "words", "item_ids"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.plans import analyses, diagnostics, dimensions, facts, metrics, quality, reports, staging
+from carelake.plans import analyses, comparisons, diagnostics, dimensions, facts, metrics, quality, reports, staging
 from carelake.plans import history, star
 from carelake.plans.marts import adopt_marts, checkpoint_root, default_store, shared_marts
 from carelake.sources import bronze, landings
@@ -300,14 +300,14 @@ def sample_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 # -- data quality ------------------------------------------------------------
 def validate_charge_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _m(spark, raw_dir)
-    stored = quality.store_validation_results(m.charge_suite_results, m.path("validation_results"),
+    stored = quality.store_validation_results(m.charge_suite_results, f"{m.lasting}/validation_results",
                                               m.run_id, m.as_of)
     return stored.where(stored["run_id"] == m.run_id).select(*quality.RESULT_COLUMNS)
 
 
 def store_validation_results(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _m(spark, raw_dir)
-    return quality.store_validation_results(m.charge_suite_results, m.path("validation_results"), m.run_id, m.as_of)
+    return quality.store_validation_results(m.charge_suite_results, f"{m.lasting}/validation_results", m.run_id, m.as_of)
 
 
 def validation_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -402,11 +402,11 @@ def run_model_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
 def load_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Load the three landings: bronze copies, quarantined rejects, a manifest, and load counts."""
     m = _m(spark, raw_dir)
-    root = m.path("lake")
+    root = m.path(f"lake/{bronze.new_version()}")
     out = None
     for ds in DATASETS:
         landed = m.landed(ds)
-        bronze.land_bronze(raw_io.load_dataset(landed, ds), root, ds, m.as_of)
+        bronze.land_bronze(raw_io.load_dataset(landed, ds), root, ds, m.as_of, source_file=True)
         bronze.quarantine(raw_io.split_load_rejects(landed, ds), root, ds)
         counts = raw_io.load_counts(landed, ds)
         out = counts if out is None else out.unionByName(counts)
@@ -416,7 +416,7 @@ def load_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def land_bronze(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _m(spark, raw_dir)
-    return bronze.land_bronze(m.loaded("ipps_charges"), m.path("lake"), "ipps_charges", m.as_of)
+    return bronze.land_bronze(m.loaded("ipps_charges"), m.path(f"lake/{bronze.new_version()}"), "ipps_charges", m.as_of)
 
 
 def load_manifest(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -444,9 +444,10 @@ def ingest_hospital_landings(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _m(spark, raw_dir)
     lines = _landing_lines(spark, raw_dir)
     parsed = landings.ingest_hospital_landings(lines)
-    parsed.write.mode("overwrite").partitionBy("_source_file").parquet(m.path("hospital_landings_parsed"))
-    landings.landing_rejects(lines).write.mode("overwrite").parquet(m.path("hospital_landings_quarantine"))
-    return spark.read.parquet(m.path("hospital_landings_parsed")).select(*parsed.columns)
+    root = m.path(f"hospital_landings/{bronze.new_version()}")
+    parsed.write.partitionBy("_source_file").parquet(f"{root}/parsed")
+    landings.landing_rejects(lines).write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/parsed").select(*parsed.columns)
 
 
 def _all_hospital_landings(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -467,9 +468,9 @@ def _snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
     landed = _all_hospital_landings(spark, raw_dir)
     rows = history.staged_landing_rows(landed, check=False)
     refused = history.conflicting_landings(landed)
-    refused.write.mode("overwrite").parquet(m.path("hospitals_snapshot_refused"))
-    skip = {r["landed_at"] for r in spark.read.parquet(m.path("hospitals_snapshot_refused")).collect()}
-    store = history.SnapshotStore(spark, m.path("hospitals_snapshot"))
+    refused.write.mode("overwrite").parquet(f"{m.lasting}/hospitals_snapshot_refused")
+    skip = {r["landed_at"] for r in spark.read.parquet(f"{m.lasting}/hospitals_snapshot_refused").collect()}
+    store = history.SnapshotStore(spark, f"{m.lasting}/hospitals_snapshot")
     times = sorted(r["landed_at"] for r in rows.select("landed_at").distinct().collect())
     last = store.last_applied()
     state = store.latest()
@@ -497,3 +498,22 @@ def snapshot_as_of(spark: SparkSession, raw_dir: str) -> DataFrame:
 def snapshot_change_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     times = _all_hospital_landings(spark, raw_dir).select(F.col("_loaded_at").alias("landed_at")).distinct()
     return history.snapshot_change_counts(_snapshot(spark, raw_dir), times)
+
+
+# -- comparisons -------------------------------------------------------------
+def case_mix_payment_index(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return comparisons.case_mix_payment_index(_m(spark, raw_dir).stg_charges)
+
+
+def readmission_period_change(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return comparisons.readmission_period_change(_m(spark, raw_dir).deduped_readmissions)
+
+
+def profile_value_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return comparisons.profile_value_counts(_m(spark, raw_dir).fct_charges)
+
+
+def orphan_source_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    earlier = landings.ingest_hospital_landings(_landing_lines(spark, raw_dir))
+    return comparisons.orphan_source_summary(m.fct_charges, m.stg_hospitals, earlier)

@@ -2,82 +2,58 @@
 
 ``F.percentile`` keeps every distinct value of a group in one task's memory,
 which fails when one group (a DRG code, a state) holds a large share of all
-rows.  ``group_percentiles`` instead sorts the values globally with the
+rows.  ``group_percentiles`` instead counts equal values, orders them with the
 range-partitioned numbering of :mod:`carelake.operators.ordering`, so a hot
-group spans many tasks, and then picks the two neighbouring ranks each
-percentile needs.
+group spans many tasks and a frequent value is one row, and then picks the two
+neighbouring places each percentile needs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.ordering import fits_one_task, null_safe_join, with_positions
+from carelake.operators.ordering import broadcast_groups, null_safe_join, with_positions
 
 
-def group_percentiles(df: DataFrame, keys: Sequence[str], value: str,
-                      percentiles: dict[str, float], one_task: bool | None = None) -> DataFrame:
-    """Exact continuous percentiles (linear interpolation) of ``value`` per group.
+def group_percentiles(df: DataFrame, keys: Sequence[str], percentiles: dict[str, tuple[str, float]]) -> DataFrame:
+    """Exact continuous percentiles (linear interpolation) per group: name -> (column, share).
 
-    Returns one row per group that has at least one non-NULL value, with the
-    group keys and one double column per entry of ``percentiles``.  When the
-    whole input is small enough for one task (so no group can outgrow a task's
-    memory), Spark's exact ``percentile`` aggregate is used directly.
+    Returns one row per group that has a non-NULL value in any of the columns,
+    with the group keys and one double column per entry of ``percentiles``.
     """
     keys = list(keys)
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    if one_task if one_task is not None else fits_one_task(vals):
-        return vals.groupBy(*keys).agg(*[F.percentile("_v", float(p)).alias(name)
-                                         for name, p in percentiles.items()])
-    pos = with_positions(vals, [(k, True) for k in keys] + [("_v", True)], name="_pos").drop("_total")
-    groups = pos.groupBy(*keys).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    bounds = []
-    for name, p in percentiles.items():
-        h = F.lit(float(p)) * (F.col("_n") - 1)
-        groups = groups.withColumn(f"_h_{name}", h)
-        bounds.append(name)
-    joined = null_safe_join(pos, groups, keys).withColumn("_k", F.col("_pos") - F.col("_start"))
-    wanted = None
-    for name in bounds:
-        h = F.col(f"_h_{name}")
-        c = (F.col("_k") == F.floor(h)) | (F.col("_k") == F.ceil(h))
-        wanted = c if wanted is None else (wanted | c)
-    picked = joined.where(wanted)
-    aggs = []
-    for name in bounds:
-        h = F.col(f"_h_{name}")
-        aggs += [
-            F.max(F.when(F.col("_k") == F.floor(h), F.col("_v"))).alias(f"_lo_{name}"),
-            F.max(F.when(F.col("_k") == F.ceil(h), F.col("_v"))).alias(f"_hi_{name}"),
-            F.first(h).alias(f"_hh_{name}"),
-        ]
-    res = picked.groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys]
-    for name in bounds:
-        lo, hi, h = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_hh_{name}")
-        out.append((lo + (h - F.floor(h)) * (hi - lo)).alias(name))
-    return res.select(*out)
+    columns = list(dict.fromkeys(c for c, _ in percentiles.values()))
+    stacked = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)])).alias("_x"))
+    counts = (stacked.where("_x.v is not null").groupBy(*keys, F.col("_x.c").alias("_c"), F.col("_x.v").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    series = [*keys, "_c"]
+    pos = with_positions(counts, [(k, True) for k in [*series, "_v"]], sums=["_n"]).drop("_pos", "_total")
+    sizes = pos.groupBy(*series).agg(F.min("_before__n").alias("_start"), F.sum("_n").alias("_size"))
+    pos = null_safe_join(pos, broadcast_groups(sizes), series)
+    first = F.col("_before__n") - F.col("_start")
+    found, wanted = [], []
+    for name, (column, share) in percentiles.items():
+        place = F.lit(float(share)) * (F.col("_size") - 1)
+        own = F.col("_c") == columns.index(column)
+        for part, at in (("lo", F.floor(place)), ("hi", F.ceil(place))):
+            here = own & (first <= at) & (at < first + F.col("_n"))
+            wanted.append(here)
+            found.append(F.max(F.when(here, F.col("_v"))).alias(f"_{part}_{name}"))
+        found.append(F.max(F.when(own, place - F.floor(place))).alias(f"_part_{name}"))
+    picked = pos.where(reduce(Column.__or__, wanted)).groupBy(*keys).agg(*found)
+    return picked.select(*keys, *[
+        (F.col(f"_lo_{n}") + F.col(f"_part_{n}") * (F.col(f"_hi_{n}") - F.col(f"_lo_{n}"))).alias(n) for n in percentiles])
 
 
 def aggregate_with_percentiles(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
                                percentiles: dict[str, tuple[str, float]]) -> DataFrame:
-    """``groupBy(keys).agg(*aggs)`` plus exact percentiles ``name -> (column, p)``.
-
-    A small input gets everything in one aggregation; a large one computes
-    each percentile with the distributed :func:`group_percentiles` and joins
-    it to the aggregate on the (NULL-safe) keys.
-    """
-    keys = list(keys)
-    if fits_one_task(df):
-        return df.groupBy(*keys).agg(*aggs, *[F.percentile(F.col(c).cast("double"), float(p)).alias(name)
-                                              for name, (c, p) in percentiles.items()])
-    out = df.groupBy(*keys).agg(*aggs)
-    for name, (c, p) in percentiles.items():
-        out = null_safe_join(out, group_percentiles(df, keys, c, {name: p}, one_task=False), keys, "left")
-    return out
+    """``groupBy(keys).agg(*aggs)`` plus exact percentiles ``name -> (column, share)``, joined on the (NULL-safe) keys."""
+    return null_safe_join(df.groupBy(*keys).agg(*aggs), group_percentiles(df, keys, percentiles), list(keys), "left")
 
 
 def safe_corr(x: str | Column, y: str | Column) -> Column:

@@ -1,11 +1,13 @@
 """Global ordering without a single-partition window.
 
 ``Window.orderBy`` with no partition key moves every row into one task.  The
-helpers here give the same numbers with the work spread over all executors:
+helpers here give the same numbers with the work spread over all executors, in
+one way for every table size:
 
 1. range-partition the rows on the sort key and sort inside each partition;
-2. number the rows inside each partition (and, when asked, keep running sums);
-3. checkpoint that result, so the numbering is fixed even if a task is re-run;
+2. number the rows inside each partition and checkpoint that, so the numbering is
+   fixed even if a task is re-run;
+3. keep running sums inside each partition;
 4. total each partition, prefix-sum the totals (one row per partition, so the
    table is bounded by the partition count) and broadcast those offsets back.
 
@@ -18,22 +20,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 Order = Sequence[tuple[str, bool]]  # (column, ascending)
 
-# Inputs with at most this many rows are ordered in one task with a plain
-# window: exact, and cheaper than the distributed plan's extra jobs.
-ONE_TASK_ROWS = 1_000_000
+# A table of groups with at most this many rows is broadcast; a larger one is joined with a shuffle.
+BROADCAST_GROUPS = 100_000
 
 
-def fits_one_task(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether the table is small enough (by an exact count) to order in one task."""
-    limit = ONE_TASK_ROWS if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+def broadcast_groups(groups: DataFrame) -> DataFrame:
+    """``groups`` marked for broadcast if a count shows that it is small."""
+    return F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups
 
 
 def sort_columns(order: Order) -> list[Column]:
@@ -48,66 +46,43 @@ def _partitions(df: DataFrame) -> int:
 def with_positions(df: DataFrame, order: Order, sums: Sequence[str] = (), name: str = "_pos") -> DataFrame:
     """Add ``name``, the 1-based position of each row in the given total order.
 
-    For each column in ``sums`` also add ``_before_<col>``: the sum of that
-    column (NULL as 0) over all rows earlier in the order.  Rows equal on every
+    For each column in ``sums`` (without NULLs) also add ``_before_<col>``: the
+    sum of that column over all rows earlier in the order.  Rows equal on every
     order column are numbered in an arbitrary but fixed way.  Adds ``_total``,
     the number of rows.
     """
     exprs = sort_columns(order)
-    parted = (
+    local = (
         df.repartitionByRange(_partitions(df), *exprs)
         .sortWithinPartitions(*exprs)
         .withColumn("_pid", F.spark_partition_id())
-    )
-    if sums:
-        fields = list(parted.schema.fields) + [T.StructField("_lpos", T.LongType(), False)]
-        for c in sums:
-            dtype = parted.schema[c].dataType
-            out_t = T.DoubleType() if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)) else T.LongType()
-            fields.append(T.StructField(f"_lsum_{c}", out_t, False))
-        schema = T.StructType(fields)
-        sum_cols = list(sums)
-        float_cols = {c for c in sum_cols if isinstance(schema[f"_lsum_{c}"].dataType, T.DoubleType)}
-
-        def number(batches):
-            pos = 0
-            carry = {c: 0 for c in sum_cols}
-            for pdf in batches:
-                n = len(pdf)
-                pdf["_lpos"] = np.arange(pos + 1, pos + n + 1, dtype="int64")
-                pos += n
-                for c in sum_cols:
-                    v = pdf[c].astype("float64" if c in float_cols else "Int64").fillna(0)
-                    v = v.astype("float64" if c in float_cols else "int64")
-                    pdf[f"_lsum_{c}"] = carry[c] + v.cumsum() - v
-                    carry[c] += v.sum()
-                yield pdf
-
-        local = parted.mapInPandas(number, schema)
-    else:
         # The low 33 bits of monotonically_increasing_id are the record number in the partition.
-        local = parted.withColumn(
-            "_lpos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33) + 1)
-    local = local.checkpoint(eager=True)
-
-    totals = local.groupBy("_pid").agg(
-        F.count(F.lit(1)).alias("_pn"),
-        *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(f"_ps_{c}") for c in sums],
+        .withColumn("_lpos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33) + 1)
+        .checkpoint(eager=True)
     )
+    totals = local.groupBy("_pid").agg(
+        F.count(F.lit(1)).alias("_pn"), *[F.sum(c).alias(f"_ps_{c}") for c in sums])
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_pid",
         F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_off"),
         F.sum("_pn").over(Window.partitionBy()).alias("_total"),
-        *[F.coalesce(F.sum(f"_ps_{c}").over(before), F.lit(0)).alias(f"_soff_{c}") for c in sums],
+        *[F.sum(f"_ps_{c}").over(before).alias(f"_soff_{c}") for c in sums],
     )
+    # Rows of one range partition stay together, so no task gets more than one of them held before.
+    earlier = Window.partitionBy("_pid").orderBy("_lpos").rowsBetween(Window.unboundedPreceding, -1)
+    for c in sums:
+        local = local.withColumn(f"_lsum_{c}", F.sum(c).over(earlier))
     # One row per partition: the broadcast is bounded by the partition count.
-    out = local.join(F.broadcast(offsets), "_pid")
-    out = out.withColumn(name, F.col("_off") + F.col("_lpos"))
+    out = local.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + F.col("_lpos"))
     for c in sums:
-        out = out.withColumn(f"_before_{c}", F.col(f"_soff_{c}") + F.col(f"_lsum_{c}"))
-    drop = ["_pid", "_lpos", "_off"] + [f"_lsum_{c}" for c in sums] + [f"_soff_{c}" for c in sums]
-    return out.drop(*drop)
+        out = out.withColumn(f"_before_{c}", F.coalesce(f"_soff_{c}", F.lit(0)) + F.coalesce(f"_lsum_{c}", F.lit(0)))
+    return out.drop("_pid", "_lpos", "_off", *[f"_lsum_{c}" for c in sums], *[f"_soff_{c}" for c in sums])
+
+
+def running_total(upto: Column, seen: Column, df: DataFrame, source: str) -> Column:
+    """A running SUM as a window gives it: NULL before the first value, in the type of SUM over ``source``."""
+    return F.when(seen > 0, upto).cast(df.select(F.sum(source)).schema[0].dataType)
 
 
 def ntile_of(position: Column, total: Column, buckets: int) -> Column:
@@ -121,19 +96,11 @@ def ntile_of(position: Column, total: Column, buckets: int) -> Column:
 
 
 def add_row_numbers(df: DataFrame, order: Order, row_number: str | None = None,
-                    ntiles: dict[str, int] | None = None, one_task: bool | None = None) -> DataFrame:
-    """Global ROW_NUMBER and NTILE columns over a total order (ties broken by later columns)."""
-    if one_task if one_task is not None else fits_one_task(df):
-        w = Window.orderBy(*sort_columns(order))
-        out = df
-        if row_number:
-            out = out.withColumn(row_number, F.row_number().over(w))
-        for name, b in (ntiles or {}).items():
-            out = out.withColumn(name, F.ntile(b).over(w))
-        return out
+                    ntiles: dict[str, int] | None = None) -> DataFrame:
+    """Global ROW_NUMBER (long) and NTILE columns over a total order (ties broken by later columns)."""
     pos = with_positions(df, order, name="_pos")
     if row_number:
-        pos = pos.withColumn(row_number, F.col("_pos").cast("int"))
+        pos = pos.withColumn(row_number, F.col("_pos"))
     for name, b in (ntiles or {}).items():
         pos = pos.withColumn(name, ntile_of(F.col("_pos"), F.col("_total"), b))
     return pos.drop("_pos", "_total")
@@ -152,85 +119,53 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*renamed.values())
 
 
+def _summed(source: str, name: str) -> list[Column]:
+    """Sum of a column with NULL as 0, and how many values it has."""
+    return [F.coalesce(F.sum(source), F.lit(0)).alias(f"_g_{name}"), F.count(source).alias(f"_c_{name}")]
+
+
 def add_ranks(df: DataFrame, order: Order, rank: str | None = None, dense_rank: str | None = None,
-              running_sums: dict[str, str] | None = None, one_task: bool | None = None) -> DataFrame:
-    """Global RANK / DENSE_RANK and RANGE-frame running sums over the order key.
+              running_sums: dict[str, str] | None = None) -> DataFrame:
+    """Global RANK / DENSE_RANK (long) and RANGE-frame running sums over the order key.
 
     Rows equal on the key share a rank (gaps follow), a dense rank and a running
     total, as the SQL window functions with the default frame do.
     """
     keys = [c for c, _ in order]
     running_sums = running_sums or {}
-    if one_task if one_task is not None else fits_one_task(df):
-        w = Window.orderBy(*sort_columns(order))
-        out = df
-        if rank:
-            out = out.withColumn(rank, F.rank().over(w))
-        if dense_rank:
-            out = out.withColumn(dense_rank, F.dense_rank().over(w))
-        frame = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        for name, src in running_sums.items():
-            total = F.sum(src).over(frame)
-            src_type = df.schema[src].dataType
-            if isinstance(src_type, (T.IntegerType, T.LongType, T.ShortType)):
-                total = total.cast("long")
-            out = out.withColumn(name, total)
-        return out
-    vals = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.sum(src).alias(f"_g_{name}") for name, src in running_sums.items()],
-    )
-    pos = with_positions(vals, order, sums=["_n"] + [f"_g_{n}" for n in running_sums], name="_dense")
-    cols = list(keys)
+    vals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                 *[c for name, src in running_sums.items() for c in _summed(src, name)])
+    pos = with_positions(vals, order, name="_dense",
+                         sums=["_n", *[f"_{part}_{name}" for name in running_sums for part in "gc"]])
+    cols = [F.col(k) for k in keys]
     if rank:
-        cols.append((F.col("_before__n") + 1).cast("int").alias(rank))
+        cols.append((F.col("_before__n") + 1).alias(rank))
     if dense_rank:
-        cols.append(F.col("_dense").cast("int").alias(dense_rank))
-    for name in running_sums:
-        cols.append((F.col(f"_before__g_{name}") + F.coalesce(F.col(f"_g_{name}"), F.lit(0))).alias(name))
-    ranked = pos.select(*cols)
+        cols.append(F.col("_dense").alias(dense_rank))
     for name, src in running_sums.items():
-        src_type = df.schema[src].dataType
-        if isinstance(src_type, (T.IntegerType, T.LongType, T.ShortType)):
-            ranked = ranked.withColumn(name, F.col(name).cast("long"))
-    return null_safe_join(df, ranked, keys, "inner")
+        upto, seen = (F.col(f"_before__{part}_{name}") + F.col(f"_{part}_{name}") for part in "gc")
+        cols.append(running_total(upto, seen, df, src).alias(name))
+    return null_safe_join(df, pos.select(*cols), keys, "inner")
 
 
 def add_group_order_columns(df: DataFrame, group: str, order: Order, row_number: str | None = None,
                             lag_lead: dict[str, tuple[str, int]] | None = None,
-                            running_sum: tuple[str, str, Order] | None = None,
-                            one_task: bool | None = None) -> DataFrame:
-    """Per-group ROW_NUMBER, LAG/LEAD and RANGE-frame running sums without one task per group.
+                            running_sum: tuple[str, str, Order] | None = None) -> DataFrame:
+    """Per-group ROW_NUMBER (long), LAG/LEAD and RANGE-frame running sums without one task per group.
 
     ``order`` must make rows unique within the group (append id columns).
     ``lag_lead`` maps an output name to (value column, offset): -1 is the
     previous row, +1 the next.  ``running_sum`` is (output name, summed column,
-    key order); rows equal on the key share the total.  Small inputs use
-    windows partitioned by the group; large ones number all rows globally,
-    subtract each group's first position and join neighbours by position, so
-    a group holding a large share of the rows is spread over many tasks.
+    key order); rows equal on the key share the total.  All rows are numbered
+    globally; a group's first position is subtracted and neighbours are joined by
+    position, so a group holding a large share of the rows is spread over many tasks.
     """
-    lag_lead = lag_lead or {}
-    if one_task if one_task is not None else fits_one_task(df):
-        w = Window.partitionBy(group).orderBy(*sort_columns(order))
-        out = df
-        if row_number:
-            out = out.withColumn(row_number, F.row_number().over(w))
-        for name, (col, k) in lag_lead.items():
-            out = out.withColumn(name, F.lead(col, k).over(w) if k > 0 else F.lag(col, -k).over(w))
-        if running_sum:
-            name, src, key_order = running_sum
-            frame = Window.partitionBy(group).orderBy(*sort_columns(key_order)) \
-                .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-            out = out.withColumn(name, F.sum(src).over(frame))
-        return out
-    full = [(group, True)] + list(order)
-    pos = with_positions(df, full, name="_gpos").drop("_total")
-    starts = pos.groupBy(group).agg(F.min("_gpos").alias("_gstart"))
+    pos = with_positions(df, [(group, True), *order], name="_gpos").drop("_total")
+    starts = broadcast_groups(pos.groupBy(group).agg(F.min("_gpos").alias("_gstart")))
     pos = null_safe_join(pos, starts, [group], "inner")
     if row_number:
-        pos = pos.withColumn(row_number, (F.col("_gpos") - F.col("_gstart") + 1).cast("int"))
-    for name, (col, k) in lag_lead.items():
+        pos = pos.withColumn(row_number, F.col("_gpos") - F.col("_gstart") + 1)
+    for name, (col, k) in (lag_lead or {}).items():
         other = pos.select((F.col("_gpos") - k).alias("_gpos"), F.col(group).alias("_ogroup"),
                            F.col(col).alias(name))
         pos = pos.join(other, "_gpos", "left")
@@ -238,12 +173,13 @@ def add_group_order_columns(df: DataFrame, group: str, order: Order, row_number:
     if running_sum:
         name, src, key_order = running_sum
         keys = [group] + [c for c, _ in key_order]
-        vals = df.groupBy(*keys).agg(F.sum(src).alias("_gs"))
-        vpos = with_positions(vals, [(group, True)] + list(key_order), sums=["_gs"], name="_kpos")
-        base = vpos.groupBy(group).agg(F.min("_before__gs").alias("_gbase"))
-        vpos = null_safe_join(vpos, base, [group], "inner").select(
-            *keys, (F.col("_before__gs") + F.coalesce(F.col("_gs"), F.lit(0)) - F.col("_gbase")).alias(name))
-        pos = null_safe_join(pos, vpos, keys, "left")
-        if isinstance(df.schema[src].dataType, (T.IntegerType, T.LongType, T.ShortType)):
-            pos = pos.withColumn(name, F.col(name).cast("long"))
+        vals = df.groupBy(*keys).agg(*_summed(src, name))
+        vpos = with_positions(vals, [(group, True), *key_order], sums=[f"_g_{name}", f"_c_{name}"], name="_kpos")
+        # The running count rises with the position; the sum does not if values are negative.
+        base = broadcast_groups(vpos.groupBy(group).agg(F.min_by(
+            F.struct(f"_before__g_{name}", f"_before__c_{name}"), "_kpos").alias("_base")))
+        vpos = null_safe_join(vpos, base, [group], "inner")
+        upto, seen = (F.col(f"_before__{part}_{name}") + F.col(f"_{part}_{name}") - F.col(f"_base._before__{part}_{name}")
+                      for part in "gc")
+        pos = null_safe_join(pos, vpos.select(*keys, running_total(upto, seen, df, src).alias(name)), keys, "left")
     return pos.drop("_gpos", "_gstart")

@@ -109,6 +109,11 @@ def _period(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(NULL_DATE).cast("date"))
 
 
+def readmission_key() -> list[Column]:
+    """What makes readmission records the same: hospital, measure and period, a missing date being the earliest."""
+    return [F.col("facility_id"), F.col("measure_name"), _period("start_date"), _period("end_date")]
+
+
 def dedupe_readmissions(stg_readmissions: DataFrame) -> DataFrame:
     """One record per hospital, measure and period: most discharges, then most readmissions.
 
@@ -124,7 +129,7 @@ def dedupe_readmissions(stg_readmissions: DataFrame) -> DataFrame:
         c("number_of_discharges"), c("number_of_readmissions"), c("excess_readmission_ratio"),
         c("predicted_readmission_rate"), c("expected_readmission_rate"), c("state"), c("facility_name"),
         c("footnote"), descending=[True, True, False, False, False, False, False, False])
-    best = keep_best(kept, ["facility_id", "measure_name", _period("start_date"), _period("end_date")], order)
+    best = keep_best(kept, readmission_key(), order)
     return best.select(*READMISSION_COLUMNS)
 
 

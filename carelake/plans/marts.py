@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from carelake.operators.aggregates import sized_broadcast
 from carelake.plans import dimensions, facts, metrics, quality, staging, summaries
 from carelake.sources import raw as raw_io
+from carelake.sources import schemas
 from carelake.sources.bronze import stored_bytes
 
 # Materialized dimensions whose files take at most this many bytes are broadcast
@@ -27,9 +28,8 @@ BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (spark.checkpoint.dir)."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    # The setting itself: Spark's own checkpoint folder below it is another one in each application.
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) before building marts")
     return d.rstrip("/")
@@ -40,6 +40,18 @@ def default_store(spark: SparkSession, raw_dir: str) -> str:
     return f"{checkpoint_root(spark)}/carelake-marts/{tag}"
 
 
+def landed_state(spark: SparkSession, raw_dir: str) -> str:
+    """Changes whenever a landed table's files do."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for name in (*schemas.DATASETS, "hospital_info_landings"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{raw_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            found.append((name, fs.getFileStatus(path).getModificationTime(), fs.getContentSummary(path).getLength()))
+    return hashlib.sha1(repr(found).encode()).hexdigest()[:12]
+
+
 class Marts:
     """Lazily built marts over one folder of landed tables.
 
@@ -79,6 +91,15 @@ class Marts:
         root = self.store or f"{checkpoint_root(self.spark)}/carelake-output"
         return f"{root}/{name}"
 
+    @cached_property
+    def lasting(self) -> str:
+        """The folder for what later applications go on with: one for each landing folder and its first landing."""
+        lines = self.spark.read.parquet(f"{self.raw_dir}/hospital_info_landings.parquet")
+        first = lines.groupBy("_loaded_at").agg(
+            F.count("*").alias("n"), F.sum(F.xxhash64("line").cast("decimal(20,0)")).alias("h")).orderBy("_loaded_at").first()
+        tag = hashlib.sha1(f"{self.raw_dir} {first}".encode()).hexdigest()[:12]
+        return f"{checkpoint_root(self.spark)}/carelake-history/{tag}"
+
     @property
     def run_id(self) -> str:
         t = self.as_of
@@ -220,15 +241,15 @@ _SHARED: dict[tuple, Marts] = {}
 
 
 def shared_marts(spark: SparkSession, raw_dir: str) -> Marts:
-    """One materialized ``Marts`` per Spark application and landing folder."""
-    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"))
+    """One materialized ``Marts`` per Spark application and state of the landing folder."""
+    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), landed_state(spark, raw_dir))
     m = _SHARED.get(key)
     if m is None:
-        m = Marts(spark, raw_dir, store=default_store(spark, raw_dir))
+        m = Marts(spark, raw_dir, store=f"{default_store(spark, raw_dir)}/{key[0]}-{key[2]}")
         _SHARED[key] = m
     return m
 
 
 def adopt_marts(spark: SparkSession, raw_dir: str, marts: Marts) -> None:
     """Make an already built set of marts the shared one for this application."""
-    _SHARED[(spark.sparkContext.applicationId, raw_dir.rstrip("/"))] = marts
+    _SHARED[(spark.sparkContext.applicationId, raw_dir.rstrip("/"), landed_state(spark, raw_dir))] = marts

@@ -4,8 +4,7 @@ Global ranks, tiles and running totals come from
 :mod:`carelake.operators.ordering` (range-partitioned, no single-task window).
 Per-state statistics and first/last values are grouped aggregates joined back;
 per-state row numbers, running totals and neighbours come from the same
-global numbering (or from windows partitioned by state when the table fits
-one task), so one large state never lands in a single task.
+global numbering, so one large state never lands in a single task.
 """
 
 from __future__ import annotations
@@ -15,8 +14,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import columns as C
 from carelake.operators.aggregates import aggregate_with_percentiles, first_in
-from carelake.operators.ordering import (add_group_order_columns, add_ranks, add_row_numbers, fits_one_task,
-                                         null_safe_join)
+from carelake.operators.ordering import (add_group_order_columns, add_ranks, add_row_numbers, null_safe_join)
 from carelake.plans.summaries import mean
 
 MERGED_QUALITY_COLUMNS = [
@@ -117,13 +115,11 @@ def int_hospital_cost_metrics(totals: DataFrame, state_stats: DataFrame) -> Data
     s = state_stats.withColumnRenamed("hospital_count", "state_hospital_count") \
         .withColumnRenamed("state_abbreviation", "_s_state")
     base = totals.join(s, totals["state_abbreviation"] == s["_s_state"], "left").drop("_s_state")
-    small = fits_one_task(base)
-    ranked = add_ranks(base, [(vol, False)], rank="rank_by_volume", running_sums={"running_total_discharges": vol},
-                       one_task=small)
-    ranked = add_ranks(ranked, [(charge, False)], dense_rank="rank_by_avg_charge", one_task=small)
-    ranked = add_row_numbers(ranked, [(charge, True)] + ids, ntiles={"charge_percentile_decile": 10}, one_task=small)
+    ranked = add_ranks(base, [(vol, False)], rank="rank_by_volume", running_sums={"running_total_discharges": vol})
+    ranked = add_ranks(ranked, [(charge, False)], dense_rank="rank_by_avg_charge")
+    ranked = add_row_numbers(ranked, [(charge, True)] + ids, ntiles={"charge_percentile_decile": 10})
     ranked = add_row_numbers(ranked, [("avg_payment_per_drg", True)] + ids,
-                             ntiles={"payment_percentile_quartile": 4}, one_task=small)
+                             ntiles={"payment_percentile_quartile": 4})
     # Per-state statistics and the first/last hospital by volume are grouped
     # aggregates (combined map-side), joined back on the state.
     by_volume = F.struct(*first_in(F.col(vol), F.col("hospital_id"), F.col("hospital_name"),
@@ -139,7 +135,7 @@ def int_hospital_cost_metrics(totals: DataFrame, state_stats: DataFrame) -> Data
         ranked, "state_abbreviation", [(vol, False), ("hospital_id", True), ("hospital_name", True)],
         row_number="state_volume_rank",
         lag_lead={"prev_hospital_charge": (charge, -1), "next_hospital_charge": (charge, 1)},
-        running_sum=("state_running_total_discharges", vol, [(vol, False)]), one_task=small)
+        running_sum=("state_running_total_discharges", vol, [(vol, False)]))
     mean_w, sd_w = F.col("state_avg_charge_window"), F.col("state_stddev_charge_window")
     out = out.withColumn("charge_z_score", F.when(sd_w > 0, (F.col(charge) - mean_w) / sd_w)) \
         .withColumn("state_volume_rank", F.col("state_volume_rank").cast("int")) \
@@ -149,7 +145,8 @@ def int_hospital_cost_metrics(totals: DataFrame, state_stats: DataFrame) -> Data
         "total_medicare_payments", "distinct_drg_count", charge, "avg_payment_per_drg",
         "avg_medicare_payment_per_drg", "markup_ratio", "medicare_payment_ratio", "state_hospital_count",
         "avg_state_discharges", "stddev_state_discharges", "avg_state_charge_per_drg", "avg_state_payment_per_drg",
-        "median_state_charge", "median_state_payment", "rank_by_volume", "rank_by_avg_charge",
+        "median_state_charge", "median_state_payment",
+        *[F.col(c).cast("int").alias(c) for c in ("rank_by_volume", "rank_by_avg_charge")],
         "state_volume_rank", "charge_percentile_decile", "payment_percentile_quartile",
         "state_avg_charge_window", "state_stddev_charge_window", "charge_z_score",
         F.col("running_total_discharges").cast("bigint").alias("running_total_discharges"),
@@ -164,12 +161,11 @@ def int_readmission_analysis(totals: DataFrame, state_stats: DataFrame) -> DataF
     ids = [("facility_id", True), ("facility_name", True), ("state", True)]
     s = state_stats.withColumnRenamed("state", "_s_state")
     base = totals.join(s, totals["state"] == s["_s_state"], "left").drop("_s_state")
-    small = fits_one_task(base)
     ranked = add_ranks(base, [(r, True)], rank="rank_best_performance",
-                       running_sums={"running_total_discharges": "total_discharges"}, one_task=small)
-    ranked = add_ranks(ranked, [(r, False)], dense_rank="rank_worst_performance", one_task=small)
+                       running_sums={"running_total_discharges": "total_discharges"})
+    ranked = add_ranks(ranked, [(r, False)], dense_rank="rank_worst_performance")
     ranked = add_row_numbers(ranked, [(r, True)] + ids,
-                             ntiles={"performance_quintile": 5, "performance_decile": 10}, one_task=small)
+                             ntiles={"performance_quintile": 5, "performance_decile": 10})
     per_state = ranked.groupBy("state").agg(
         F.avg(r).alias("state_avg_window"),
         F.stddev_samp(r).alias("state_stddev_window"),
@@ -178,7 +174,7 @@ def int_readmission_analysis(totals: DataFrame, state_stats: DataFrame) -> DataF
     )
     ranked = null_safe_join(ranked, per_state, ["state"], "left")
     out = add_group_order_columns(ranked, "state", [(r, True), ("facility_id", True), ("facility_name", True)],
-                                  row_number="state_rank", one_task=small)
+                                  row_number="state_rank")
     mean_w, sd_w = F.col("state_avg_window"), F.col("state_stddev_window")
     out = out.withColumn("performance_z_score", F.when(sd_w > 0, (F.col(r) - mean_w) / sd_w)) \
         .withColumn("state_rank", F.col("state_rank").cast("int"))
@@ -186,7 +182,8 @@ def int_readmission_analysis(totals: DataFrame, state_stats: DataFrame) -> DataF
         "facility_id", "facility_name", "state", "measure_count", "total_discharges", "total_readmissions", r,
         "avg_predicted_rate", "avg_expected_rate", "weighted_excess_ratio", "state_hospital_count",
         "state_avg_excess_ratio", "state_stddev_excess_ratio", "state_median_excess_ratio",
-        "rank_best_performance", "rank_worst_performance", "state_rank", "performance_quintile",
+        *[F.col(c).cast("int").alias(c) for c in ("rank_best_performance", "rank_worst_performance")],
+        "state_rank", "performance_quintile",
         "performance_decile", "state_avg_window", "state_stddev_window", "performance_z_score",
         F.col("running_total_discharges").cast("bigint").alias("running_total_discharges"),
         "state_best_ratio", "state_worst_ratio",

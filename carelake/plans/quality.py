@@ -16,6 +16,7 @@ from carelake.functions import columns as C
 from carelake.functions import lookups
 from carelake.operators.aggregates import group_percentiles
 from carelake.operators.checks import Check, check_relationship, check_unique, run_checks
+from carelake.sources.bronze import new_version
 
 RESULT_COLUMNS = ["check_type", "column_name", "success", "unexpected_count", "element_count"]
 
@@ -46,19 +47,16 @@ def validate_charge_suite(charges: DataFrame) -> DataFrame:
 def store_validation_results(results: DataFrame, root: str, run_id: str, run_time) -> DataFrame:
     """Append one run's results under ``root``, partitioned by run id, and read the store back.
 
-    Dynamic partition overwrite replaces only the partition of this run id, so
-    storing a run twice keeps one copy and never rewrites other runs.
+    Nothing stored is ever rewritten, so earlier readings stay valid; of a run
+    stored twice the later copy is read.
     """
-    spark = results.sparkSession
     out = results.select(F.lit(run_id).alias("run_id"), F.lit(run_time).cast("timestamp").alias("run_time"),
                          *RESULT_COLUMNS)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out.write.mode("overwrite").partitionBy("run_id").parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    stored = spark.read.parquet(root)
+    out = out.withColumn("copy", F.lit(new_version()))
+    out.write.mode("append").partitionBy("run_id", "copy").parquet(root)
+    stored = results.sparkSession.read.schema(out.schema).parquet(root)
+    newest = F.max("copy").over(Window.partitionBy("run_id"))
+    stored = stored.withColumn("_newest", newest).where("copy = _newest")
     return stored.select("run_id", "run_time", *RESULT_COLUMNS)
 
 
@@ -133,7 +131,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str] = tuple(PROFILED)) ->
             [], numeric, "column_name", "v")
         stats = nums.groupBy("column_name").agg(
             F.avg("v").alias("mean"), F.min("v").alias("min_value"), F.max("v").alias("max_value"))
-        med = group_percentiles(nums, ["column_name"], "v", {"median": 0.5})
+        med = group_percentiles(nums, ["column_name"], {"median": ("v", 0.5)})
         base = base.join(stats, "column_name", "left").join(med, "column_name", "left")
     else:
         base = base.select("*", *[F.lit(None).cast("double").alias(c) for c in ("mean", "min_value",
@@ -225,7 +223,7 @@ def validate_profile_checks(charges: DataFrame, lo: float = 0, hi: float = 99999
     c = "avg_covered_charges"
     mean_row = charges.agg(F.avg(F.col(c).cast("double")).alias("observed")).select(
         F.lit("mean_covered_charges_between").alias("check_name"), F.lit(c).alias("column_name"), "observed")
-    med = group_percentiles(charges.select(F.lit(1).alias("_all"), c), ["_all"], c, {"observed": 0.5})
+    med = group_percentiles(charges.select(F.lit(1).alias("_all"), c), ["_all"], {"observed": (c, 0.5)})
     # An empty fact has no group: fall back to one NULL observation.
     med_row = med.select("observed").unionByName(
         charges.sparkSession.createDataFrame([(None,)], "observed double")).agg(F.max("observed").alias("observed")) \

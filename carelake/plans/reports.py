@@ -396,7 +396,7 @@ def drg_charge_percentiles(charges: DataFrame, percentiles: dict[str, float] | N
     ps = percentiles or {"p10": 0.10, "p25": 0.25, "p50": 0.50, "p75": 0.75, "p90": 0.90}
     vals = charges.where(F.col("avg_covered_charges").isNotNull())
     counts = vals.groupBy("drg_code").agg(F.count(F.lit(1)).alias("row_count"))
-    pct = group_percentiles(vals, ["drg_code"], "avg_covered_charges", ps)
+    pct = group_percentiles(vals, ["drg_code"], {name: ("avg_covered_charges", p) for name, p in ps.items()})
     return null_safe_join(counts, pct, ["drg_code"], "left").select("drg_code", "row_count", *ps.keys())
 
 

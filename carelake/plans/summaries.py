@@ -25,7 +25,8 @@ def mean(c: str | Column) -> Column:
 def charges_by_hospital(charges: DataFrame) -> DataFrame:
     """Per hospital key: DRG count, four sums, three means, markup mean and two medians."""
     keyed = charges.where(F.col("hospital_key").isNotNull())
-    return aggregate_with_percentiles(keyed, ["hospital_key"], [
+    # A hospital has one row per DRG code, so its values fit a task.
+    return keyed.groupBy("hospital_key").agg(
         F.count_distinct("drg_code").alias("distinct_drg_count"),
         F.sum("total_discharges").alias("total_discharges"),
         F.sum("total_covered_charges").alias("total_covered_charges"),
@@ -35,7 +36,9 @@ def charges_by_hospital(charges: DataFrame) -> DataFrame:
         mean("avg_total_payment").alias("avg_total_payment"),
         mean("avg_medicare_payment").alias("avg_medicare_payment"),
         F.avg("markup_ratio").alias("avg_markup_ratio"),
-    ], {"median_charge": ("avg_covered_charges", 0.5), "median_payment": ("avg_total_payment", 0.5)})
+        F.percentile(F.col("avg_covered_charges").cast("double"), 0.5).alias("median_charge"),
+        F.percentile(F.col("avg_total_payment").cast("double"), 0.5).alias("median_payment"),
+    )
 
 
 def readmissions_by_hospital(readm: DataFrame) -> DataFrame:

@@ -29,10 +29,15 @@ DESCRIPTIONS = {
 EXPECTED_ROWS = {"ipps_charges": 146427, "hospital_general_info": 5421, "readmissions": 18510}
 
 
-def bronze_records(loaded: DataFrame, dataset: str, loaded_at) -> DataFrame:
-    """Loaded records with upload date, source, layer, file type and description."""
+# Megabytes each full file is expected to have.
+EXPECTED_MB = {"ipps_charges": 40, "hospital_general_info": 1, "readmissions": 2}
+
+
+def bronze_records(loaded: DataFrame, dataset: str, loaded_at, source_file: bool = False) -> DataFrame:
+    """Loaded records with upload date, source, layer, file type and description, and their file if wanted."""
     return loaded.select(
         *schemas.raw_columns(dataset),
+        *(["_source_file"] if source_file else []),
         F.lit(loaded_at).cast("timestamp").alias("upload_date"),
         F.lit(SOURCE).alias("source"),
         F.lit("bronze").alias("data_layer"),
@@ -41,15 +46,16 @@ def bronze_records(loaded: DataFrame, dataset: str, loaded_at) -> DataFrame:
     )
 
 
-def land_bronze(loaded: DataFrame, root: str, dataset: str, loaded_at) -> DataFrame:
+def land_bronze(loaded: DataFrame, root: str, dataset: str, loaded_at, source_file: bool = False) -> DataFrame:
     """Write a dataset under ``<root>/bronze/<dataset>`` (replacing the earlier copy) and read it back."""
     path = f"{root.rstrip('/')}/bronze/{dataset}"
-    bronze_records(loaded, dataset, loaded_at).write.mode("overwrite").parquet(path)
+    bronze_records(loaded, dataset, loaded_at, source_file).write.mode("overwrite").parquet(path)
     return loaded.sparkSession.read.parquet(path)
 
 
-def load_manifest(landed: dict[str, DataFrame], expected: dict[str, int] | None = None) -> DataFrame:
-    """One record per landed file with measured rows and the dataset's expectation.
+def load_manifest(landed: dict[str, DataFrame], expected: dict[str, int] | None = None,
+                  expected_mb: dict[str, int] | None = None) -> DataFrame:
+    """One record per landed file with measured rows and data bytes and the dataset's expectations.
 
     A dataset in ``expected`` without any file gives one ``missing`` record.
     """
@@ -58,8 +64,11 @@ def load_manifest(landed: dict[str, DataFrame], expected: dict[str, int] | None
     files = None
     for ds, df in landed.items():
         f = df.groupBy("_source_file").agg(
-            F.max("_loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("actual_rows")
-        ).select(F.lit(ds).alias("dataset"), F.col("_source_file").alias("source_file"), "loaded_at", "actual_rows")
+            F.max("_loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("actual_rows"),
+            F.sum(sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in schemas.raw_columns(ds)), F.lit(0)))
+            .cast("bigint").alias("data_bytes"),
+        ).select(F.lit(ds).alias("dataset"), F.col("_source_file").alias("source_file"), "loaded_at", "actual_rows",
+                 "data_bytes")
         files = f if files is None else files.unionByName(f)
     exp = spark.createDataFrame([(k, int(v)) for k, v in expected.items()] or [("", 0)],
                                 "dataset string, expected_rows bigint")
@@ -67,11 +76,18 @@ def load_manifest(landed: dict[str, DataFrame], expected: dict[str, int] | None
         exp = exp.where(F.lit(False))
     # Expectations are one row per dataset: a bounded broadcast.
     seen = files.join(F.broadcast(exp), "dataset", "left").select(
-        "dataset", "source_file", "loaded_at", "actual_rows", "expected_rows", F.lit("loaded").alias("status"))
+        "dataset", "source_file", "loaded_at", "actual_rows", "expected_rows", F.lit("loaded").alias("status"),
+        "data_bytes")
     missing = exp.join(files.select("dataset").distinct(), "dataset", "left_anti").select(
         "dataset", F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("timestamp").alias("loaded_at"),
-        F.lit(0).cast("bigint").alias("actual_rows"), "expected_rows", F.lit("missing").alias("status"))
-    return seen.unionByName(missing)
+        F.lit(0).cast("bigint").alias("actual_rows"), "expected_rows", F.lit("missing").alias("status"),
+        F.lit(0).cast("bigint").alias("data_bytes"))
+    sizes = EXPECTED_MB if expected_mb is None else expected_mb
+    size = F.coalesce(*[F.when(F.col("dataset") == ds, F.lit(mb)) for ds, mb in sizes.items()], F.lit(None))
+    return seen.unionByName(missing).select(
+        "dataset", "source_file", "loaded_at", "actual_rows", "expected_rows", "status",
+        (F.col("actual_rows") == F.col("expected_rows")).alias("count_matches"), "data_bytes",
+        size.cast("bigint").alias("expected_size_mb"))
 
 
 def write_manifest(manifest: DataFrame, root: str) -> str:

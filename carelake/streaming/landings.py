@@ -10,11 +10,11 @@ batch id, so a re-run of a batch after a failure rewrites the same version.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.ordering import null_safe_join
 from carelake.plans import facts, staging
 from carelake.sources import raw as raw_io
 from carelake.sources import schemas
@@ -47,7 +47,7 @@ def stream_charge_landings(spark: SparkSession, source: str, output: str, checkp
     return spark.read.parquet(output)
 
 
-def _upsert(keys: Sequence[str], output: str):
+def _upsert(keys: Sequence[Column], output: str):
     """foreachBatch function: previous version minus the batch's keys, plus the batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +57,9 @@ def _upsert(keys: Sequence[str], output: str):
         merged = batch
         if earlier:
             previous = spark.read.parquet(f"{output}/{earlier[-1]}")
-            merged = null_safe_join(previous, batch.select(*keys), keys, "left_anti").unionByName(batch)
+            renewed = batch.select(*[key.alias(f"_key{i}") for i, key in enumerate(keys)])
+            same = reduce(Column.__and__, [key.eqNullSafe(F.col(f"_key{i}")) for i, key in enumerate(keys)])
+            merged = previous.join(renewed, same, "left_anti").unionByName(batch)
         merged.write.mode("overwrite").parquet(f"{output}/{name}")
 
     return write
@@ -81,7 +83,7 @@ def stream_state_charge_totals(spark: SparkSession, source: str, output: str, ch
         F.sum(F.col("avg_covered_charges") * n).cast("decimal(38,2)").alias("total_covered"),
     )
     q = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_upsert(["state_abbreviation"], output)).trigger(availableNow=True).start())
+         .foreachBatch(_upsert([F.col("state_abbreviation")], output)).trigger(availableNow=True).start())
     _run(q)
     return latest_version(spark, output)
 
@@ -92,7 +94,7 @@ def stream_readmission_dedupe(spark: SparkSession, source: str, output: str, che
                                                           "readmissions"))
     best = facts.dedupe_readmissions(staged)
     q = (best.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_upsert(["facility_id", "measure_name", "start_date", "end_date"], output))
+         .foreachBatch(_upsert(facts.readmission_key(), output))
          .trigger(availableNow=True).start())
     _run(q)
     return latest_version(spark, output).select(*facts.READMISSION_COLUMNS)

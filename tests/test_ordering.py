@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from carelake.operators.aggregates import first_in, group_percentiles, keep_best, safe_corr
-from carelake.operators.ordering import add_ranks, add_row_numbers
+from carelake.operators.ordering import add_group_order_columns, add_ranks, add_row_numbers
 
 
 def sample(spark, n=500, seed=7):
@@ -19,10 +19,9 @@ def sample(spark, n=500, seed=7):
     return spark.createDataFrame(rows, "id int, g string, v int, x double, w int").repartition(5)
 
 
-@pytest.mark.parametrize("one_task", [False, True])
-def test_ranks_and_running_sums_match_windows(spark, one_task):
+def test_ranks_and_running_sums_match_windows(spark):
     df = sample(spark)
-    ours = add_ranks(df, [("v", False)], rank="r", dense_rank="d", running_sums={"run": "w"}, one_task=one_task)
+    ours = add_ranks(df, [("v", False)], rank="r", dense_rank="d", running_sums={"run": "w"})
     # Reference: Spark's own window over the whole table, NULL counted as the highest value.
     o = Window.orderBy(F.col("v").desc_nulls_first())
     ref = df.select("id", F.rank().over(o).alias("r"), F.dense_rank().over(o).alias("d"),
@@ -32,11 +31,10 @@ def test_ranks_and_running_sums_match_windows(spark, one_task):
     assert a == b
 
 
-@pytest.mark.parametrize("one_task", [False, True])
-def test_row_numbers_and_ntiles_match_windows(spark, one_task):
+def test_row_numbers_and_ntiles_match_windows(spark):
     df = sample(spark)
     ours = add_row_numbers(df, [("x", True), ("id", True)], row_number="rn",
-                           ntiles={"q": 4, "dec": 10, "big": 700}, one_task=one_task)
+                           ntiles={"q": 4, "dec": 10, "big": 700})
     o = Window.orderBy(F.col("x").asc_nulls_last(), "id")
     ref = df.select("id", F.row_number().over(o).alias("rn"), F.ntile(4).over(o).alias("q"),
                     F.ntile(10).over(o).alias("dec"), F.ntile(700).over(o).alias("big"))
@@ -45,7 +43,7 @@ def test_row_numbers_and_ntiles_match_windows(spark, one_task):
 
 def test_group_percentiles_match_exact_percentile(spark):
     df = sample(spark, 800)
-    ours = group_percentiles(df, ["g"], "x", {"p10": 0.1, "p50": 0.5, "p90": 0.9}, one_task=False)
+    ours = group_percentiles(df, ["g"], {"p10": ("x", 0.1), "p50": ("x", 0.5), "p90": ("x", 0.9)})
     ref = df.where(F.col("x").isNotNull()).groupBy("g").agg(
         F.percentile("x", 0.1).alias("p10"), F.percentile("x", 0.5).alias("p50"), F.percentile("x", 0.9).alias("p90"))
     a = {r.g: r for r in ours.collect()}
@@ -59,7 +57,7 @@ def test_group_percentiles_match_exact_percentile(spark):
 def test_percentiles_of_one_hot_group_and_single_values(spark):
     rows = [("hot", float(i)) for i in range(1000)] + [("one", 5.0), ("two", 1.0), ("two", 4.0)]
     df = spark.createDataFrame(rows, "g string, x double")
-    out = {r.g: r.m for r in group_percentiles(df, ["g"], "x", {"m": 0.5}, one_task=False).collect()}
+    out = {r.g: r.m for r in group_percentiles(df, ["g"], {"m": ("x", 0.5)}).collect()}
     assert out == {"hot": 499.5, "one": 5.0, "two": 2.5}
 
 
@@ -77,16 +75,26 @@ def test_safe_corr_is_null_for_constant_side(spark):
     assert out.c0 is None and out.c1 > 0.99
 
 
-@pytest.mark.parametrize("one_task", [False, True])
-def test_group_order_columns_match_windows(spark, one_task):
-    from carelake.operators.ordering import add_group_order_columns
+def test_group_order_columns_match_windows(spark):
     df = sample(spark, 600)
     order = [("v", False), ("id", True)]
     ours = add_group_order_columns(df, "g", order, row_number="rn", lag_lead={"prev": ("x", -1), "next": ("x", 1)},
-                                   running_sum=("run", "w", [("v", False)]), one_task=one_task)
+                                   running_sum=("run", "w", [("v", False)]))
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first(), F.col("id").asc_nulls_last())
     frame = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     ref = df.select("id", F.row_number().over(w).alias("rn"), F.lag("x").over(w).alias("prev"),
                     F.lead("x").over(w).alias("next"), F.sum("w").over(frame).alias("run"))
     assert sorted(ours.select("id", "rn", "prev", "next", "run").collect()) == sorted(ref.collect())
+
+
+def test_running_sums_keep_nulls_and_decimals(spark):
+    rows = [("a", 1, None), ("a", 2, Decimal("1.10")), ("a", 3, None), ("a", 3, Decimal("2.05")), ("b", 4, None)]
+    df = spark.createDataFrame(rows, "g string, k int, v decimal(9,2)")
+    out = add_ranks(df, [("k", True)], rank="r", running_sums={"run": "v"})
+    assert out.schema["run"].dataType == df.groupBy().agg(F.sum("v").alias("s")).schema["s"].dataType
+    assert sorted((r.k, r.r, r.run) for r in out.collect()) == [
+        (1, 1, None), (2, 2, Decimal("1.10")), (3, 3, Decimal("3.15")), (3, 3, Decimal("3.15")), (4, 5, Decimal("3.15"))]
+    grouped = add_group_order_columns(df, "g", [("k", True), ("v", True)], running_sum=("run", "v", [("k", True)]))
+    assert {(r.g, r.k): r.run for r in grouped.collect()} == {
+        ("a", 1): None, ("a", 2): Decimal("1.10"), ("a", 3): Decimal("3.15"), ("b", 4): None}

@@ -22,10 +22,10 @@ def test_distributed_ordering_is_partition_independent(spark):
     df = spark.range(3000).selectExpr("id", "id % 37 AS v", "CAST(id % 5 AS STRING) AS g", "id % 11 AS w")
 
     def build():
-        out = add_ranks(df.repartition(7), [("v", False)], rank="r", running_sums={"run": "w"}, one_task=False)
-        out = add_row_numbers(out, [("v", True), ("id", True)], ntiles={"q": 4}, one_task=False)
+        out = add_ranks(df.repartition(7), [("v", False)], rank="r", running_sums={"run": "w"})
+        out = add_row_numbers(out, [("v", True), ("id", True)], ntiles={"q": 4})
         out = add_group_order_columns(out, "g", [("v", True), ("id", True)], row_number="grn",
-                                      lag_lead={"prev": ("w", -1)}, one_task=False)
+                                      lag_lead={"prev": ("w", -1)})
         return out.select("id", "r", "run", "q", "grn", "prev")
 
     assert run_with_partitions(spark, 3, build) == run_with_partitions(spark, 13, build)
@@ -38,7 +38,7 @@ def test_percentiles_and_reports_are_partition_independent(spark, small_dir):
         fact = facts.fct_inpatient_charges(m.stg_charges.repartition(9), m.dim_hospitals, m.dim_drg_codes,
                                            m.dim_geography)
         return reports.dash_top_drgs(fact, m.dim_drg_codes).join(
-            group_percentiles(fact, ["drg_code"], "avg_covered_charges", {"p50": 0.5}, one_task=False), "drg_code")
+            group_percentiles(fact, ["drg_code"], {"p50": ("avg_covered_charges", 0.5)}), "drg_code")
 
     a, b = run_with_partitions(spark, 2, build), run_with_partitions(spark, 17, build)
     # Double sums may differ in their last bits with the summation order; compare within tolerance.

@@ -7,7 +7,7 @@ was copied.  Each such hash links a document to the first document that has it,
 passage on a million documents gives a million links and not their square.  The linked
 pair is aligned as a patience diff does it: of the shared hashes, the longest sequence
 that both documents have in the same order counts as common, and the later document
-loses those lines.
+loses those lines.  Where it repeats a passage, each repeat is aligned by itself.
 """
 
 from __future__ import annotations
@@ -94,9 +94,10 @@ def _without_shared(text: bytes, shared: list[dict], min_words: int) -> tuple[by
     places: dict[int, list[int]] = {}
     for i in np.flatnonzero(lines.last >= 0).tolist():
         places.setdefault(int(signed(lines.key)[i]), []).append(i)
-    earlier: dict[int, list[tuple[int, int]]] = {}
+    earlier: dict[tuple[int, int], list[tuple[int, int]]] = {}
     for match in shared:
-        earlier.setdefault(match["other"], []).extend((i, match["place"]) for i in places.get(match["key"], ()))
+        for repeat, i in enumerate(places.get(match["key"], ())):
+            earlier.setdefault((match["other"], repeat), []).append((i, match["place"]))
     gone = np.zeros(len(lines.start), dtype=bool)
     for pairs in earlier.values():
         for i in aligned(pairs):

@@ -51,6 +51,15 @@ def test_blocks_in_another_order_are_not_aligned():
     assert aligned([]) == []
 
 
+def test_a_copy_of_text_that_repeats_itself_goes_whole(spark):
+    pick = random.Random(4)
+    a, b, c = (" ".join(sentence(pick, 13) for _ in range(3)) for _ in range(3))
+    rows = [(1, f"{a}\n{b}\n{a}\n{c}\n{a}"), (2, f"{a}\n{b}\n{a}\n{c}\n{a}"), (3, f"{a}\n{a}\n{a}\n{a}\n{a}")]
+    found = cleaned(spark, rows)
+    assert found[1].text == rows[0][1]
+    assert [found[i].text.strip() for i in (2, 3)] == ["", ""]
+
+
 def test_repeated_rows_and_empty_table(spark):
     pick = random.Random(3)
     text = " ".join(sentence(pick, 15) for _ in range(3))

@@ -10,6 +10,7 @@ classifier on the votes and the form of a span, and its verdict decides.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,8 @@ from carelake.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone", "name", "number")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -51,15 +53,24 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each match of EMAIL, found from the @ signs: long runs of letters are read once."""
+    at = 0
+    while (sign := text.find("@", at)) >= 0:
+        start = at + len(text[at:sign].rstrip(LOCAL_PART))
+        match = EMAIL.match(text, start)
+        if match:
+            yield start, match.end()
+        at = match.end() if match else sign + 1
+
+
 def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of e-mail addresses, IPv4 addresses, card numbers and international phone numbers."""
-    found = []
-    if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+    found = [(start, 0, end) for start, end in emails(text)]
     if DIGIT.search(text):
         if "." in text:
             found += [(m.start(), 1, m.end()) for m in IP.finditer(text)
-                      if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+                      if all(len(p := part.lstrip("0")) < 4 and int(p or 0) <= 255 for part in m[0].split("."))]
         for m in CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 12 <= len(digits) <= 19 and passes_luhn(digits):

@@ -31,6 +31,18 @@ def test_strict_personal_spans():
     assert passes_luhn("4111111111111111") and not passes_luhn("4111111111111112")
 
 
+def test_addresses_match_the_plain_patterns_and_long_runs_are_read_once():
+    pick = random.Random(8)
+    for _ in range(3000):
+        text = "".join(pick.choices(["a", "b.c", "@", ".", "_", "7", "é", " ", "-", "1.2", "300"], k=pick.randrange(25)))
+        plain = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        plain += [(m.start(), 1, m.end()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+                  if max(map(int, m[0].split("."))) <= 255]
+        assert [s for s in strict_spans(text) if s[1] < 2] == sorted(plain), text
+    run = "x" * 400_000 + " " + "7" * 400_000
+    assert [s[1] for s in strict_spans(f"{run} a@b.example {'0' * 5000}1.2.3.4")] == [0, 1]
+
+
 def test_known_names_are_added_and_plain_numbers_are_not(spark):
     texts = ["Contact Dr. Mary Example today", "version 20231231", None, "", LONG + "a@b.example"]
     texts += [f"name: Mr. James Sample{c}" for c in "abcdefgh"] + [f"item {n} 555 123 4567x" for n in range(8)]

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from carelake.plans import analyses, comparisons, diagnostics, dimensions, facts, metrics, quality, reports, staging
 from carelake.plans import history, star
-from carelake.plans.marts import adopt_marts, checkpoint_root, default_store, shared_marts
+from carelake.plans.marts import MartsUntil, adopt_marts, default_store, shared_marts
 from carelake.sources import bronze, landings
 from carelake.sources import raw as raw_io
+from carelake.sources.shared import checkpoint_root
 
 DATASETS = ("ipps_charges", "hospital_general_info", "readmissions")
 
@@ -330,6 +331,29 @@ def profile_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.profile_columns(_m(spark, raw_dir).fct_charges)
 
 
+def validate_mart_suites(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whether each mart beside the charge fact has a plausible number of rows."""
+    m = _m(spark, raw_dir)
+    results = quality.validate_mart_suites({
+        "dim_hospitals": m.dim_hospitals, "dim_drg_codes": m.dim_drg_codes, "dim_geography": m.dim_geography,
+        "fct_readmissions": m.fct_readmissions, "fct_hospital_summary": m.hospital_summary,
+        "fct_state_summary": m.state_summary})
+    stored = quality.store_validation_results(results, f"{m.lasting}/mart_suite_results", m.run_id, m.as_of, results.columns)
+    return stored.where(stored["run_id"] == m.run_id).select(*results.columns)
+
+
+def validation_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The charge suite after each charge landing; every run is stored under its own run id."""
+    m = _m(spark, raw_dir)
+    times = sorted(r["_loaded_at"] for r in m.landed("ipps_charges").select("_loaded_at").distinct().collect())
+    runs = {f"charges-{t:%Y%m%dT%H%M%S%f}": t for t in times}
+    root = f"{m.lasting}/validation_history"
+    for run_id, t in runs.items():
+        upto = m if t == times[-1] else MartsUntil(m, t)
+        quality.store_validation_results(upto.charge_suite_results, root, run_id, t)
+    return quality.validation_history(quality.stored_validation_results(spark, root).where(F.col("run_id").isin(*runs)))
+
+
 def validate_profile_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.validate_profile_checks(_m(spark, raw_dir).fct_charges)
 
@@ -487,6 +511,20 @@ def snapshot_hospitals(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _snapshot(spark, raw_dir).select(*history.VERSION_COLUMNS)
 
 
+def hospitals_snapshot_replay(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The whole hospital history from all landings at once; where the stored snapshot differs is written beside it."""
+    m = _m(spark, raw_dir)
+    landed = _all_hospital_landings(spark, raw_dir)
+    # One row per refused landing.
+    rows = history.staged_landing_rows(landed, check=False).join(
+        F.broadcast(history.conflicting_landings(landed)), "landed_at", "left_anti")
+    replayed = m.keep("hospitals_snapshot_replay", history.replay_snapshot(rows, rows.select("landed_at"))
+                      .select(*history.VERSION_COLUMNS))
+    history.version_differences(replayed, _snapshot(spark, raw_dir)).write.parquet(
+        m.path(f"hospitals_snapshot_differences/{bronze.new_version()}"))
+    return replayed
+
+
 def dim_hospitals_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return history.dim_hospitals_history(_snapshot(spark, raw_dir))
 

@@ -5,7 +5,7 @@ helpers here give the same numbers with the work spread over all executors, in
 one way for every table size:
 
 1. range-partition the rows on the sort key and sort inside each partition;
-2. number the rows inside each partition and checkpoint that, so the numbering is
+2. number the rows inside each partition and write that as a table, so the numbering is
    fixed even if a task is re-run;
 3. keep running sums inside each partition;
 4. total each partition, prefix-sum the totals (one row per partition, so the
@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.sources.shared import stored
+
 Order = Sequence[tuple[str, bool]]  # (column, ascending)
 
 # A table of groups with at most this many rows is broadcast; a larger one is joined with a shuffle.
@@ -52,14 +54,13 @@ def with_positions(df: DataFrame, order: Order, sums: Sequence[str] = (), name:
     the number of rows.
     """
     exprs = sort_columns(order)
-    local = (
+    local = stored(
         df.repartitionByRange(_partitions(df), *exprs)
         .sortWithinPartitions(*exprs)
         .withColumn("_pid", F.spark_partition_id())
         # The low 33 bits of monotonically_increasing_id are the record number in the partition.
-        .withColumn("_lpos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33) + 1)
-        .checkpoint(eager=True)
-    )
+        .withColumn("_lpos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33) + 1),
+        "positions")
     totals = local.groupBy("_pid").agg(
         F.count(F.lit(1)).alias("_pn"), *[F.sum(c).alias(f"_ps_{c}") for c in sums])
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -125,15 +126,17 @@ def _summed(source: str, name: str) -> list[Column]:
 
 
 def add_ranks(df: DataFrame, order: Order, rank: str | None = None, dense_rank: str | None = None,
-              running_sums: dict[str, str] | None = None) -> DataFrame:
+              running_sums: dict[str, str] | None = None, over: DataFrame | None = None) -> DataFrame:
     """Global RANK / DENSE_RANK (long) and RANGE-frame running sums over the order key.
 
     Rows equal on the key share a rank (gaps follow), a dense rank and a running
-    total, as the SQL window functions with the default frame do.
+    total, as the SQL window functions with the default frame do.  ``over`` is a stored table
+    with the same rows: the ranks are taken from it, so that the joins behind ``df`` run once.
     """
+    over = df if over is None else over
     keys = [c for c, _ in order]
     running_sums = running_sums or {}
-    vals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+    vals = over.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
                                  *[c for name, src in running_sums.items() for c in _summed(src, name)])
     pos = with_positions(vals, order, name="_dense",
                          sums=["_n", *[f"_{part}_{name}" for name in running_sums for part in "gc"]])
@@ -144,7 +147,7 @@ def add_ranks(df: DataFrame, order: Order, rank: str | None = None, dense_rank:
         cols.append(F.col("_dense").alias(dense_rank))
     for name, src in running_sums.items():
         upto, seen = (F.col(f"_before__{part}_{name}") + F.col(f"_{part}_{name}") for part in "gc")
-        cols.append(running_total(upto, seen, df, src).alias(name))
+        cols.append(running_total(upto, seen, over, src).alias(name))
     return null_safe_join(df, pos.select(*cols), keys, "inner")
 
 

@@ -94,6 +94,13 @@ def replay_snapshot(rows: DataFrame, landing_times: DataFrame) -> DataFrame:
         F.col("_open.landed_at").alias("valid_from"), "valid_to")
 
 
+def version_differences(replayed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Versions that only one of two histories has, with column only_in naming it; none if they agree."""
+    a, b = replayed.select(*VERSION_COLUMNS), stored.select(*VERSION_COLUMNS)
+    return a.exceptAll(b).withColumn("only_in", F.lit("replay")).unionByName(
+        b.exceptAll(a).withColumn("only_in", F.lit("snapshot")))
+
+
 def apply_landing(history: DataFrame | None, landing: DataFrame, landed_at) -> DataFrame:
     """Merge one staged landing (facility_id, carried, tracked) into a version history.
 

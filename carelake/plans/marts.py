@@ -20,21 +20,13 @@ from carelake.plans import dimensions, facts, metrics, quality, staging, summari
 from carelake.sources import raw as raw_io
 from carelake.sources import schemas
 from carelake.sources.bronze import stored_bytes
+from carelake.sources.shared import checkpoint_root
 
 # Materialized dimensions whose files take at most this many bytes are broadcast
 # (compressed Parquet; the in-memory hash table is several times larger).
 BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (spark.checkpoint.dir)."""
-    # The setting itself: Spark's own checkpoint folder below it is another one in each application.
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) before building marts")
-    return d.rstrip("/")
-
-
 def default_store(spark: SparkSession, raw_dir: str) -> str:
     tag = hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/carelake-marts/{tag}"
@@ -237,6 +229,23 @@ class Marts:
         return self.keep("charge_suite_results", quality.validate_charge_suite(self.fct_charges))
 
 
+class MartsUntil(Marts):
+    """The marts as they were when only the charge landings up to a time had come; hospitals are those of ``marts``."""
+
+    def __init__(self, marts: Marts, last_landing):
+        store = marts.store and f"{marts.store}/until-{last_landing:%Y%m%dT%H%M%S%f}"
+        super().__init__(marts.spark, marts.raw_dir, as_of=marts.as_of, store=store,
+                         broadcast_max_bytes=marts.broadcast_max_bytes)
+        self.last_landing = last_landing
+        self._kept = {"loaded_hospital_general_info": marts.loaded("hospital_general_info"),
+                      "dim_hospitals": marts.dim_hospitals}
+        self._sizes = dict(marts._sizes)
+
+    def landed(self, dataset: str) -> DataFrame:
+        df = super().landed(dataset)
+        return df.where(F.col("_loaded_at") <= F.lit(self.last_landing)) if dataset == "ipps_charges" else df
+
+
 _SHARED: dict[tuple, Marts] = {}
 
 

@@ -114,28 +114,29 @@ def int_hospital_cost_metrics(totals: DataFrame, state_stats: DataFrame) -> Data
     vol, charge = "total_hospital_discharges", "avg_charge_per_drg"
     s = state_stats.withColumnRenamed("hospital_count", "state_hospital_count") \
         .withColumnRenamed("state_abbreviation", "_s_state")
-    base = totals.join(s, totals["state_abbreviation"] == s["_s_state"], "left").drop("_s_state")
-    ranked = add_ranks(base, [(vol, False)], rank="rank_by_volume", running_sums={"running_total_discharges": vol})
-    ranked = add_ranks(ranked, [(charge, False)], dense_rank="rank_by_avg_charge")
-    ranked = add_row_numbers(ranked, [(charge, True)] + ids, ntiles={"charge_percentile_decile": 10})
+    # Numbering writes its rows, so it comes first and works on the totals alone; the joins follow and run once.
+    ranked = add_row_numbers(totals, [(charge, True)] + ids, ntiles={"charge_percentile_decile": 10})
     ranked = add_row_numbers(ranked, [("avg_payment_per_drg", True)] + ids,
                              ntiles={"payment_percentile_quartile": 4})
+    out = add_group_order_columns(
+        ranked, "state_abbreviation", [(vol, False), ("hospital_id", True), ("hospital_name", True)],
+        row_number="state_volume_rank",
+        lag_lead={"prev_hospital_charge": (charge, -1), "next_hospital_charge": (charge, 1)},
+        running_sum=("state_running_total_discharges", vol, [(vol, False)]))
+    out = add_ranks(out, [(vol, False)], rank="rank_by_volume", running_sums={"running_total_discharges": vol}, over=totals)
+    out = add_ranks(out, [(charge, False)], dense_rank="rank_by_avg_charge", over=totals)
+    out = out.join(s, out["state_abbreviation"] == s["_s_state"], "left").drop("_s_state")
     # Per-state statistics and the first/last hospital by volume are grouped
     # aggregates (combined map-side), joined back on the state.
     by_volume = F.struct(*first_in(F.col(vol), F.col("hospital_id"), F.col("hospital_name"),
                                    descending=[True, False, False]))
-    per_state = ranked.groupBy("state_abbreviation").agg(
+    per_state = totals.groupBy("state_abbreviation").agg(
         F.avg(charge).alias("state_avg_charge_window"),
         F.stddev_samp(charge).alias("state_stddev_charge_window"),
         F.min_by(charge, by_volume).alias("state_top_charge"),
         F.max_by(charge, by_volume).alias("state_bottom_charge"),
     )
-    ranked = null_safe_join(ranked, per_state, ["state_abbreviation"], "left")
-    out = add_group_order_columns(
-        ranked, "state_abbreviation", [(vol, False), ("hospital_id", True), ("hospital_name", True)],
-        row_number="state_volume_rank",
-        lag_lead={"prev_hospital_charge": (charge, -1), "next_hospital_charge": (charge, 1)},
-        running_sum=("state_running_total_discharges", vol, [(vol, False)]))
+    out = null_safe_join(out, per_state, ["state_abbreviation"], "left")
     mean_w, sd_w = F.col("state_avg_charge_window"), F.col("state_stddev_charge_window")
     out = out.withColumn("charge_z_score", F.when(sd_w > 0, (F.col(charge) - mean_w) / sd_w)) \
         .withColumn("state_volume_rank", F.col("state_volume_rank").cast("int")) \
@@ -160,21 +161,21 @@ def int_readmission_analysis(totals: DataFrame, state_stats: DataFrame) -> DataF
     r = "avg_excess_readmission_ratio"
     ids = [("facility_id", True), ("facility_name", True), ("state", True)]
     s = state_stats.withColumnRenamed("state", "_s_state")
-    base = totals.join(s, totals["state"] == s["_s_state"], "left").drop("_s_state")
-    ranked = add_ranks(base, [(r, True)], rank="rank_best_performance",
-                       running_sums={"running_total_discharges": "total_discharges"})
-    ranked = add_ranks(ranked, [(r, False)], dense_rank="rank_worst_performance")
-    ranked = add_row_numbers(ranked, [(r, True)] + ids,
+    ranked = add_row_numbers(totals, [(r, True)] + ids,
                              ntiles={"performance_quintile": 5, "performance_decile": 10})
-    per_state = ranked.groupBy("state").agg(
+    out = add_group_order_columns(ranked, "state", [(r, True), ("facility_id", True), ("facility_name", True)],
+                                  row_number="state_rank")
+    out = add_ranks(out, [(r, True)], rank="rank_best_performance",
+                    running_sums={"running_total_discharges": "total_discharges"}, over=totals)
+    out = add_ranks(out, [(r, False)], dense_rank="rank_worst_performance", over=totals)
+    out = out.join(s, out["state"] == s["_s_state"], "left").drop("_s_state")
+    per_state = totals.groupBy("state").agg(
         F.avg(r).alias("state_avg_window"),
         F.stddev_samp(r).alias("state_stddev_window"),
         F.min(r).alias("state_best_ratio"),
         F.max(r).alias("state_worst_ratio"),
     )
-    ranked = null_safe_join(ranked, per_state, ["state"], "left")
-    out = add_group_order_columns(ranked, "state", [(r, True), ("facility_id", True), ("facility_name", True)],
-                                  row_number="state_rank")
+    out = null_safe_join(out, per_state, ["state"], "left")
     mean_w, sd_w = F.col("state_avg_window"), F.col("state_stddev_window")
     out = out.withColumn("performance_z_score", F.when(sd_w > 0, (F.col(r) - mean_w) / sd_w)) \
         .withColumn("state_rank", F.col("state_rank").cast("int"))

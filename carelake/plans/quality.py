@@ -7,8 +7,9 @@ DataFrame, so a caller decides whether a failed check stops a pipeline.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +35,9 @@ CHARGE_SUITE = [
     Check("row_count", lo=140000, hi=150000),
 ]
 
+# Every other mart must have rows, and not absurdly many.
+MART_SUITE = [Check("row_count", lo=1, hi=10_000_000)]
+
 
 def validate_suite(df: DataFrame, checks: Sequence[Check], parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Check results in suite order: type, column, success, unexpected and element counts, severity."""
@@ -44,20 +48,52 @@ def validate_charge_suite(charges: DataFrame) -> DataFrame:
     return validate_suite(charges, CHARGE_SUITE).select(*RESULT_COLUMNS)
 
 
-def store_validation_results(results: DataFrame, root: str, run_id: str, run_time) -> DataFrame:
+def validate_mart_suites(marts: dict[str, DataFrame], checks: Sequence[Check] = MART_SUITE) -> DataFrame:
+    """The row-count suite of each mart: its name, the mart, the rows counted and whether they are plausible."""
+    results = [run_checks(df, checks).select(
+        F.lit(f"marts.{name}").alias("suite_name"), F.lit(name).alias("table_name"), "check_type",
+        F.col("unexpected_count").alias("row_count"), "success") for name, df in marts.items()]
+    return reduce(DataFrame.unionByName, results)
+
+
+def validation_history(runs: DataFrame) -> DataFrame:
+    """Results of successive runs (run_time and the columns of a suite's results) beside those of the run before.
+
+    Adds each run's share of passing checks, the check's earlier count, and whether
+    it broke, was fixed or stayed as it was.
+    """
+    check = Window.partitionBy("check_type", "column_name").orderBy("run_time")
+    run = Window.partitionBy("run_time")
+    passed = F.lag("success").over(check)
+    change = (F.when(passed.isNull(), "first").when(passed & ~F.col("success"), "broken")
+              .when(~passed & F.col("success"), "fixed").otherwise("same"))
+    return runs.select(
+        "run_time", *RESULT_COLUMNS, (100.0 * F.count_if("success").over(run) / F.count("*").over(run)).alias("quality_score"),
+        F.lag("unexpected_count").over(check).alias("previous_unexpected_count"), change.alias("change"))
+
+
+def store_validation_results(results: DataFrame, root: str, run_id: str, run_time,
+                             columns: Sequence[str] = RESULT_COLUMNS) -> DataFrame:
     """Append one run's results under ``root``, partitioned by run id, and read the store back.
 
     Nothing stored is ever rewritten, so earlier readings stay valid; of a run
     stored twice the later copy is read.
     """
     out = results.select(F.lit(run_id).alias("run_id"), F.lit(run_time).cast("timestamp").alias("run_time"),
-                         *RESULT_COLUMNS)
+                         *columns)
     out = out.withColumn("copy", F.lit(new_version()))
     out.write.mode("append").partitionBy("run_id", "copy").parquet(root)
-    stored = results.sparkSession.read.schema(out.schema).parquet(root)
+    return stored_validation_results(results.sparkSession, root, out.schema)
+
+
+def stored_validation_results(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
+    """All stored runs, the latest copy of each; ``schema`` is that of the files if they hold other columns."""
+    if schema is None:
+        schema = T.StructType.fromDDL("run_id string, run_time timestamp, check_type string, column_name string, "
+                                      "success boolean, unexpected_count bigint, element_count bigint, copy string")
+    stored = spark.read.schema(schema).parquet(root)
     newest = F.max("copy").over(Window.partitionBy("run_id"))
-    stored = stored.withColumn("_newest", newest).where("copy = _newest")
-    return stored.select("run_id", "run_time", *RESULT_COLUMNS)
+    return stored.withColumn("_newest", newest).where("copy = _newest").select(*[c for c in schema.names if c != "copy"])
 
 
 def validation_summary(results: DataFrame) -> DataFrame:

@@ -87,9 +87,8 @@ def dash_by_ownership(charges: DataFrame, hospitals: DataFrame) -> DataFrame:
 def dash_top_drgs(charges: DataFrame, drgs: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` diagnosis groups with the highest total covered charges."""
     keys = ["drg_code", "drg_description", "drg_category_description"]
-    d = drgs.select("drg_key", *keys)
-    joined = charges.drop("drg_code").join(d, "drg_key")
-    agg = joined.groupBy(*keys).agg(
+    # A key stands for one code, so totals by key hold for each of the code's descriptions.
+    by_key = charges.groupBy("drg_key").agg(
         F.count_distinct("charge_key").alias("charge_records"),
         F.sum("total_discharges").alias("total_discharges"),
         mean("avg_covered_charges").alias("avg_charge"),
@@ -98,6 +97,7 @@ def dash_top_drgs(charges: DataFrame, drgs: DataFrame, n: int = 20) -> DataFrame
         F.sum("total_covered_charges").alias("total_charges"),
         F.sum("total_medicare_payments").alias("total_medicare_payments"),
     )
+    agg = by_key.join(drgs.select("drg_key", *keys), "drg_key").select(*keys, *by_key.columns[1:])
     return agg.orderBy(F.col("total_charges").desc_nulls_first(), F.col("drg_code").asc_nulls_last(),
                        F.col("drg_description").asc_nulls_last()).limit(n)
 
@@ -296,8 +296,7 @@ def bi_readmissions_wide(readm: DataFrame, hospitals: DataFrame, geography: Data
 def bi_drg_summary(charges: DataFrame, drgs: DataFrame) -> DataFrame:
     """Per DRG: records, hospitals, totals, means, charge range and exact median."""
     keys = ["drg_key", "drg_code", "drg_description", "drg_category_description"]
-    joined = charges.drop("drg_code").join(drgs.select(*keys), "drg_key")
-    out = aggregate_with_percentiles(joined, keys, [
+    by_key = aggregate_with_percentiles(charges, ["drg_key"], [
         F.count_distinct("charge_key").alias("total_charge_records"),
         F.count_distinct("hospital_key").alias("hospital_count"),
         F.sum("total_discharges").alias("total_discharges"),
@@ -312,7 +311,7 @@ def bi_drg_summary(charges: DataFrame, drgs: DataFrame) -> DataFrame:
         F.max("avg_covered_charges").alias("max_charge"),
         F.count_if(F.col("has_data_quality_issues")).alias("records_with_quality_issues"),
     ], {"median_charge": ("avg_covered_charges", 0.5)})
-    return out.select(
+    return by_key.join(drgs.select(*keys), "drg_key").select(
         *keys, "total_charge_records", "hospital_count", "total_discharges", "total_covered_charges",
         "total_payments", "total_medicare_payments", "avg_covered_charges", "avg_total_payment",
         "avg_medicare_payment", "avg_markup_ratio", "min_charge", "max_charge", "median_charge",

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from carelake import jobs
 from carelake.plans import history
 
 T1, T2, T3 = dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)
@@ -93,3 +94,16 @@ def test_change_counts(rows):
     assert got[T1] == (3, 3, 0, 0, 0)
     assert got[T2] == (1, 0, 1, 0, 1)
     assert got[T3] == (2, 1, 0, 1, 0)
+
+
+def test_differences_name_the_history_that_has_the_version(rows):
+    replayed = history.replay_snapshot(rows, rows.select("landed_at"))
+    assert history.version_differences(replayed, replayed).count() == 0
+    less = history.version_differences(replayed, replayed.where("facility_id <> 'D'"))
+    assert [(r.facility_id, r.only_in) for r in less.collect()] == [("D", "replay")]
+
+
+def test_replay_equals_the_stored_snapshot(spark, small_dir):
+    replayed = jobs.hospitals_snapshot_replay(spark, small_dir)
+    assert replayed.count() > 0
+    assert history.version_differences(replayed, jobs.snapshot_hospitals(spark, small_dir)).count() == 0

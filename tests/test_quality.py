@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from carelake import jobs
 from carelake.operators.checks import Check, run_checks
 from carelake.plans import quality
 
@@ -53,6 +54,34 @@ def test_assertions_flag_invented_bad_rows(spark):
     assert [r.facility_id for r in quality.assert_valid_ratings(dim).collect()] == ["1"]
 
 
+def test_mart_suites_count_rows(spark):
+    some = spark.createDataFrame([(1,), (1,)], "n int")
+    got = {r.suite_name: (r.table_name, r.row_count, r.success)
+           for r in quality.validate_mart_suites({"a": some, "b": some.limit(0)}).collect()}
+    assert got == {"marts.a": ("a", 2, True), "marts.b": ("b", 0, False)}
+
+
+def test_validation_history_tells_when_a_check_broke(spark):
+    days = [dt.datetime(2024, 4, d) for d in (1, 2, 3)]
+    rows = [(d, "t", c, bad == 0, bad, 9) for c, counts in (("x", (0, 2, 0)), (None, (1, 1, 3))) for d, bad in zip(days, counts)]
+    runs = spark.createDataFrame(rows, "run_time timestamp, check_type string, column_name string, success boolean, "
+                                       "unexpected_count bigint, element_count bigint")
+    got = {(r.column_name, r.run_time.day): (r.quality_score, r.previous_unexpected_count, r.change)
+           for r in quality.validation_history(runs).collect()}
+    assert got == {("x", 1): (50.0, None, "first"), ("x", 2): (0.0, 0, "broken"), ("x", 3): (50.0, 2, "fixed"),
+                   (None, 1): (50.0, None, "first"), (None, 2): (0.0, 1, "same"), (None, 3): (50.0, 1, "same")}
+
+
+def test_last_run_of_the_history_is_the_suite_itself(spark, small_dir):
+    runs = jobs.validation_history(spark, small_dir)
+    last = runs.agg(F.max("run_time")).first()[0]
+    suite = jobs.validate_charge_suite(spark, small_dir)
+    assert sorted(map(str, runs.where(F.col("run_time") == F.lit(last)).select(suite.columns).collect())) == \
+        sorted(map(str, suite.collect()))
+    first = runs.where(F.col("run_time") < F.lit(last))
+    assert first.count() == 10 and first.agg(F.max("element_count")).first()[0] < runs.agg(F.max("element_count")).first()[0]
+
+
 def test_validation_results_store_keeps_other_runs(spark, scratch):
     res = spark.createDataFrame([("t", "c", True, 0, 5)],
                                 "check_type string, column_name string, success boolean, unexpected_count bigint, "

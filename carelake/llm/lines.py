@@ -27,6 +27,8 @@ from carelake.llm.storage import stored
 from carelake.llm.words import Block, find_words, range_keys, signed, text_blocks
 
 MIN_WORDS = 20
+#: A run that makes up this part of all runs, or more, is joined by broadcast; there cannot be more than COMMON_RUNS of them.
+COMMON_RUNS = 10_000
 STOPS = np.isin(np.arange(256), list(b".!?"))
 SPACES = np.isin(np.arange(256), list(b" \t\n\r"))
 
@@ -132,9 +134,13 @@ def remove_shared_blocks(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
                      pa.array((at - first[at]).astype(np.int32))], ["key", "doc", "place"])
 
     runs = stored(texts.mapInArrow(scan, "key long, doc long, place int"), "line-runs")
-    holders = (runs.groupBy("key").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last"))
-               .where("first.doc < last").select("key", "first"))
-    shared = (runs.select("key", "doc").join(holders, "key").where("doc <> first.doc").groupBy("doc")
+    holders = runs.groupBy("key").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last"),
+                                      F.count("*").alias("uses"))
+    holders = stored(holders.where("first.doc < last").select("key", "first", "uses"), "line-holders")
+    is_common = F.col("uses") * COMMON_RUNS >= runs.count()
+    common, links = F.broadcast(holders.where(is_common)), runs.select("key", "doc")
+    others = links.join(common, "key", "left_anti").join(holders.where(~is_common), "key")
+    shared = (links.join(common, "key").union(others).where("doc <> first.doc").groupBy("doc")
               .agg(F.collect_set(F.struct("key", F.col("first.doc").alias("other"), "first.place")).alias("__shared")))
     shared = stored(shared.withColumnRenamed("doc", "__doc"), "shared-lines")
     names = [c for c in documents.columns if c != "removed_words"]

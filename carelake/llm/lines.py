@@ -1,13 +1,13 @@
-"""Removal of text blocks that an earlier document already has, by aligning pairs of documents.
+"""Removal of text blocks that an earlier document already has.
 
 A line ends at a newline or at a sentence end followed by white space.  Single short
 lines are common everywhere; what finds documents with shared text is the hash of
 consecutive lines that together reach ``min_words`` words, which is rare unless text
-was copied.  Each such hash links a document to the first document that has it, so a
-passage on a million documents gives a million links and not their square.  The linked
-pair is aligned as a patience diff does it: of the shared hashes, the longest sequence
-that both documents have in the same order counts as common, and the later document
-loses those lines.  Where it repeats a passage, each repeat is aligned by itself.
+was copied.  Each such hash is compared with the first document that has it, so a
+passage on a million documents gives a million links and not their square.  A document
+loses the lines of every hash that an earlier document has, wherever and in whatever
+order they stand there.  Aligning it with each earlier document in turn, until nothing
+shared is left, would take out the same lines.
 """
 
 from __future__ import annotations
@@ -90,20 +90,14 @@ def aligned(pairs: list[tuple[int, int]]) -> list[int]:
     return chosen[::-1]
 
 
-def _without_shared(text: bytes, shared: list[dict], min_words: int) -> tuple[bytes, int]:
-    """``text`` without the lines aligned with earlier documents, and the number of words removed."""
+def _without_shared(text: bytes, shared: np.ndarray, min_words: int) -> tuple[bytes, int]:
+    """``text`` without the lines of runs with a hash in ``shared``, and the number of words removed."""
     lines = find_lines(Block(0, np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)])), min_words)
-    places: dict[int, list[int]] = {}
-    for i in np.flatnonzero(lines.last >= 0).tolist():
-        places.setdefault(int(signed(lines.key)[i]), []).append(i)
-    earlier: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    for match in shared:
-        for repeat, i in enumerate(places.get(match["key"], ())):
-            earlier.setdefault((match["other"], repeat), []).append((i, match["place"]))
-    gone = np.zeros(len(lines.start), dtype=bool)
-    for pairs in earlier.values():
-        for i in aligned(pairs):
-            gone[i : lines.last[i] + 1] = True
+    at = np.flatnonzero((lines.last >= 0) & np.isin(signed(lines.key), shared))
+    depth = np.zeros(len(lines.start) + 1, dtype=np.int64)
+    np.add.at(depth, at, 1)
+    np.add.at(depth, lines.last[at] + 1, -1)
+    gone = np.cumsum(depth)[:-1] > 0
     kept = [text[low:high] for low, high in zip(lines.start[~gone].tolist(), lines.end[~gone].tolist(), strict=True)]
     return b"".join(kept), int(lines.words[gone].sum())
 
@@ -126,22 +120,18 @@ def remove_shared_blocks(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
         for batch in batches:
             for block in text_blocks(batch["text"]):
                 lines = find_lines(block, min_words)
-                first = np.searchsorted(lines.text, lines.text)
                 at = np.flatnonzero(lines.last >= 0)
                 source = pa.array(block.first_row + lines.text[at])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(lines.key)[at]), batch["doc"].take(source),
-                     pa.array((at - first[at]).astype(np.int32))], ["key", "doc", "place"])
-
-    runs = stored(texts.mapInArrow(scan, "key long, doc long, place int"), "line-runs")
-    holders = runs.groupBy("key").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last"),
-                                      F.count("*").alias("uses"))
-    holders = stored(holders.where("first.doc < last").select("key", "first", "uses"), "line-holders")
+                yield pa.RecordBatch.from_arrays([pa.array(signed(lines.key)[at]), batch["doc"].take(source)], ["key", "doc"])
+
+    runs = stored(texts.mapInArrow(scan, "key long, doc long"), "line-runs")
+    holders = runs.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("uses"))
+    holders = stored(holders.where("first < last").select("key", "first", "uses"), "line-holders")
     is_common = F.col("uses") * COMMON_RUNS >= runs.count()
-    common, links = F.broadcast(holders.where(is_common)), runs.select("key", "doc")
-    others = links.join(common, "key", "left_anti").join(holders.where(~is_common), "key")
-    shared = (links.join(common, "key").union(others).where("doc <> first.doc").groupBy("doc")
-              .agg(F.collect_set(F.struct("key", F.col("first.doc").alias("other"), "first.place")).alias("__shared")))
+    common = F.broadcast(holders.where(is_common))
+    others = runs.join(common, "key", "left_anti").join(holders.where(~is_common), "key")
+    shared = (runs.join(common, "key").union(others.select("key", "doc", "first", "uses")).where("doc <> first")
+              .groupBy("doc").agg(F.collect_set("key").alias("__shared")))
     shared = stored(shared.withColumnRenamed("doc", "__doc"), "shared-lines")
     names = [c for c in documents.columns if c != "removed_words"]
     fields = [documents.schema[c] for c in names]
@@ -153,7 +143,7 @@ def remove_shared_blocks(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
             if touched.true_count:
                 old, new = text.filter(touched).to_pylist(), []
                 for i, value, shared in zip(np.flatnonzero(touched), old, batch["__shared"].drop_null(), strict=True):
-                    out, removed[i] = _without_shared(value.encode(), shared.as_py(), min_words)
+                    out, removed[i] = _without_shared(value.encode(), shared.values.to_numpy(), min_words)
                     new.append(out.decode() if removed[i] else value)
                 text = pc.replace_with_mask(text, touched, pa.array(new, text.type))
             yield pa.RecordBatch.from_arrays([*(text if c == "text" else batch[c] for c in names), pa.array(removed)],

@@ -60,6 +60,15 @@ def test_a_copy_of_text_that_repeats_itself_goes_whole(spark):
     assert [found[i].text.strip() for i in (2, 3)] == ["", ""]
 
 
+def test_passages_of_several_documents_leave_in_any_order(spark):
+    pick = random.Random(5)
+    p, q, r, a, b = (" ".join(sentence(pick, 13) for _ in range(3)) for _ in range(5))
+    rows = [(1, f"{p}\n{q}\n{p}\n{r}"), (2, f"{q}\n{p}\n{r}"), (3, f"{a}\n{b}"), (4, b), (5, f"{b}\n{a}")]
+    found = cleaned(spark, rows)
+    assert [found[i].text for i in (1, 3)] == [rows[0][1], rows[2][1]]
+    assert [found[i].text.strip() for i in (2, 4, 5)] == ["", "", ""]
+
+
 def test_repeated_rows_and_empty_table(spark):
     pick = random.Random(3)
     text = " ".join(sentence(pick, 15) for _ in range(3))

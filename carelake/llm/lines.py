@@ -34,22 +34,28 @@ SPACES = np.isin(np.arange(256), list(b" \t\n\r"))
 
 
 class Lines(NamedTuple):
-    """Per line with words: its text in the block, byte range, and the run of lines from it on.
-
-    The run ends with line ``last`` and has hash ``key``; ``last`` is -1 where fewer
-    than the wanted words follow in the text.
-    """
+    """Per line with words: its text in the block, byte range and number of words."""
 
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
     words: np.ndarray
+
+
+class Runs(NamedTuple):
+    """Per run of consecutive lines of one text: its first and last line, and a hash of its words."""
+
+    first: np.ndarray
     last: np.ndarray
     key: np.ndarray
 
 
-def find_lines(block: Block, min_words: int) -> Lines:
-    """Lines of a block and the hashed runs of at least ``min_words`` words that start at them."""
+def find_lines(block: Block, min_words: int) -> tuple[Lines, Runs]:
+    """Lines of a block, and the shortest runs of at least ``min_words`` words that start or end at each of them.
+
+    Every line of a passage that is long enough is in such a run inside the passage: where too few words follow
+    the line for a run that starts there, one that ends there or goes past it has room.
+    """
     words = find_words(block)
     ends = block.data == 10
     ends[:-1] |= STOPS[block.data[:-1]] & SPACES[block.data[1:]]
@@ -64,12 +70,15 @@ def find_lines(block: Block, min_words: int) -> Lines:
     same = np.append(text[1:] == text[:-1], False)[: len(text)]
     end = np.where(same, np.append(start[1:], 0)[: len(start)], block.bounds[text + 1])
     past = np.append(first[1:], len(before))[: len(first)]
+    line = np.arange(len(first))
     last = np.searchsorted(past, first + min_words)
-    whole = last < len(first)
-    whole[whole] = text[last[whole]] == text[whole]
-    key = np.zeros(len(first), dtype=np.uint64)
-    key[whole] = range_keys(words.key, first[whole], past[last[whole]])
-    return Lines(text, start, end, past - first, np.where(whole, last, -1), key)
+    onward = last < len(first)
+    onward[onward] = text[last[onward]] == text[onward]
+    back = np.searchsorted(first, past - min_words, side="right") - 1
+    others = back >= 0
+    others[others] = (text[back[others]] == text[others]) & (last[back[others]] != line[others])
+    low, high = np.append(line[onward], back[others]), np.append(last[onward], line[others])
+    return Lines(text, start, end, past - first), Runs(low, high, range_keys(words.key, first[low], past[high]))
 
 
 def aligned(pairs: list[tuple[int, int]]) -> list[int]:
@@ -92,11 +101,11 @@ def aligned(pairs: list[tuple[int, int]]) -> list[int]:
 
 def _without_shared(text: bytes, shared: np.ndarray, min_words: int) -> tuple[bytes, int]:
     """``text`` without the lines of runs with a hash in ``shared``, and the number of words removed."""
-    lines = find_lines(Block(0, np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)])), min_words)
-    at = np.flatnonzero((lines.last >= 0) & np.isin(signed(lines.key), shared))
+    lines, runs = find_lines(Block(0, np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)])), min_words)
+    at = np.isin(signed(runs.key), shared)
     depth = np.zeros(len(lines.start) + 1, dtype=np.int64)
-    np.add.at(depth, at, 1)
-    np.add.at(depth, lines.last[at] + 1, -1)
+    np.add.at(depth, runs.first[at], 1)
+    np.add.at(depth, runs.last[at] + 1, -1)
     gone = np.cumsum(depth)[:-1] > 0
     kept = [text[low:high] for low, high in zip(lines.start[~gone].tolist(), lines.end[~gone].tolist(), strict=True)]
     return b"".join(kept), int(lines.words[gone].sum())
@@ -119,10 +128,9 @@ def remove_shared_blocks(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch["text"]):
-                lines = find_lines(block, min_words)
-                at = np.flatnonzero(lines.last >= 0)
-                source = pa.array(block.first_row + lines.text[at])
-                yield pa.RecordBatch.from_arrays([pa.array(signed(lines.key)[at]), batch["doc"].take(source)], ["key", "doc"])
+                lines, found = find_lines(block, min_words)
+                source = pa.array(block.first_row + lines.text[found.first])
+                yield pa.RecordBatch.from_arrays([pa.array(signed(found.key)), batch["doc"].take(source)], ["key", "doc"])
 
     runs = stored(texts.mapInArrow(scan, "key long, doc long"), "line-runs")
     holders = runs.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("uses"))

@@ -69,6 +69,16 @@ def test_passages_of_several_documents_leave_in_any_order(spark):
     assert [found[i].text.strip() for i in (2, 4, 5)] == ["", "", ""]
 
 
+def test_short_lines_at_the_end_of_a_passage_leave_with_it(spark):
+    pick = random.Random(6)
+    copy = f"{sentence(pick, 25)}\n{sentence(pick, 15)}"
+    inside = f"{sentence(pick, 15)} {sentence(pick, 2)} {sentence(pick, 15)} {sentence(pick, 3)}"
+    own = [sentence(pick, 12) for _ in range(4)]
+    rows = [(1, copy), (2, copy), (3, f"{own[0]}\n{inside}\n{own[1]}"), (4, f"{own[2]}\n{inside}\n{own[3]}")]
+    found = cleaned(spark, rows)
+    assert [found[i].text for i in (1, 2, 3, 4)] == [copy, "", rows[2][1], f"{own[2]}\n{own[3]}"]
+
+
 def test_repeated_rows_and_empty_table(spark):
     pick = random.Random(3)
     text = " ".join(sentence(pick, 15) for _ in range(3))

@@ -1,6 +1,7 @@
 """Removal of text blocks that an earlier document already has.
 
-A line ends at a newline or at a sentence end followed by white space.  Single short
+A line ends at a newline, at a sentence end followed by white space, or at a full-width
+sentence end.  In scripts written without spaces, characters are counted instead of words.  Single short
 lines are common everywhere; what finds documents with shared text is the hash of
 consecutive lines that together reach ``min_words`` words, which is rare unless text
 was copied.  Each such hash is compared with the first document that has it, so a
@@ -31,6 +32,13 @@ MIN_WORDS = 20
 COMMON_RUNS = 10_000
 STOPS = np.isin(np.arange(256), list(b".!?"))
 SPACES = np.isin(np.arange(256), list(b" \t\n\r"))
+#: So many characters of a script written without spaces count as a word.
+CHARS_PER_WORD = 2
+#: First two UTF-8 bytes of the characters of these scripts: Thai and Lao, Burmese, Khmer, kana and Chinese.
+UNSPACED = np.zeros(1 << 16, dtype=bool)
+for _low, _high in ((0xE0B8, 0xE0BB), (0xE180, 0xE181), (0xE19E, 0xE19F), (0xE381, 0xE9BF), (0xF0A0, 0xF0AF)):
+    UNSPACED[_low : _high + 1] = True
+WIDE_STOPS = [int.from_bytes(c.encode()) for c in "。！？"]
 
 
 class Lines(NamedTuple):
@@ -56,6 +64,14 @@ def find_lines(block: Block, min_words: int) -> tuple[Lines, Runs]:
     Every line of a passage that is long enough is in such a run inside the passage: where too few words follow
     the line for a run that starts there, one that ends there or goes past it has room.
     """
+    wide = np.flatnonzero(block.data[:-2] >= 0xE0)
+    pairs = block.data[wide].astype(np.int64) << 8 | block.data[wide + 1]
+    stops = wide[np.isin(pairs << 8 | block.data[wide + 2], WIDE_STOPS)]
+    if len(stops):
+        data = block.data.copy()
+        data[stops] = data[stops + 1] = 32
+        data[stops + 2] = 10
+        block = block._replace(data=data)
     words = find_words(block)
     ends = block.data == 10
     ends[:-1] |= STOPS[block.data[:-1]] & SPACES[block.data[1:]]
@@ -70,11 +86,14 @@ def find_lines(block: Block, min_words: int) -> tuple[Lines, Runs]:
     same = np.append(text[1:] == text[:-1], False)[: len(text)]
     end = np.where(same, np.append(start[1:], 0)[: len(start)], block.bounds[text + 1])
     past = np.append(first[1:], len(before))[: len(first)]
+    chars = wide[UNSPACED[pairs]]
+    size = past - first + (np.searchsorted(chars, end) - np.searchsorted(chars, start)) // CHARS_PER_WORD
+    upto = np.cumsum(size)
     line = np.arange(len(first))
-    last = np.searchsorted(past, first + min_words)
+    last = np.searchsorted(upto, upto - size + min_words)
     onward = last < len(first)
     onward[onward] = text[last[onward]] == text[onward]
-    back = np.searchsorted(first, past - min_words, side="right") - 1
+    back = np.searchsorted(upto - size, upto - min_words, side="right") - 1
     others = back >= 0
     others[others] = (text[back[others]] == text[others]) & (last[back[others]] != line[others])
     low, high = np.append(line[onward], back[others]), np.append(last[onward], line[others])
@@ -117,7 +136,7 @@ def remove_shared_blocks(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     The earlier document is the one with the smaller doc_id.  Rows with equal ids are
     parts of one document, which keeps what it repeats itself; documents without id come last, those
     with equal text counting as one.  Blocks are whole lines of together at least ``min_words``
-    words, compared by their words only.  Every row stays: a copy of earlier text ends up
+    words (or CHARS_PER_WORD times as many characters without spaces), compared by their words only.  Every row stays: a copy of earlier text ends up
     empty, null and short texts stay as they are.  Column removed_words (long) is
     added, or replaced, with the number of words removed.
     """

@@ -79,6 +79,13 @@ def test_short_lines_at_the_end_of_a_passage_leave_with_it(spark):
     assert [found[i].text for i in (1, 2, 3, 4)] == [copy, "", rows[2][1], f"{own[2]}\n{own[3]}"]
 
 
+def test_passages_without_spaces_count_by_their_characters(spark):
+    pick = random.Random(7)  # the characters make no sense, they are picked at random for this test
+    a, b, c, d = ("".join(chr(pick.randrange(0x4E00, 0x9F00)) for _ in range(25)) + "。" for _ in range(4))
+    found = cleaned(spark, [(1, a + b), (2, a + b), (3, c + a + b + d), (4, d), (5, "é" * 60), (6, "é" * 60)])
+    assert [found[i].text for i in range(1, 7)] == [a + b, "", c + d, d, "é" * 60, "é" * 60]
+
+
 def test_repeated_rows_and_empty_table(spark):
     pick = random.Random(3)
     text = " ".join(sentence(pick, 15) for _ in range(3))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.storage import identified, stored
-from carelake.llm.words import find_words, signed, text_blocks, word_key
+from carelake.llm.words import find_words, range_keys, signed, text_blocks, word_key
 
 #: The symbol of each word that the grammar knows; English, German, French, Spanish.
 LEXICON = {
@@ -45,6 +45,8 @@ STOPS = np.isin(np.arange(256), list(b".!?\n"))
 CURVE = (-3.0, 3.0, -1.0, 1.0)
 #: At most so many labelled documents teach new words.
 TEACHING_ROWS = 16_000
+#: Two documents are copies if the smallest word is the same in each of these orders (odd factors of the word hashes).
+ORDERS = np.random.default_rng(1).integers(2**63, size=8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: A learned word stands in this share of toxic documents and in MIN_TOXIC of them, and is so much rarer in others.
 MIN_SHARE, MIN_TOXIC, MIN_RATIO = 0.005, 4, 20.0
 
@@ -103,11 +105,17 @@ def clause_weights(symbols: list[str]) -> list[float]:
     return found
 
 
+def likeness(words: np.ndarray) -> int:
+    """A hash that copies share, and unrelated texts do not, from the hashes of a text's words."""
+    lowest = np.array([(words * order).min() for order in ORDERS])
+    return int(signed(range_keys(lowest, np.array([0]), np.array([len(lowest)])))[0])
+
+
 def learned_slurs(documents: DataFrame, labels: DataFrame) -> list[int]:
     """Hashes of words that mark toxic documents, learned from up to TEACHING_ROWS labelled ones.
 
-    Of documents that are nearly copies (the same smallest word hash) one counts, so that
-    a text that was copied often does not teach its words.
+    Of copies with the same label one counts, so that a text that was copied often does not teach
+    its words.  Documents with half of their words in common pass for copies once in 256 times.
     """
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     taught = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TEACHING_ROWS))  # 16 bytes a row
@@ -119,12 +127,12 @@ def learned_slurs(documents: DataFrame, labels: DataFrame) -> list[int]:
                 own = [np.unique(words.key[low:high]) for low, high in zip(*_runs(words.text), strict=True)]
                 toxic = batch["toxic"].take(pa.array(block.first_row + np.unique(words.text)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(signed(k)[0]) for k in own], pa.int64()), toxic,
-                     pa.array([signed(k) for k in own], pa.list_(pa.int64()))], ["first", "toxic", "words"])
+                    [pa.array([likeness(k) for k in own], pa.int64()), toxic,
+                     pa.array([signed(k) for k in own], pa.list_(pa.int64()))], ["likeness", "toxic", "words"])
 
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(taught, "doc_id").select("text", "toxic")
-    seen = stored(texts.mapInArrow(scan, "first long, toxic boolean, words array<long>")
-                  .dropDuplicates(["first", "toxic"]), "taught")
+    seen = stored(texts.mapInArrow(scan, "likeness long, toxic boolean, words array<long>")
+                  .dropDuplicates(["likeness", "toxic"]), "taught")
     toxic, others = (F.sum(F.when(F.col("toxic") == t, 1).otherwise(0)) for t in (True, False))
     total = seen.agg(toxic.alias("toxic"), others.alias("others")).first()
     if not total["toxic"]:

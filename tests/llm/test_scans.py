@@ -12,7 +12,7 @@ import pytest
 from carelake.llm.licenses import find_licenses, license_statements, rules
 from carelake.llm.private import estimate_labels, find_personal_data, passes_luhn, strict_spans
 from carelake.llm.secrets import find_secrets, known_secrets, random_gain, train_models
-from carelake.llm.toxicity import clause_weights, drop_toxic, toxicity_scores
+from carelake.llm.toxicity import clause_weights, drop_toxic, likeness, toxicity_scores
 
 SCHEMA = "doc_id long, text string, spans string, score int"
 LONG = "plain words " * 20_000
@@ -147,3 +147,11 @@ def test_held_out_toxicity(spark):
     assert {r.doc_id for r in drop_toxic(documents, known).collect()} == {i for i in range(600) if i % 4} | {1000, 1001, 5}
     assert toxicity_scores(documents.limit(0), known.limit(0)).count() == 0
     assert all(r.held_out == (r.doc_id is not None and crc32(str(r.doc_id).encode()) % 3 == 1) for r in found)
+
+
+def test_only_copies_count_as_alike():
+    pick = np.random.default_rng(3)
+    shared = pick.integers(2**64, size=40, dtype=np.uint64)
+    texts = [np.append(shared, pick.integers(2**64, size=60, dtype=np.uint64)) for _ in range(300)]
+    assert len({likeness(t) for t in texts}) == 300
+    assert likeness(texts[0]) == likeness(texts[0][::-1])

@@ -26,7 +26,8 @@ UNSEEN = {"script", "style", "template", "noscript", "title"}
 BLOCKS = set("""address article aside blockquote br dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
     header hr li main nav ol option p pre section table td th tr ul body html""".split())
 TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title\s*>")
-LANGUAGE = re.compile(r"""(?i)<html[^>]*?\slang\s*=\s*["']?([A-Za-z-]+)""")
+HTML, META = re.compile(r"(?i)<html[^>]*"), re.compile(r"(?i)<meta[^>]*")
+LANGUAGE = re.compile(r"""(?i)\slang\s*=\s*["']?([A-Za-z-]+)""")
 CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?([\w.:-]+)")
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
 
@@ -66,18 +67,24 @@ def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}, payload
 
 
+def in_tag(tag: re.Pattern, attribute: re.Pattern, page: str) -> re.Match | None:
+    """The first match of ``attribute`` inside a ``tag``, anywhere in the page."""
+    return next((found for t in tag.finditer(page) if (found := attribute.search(t[0]))), None)
+
+
 def derive(record_id: str, target_uri: str | None, date: str | None, block: bytes) -> list[dict]:
     """The metadata and the conversion record of one response."""
     status, headers, payload = split_response(block)
     content_type = headers.get("content-type", "")
-    charset = CHARSET.search(content_type) or CHARSET.search(payload[:1024].decode("latin-1"))
+    charset = (CHARSET.search(content_type) or CHARSET.search(payload[:1024].decode("latin-1"))
+               or in_tag(META, CHARSET, payload.decode("latin-1")))
     try:
         page = payload.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
         page = payload.decode("utf-8", "replace")
     is_page = "html" in content_type.lower() or not content_type
     text = (page_text(page) if is_page else page).encode("utf-8", "replace")
-    title, language = TITLE.search(page), LANGUAGE.search(page[:4096])
+    title, language = TITLE.search(page), in_tag(HTML, LANGUAGE, page)
     fields = [("http-status", status), *((f"http-header-{k}", v) for k, v in headers.items()),
               ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
               ("language", language[1].lower() if language else "")]

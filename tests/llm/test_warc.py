@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 
-from carelake.llm.warc import derived_records, page_text, record_bytes
+from carelake.llm.warc import derive, derived_records, page_text, record_bytes
 
 HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nServer: made up\r\n\r\n"
 PAGE = ("<html lang=de><title>A &amp; B</title><style>p{}</style><!-- <p>no</p> --><body><p>One <b>tw</b>o<br>"
@@ -39,3 +39,9 @@ def test_broken_pages_end():
     assert page_text("a < b > c") == "a < b > c"
     assert page_text("") == ""
     assert page_text("<" * 50_000 + "<!--" * 20_000).startswith("<")
+
+
+def test_language_and_charset_are_found_after_a_long_comment():
+    page = f"<!-- {'x' * 9000} --><html class=a lang='fr'><meta charset=latin-1><p>caf\xe9".encode("latin-1")
+    about, text = derive("<r>", None, None, b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + page)
+    assert b"language: fr\r\n" in about["block"] and text["block"].decode() == "café"

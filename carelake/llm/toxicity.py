@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.storage import identified, stored
-from carelake.llm.words import find_words, range_keys, signed, text_blocks, word_key
+from carelake.llm.words import Words, find_words, range_keys, signed, text_blocks, word_key
 
-#: The symbol of each word that the grammar knows; English, German, French, Spanish.
+#: The symbol of each word that the grammar knows; English, German, French, Spanish.  An apostrophe may also be typographic.
 LEXICON = {
     "insult": """idiot idiots moron morons stupid loser losers clown clowns scum trash pathetic worthless disgusting
         imbecile dumb dumbass fool fools bastard bastards bitch asshole jerk creep pig pigs vermin garbage retard
@@ -34,7 +34,8 @@ LEXICON = {
         tuer frapper détruire matar golpear destruir""",
     "target": """you your yours u they them he him she her these those everyone du dich dir ihr euch sie ihn
         tu toi vous lui eux usted ustedes ellos ella""",
-    "not": "not never isn't aren't don't won't nobody nicht kein keine niemals jamais nunca ningún",
+    "not": """not never isn't aren't don't won't wasn't weren't doesn't didn't can't couldn't wouldn't shouldn't nobody nicht
+         kein keine niemals jamais nunca ningún""",
     "said": """said says called calls wrote writes claimed quoted reported sagte schrieb nannte
         disait écrit appelé dijo escribió llamó""",
 }
@@ -88,11 +89,32 @@ def compose(first: dict, second: dict) -> dict:
 @cache
 def _machine() -> tuple[np.ndarray, np.ndarray, dict, tuple]:
     """Hashes of the known words in order, their symbols, the composed transducer and its first state."""
-    known = sorted((word_key(w), SYMBOLS.index(s)) for s, words in LEXICON.items() for w in set(words.split()) if "'" not in w)
+    known = sorted((word_key(w.replace("'", "’")), SYMBOLS.index(s)) for s, words in LEXICON.items() for w in set(words.split()))
     keys, symbols = (np.array(x, dtype=np.uint64) for x in zip(*known, strict=True))
     return keys, symbols.astype(np.int64), compose(compose(NEGATION, SPEECH), CLAUSES), (("plain", "direct"), "open")
 
 
+@cache
+def _contractions() -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of what stands before 't in the known contractions, in order, and those of the whole contractions."""
+    whole = [w for words in LEXICON.values() for w in words.split() if w.endswith("'t")]
+    heads, keys = zip(*sorted((word_key(w[:-2]), word_key(w.replace("'", "’"))) for w in whole), strict=True)
+    return np.array(heads, dtype=np.uint64), np.array(keys, dtype=np.uint64)
+
+
+def contracted(words: Words, data: np.ndarray) -> np.ndarray:
+    """Hashes of the words; a known contraction, which is two words (aren, t), has its own hash at the first."""
+    heads, whole = _contractions()
+    at = np.flatnonzero(words.key[1:] == np.uint64(word_key("t")))
+    at = at[(words.start[at + 1] == words.end[at] + 1) & (words.text[at + 1] == words.text[at])]
+    at = at[data[words.end[at]] == ord("'")]
+    place = np.minimum(np.searchsorted(heads, words.key[at]), len(heads) - 1)
+    known = heads[place] == words.key[at]
+    keys = words.key.copy()
+    keys[at[known]] = whole[place[known]]
+    return keys
+
+
 def clause_weights(symbols: list[str]) -> list[float]:
     """Weights of the clauses that the grammar finds in a row of symbols."""
     _, _, machine, state = _machine()
@@ -159,8 +181,9 @@ def clause_sums(documents: DataFrame, slurs: list[int] | None = None) -> DataFra
             weight, clauses = np.zeros(batch.num_rows), np.zeros(batch.num_rows, dtype=np.int64)
             for block in text_blocks(batch["text"]):
                 words = find_words(block)
-                place = np.minimum(np.searchsorted(keys, words.key), len(keys) - 1)
-                at = np.flatnonzero(keys[place] == words.key)
+                own = contracted(words, block.data)
+                place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+                at = np.flatnonzero(keys[place] == own)
                 kind, text = kinds[place[at]], words.text[at]
                 within = np.isin(text, text[np.isin(kind, hostile)])
                 at, kind, text = at[within], kind[within], text[within]

@@ -12,7 +12,7 @@ import pytest
 from carelake.llm.licenses import find_licenses, license_statements, rules
 from carelake.llm.private import estimate_labels, find_personal_data, passes_luhn, strict_spans
 from carelake.llm.secrets import find_secrets, known_secrets, random_gain, train_models
-from carelake.llm.toxicity import clause_weights, drop_toxic, likeness, toxicity_scores
+from carelake.llm.toxicity import clause_sums, clause_weights, drop_toxic, likeness, toxicity_scores
 
 SCHEMA = "doc_id long, text string, spans string, score int"
 LONG = "plain words " * 20_000
@@ -155,3 +155,9 @@ def test_only_copies_count_as_alike():
     texts = [np.append(shared, pick.integers(2**64, size=60, dtype=np.uint64)) for _ in range(300)]
     assert len({likeness(t) for t in texts}) == 300
     assert likeness(texts[0]) == likeness(texts[0][::-1])
+
+
+def test_english_contractions_negate(spark):
+    texts = ["you are stupid", "you aren't stupid", "You aren’t stupid", "you aren t stupid", "don't", None]
+    found = {r.doc_id: r.weight for r in clause_sums(table(spark, texts)).collect()}
+    assert [round(found[i], 2) for i in range(6)] == [1.5, 0.45, 0.45, 1.5, 0, 0]

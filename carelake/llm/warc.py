@@ -12,6 +12,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,6 +30,7 @@ TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title\s*>")
 HTML, META = re.compile(r"(?i)<html[^>]*"), re.compile(r"(?i)<meta[^>]*")
 LANGUAGE = re.compile(r"""(?i)\slang\s*=\s*["']?([A-Za-z-]+)""")
 CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?([\w.:-]+)")
+CHUNK = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
 
 
@@ -67,6 +69,49 @@ def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}, payload
 
 
+def unchunked(data: bytes) -> bytes:
+    """The joined chunks of a chunked transfer; data that is not chunked stays as it is."""
+    parts, at = [], 0
+    while match := CHUNK.match(data, at):
+        at = match.end() + int(match[1], 16)
+        if at == match.end():
+            return b"".join(parts)
+        parts.append(data[match.end() : at])
+        at += 2
+    return b"".join(parts) if parts and at >= len(data) else data
+
+
+def inflated(data: bytes) -> bytes:
+    """Unpacked gzip or deflate data, up to where it breaks off; data that is not packed stays as it is."""
+    parts, stream = [], zlib.decompressobj(47)  # a gzip or zlib header
+    try:
+        for low in range(0, len(data), 4096):
+            piece = data[low : low + 4096]
+            while piece:
+                parts.append(stream.decompress(piece))
+                piece = stream.unused_data
+                if stream.eof:
+                    stream = zlib.decompressobj(47)
+    except zlib.error:
+        if not any(parts):
+            try:
+                return zlib.decompress(data, -15)  # deflate without a header
+            except zlib.error:
+                return data
+    return b"".join(parts)
+
+
+def decoded(payload: bytes, headers: dict[str, str]) -> bytes:
+    """The payload without the encodings that the headers name; archives may have undone them already."""
+    named = f"{headers.get('content-encoding', '')},{headers.get('transfer-encoding', '')}".lower()
+    for encoding in reversed([e.strip() for e in named.split(",")]):
+        if encoding == "chunked":
+            payload = unchunked(payload)
+        elif encoding in ("gzip", "x-gzip", "deflate"):
+            payload = inflated(payload)
+    return payload
+
+
 def in_tag(tag: re.Pattern, attribute: re.Pattern, page: str) -> re.Match | None:
     """The first match of ``attribute`` inside a ``tag``, anywhere in the page."""
     return next((found for t in tag.finditer(page) if (found := attribute.search(t[0]))), None)
@@ -74,7 +119,8 @@ def in_tag(tag: re.Pattern, attribute: re.Pattern, page: str) -> re.Match | None
 
 def derive(record_id: str, target_uri: str | None, date: str | None, block: bytes) -> list[dict]:
     """The metadata and the conversion record of one response."""
-    status, headers, payload = split_response(block)
+    status, headers, stored = split_response(block)
+    payload = decoded(stored, headers)
     content_type = headers.get("content-type", "")
     charset = (CHARSET.search(content_type) or CHARSET.search(payload[:1024].decode("latin-1"))
                or in_tag(META, CHARSET, payload.decode("latin-1")))
@@ -89,7 +135,7 @@ def derive(record_id: str, target_uri: str | None, date: str | None, block: byte
               ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
               ("language", language[1].lower() if language else "")]
     about = "".join(f"{k}: {v}\r\n" for k, v in fields if v).encode("utf-8", "replace")
-    source = digest(payload)
+    source = digest(stored)
     return [{
         "record_id": f"<urn:uuid:{uuid.uuid5(NAMESPACE, f'{record_id} {kind}')}>", "type": kind, "refers_to": record_id,
         "target_uri": target_uri, "date": date, "content_type": media, "payload_digest": own, "block_digest": own,

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import zlib
 
-from carelake.llm.warc import derive, derived_records, page_text, record_bytes
+from carelake.llm.warc import derive, derived_records, digest, page_text, record_bytes
 
 HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nServer: made up\r\n\r\n"
 PAGE = ("<html lang=de><title>A &amp; B</title><style>p{}</style><!-- <p>no</p> --><body><p>One <b>tw</b>o<br>"
@@ -45,3 +47,15 @@ def test_language_and_charset_are_found_after_a_long_comment():
     page = f"<!-- {'x' * 9000} --><html class=a lang='fr'><meta charset=latin-1><p>caf\xe9".encode("latin-1")
     about, text = derive("<r>", None, None, b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + page)
     assert b"language: fr\r\n" in about["block"] and text["block"].decode() == "café"
+
+
+def test_encoded_payloads_are_decoded():
+    page = b"<html><p>" + b"some text " * 2000 + b"</html>"
+    packed, raw = gzip.compress(page), zlib.compressobj(wbits=-15)
+    chunked = b"".join(b"%x\r\n%s\r\n" % (len(c), c) for c in (packed[:30], packed[30:])) + b"0\r\n\r\n"
+    for named, payload in (("Content-Encoding: gzip", packed), ("Content-Encoding: deflate", zlib.compress(page)),
+                           ("Content-Encoding: deflate", raw.compress(page) + raw.flush()), ("Content-Encoding: gzip", page),
+                           ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked), ("Transfer-Encoding: chunked", page)):
+        _, text = derive("<r>", None, None, f"HTTP/1.1 200 OK\r\n{named}\r\n\r\n".encode() + payload)
+        assert text["block"].decode() == ("some text " * 2000).strip(), named
+        assert text["source_payload_digest"] == digest(payload)

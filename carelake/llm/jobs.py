@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables: (spark, folder) -> DataFrame.
 
 The folder holds documents (doc_id, text, lang, source, n_chars), benchmark (item_id, text),
-labels (doc_id, toxic) and embeddings (vec_id, embedding) as Parquet.
+labels (doc_id, toxic, quality) and embeddings (vec_id, embedding) as Parquet.
 """
 
 from __future__ import annotations
@@ -9,11 +9,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, licenses, lines, mixing, private, secrets, simhash, vectors
+from carelake.llm import (
+    clusters,
+    decontamination,
+    infill,
+    licenses,
+    lines,
+    mixing,
+    private,
+    quality,
+    secrets,
+    simhash,
+    vectors,
+)
 from carelake.llm.spans import counted, listed
 from carelake.llm.toxicity import toxicity_scores
 
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.7
+DIMENSIONS = 64
+CLUSTER_SCALE = 64
 QUERY_EVERY = 50
 NEIGHBOURS = 5
 
@@ -84,3 +99,28 @@ def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of every document and whether it is rejected."""
     found = toxicity_scores(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
     return found.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "clauses")
+
+
+def infill_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example cut between lines: its form, lengths and hashes."""
+    texts = _table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    made = infill.infilled(texts)
+    return made.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every embedding, its distance from the centroid, and how tight the clusters are."""
+    whole = _table(spark, sf_dir, "embeddings").select(
+        "vec_id", vectors.whole_numbers(F.col("embedding"), CLUSTER_SCALE).alias("vector"))
+    found = clusters.cluster_vectors(whole, DIMENSIONS)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        _joined_hash(F.col("centroid").cast("array<string>")).alias("centroid_sha256"))
+
+
+def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document; the labels of a fixed quarter are held out to measure the scores."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    found = quality.quality_scores(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels").where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))

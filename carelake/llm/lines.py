@@ -1,19 +1,20 @@
-"""Removal of text blocks that an earlier document already has.
+"""Removal of text blocks that an earlier document already has, by aligning documents in pairs.
 
 A line ends at a newline, at a sentence end followed by white space, or at a full-width
 sentence end.  In scripts written without spaces, characters are counted instead of words.  Single short
 lines are common everywhere; what finds documents with shared text is the hash of
 consecutive lines that together reach ``min_words`` words, which is rare unless text
-was copied.  Each such hash is compared with the first document that has it, so a
-passage on a million documents gives a million links and not their square.  A document
-loses the lines of every hash that an earlier document has, wherever and in whatever
-order they stand there.  Aligning it with each earlier document in turn, until nothing
-shared is left, would take out the same lines.
+was copied.  Each such hash pairs a document with the first one that has it, so a
+passage on a million documents gives a million pairs and not their square.
+
+Every pair is aligned by patience: matching runs of lines are dealt into as few sequences as
+possible that rise in both documents.  The first is what a single diff would find; the others are blocks that moved or
+repeat, which a diff of what is left would find.  The later document loses the lines of all of them.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.llm.storage import stored
-from carelake.llm.words import Block, find_words, range_keys, signed, text_blocks
+from carelake.llm.words import BASE, Block, find_words, range_keys, signed, text_blocks
 
 MIN_WORDS = 20
 #: A run that makes up this part of all runs, or more, is joined by broadcast; there cannot be more than COMMON_RUNS of them.
@@ -38,6 +39,8 @@ CHARS_PER_WORD = 2
 UNSPACED = np.zeros(1 << 16, dtype=bool)
 for _low, _high in ((0xE0B8, 0xE0BB), (0xE180, 0xE181), (0xE19E, 0xE19F), (0xE381, 0xE9BF), (0xF0A0, 0xF0AF)):
     UNSPACED[_low : _high + 1] = True
+#: Documents without id are numbered from here on.
+UNNAMED = 2**62
 WIDE_STOPS = [int.from_bytes(c.encode()) for c in "。！？"]
 
 
@@ -100,34 +103,53 @@ def find_lines(block: Block, min_words: int) -> tuple[Lines, Runs]:
     return Lines(text, start, end, past - first), Runs(low, high, range_keys(words.key, first[low], past[high]))
 
 
-def aligned(pairs: list[tuple[int, int]]) -> list[int]:
-    """Of (place here, place there), the places here of a longest sequence that rises on both sides."""
-    tops: list[int] = []
-    piles: list[int] = []
-    previous = [-1] * len(pairs)
-    pairs = sorted(pairs, key=lambda p: (p[0], -p[1]))
-    for i, (_, there) in enumerate(pairs):
-        pile = bisect_left(tops, there)
-        previous[i] = piles[pile - 1] if pile else -1
-        tops[pile : pile + 1] = [there]
-        piles[pile : pile + 1] = [i]
-    chosen, i = [], piles[-1] if piles else -1
-    while i >= 0:
-        chosen.append(pairs[i][0])
-        i = previous[i]
-    return chosen[::-1]
-
-
-def _without_shared(text: bytes, shared: np.ndarray, min_words: int) -> tuple[bytes, int]:
-    """``text`` without the lines of runs with a hash in ``shared``, and the number of words removed."""
+def alignments(there: np.ndarray) -> np.ndarray:
+    """Deal matches, given by their places in another document, into as few rising sequences as possible.
+
+    Returns the number of each match's sequence.  A match follows the nearest earlier end of a sequence, as in patience sorting.
+    """
+    found = np.zeros(len(there), dtype=np.int64)
+    if (there[1:] > there[:-1]).all():
+        return found
+    ends: list[int] = []  # the last place of each sequence, negated: they fall from one sequence to the next
+    for i, place in enumerate(there.tolist()):
+        found[i] = pile = bisect_right(ends, -place)
+        ends[pile : pile + 1] = [-place]
+    return found
+
+
+class Cut(NamedTuple):
+    """What is left of a text, the number of words removed, and the earlier document with the longest alignment."""
+
+    text: bytes
+    removed: int
+    source: int
+
+
+def _without_shared(text: bytes, shared: pa.StructArray, min_words: int) -> Cut:
+    """``text`` without the blocks that align with earlier documents; ``shared`` has key, doc and place of their runs."""
     lines, runs = find_lines(Block(0, np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)])), min_words)
-    at = np.isin(signed(runs.key), shared)
+    keys, docs, places = (shared.field(name).to_numpy() for name in ("key", "first", "place"))
+    by_key = np.argsort(keys)
+    at = np.minimum(np.searchsorted(keys, signed(runs.key), sorter=by_key), len(keys) - 1)
+    matched = np.flatnonzero(keys[by_key[at]] == signed(runs.key))
+    if not len(matched):
+        return Cut(text, 0, 0)
+    partner = by_key[at[matched]]
+    order = np.lexsort((-places[partner], runs.first[matched], docs[partner]))
+    matched, partner = matched[order], partner[order]
     depth = np.zeros(len(lines.start) + 1, dtype=np.int64)
-    np.add.at(depth, runs.first[at], 1)
-    np.add.at(depth, runs.last[at] + 1, -1)
+    longest, source = 0, 0
+    for pair in np.split(np.arange(len(matched)), np.flatnonzero(np.diff(docs[partner])) + 1):
+        number = alignments(places[partner[pair]])
+        np.add.at(depth, runs.first[matched[pair]], 1)
+        np.add.at(depth, runs.last[matched[pair]] + 1, -1)
+        length = int(np.bincount(number).max())
+        if length > longest:
+            longest, source = length, int(docs[partner[pair[0]]])
     gone = np.cumsum(depth)[:-1] > 0
     kept = [text[low:high] for low, high in zip(lines.start[~gone].tolist(), lines.end[~gone].tolist(), strict=True)]
-    return b"".join(kept), int(lines.words[gone].sum())
+    return Cut(b"".join(kept), int(lines.words[gone].sum()), source)
 
 
 def remove_shared_blocks(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -137,10 +159,10 @@ def remove_shared_blocks(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     parts of one document, which keeps what it repeats itself; documents without id come last, those
     with equal text counting as one.  Blocks are whole lines of together at least ``min_words``
     words (or CHARS_PER_WORD times as many characters without spaces), compared by their words only.  Every row stays: a copy of earlier text ends up
-    empty, null and short texts stay as they are.  Column removed_words (long) is
-    added, or replaced, with the number of words removed.
+    empty, null and short texts stay as they are.  Columns removed_words (long) and copied_from (long) are
+    added, or replaced: the number of words removed, and the id of the earlier document with the longest alignment.
     """
-    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62)
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(UNNAMED)
     doc = F.coalesce(F.col("doc_id").cast("long"), unnamed)
     texts = documents.select(doc.alias("doc"), "text")
 
@@ -148,33 +170,44 @@ def remove_shared_blocks(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
         for batch in batches:
             for block in text_blocks(batch["text"]):
                 lines, found = find_lines(block, min_words)
-                source = pa.array(block.first_row + lines.text[found.first])
-                yield pa.RecordBatch.from_arrays([pa.array(signed(found.key)), batch["doc"].take(source)], ["key", "doc"])
-
-    runs = stored(texts.mapInArrow(scan, "key long, doc long"), "line-runs")
-    holders = runs.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("uses"))
-    holders = stored(holders.where("first < last").select("key", "first", "uses"), "line-holders")
+                text = lines.text[found.first]
+                _, once = np.unique(found.key + text.astype(np.uint64) * np.uint64(BASE), return_index=True)
+                place = found.first[once] - np.searchsorted(lines.text, text[once])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(signed(found.key[once])), batch["doc"].take(pa.array(block.first_row + text[once])),
+                     pa.array(place.astype(np.int32))], ["key", "doc", "place"])
+
+    runs = stored(texts.mapInArrow(scan, "key long, doc long, place int"), "line-runs")
+    holders = runs.groupBy("key").agg(F.min("doc").alias("first"), F.min_by("place", "doc").alias("place"),
+                                      F.max("doc").alias("last"), F.count("*").alias("uses"))
+    holders = stored(holders.where("first < last").drop("last"), "line-holders")
+    runs = runs.drop("place")
     is_common = F.col("uses") * COMMON_RUNS >= runs.count()
     common = F.broadcast(holders.where(is_common))
     others = runs.join(common, "key", "left_anti").join(holders.where(~is_common), "key")
-    shared = (runs.join(common, "key").union(others.select("key", "doc", "first", "uses")).where("doc <> first")
-              .groupBy("doc").agg(F.collect_set("key").alias("__shared")))
+    shared = (runs.join(common, "key").union(others).where("doc <> first")
+              .groupBy("doc").agg(F.collect_list(F.struct("key", "first", "place")).alias("__shared")))
     shared = stored(shared.withColumnRenamed("doc", "__doc"), "shared-lines")
-    names = [c for c in documents.columns if c != "removed_words"]
+    added = [T.StructField("removed_words", T.LongType()), T.StructField("copied_from", T.LongType())]
+    names = [c for c in documents.columns if c not in ("removed_words", "copied_from")]
     fields = [documents.schema[c] for c in names]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, removed = batch["text"], np.zeros(batch.num_rows, dtype=np.int64)
-            touched = batch["__shared"].is_valid()
+            text, removed, sources = batch["text"], np.zeros(batch.num_rows, dtype=np.int64), [None] * batch.num_rows
+            touched = pc.and_(batch["__shared"].is_valid(), text.is_valid())
             if touched.true_count:
                 old, new = text.filter(touched).to_pylist(), []
-                for i, value, shared in zip(np.flatnonzero(touched), old, batch["__shared"].drop_null(), strict=True):
-                    out, removed[i] = _without_shared(value.encode(), shared.values.to_numpy(), min_words)
-                    new.append(out.decode() if removed[i] else value)
+                for i, value, shared in zip(np.flatnonzero(touched), old, batch["__shared"].filter(touched), strict=True):
+                    cut = _without_shared(value.encode(), shared.values, min_words)
+                    removed[i] = cut.removed
+                    new.append(cut.text.decode() if cut.removed else value)
+                    if cut.removed and cut.source < UNNAMED:
+                        sources[i] = cut.source
                 text = pc.replace_with_mask(text, touched, pa.array(new, text.type))
-            yield pa.RecordBatch.from_arrays([*(text if c == "text" else batch[c] for c in names), pa.array(removed)],
-                                             [*names, "removed_words"])
+            yield pa.RecordBatch.from_arrays(
+                [*(text if c == "text" else batch[c] for c in names), pa.array(removed), pa.array(sources, pa.int64())],
+                [*names, "removed_words", "copied_from"])
 
     joined = documents.withColumn("__doc", doc).join(shared, "__doc", "left").select(*names, "__shared")
-    return joined.mapInArrow(cut, T.StructType([*fields, T.StructField("removed_words", T.LongType())]))
+    return joined.mapInArrow(remove, T.StructType([*fields, *added]))

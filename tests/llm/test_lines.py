@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from carelake.llm.lines import aligned, remove_shared_blocks
+import numpy as np
+
+from carelake.llm.lines import alignments, remove_shared_blocks
 
 SCHEMA = "doc_id long, text string, key string, row string"
 
@@ -33,7 +35,7 @@ def test_shared_blocks_leave_the_later_document_only(spark):
     assert [found[i].text for i in (4, 5, 6, 7, 8)] == [dict(rows)[i] for i in (4, 5, 6, 7, 8)]
     assert found[9].text == own[4]
     assert found[None].text == f"{own[5]}\n"
-    assert found[1].__fields__ == ["doc_id", "text", "key", "row", "removed_words"]
+    assert found[1].__fields__ == ["doc_id", "text", "key", "row", "removed_words", "copied_from"]
 
 
 def test_many_copies_and_two_sources(spark):
@@ -45,10 +47,49 @@ def test_many_copies_and_two_sources(spark):
     assert all(not found[i].text.strip() for i in range(2, 61))
 
 
-def test_blocks_in_another_order_are_not_aligned():
-    assert aligned([(0, 5), (1, 6), (2, 7), (3, 0)]) == [0, 1, 2]
-    assert aligned([(0, 3), (0, 1), (1, 2), (1, 1)]) == [0, 1]
-    assert aligned([]) == []
+def test_blocks_in_another_order_are_aligned_apart():
+    assert alignments(np.array([5, 6, 7, 0])).tolist() == [0, 0, 0, 1]
+    assert alignments(np.array([3, 1, 2, 1, 4])).tolist() == [0, 1, 1, 2, 0]
+    assert alignments(np.array([1, 2, 9])).tolist() == [0, 0, 0]
+    assert len(set(alignments(np.arange(200_000)[::-1]).tolist())) == 200_000
+    assert alignments(np.array([], dtype=int)).tolist() == []
+
+
+def plainly_cleaned(rows, min_words):
+    """Every range of lines with enough words is looked for in every earlier document."""
+    out = {}
+    for i, lines in rows:
+        gone = set()
+        for low in range(len(lines)):
+            for high in range(low + 1, len(lines) + 1):
+                part = lines[low:high]
+                if sum(len(x.split()) for x in part) >= min_words and any(
+                        other[at : at + len(part)] == part for j, other in rows if j < i for at in range(len(other))):
+                    gone |= set(range(low, high))
+        out[i] = "".join(x for n, x in enumerate(lines) if n not in gone)
+    return out
+
+
+def test_result_equals_that_of_comparing_all_documents(spark):
+    pick = random.Random(9)
+    pool = [sentence(pick, n) + "\n" for n in (1, 2, 3, 4, 5, 6, 7, 9, 11, 12)]
+    rows = [(i, pick.choices(pool, k=pick.randrange(12))) for i in range(120)]
+    found = cleaned(spark, [(i, "".join(lines)) for i, lines in rows], min_words=12)
+    assert {i: r.text for i, r in found.items()} == plainly_cleaned(rows, 12)
+
+
+def test_the_longest_alignment_names_the_source(spark):
+    pick = random.Random(10)
+    long, short, own = (" ".join(sentence(pick, 21) for _ in range(n)) for n in (5, 2, 1))
+    found = cleaned(spark, [(1, short), (2, long), (3, f"{short}\n{own}\n{long}"), (4, own), (5, None), (None, own)])
+    assert [found[i].copied_from for i in (1, 2, 3, 4, 5, None)] == [None, None, 2, 3, None, 3]
+
+
+def test_null_text_beside_a_repeated_id(spark):
+    pick = random.Random(12)
+    text = " ".join(sentence(pick, 15) for _ in range(3))
+    table = spark.createDataFrame([(1, text, None, None), (2, None, None, None), (2, text, None, None)], SCHEMA)
+    assert sorted(((r.doc_id, r.text) for r in remove_shared_blocks(table).collect()), key=str) == [(1, text), (2, ""), (2, None)]
 
 
 def test_a_copy_of_text_that_repeats_itself_goes_whole(spark):

@@ -2,52 +2,67 @@
 
 ``F.percentile`` keeps every distinct value of a group in one task's memory,
 which fails when one group (a DRG code, a state) holds a large share of all
-rows.  ``group_percentiles`` instead counts equal values, orders them with the
-range-partitioned numbering of :mod:`carelake.operators.ordering`, so a hot
-group spans many tasks and a frequent value is one row, and then picks the two
-neighbouring places each percentile needs.
+rows.  ``group_percentiles`` reads the values twice instead: mergeable sketches
+first narrow each percentile to a band of values, and only values in a band are then
+counted one by one, while all others are just counted between the bands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.operators.ordering import broadcast_groups, null_safe_join, with_positions
+from carelake.operators.ordering import broadcast_groups, null_safe_join
+from carelake.sources.shared import stored
 
+#: Precision of the sketches that narrow percentiles to bands of values.
+SKETCH_ACCURACY = 10_000
 
-def group_percentiles(df: DataFrame, keys: Sequence[str], percentiles: dict[str, tuple[str, float]]) -> DataFrame:
+
+def group_percentiles(df: DataFrame, keys: Sequence[str], percentiles: dict[str, tuple[str, float]],
+                      accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Exact continuous percentiles (linear interpolation) per group: name -> (column, share).
 
     Returns one row per group that has a non-NULL value in any of the columns,
-    with the group keys and one double column per entry of ``percentiles``.
+    with the group keys and one double column per entry of ``percentiles``.  ``accuracy`` sets the width of
+    the bands (a share of 4 / accuracy of a group's rows each), not the result.
     """
     keys = list(keys)
     columns = list(dict.fromkeys(c for c, _ in percentiles.values()))
-    stacked = df.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)])).alias("_x"))
-    counts = (stacked.where("_x.v is not null").groupBy(*keys, F.col("_x.c").alias("_c"), F.col("_x.v").alias("_v"))
-              .agg(F.count(F.lit(1)).alias("_n")))
-    series = [*keys, "_c"]
-    pos = with_positions(counts, [(k, True) for k in [*series, "_v"]], sums=["_n"]).drop("_pos", "_total")
-    sizes = pos.groupBy(*series).agg(F.min("_before__n").alias("_start"), F.sum("_n").alias("_size"))
-    pos = null_safe_join(pos, broadcast_groups(sizes), series)
-    first = F.col("_before__n") - F.col("_start")
+    series, v = [*keys, "_c"], F.col("_v")
+    values = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(columns)])).alias("_x"))
+    values = values.select(*keys, "_x.*").where(v.isNotNull())
+
+    # A sketch places a value within 1 / accuracy of its true share; twice that leaves room for merged ones.
+    shares = sorted({float(share) for _, share in percentiles.values()})
+    ends = [min(1.0, max(0.0, share + side * 2 / accuracy)) for share in shares for side in (-1, 1)]
+    bands = stored(values.groupBy(*series).agg(F.percentile_approx(v, ends, accuracy).alias("_ends")), "percentile-bands")
+    placed = null_safe_join(values, broadcast_groups(bands), series)
+    bounds = [(f"_ends[{2 * i}]", f"_ends[{2 * i + 1}]") for i in range(len(shares))]
+    inside = F.expr(" OR ".join(f"_v BETWEEN {low} AND {high}" for low, high in bounds))
+    gap = F.expr(" + ".join(f"int({high} < _v)" for _, high in bounds))
+
+    # One row for each value in a band and one for all values between two bands.
+    runs = placed.groupBy(*series, F.when(inside, v).alias("_value"), F.when(~inside, gap).alias("_gap")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(v).alias("_low"), F.max(v).alias("_high"))
+    group = Window.partitionBy(*series)
+    upto = F.sum("_n").over(group.orderBy("_low").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = runs.select("*", (upto - F.col("_n")).alias("_before"), F.sum("_n").over(group).alias("_size"))
     found, wanted = [], []
-    for name, (column, share) in percentiles.items():
-        place = F.lit(float(share)) * (F.col("_size") - 1)
-        own = F.col("_c") == columns.index(column)
-        for part, at in (("lo", F.floor(place)), ("hi", F.ceil(place))):
-            here = own & (first <= at) & (at < first + F.col("_n"))
-            wanted.append(here)
-            found.append(F.max(F.when(here, F.col("_v"))).alias(f"_{part}_{name}"))
-        found.append(F.max(F.when(own, place - F.floor(place))).alias(f"_part_{name}"))
-    picked = pos.where(reduce(Column.__or__, wanted)).groupBy(*keys).agg(*found)
-    return picked.select(*keys, *[
-        (F.col(f"_lo_{n}") + F.col(f"_part_{n}") * (F.col(f"_hi_{n}") - F.col(f"_lo_{n}"))).alias(n) for n in percentiles])
+    for i, (name, (column, share)) in enumerate(percentiles.items()):
+        own, place = f"_c = {columns.index(column)}", f"double({float(share)!r}) * (_size - 1)"
+        for part, at in (("lo", f"floor({place})"), ("hi", f"ceil({place})")):
+            found.append(F.expr(f"""max(CASE
+                WHEN NOT ({own} AND {at} >= _before AND {at} < _before + _n) THEN NULL
+                WHEN {at} = _before OR _low = _high THEN _low
+                WHEN {at} = _before + _n - 1 THEN _high
+                ELSE double(raise_error('a percentile lies outside its band')) END)""").alias(f"_{part}{i}"))
+        found.append(F.expr(f"max(CASE WHEN {own} THEN {place} - floor({place}) END)").alias(f"_part{i}"))
+        wanted.append(F.expr(f"_lo{i} + _part{i} * (_hi{i} - _lo{i})").alias(name))
+    return runs.groupBy(*keys).agg(*found).select(*keys, *wanted)
 
 
 def aggregate_with_percentiles(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],

@@ -61,6 +61,20 @@ def test_percentiles_of_one_hot_group_and_single_values(spark):
     assert out == {"hot": 499.5, "one": 5.0, "two": 2.5}
 
 
+def test_percentiles_do_not_depend_on_the_sketch(spark):
+    """A hot group, ties on most rows, NULL keys and values, and bands from one rank to half of all rows wide."""
+    x = F.when(F.col("id") % 3 == 0, 7.5).when(F.col("id") % 11 == 0, None).otherwise(F.round(F.rand(3) * 500, 1))
+    df = spark.range(30_000).select(
+        F.when(F.col("id") % 2 == 0, "hot").when(F.col("id") % 50 == 1, None).otherwise((F.col("id") % 40).cast("string")).alias("g"),
+        x.alias("x"), (F.col("id") % 13).alias("y")).repartition(9)
+    wanted = {"low": ("x", 0.0), "third": ("x", 1 / 3), "mid": ("x", 0.5), "top": ("y", 1.0), "most": ("y", 0.9)}
+    exact = {r.g: r[1:] for r in df.groupBy("g").agg(*[F.percentile(c, p) for c, p in wanted.values()]).collect()}
+    for accuracy in (8, 100, 10_000):
+        ours = {r.g: r[1:] for r in group_percentiles(df, ["g"], wanted, accuracy).collect()}
+        assert ours.keys() == exact.keys()
+        assert all(abs(a - b) < 1e-9 for g in exact for a, b in zip(ours[g], exact[g], strict=True))
+
+
 def test_keep_best_prefers_more_readmissions_and_handles_nulls(spark):
     rows = [("k", 50, 5), ("k", 80, None), ("k", 80, 3), ("j", 10, None)]
     df = spark.createDataFrame(rows, "k string, d int, r int")

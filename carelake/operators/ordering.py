@@ -7,18 +7,19 @@ one way for every table size:
 1. range-partition the rows on the sort key and sort inside each partition;
 2. number the rows inside each partition and write that as a table, so the numbering is
    fixed even if a task is re-run;
-3. keep running sums inside each partition;
+3. keep running counts and sums inside each partition;
 4. total each partition, prefix-sum the totals (one row per partition, so the
    table is bounded by the partition count) and broadcast those offsets back.
 
-Ranks with ties, dense ranks and running totals over a RANGE frame are taken
-over the distinct sort keys (pre-aggregated map-side, so a key held by a third
-of all rows is one row there) and joined back on the key.
+``add_numberings`` takes any number of orders at once: every row goes into the same
+written table once for each order, with the order's number in front of its sort key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,45 +46,33 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def with_positions(df: DataFrame, order: Order, sums: Sequence[str] = (), name: str = "_pos") -> DataFrame:
-    """Add ``name``, the 1-based position of each row in the given total order.
+def with_positions(df: DataFrame, order: Order, name: str = "_pos") -> DataFrame:
+    """Add ``name``, the 1-based position of each row in the given order, and ``_total``, the number of rows.
 
-    For each column in ``sums`` (without NULLs) also add ``_before_<col>``: the
-    sum of that column over all rows earlier in the order.  Rows equal on every
-    order column are numbered in an arbitrary but fixed way.  Adds ``_total``,
-    the number of rows.
+    Rows equal on every order column are numbered in an arbitrary but fixed way.
     """
-    exprs = sort_columns(order)
-    local = stored(
-        df.repartitionByRange(_partitions(df), *exprs)
-        .sortWithinPartitions(*exprs)
-        .withColumn("_pid", F.spark_partition_id())
-        # The low 33 bits of monotonically_increasing_id are the record number in the partition.
-        .withColumn("_lpos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33) + 1),
-        "positions")
-    totals = local.groupBy("_pid").agg(
-        F.count(F.lit(1)).alias("_pn"), *[F.sum(c).alias(f"_ps_{c}") for c in sums])
+    local = _numbered(df, sort_columns(order), "positions")
+    totals = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_pn"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_pid",
         F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_off"),
         F.sum("_pn").over(Window.partitionBy()).alias("_total"),
-        *[F.sum(f"_ps_{c}").over(before).alias(f"_soff_{c}") for c in sums],
     )
-    # Rows of one range partition stay together, so no task gets more than one of them held before.
-    earlier = Window.partitionBy("_pid").orderBy("_lpos").rowsBetween(Window.unboundedPreceding, -1)
-    for c in sums:
-        local = local.withColumn(f"_lsum_{c}", F.sum(c).over(earlier))
     # One row per partition: the broadcast is bounded by the partition count.
     out = local.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + F.col("_lpos"))
-    for c in sums:
-        out = out.withColumn(f"_before_{c}", F.coalesce(f"_soff_{c}", F.lit(0)) + F.coalesce(f"_lsum_{c}", F.lit(0)))
-    return out.drop("_pid", "_lpos", "_off", *[f"_lsum_{c}" for c in sums], *[f"_soff_{c}" for c in sums])
+    return out.drop("_pid", "_lpos", "_off")
 
 
-def running_total(upto: Column, seen: Column, df: DataFrame, source: str) -> Column:
-    """A running SUM as a window gives it: NULL before the first value, in the type of SUM over ``source``."""
-    return F.when(seen > 0, upto).cast(df.select(F.sum(source)).schema[0].dataType)
+def _numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` spread in order over partitions and written, with partition (_pid) and place in it (_lpos, from 1)."""
+    return stored(
+        df.repartitionByRange(_partitions(df), *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        # The low 33 bits of monotonically_increasing_id are the record number in the partition.
+        .withColumn("_lpos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33) + 1),
+        name)
 
 
 def ntile_of(position: Column, total: Column, buckets: int) -> Column:
@@ -120,69 +109,105 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*renamed.values())
 
 
-def _summed(source: str, name: str) -> list[Column]:
-    """Sum of a column with NULL as 0, and how many values it has."""
-    return [F.coalesce(F.sum(source), F.lit(0)).alias(f"_g_{name}"), F.count(source).alias(f"_c_{name}")]
-
-
-def add_ranks(df: DataFrame, order: Order, rank: str | None = None, dense_rank: str | None = None,
-              running_sums: dict[str, str] | None = None, over: DataFrame | None = None) -> DataFrame:
-    """Global RANK / DENSE_RANK (long) and RANGE-frame running sums over the order key.
+@dataclass(frozen=True)
+class Numbering:
+    """Columns that one order of all rows, or of the rows of each ``group``, gives.
 
-    Rows equal on the key share a rank (gaps follow), a dense rank and a running
-    total, as the SQL window functions with the default frame do.  ``over`` is a stored table
-    with the same rows: the ranks are taken from it, so that the joins behind ``df`` run once.
+    Rows stand in order of the number ``key`` and then of the table's ids.  Rows with equal keys share ``rank``,
+    ``dense_rank`` and ``running_sum`` (name and summed column), as in SQL's default window frame; a NULL key counts as the
+    highest value.  ``ntiles`` maps names to numbers of buckets; ``previous`` and ``following`` (name and column) look at the
+    rows next to each.
     """
-    over = df if over is None else over
-    keys = [c for c, _ in order]
-    running_sums = running_sums or {}
-    vals = over.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                 *[c for name, src in running_sums.items() for c in _summed(src, name)])
-    pos = with_positions(vals, order, name="_dense",
-                         sums=["_n", *[f"_{part}_{name}" for name in running_sums for part in "gc"]])
-    cols = [F.col(k) for k in keys]
-    if rank:
-        cols.append((F.col("_before__n") + 1).alias(rank))
-    if dense_rank:
-        cols.append(F.col("_dense").alias(dense_rank))
-    for name, src in running_sums.items():
-        upto, seen = (F.col(f"_before__{part}_{name}") + F.col(f"_{part}_{name}") for part in "gc")
-        cols.append(running_total(upto, seen, over, src).alias(name))
-    return null_safe_join(df, pos.select(*cols), keys, "inner")
-
-
-def add_group_order_columns(df: DataFrame, group: str, order: Order, row_number: str | None = None,
-                            lag_lead: dict[str, tuple[str, int]] | None = None,
-                            running_sum: tuple[str, str, Order] | None = None) -> DataFrame:
-    """Per-group ROW_NUMBER (long), LAG/LEAD and RANGE-frame running sums without one task per group.
-
-    ``order`` must make rows unique within the group (append id columns).
-    ``lag_lead`` maps an output name to (value column, offset): -1 is the
-    previous row, +1 the next.  ``running_sum`` is (output name, summed column,
-    key order); rows equal on the key share the total.  All rows are numbered
-    globally; a group's first position is subtracted and neighbours are joined by
-    position, so a group holding a large share of the rows is spread over many tasks.
+
+    key: str
+    ascending: bool = True
+    group: str | None = None
+    row_number: str | None = None
+    rank: str | None = None
+    dense_rank: str | None = None
+    ntiles: Mapping[str, int] = field(default_factory=dict)
+    running_sum: tuple[str, str] | None = None
+    previous: tuple[str, str] | None = None
+    following: tuple[str, str] | None = None
+
+    def row(self, number: int) -> Column:
+        """What the row has in the table of all orders."""
+        near = self.previous or self.following
+        key = F.col(self.key).cast("double")
+        return F.struct(
+            F.lit(number).alias("_order"), (F.col(self.group).cast("string") if self.group else F.lit(None).cast("string")).alias("_group"),
+            (key.isNull() == F.lit(self.ascending)).alias("_last"), (key if self.ascending else -key).alias("_key"),
+            (F.col(self.running_sum[1]) if self.running_sum else F.lit(None).cast("long")).alias("_value"),
+            (F.col(near[1]) if near else F.lit(None).cast("double")).alias("_near"))
+
+    def columns(self, df: DataFrame) -> dict[str, Column]:
+        """The wanted columns of ``df``, from what ``_placed`` knows of a row."""
+        place = F.col("_pos") - F.col("_start._pos")
+        found = {self.row_number: place, self.rank: F.col("_ties._first") - F.col("_start._pos"),
+                 self.dense_rank: F.col("_dense") - F.col("_start._dense")}
+        found |= {name: ntile_of(place, F.col("_size"), buckets) for name, buckets in self.ntiles.items()}
+        if self.running_sum:
+            seen = F.col("_ties._upto._seen") > F.col("_start._seen")
+            total = F.when(seen, F.col("_ties._upto._sum") - F.col("_start._sum"))
+            found[self.running_sum[0]] = total.cast(df.select(F.sum(self.running_sum[1])).schema[0].dataType)
+        for wanted, side in ((self.previous, "_before"), (self.following, "_after")):
+            if wanted:
+                found[wanted[0]] = F.when(_same(side, ["_order", "_group"]), F.col(f"{side}._near"))
+        return {name: column for name, column in found.items() if name}
+
+
+def _same(other: str, names: Sequence[str]) -> Column:
+    """Whether the row ``other`` is there and has the same values."""
+    return reduce(Column.__and__, [F.col(other).isNotNull(), *[F.col(n).eqNullSafe(F.col(f"{other}.{n}")) for n in names]])
+
+
+def _placed(rows: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows of all orders with position, running counts and sums, neighbours, and where their group and ties start."""
+    local = _numbered(rows, order, "orders")
+    tie = ["_order", "_group", "_last", "_key"]
+    place = Window.partitionBy("_pid").orderBy("_lpos")
+    me = F.struct(*tie, "_near")
+    local = local.withColumns({"_before": F.lag(me).over(place), "_after": F.lead(me).over(place)})
+    local = local.withColumns({
+        "_dense": F.sum(F.when(_same("_before", tie), 0).otherwise(1)).over(place),
+        "_sum": F.coalesce(F.sum("_value").over(place), F.lit(0)), "_seen": F.count("_value").over(place)})
+
+    # One row per partition: a window over them and their broadcast are bounded by the partition count.
+    ends = local.groupBy("_pid").agg(
+        F.min_by(me, "_lpos").alias("_head"), F.max_by(me, "_lpos").alias("_tail"), F.count(F.lit(1)).alias("_pos"),
+        F.max("_dense").alias("_dense"), F.coalesce(F.sum("_value"), F.lit(0)).alias("_sum"), F.count("_value").alias("_seen"))
+    ordered = Window.orderBy("_pid")
+    ends = ends.withColumns({"_earlier": F.lag("_tail").over(ordered), "_later": F.lead("_head").over(ordered)})
+    goes_on = reduce(Column.__and__, [F.col("_earlier").isNotNull(),
+                                      *[F.col(f"_head.{n}").eqNullSafe(F.col(f"_earlier.{n}")) for n in tie]])
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ends.withColumn("_on", goes_on.cast("long")).select(
+        "_pid", "_earlier", "_later", F.sum("_on").over(ordered).alias("_joined"),
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off{c}") for c in ("_pos", "_dense", "_sum", "_seen")])
+    all_rows = local.join(F.broadcast(offsets), "_pid").select(
+        *rows.columns, F.coalesce("_before", "_earlier").alias("_before"), F.coalesce("_after", "_later").alias("_after"),
+        (F.col("_lpos") + F.col("_off_pos")).alias("_pos"),
+        (F.col("_dense") + F.col("_off_dense") - F.col("_joined")).alias("_dense"),
+        *[(F.col(c) + F.col(f"_off{c}")).alias(c) for c in ("_sum", "_seen")])
+
+    own = F.col("_value").isNotNull().cast("long")
+    earlier = F.struct((F.col("_pos") - 1).alias("_pos"), (F.col("_dense") - 1).alias("_dense"),
+                       (F.col("_sum") - F.coalesce("_value", F.lit(0))).alias("_sum"), (F.col("_seen") - own).alias("_seen"))
+    groups = all_rows.groupBy("_order", "_group").agg(
+        F.min_by(earlier, "_pos").alias("_start"), F.count(F.lit(1)).alias("_size"))
+    ties = all_rows.groupBy(*tie).agg(F.struct(
+        F.min("_pos").alias("_first"), F.max_by(F.struct("_sum", "_seen"), "_pos").alias("_upto")).alias("_ties"))
+    return null_safe_join(null_safe_join(all_rows, ties, tie), broadcast_groups(groups), ["_order", "_group"])
+
+
+def add_numberings(df: DataFrame, ids: Sequence[str], numberings: Sequence[Numbering]) -> DataFrame:
+    """``df``, whose rows ``ids`` tell apart, with the columns of all ``numberings``.
+
+    Only one table is written, however many orders there are.  Equal keys and large groups are spread over
+    many tasks.  Keys are compared as doubles; all summed columns need one type, and all neighbours' columns too.
     """
-    pos = with_positions(df, [(group, True), *order], name="_gpos").drop("_total")
-    starts = broadcast_groups(pos.groupBy(group).agg(F.min("_gpos").alias("_gstart")))
-    pos = null_safe_join(pos, starts, [group], "inner")
-    if row_number:
-        pos = pos.withColumn(row_number, F.col("_gpos") - F.col("_gstart") + 1)
-    for name, (col, k) in (lag_lead or {}).items():
-        other = pos.select((F.col("_gpos") - k).alias("_gpos"), F.col(group).alias("_ogroup"),
-                           F.col(col).alias(name))
-        pos = pos.join(other, "_gpos", "left")
-        pos = pos.withColumn(name, F.when(F.col("_ogroup").eqNullSafe(F.col(group)), F.col(name))).drop("_ogroup")
-    if running_sum:
-        name, src, key_order = running_sum
-        keys = [group] + [c for c, _ in key_order]
-        vals = df.groupBy(*keys).agg(*_summed(src, name))
-        vpos = with_positions(vals, [(group, True), *key_order], sums=[f"_g_{name}", f"_c_{name}"], name="_kpos")
-        # The running count rises with the position; the sum does not if values are negative.
-        base = broadcast_groups(vpos.groupBy(group).agg(F.min_by(
-            F.struct(f"_before__g_{name}", f"_before__c_{name}"), "_kpos").alias("_base")))
-        vpos = null_safe_join(vpos, base, [group], "inner")
-        upto, seen = (F.col(f"_before__{part}_{name}") + F.col(f"_{part}_{name}") - F.col(f"_base._before__{part}_{name}")
-                      for part in "gc")
-        pos = null_safe_join(pos, vpos.select(*keys, running_total(upto, seen, df, src).alias(name)), keys, "left")
-    return pos.drop("_gpos", "_gstart")
+    rows = df.select(*ids, F.inline(F.array(*[n.row(i) for i, n in enumerate(numberings)])))
+    placed = _placed(rows, [F.col(c) for c in ("_order", "_group", "_last", "_key")] + sort_columns([(c, True) for c in ids]))
+    found = [F.max(F.when(F.col("_order") == i, column)).alias(name)
+             for i, n in enumerate(numberings) for name, column in n.columns(df).items()]
+    return null_safe_join(df, placed.groupBy(*ids).agg(*found), ids)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import columns as C
 from carelake.operators.aggregates import aggregate_with_percentiles, first_in
-from carelake.operators.ordering import (add_group_order_columns, add_ranks, add_row_numbers, null_safe_join)
+from carelake.operators.ordering import Numbering, add_numberings, null_safe_join
 from carelake.plans.summaries import mean
 
 MERGED_QUALITY_COLUMNS = [
@@ -110,21 +110,17 @@ def state_readmission_statistics(totals: DataFrame) -> DataFrame:
 
 def int_hospital_cost_metrics(totals: DataFrame, state_stats: DataFrame) -> DataFrame:
     """Cost totals with state statistics, global ranks and tiles, and per-state windows."""
-    ids = [("hospital_id", True), ("hospital_name", True), ("state_abbreviation", True)]
     vol, charge = "total_hospital_discharges", "avg_charge_per_drg"
     s = state_stats.withColumnRenamed("hospital_count", "state_hospital_count") \
         .withColumnRenamed("state_abbreviation", "_s_state")
-    # Numbering writes its rows, so it comes first and works on the totals alone; the joins follow and run once.
-    ranked = add_row_numbers(totals, [(charge, True)] + ids, ntiles={"charge_percentile_decile": 10})
-    ranked = add_row_numbers(ranked, [("avg_payment_per_drg", True)] + ids,
-                             ntiles={"payment_percentile_quartile": 4})
-    out = add_group_order_columns(
-        ranked, "state_abbreviation", [(vol, False), ("hospital_id", True), ("hospital_name", True)],
-        row_number="state_volume_rank",
-        lag_lead={"prev_hospital_charge": (charge, -1), "next_hospital_charge": (charge, 1)},
-        running_sum=("state_running_total_discharges", vol, [(vol, False)]))
-    out = add_ranks(out, [(vol, False)], rank="rank_by_volume", running_sums={"running_total_discharges": vol}, over=totals)
-    out = add_ranks(out, [(charge, False)], dense_rank="rank_by_avg_charge", over=totals)
+    out = add_numberings(totals, ["hospital_id", "hospital_name", "state_abbreviation"], [
+        Numbering(charge, ntiles={"charge_percentile_decile": 10}),
+        Numbering("avg_payment_per_drg", ntiles={"payment_percentile_quartile": 4}),
+        Numbering(charge, ascending=False, dense_rank="rank_by_avg_charge"),
+        Numbering(vol, ascending=False, rank="rank_by_volume", running_sum=("running_total_discharges", vol)),
+        Numbering(vol, ascending=False, group="state_abbreviation", row_number="state_volume_rank",
+                  running_sum=("state_running_total_discharges", vol), previous=("prev_hospital_charge", charge),
+                  following=("next_hospital_charge", charge))])
     out = out.join(s, out["state_abbreviation"] == s["_s_state"], "left").drop("_s_state")
     # Per-state statistics and the first/last hospital by volume are grouped
     # aggregates (combined map-side), joined back on the state.
@@ -159,15 +155,12 @@ def int_hospital_cost_metrics(totals: DataFrame, state_stats: DataFrame) -> Data
 def int_readmission_analysis(totals: DataFrame, state_stats: DataFrame) -> DataFrame:
     """Readmission totals with state statistics, global ranks and tiles, and per-state windows."""
     r = "avg_excess_readmission_ratio"
-    ids = [("facility_id", True), ("facility_name", True), ("state", True)]
     s = state_stats.withColumnRenamed("state", "_s_state")
-    ranked = add_row_numbers(totals, [(r, True)] + ids,
-                             ntiles={"performance_quintile": 5, "performance_decile": 10})
-    out = add_group_order_columns(ranked, "state", [(r, True), ("facility_id", True), ("facility_name", True)],
-                                  row_number="state_rank")
-    out = add_ranks(out, [(r, True)], rank="rank_best_performance",
-                    running_sums={"running_total_discharges": "total_discharges"}, over=totals)
-    out = add_ranks(out, [(r, False)], dense_rank="rank_worst_performance", over=totals)
+    out = add_numberings(totals, ["facility_id", "facility_name", "state"], [
+        Numbering(r, ntiles={"performance_quintile": 5, "performance_decile": 10}, rank="rank_best_performance",
+                  running_sum=("running_total_discharges", "total_discharges")),
+        Numbering(r, ascending=False, dense_rank="rank_worst_performance"),
+        Numbering(r, group="state", row_number="state_rank")])
     out = out.join(s, out["state"] == s["_s_state"], "left").drop("_s_state")
     per_state = totals.groupBy("state").agg(
         F.avg(r).alias("state_avg_window"),

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from carelake.operators.aggregates import first_in, group_percentiles, keep_best, safe_corr
-from carelake.operators.ordering import add_group_order_columns, add_ranks, add_row_numbers
+from carelake.operators.ordering import Numbering, add_numberings, add_row_numbers
 
 
 def sample(spark, n=500, seed=7):
@@ -21,7 +21,7 @@ def sample(spark, n=500, seed=7):
 
 def test_ranks_and_running_sums_match_windows(spark):
     df = sample(spark)
-    ours = add_ranks(df, [("v", False)], rank="r", dense_rank="d", running_sums={"run": "w"})
+    ours = add_numberings(df, ["id"], [Numbering("v", ascending=False, rank="r", dense_rank="d", running_sum=("run", "w"))])
     # Reference: Spark's own window over the whole table, NULL counted as the highest value.
     o = Window.orderBy(F.col("v").desc_nulls_first())
     ref = df.select("id", F.rank().over(o).alias("r"), F.dense_rank().over(o).alias("d"),
@@ -91,9 +91,8 @@ def test_safe_corr_is_null_for_constant_side(spark):
 
 def test_group_order_columns_match_windows(spark):
     df = sample(spark, 600)
-    order = [("v", False), ("id", True)]
-    ours = add_group_order_columns(df, "g", order, row_number="rn", lag_lead={"prev": ("x", -1), "next": ("x", 1)},
-                                   running_sum=("run", "w", [("v", False)]))
+    ours = add_numberings(df, ["id"], [Numbering(
+        "v", ascending=False, group="g", row_number="rn", running_sum=("run", "w"), previous=("prev", "x"), following=("next", "x"))])
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first(), F.col("id").asc_nulls_last())
     frame = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -103,12 +102,30 @@ def test_group_order_columns_match_windows(spark):
 
 
 def test_running_sums_keep_nulls_and_decimals(spark):
-    rows = [("a", 1, None), ("a", 2, Decimal("1.10")), ("a", 3, None), ("a", 3, Decimal("2.05")), ("b", 4, None)]
-    df = spark.createDataFrame(rows, "g string, k int, v decimal(9,2)")
-    out = add_ranks(df, [("k", True)], rank="r", running_sums={"run": "v"})
+    rows = [(1, "a", 1, None), (2, "a", 2, Decimal("1.10")), (3, "a", 3, None), (4, "a", 3, Decimal("2.05")), (5, "b", 4, None)]
+    df = spark.createDataFrame(rows, "id int, g string, k int, v decimal(9,2)")
+    out = add_numberings(df, ["id"], [Numbering("k", running_sum=("run", "v")), Numbering("k", group="g", running_sum=("own", "v"))])
     assert out.schema["run"].dataType == df.groupBy().agg(F.sum("v").alias("s")).schema["s"].dataType
-    assert sorted((r.k, r.r, r.run) for r in out.collect()) == [
-        (1, 1, None), (2, 2, Decimal("1.10")), (3, 3, Decimal("3.15")), (3, 3, Decimal("3.15")), (4, 5, Decimal("3.15"))]
-    grouped = add_group_order_columns(df, "g", [("k", True), ("v", True)], running_sum=("run", "v", [("k", True)]))
-    assert {(r.g, r.k): r.run for r in grouped.collect()} == {
-        ("a", 1): None, ("a", 2): Decimal("1.10"), ("a", 3): Decimal("3.15"), ("b", 4): None}
+    a, b = Decimal("1.10"), Decimal("3.15")
+    assert sorted((r.id, r.run, r.own) for r in out.collect()) == [
+        (1, None, None), (2, a, a), (3, b, b), (4, b, b), (5, b, None)]
+
+
+def test_several_orders_by_hand(spark):
+    """Five hospitals in two states, two of them equal in volume; one table is written for all orders."""
+    rows = [("h1", "TX", 50, 9.0), ("h2", "TX", 80, 7.0), ("h3", "TX", 50, 8.0), ("h4", "UT", 90, None), ("h5", None, 10, 7.0)]
+    df = spark.createDataFrame(rows, "id string, state string, volume long, charge double").repartition(3)
+    out = add_numberings(df, ["id"], [
+        Numbering("volume", ascending=False, rank="rank", dense_rank="dense", running_sum=("total", "volume")),
+        Numbering("charge", ntiles={"half": 2}, row_number="place"),
+        Numbering("volume", ascending=False, group="state", row_number="own", running_sum=("own_total", "volume"),
+                  previous=("before", "charge"), following=("after", "charge"))])
+    columns = ["id", "rank", "dense", "total", "half", "place", "own", "own_total", "before", "after"]
+    assert out.columns[:4] == df.columns and set(out.columns[4:]) == set(columns[1:])
+    assert sorted(tuple(r) for r in out.select(columns).collect()) == [
+        ("h1", 3, 3, 270, 2, 4, 2, 180, 7.0, 8.0),
+        ("h2", 2, 2, 170, 1, 1, 1, 80, None, 9.0),
+        ("h3", 3, 3, 270, 1, 3, 3, 180, 9.0, None),
+        ("h4", 1, 1, 90, 2, 5, 1, 90, None, None),
+        ("h5", 5, 4, 280, 1, 2, 1, 10, None, None)]
+    assert add_numberings(df.limit(0), ["id"], [Numbering("volume", rank="rank")]).count() == 0

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from carelake.operators.aggregates import group_percentiles
-from carelake.operators.ordering import add_group_order_columns, add_ranks, add_row_numbers
+from carelake.operators.ordering import Numbering, add_numberings
 from carelake.plans import facts, reports
 from carelake.plans.marts import Marts
 from compare import compare
@@ -22,11 +22,10 @@ def test_distributed_ordering_is_partition_independent(spark):
     df = spark.range(3000).selectExpr("id", "id % 37 AS v", "CAST(id % 5 AS STRING) AS g", "id % 11 AS w")
 
     def build():
-        out = add_ranks(df.repartition(7), [("v", False)], rank="r", running_sums={"run": "w"})
-        out = add_row_numbers(out, [("v", True), ("id", True)], ntiles={"q": 4})
-        out = add_group_order_columns(out, "g", [("v", True), ("id", True)], row_number="grn",
-                                      lag_lead={"prev": ("w", -1)})
-        return out.select("id", "r", "run", "q", "grn", "prev")
+        out = add_numberings(df.repartition(7), ["id"], [
+            Numbering("v", ascending=False, rank="r", dense_rank="d", running_sum=("run", "w")), Numbering("v", ntiles={"q": 4}),
+            Numbering("v", group="g", row_number="grn", previous=("prev", "w"))])
+        return out.select("id", "r", "d", "run", "q", "grn", "prev")
 
     assert run_with_partitions(spark, 3, build) == run_with_partitions(spark, 13, build)
 

@@ -8,12 +8,14 @@ one materialized set of marts (see :func:`carelake.plans.marts.shared_marts`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.plans import analyses, comparisons, diagnostics, dimensions, facts, metrics, quality, reports, staging
 from carelake.plans import history, star
-from carelake.plans.marts import MartsUntil, adopt_marts, default_store, shared_marts
+from carelake.plans.marts import adopt_marts, default_store, shared_marts
 from carelake.sources import bronze, landings
 from carelake.sources import raw as raw_io
 from carelake.sources.shared import checkpoint_root
@@ -345,13 +347,11 @@ def validate_mart_suites(spark: SparkSession, raw_dir: str) -> DataFrame:
 def validation_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The charge suite after each charge landing; every run is stored under its own run id."""
     m = _m(spark, raw_dir)
-    times = sorted(r["_loaded_at"] for r in m.landed("ipps_charges").select("_loaded_at").distinct().collect())
-    runs = {f"charges-{t:%Y%m%dT%H%M%S%f}": t for t in times}
-    root = f"{m.lasting}/validation_history"
-    for run_id, t in runs.items():
-        upto = m if t == times[-1] else MartsUntil(m, t)
-        quality.store_validation_results(upto.charge_suite_results, root, run_id, t)
-    return quality.validation_history(quality.stored_validation_results(spark, root).where(F.col("run_id").isin(*runs)))
+    landings = m.landed("ipps_charges").select(F.col("_loaded_at").alias("run_time")).distinct()
+    run_id = F.concat(F.lit("charges-"), F.date_format("run_time", "yyyyMMdd'T'HHmmssSSSSSS"))
+    runs = m.keep("charge_suites", quality.charge_suites(m.dated_charges, landings).withColumn("run_id", run_id))
+    stored = quality.store_validation_runs(runs, f"{m.lasting}/validation_history")
+    return quality.validation_history(stored.join(F.broadcast(runs.select("run_id").distinct()), "run_id", "left_semi"))
 
 
 def validate_profile_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -426,27 +426,32 @@ def run_model_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
 def load_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Load the three landings: bronze copies, quarantined rejects, a manifest, and load counts."""
     m = _m(spark, raw_dir)
-    root = m.path(f"lake/{bronze.new_version()}")
-    out = None
-    for ds in DATASETS:
-        landed = m.landed(ds)
-        bronze.land_bronze(raw_io.load_dataset(landed, ds), root, ds, m.as_of, source_file=True)
-        bronze.quarantine(raw_io.split_load_rejects(landed, ds), root, ds)
-        counts = raw_io.load_counts(landed, ds)
-        out = counts if out is None else out.unionByName(counts)
-    bronze.write_manifest(bronze.load_manifest({ds: m.landed(ds) for ds in DATASETS}), root)
-    return out
+    version = bronze.new_version()
+    landed = {ds: m.landed(ds) for ds in DATASETS}
+    tables = bronze.land_bronze({ds: m.loaded(ds) for ds in DATASETS}, m.lake, m.as_of, version)
+    for ds, df in landed.items():
+        bronze.publish(raw_io.split_load_rejects(df, ds), m.lake, "quarantine", ds, version)
+        tables.append(Row(layer="quarantine", table_name=ds, version=version))
+    bronze.write_manifest(bronze.load_manifest(landed), m.lake, version)
+    bronze.release(tables, spark, m.lake, version)
+    return reduce(DataFrame.unionByName, [raw_io.load_counts(df, ds) for ds, df in landed.items()])
 
 
 def land_bronze(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A new bronze copy of the charges, which replaces the current one."""
     m = _m(spark, raw_dir)
-    return bronze.land_bronze(m.loaded("ipps_charges"), m.path(f"lake/{bronze.new_version()}"), "ipps_charges", m.as_of)
+    version = bronze.new_version()
+    bronze.release(bronze.land_bronze({"ipps_charges": m.loaded("ipps_charges")}, m.lake, m.as_of, version), spark, m.lake, version)
+    return bronze.read_published(spark, m.lake, "bronze", "ipps_charges").drop("_source_file")
 
 
 def load_manifest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What landed, written beside the current bronze copies too; without copies the landings are loaded first."""
     m = _m(spark, raw_dir)
+    if ("bronze", DATASETS[0]) not in bronze.current_versions(spark, m.lake):
+        load_raw_tables(spark, raw_dir)
     manifest = m.keep("load_manifest", bronze.load_manifest({ds: m.landed(ds) for ds in DATASETS}))
-    bronze.write_manifest(manifest, m.path("lake"))
+    bronze.write_manifest(manifest, m.lake, bronze.current_versions(spark, m.lake)["bronze", DATASETS[0]])
     return manifest
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -134,6 +134,38 @@ def run_checks(df: DataFrame, checks: Sequence[Check], parents: dict[str, DataFr
     return out
 
 
+def run_checks_over_time(df: DataFrame, checks: Sequence[Check], since: str, times: DataFrame) -> DataFrame:
+    """What ``run_checks`` gives at each of ``times`` (column run_time), in one pass over the rows.
+
+    ``since`` is the time from which a row exists.  Failing rows are counted by that time and added up over the
+    times, of which there are few; for a uniqueness check each key adds rows from the time it repeats.
+    """
+    counted = [F.count(F.lit(1)).alias("_n")] + [
+        F.count_if(violation(c)).alias(f"_u{i}") for i, c in enumerate(checks) if c.kind not in ("unique", "row_count")]
+    names = ["_n"] + [f"_u{i}" for i, c in enumerate(checks) if c.kind != "row_count"]
+    changes = df.groupBy(F.col(since).alias("run_time")).agg(*counted)
+    for i, c in enumerate(checks):
+        if c.kind == "unique":
+            seen = F.sum("_k").over(Window.partitionBy(c.column).orderBy("run_time"))
+            repeated = F.when(seen > 1, seen).otherwise(0) - F.when(seen - F.col("_k") > 1, seen - F.col("_k")).otherwise(0)
+            keys = df.where(F.col(c.column).isNotNull()).groupBy(c.column, F.col(since).alias("run_time")).agg(
+                F.count(F.lit(1)).alias("_k")).withColumn("_more", repeated)
+            changes = changes.unionByName(keys.groupBy("run_time").agg(F.sum("_more").alias(f"_u{i}")), allowMissingColumns=True)
+    changes = changes.unionByName(times.select("run_time"), allowMissingColumns=True)
+    upto = Window.orderBy("run_time")
+    totals = changes.groupBy("run_time").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names]).select(
+        "run_time", *[F.sum(n).over(upto).alias(n) for n in names])
+    rows = []
+    for i, c in enumerate(checks):
+        u = F.col("_n" if c.kind == "row_count" else f"_u{i}")
+        ok = u.between(c.lo, c.hi) if c.kind == "row_count" else u == 0
+        rows.append(F.struct(
+            F.lit(i).alias("check_index"), F.lit(c.name or c.check_type).alias("check_type"),
+            F.lit(c.column).cast("string").alias("column_name"), ok.alias("success"), u.alias("unexpected_count"),
+            F.col("_n").alias("element_count"), F.lit(c.severity).alias("severity")))
+    return totals.join(F.broadcast(times), "run_time", "left_semi").select("run_time", F.inline(F.array(*rows)))
+
+
 def _relationship_result(i: int, c: Check, u: DataFrame, n: DataFrame) -> DataFrame:
     """Combine two one-row aggregates into one result row without a join."""
     stacked = u.select(F.col("_u").cast("bigint").alias("_u"), F.lit(None).cast("bigint").alias("_n")) \

@@ -13,6 +13,21 @@ from carelake.functions import lookups
 FOOTNOTES = ["mort_footnote", "safety_footnote", "readm_footnote", "pt_exp_footnote", "te_footnote"]
 
 
+#: Column with the landing time from which a row exists; tables made from rows that have it have it too.
+SINCE = "_since"
+
+
+def _distinct(df: DataFrame, *columns: str) -> DataFrame:
+    """Distinct rows, each with the earliest time of its repeats if the rows are stamped."""
+    if SINCE in df.columns:
+        return df.groupBy(*columns).agg(F.min(SINCE).alias(SINCE))
+    return df.select(*columns).distinct()
+
+
+def _stamp(df: DataFrame) -> list[str]:
+    return [SINCE] if SINCE in df.columns else []
+
+
 def open_end() -> F.Column:
     return F.to_timestamp(F.lit(lookups.OPEN_END))
 
@@ -33,23 +48,21 @@ def dim_hospitals(stg_hospitals: DataFrame, as_of) -> DataFrame:
 
 def dim_drg_codes(stg_charges: DataFrame) -> DataFrame:
     """Distinct (code, description) pairs with a key on the code and a category."""
-    pairs = stg_charges.select("drg_code", "drg_description").distinct()
+    pairs = _distinct(stg_charges, "drg_code", "drg_description")
     return pairs.select(
         C.surrogate_key("drg_code").alias("drg_key"),
         "drg_code",
         "drg_description",
         F.substring("drg_code", 1, 1).alias("drg_category_code"),
         C.drg_category("drg_code").alias("drg_category_description"),
+        *_stamp(pairs),
     )
 
 
 def _geography_places(stg_charges: DataFrame, stg_hospitals: DataFrame) -> DataFrame:
-    charges = (
-        stg_charges.where(F.col("state_abbreviation").isNotNull())
-        .select("state_abbreviation", "state_fips_code", "city", "zip_code", "ruca_code", "ruca_description")
-        .distinct()
-        .alias("c")
-    )
+    charges = _distinct(
+        stg_charges.where(F.col("state_abbreviation").isNotNull()),
+        "state_abbreviation", "state_fips_code", "city", "zip_code", "ruca_code", "ruca_description").alias("c")
     hospitals = (
         stg_hospitals.where(F.col("state").isNotNull())
         .select("state", "city", "county", "zip_code")
@@ -69,6 +82,7 @@ def _geography_places(stg_charges: DataFrame, stg_hospitals: DataFrame) -> DataF
         F.col("h.county").alias("county"),
         F.col("c.ruca_code").alias("ruca_code"),
         F.col("c.ruca_description").alias("ruca_description"),
+        *_stamp(charges),
     )
 
 
@@ -80,6 +94,7 @@ def _label_places(places: DataFrame, corrected: bool) -> DataFrame:
         C.ruca_class("ruca_code", floor=corrected).alias("urban_rural_classification"),
         region.alias("census_region"),
         division.alias("census_division"),
+        *_stamp(places),
     )
 
 

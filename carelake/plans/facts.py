@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from carelake.operators.aggregates import first_in, keep_best
 from carelake.operators.ordering import add_row_numbers
-from carelake.plans.dimensions import in_calendar
+from carelake.plans.dimensions import SINCE, in_calendar
 
 NULL_DATE = "1900-01-01"
 
@@ -35,17 +35,27 @@ def fct_inpatient_charges(stg_charges: DataFrame, dim_hospitals: DataFrame, dim_
 
     Keeps rows with positive discharges and covered charge.  Every matching
     dimension row multiplies the charge row, as the published mart does;
-    charges of unknown hospitals are kept and flagged as orphans.
+    charges of unknown hospitals are kept and flagged as orphans.  If charges, DRG codes and places are stamped
+    with the time from which they exist, each fact row is too: with the latest of them.
     """
+    parts = {"_charge": stg_charges, "_drg": dim_drg_codes, "_place": dim_geography}
+    dated = all(SINCE in part.columns for part in parts.values())
+
+    def stamp(part: str) -> list[Column]:
+        return [F.col(SINCE).alias(part + SINCE)] if dated else []
+
+    if dated:
+        stg_charges = stg_charges.withColumnRenamed(SINCE, "_charge" + SINCE)
     charges = stg_charges.where((F.col("total_discharges") > 0) & (F.col("avg_covered_charges") > 0))
     hosp = lookup(dim_hospitals.where(F.col("is_current")).select(
         "hospital_key", F.col("facility_id").alias("_h_id")), of=dim_hospitals)
-    drg = lookup(dim_drg_codes.select("drg_key", F.col("drg_code").alias("_d_code")), of=dim_drg_codes)
+    drg = lookup(dim_drg_codes.select("drg_key", F.col("drg_code").alias("_d_code"), *stamp("_drg")), of=dim_drg_codes)
     geo = lookup(dim_geography.select(
         "geography_key",
         F.col("state_abbreviation").alias("_g_state"),
         F.col("city").alias("_g_city"),
         F.col("zip_code").alias("_g_zip"),
+        *stamp("_place"),
     ), of=dim_geography)
     joined = (
         charges.join(hosp, charges["hospital_id"] == hosp["_h_id"], "left")
@@ -53,6 +63,8 @@ def fct_inpatient_charges(stg_charges: DataFrame, dim_hospitals: DataFrame, dim_
         .join(geo, (F.col("state_abbreviation") == F.col("_g_state")) & (F.col("city") == F.col("_g_city"))
               & (F.col("zip_code") == F.col("_g_zip")), "left")
     )
+    if dated:
+        joined = joined.withColumn(SINCE, F.greatest(*[part + SINCE for part in parts]))
     return charge_measures(joined)
 
 
@@ -95,6 +107,7 @@ def charge_measures(joined: DataFrame) -> DataFrame:
         C.guarded_ratio(m, p).alias("medicare_payment_ratio"),
         (p.cast("double") / n.cast("double")).alias("revenue_per_discharge"),
         (covered_issue | capped_flag | markup_flag | orphan).alias("has_data_quality_issues"),
+        *([SINCE] if SINCE in joined.columns else []),
     )
 
 

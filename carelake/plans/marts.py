@@ -10,6 +10,7 @@ sizes, and lets every report reuse the same facts.
 from __future__ import annotations
 
 import hashlib
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,16 @@ def landed_state(spark: SparkSession, raw_dir: str) -> str:
     return hashlib.sha1(repr(found).encode()).hexdigest()[:12]
 
 
+class built_once(cached_property):
+    """A property that is computed when first asked for; other threads that ask meanwhile wait for it."""
+
+    def __get__(self, marts, owner=None):
+        if marts is None:
+            return self
+        with marts.locks.setdefault(self.attrname, threading.RLock()):
+            return super().__get__(marts, owner)
+
+
 class Marts:
     """Lazily built marts over one folder of landed tables.
 
@@ -61,6 +72,7 @@ class Marts:
         self.broadcast_max_bytes = broadcast_max_bytes
         self._kept: dict[str, DataFrame] = {}
         self._sizes: dict[int, int] = {}
+        self.locks: dict[str, threading.RLock] = {}
 
     # -- materialization -------------------------------------------------
     def keep(self, name: str, df: DataFrame) -> DataFrame:
@@ -83,7 +95,7 @@ class Marts:
         root = self.store or f"{checkpoint_root(self.spark)}/carelake-output"
         return f"{root}/{name}"
 
-    @cached_property
+    @built_once
     def lasting(self) -> str:
         """The folder for what later applications go on with: one for each landing folder and its first landing."""
         lines = self.spark.read.parquet(f"{self.raw_dir}/hospital_info_landings.parquet")
@@ -93,9 +105,16 @@ class Marts:
         return f"{checkpoint_root(self.spark)}/carelake-history/{tag}"
 
     @property
+    def lake(self) -> str:
+        """The folder of bronze copies; every application finds the current ones there."""
+        return f"{self.lasting}/lake"
+
+    @built_once
     def run_id(self) -> str:
+        """Names a run by the latest landing of the hospital file and the state of all landed tables."""
         t = self.as_of
-        return "run-" + (t.strftime("%Y%m%dT%H%M%S") if hasattr(t, "strftime") else str(t))
+        stamp = t.strftime("%Y%m%dT%H%M%S") if hasattr(t, "strftime") else str(t)
+        return f"run-{stamp}-{landed_state(self.spark, self.raw_dir)}"
 
     def size_of(self, df: DataFrame) -> int | None:
         return self._sizes.get(id(df))
@@ -132,7 +151,7 @@ class Marts:
         # Hash of the whole record: deterministic on retry and needs no sort.
         return df.repartition(want, F.xxhash64(*df.columns))
 
-    @cached_property
+    @built_once
     def as_of(self):
         if self._as_of is not None:
             return self._as_of
@@ -145,32 +164,32 @@ class Marts:
         return t.date() if hasattr(t, "date") else t
 
     # -- staging ---------------------------------------------------------
-    @cached_property
+    @built_once
     def stg_charges(self) -> DataFrame:
         return staging.stg_ipps_charges(self.loaded("ipps_charges"))
 
-    @cached_property
+    @built_once
     def stg_hospitals(self) -> DataFrame:
         return staging.stg_hospitals(self.loaded("hospital_general_info"))
 
-    @cached_property
+    @built_once
     def stg_readmissions(self) -> DataFrame:
         return staging.stg_readmissions(self.loaded("readmissions"))
 
     # -- dimensions ------------------------------------------------------
-    @cached_property
+    @built_once
     def dim_hospitals(self) -> DataFrame:
         return self.keep("dim_hospitals", dimensions.dim_hospitals(self.stg_hospitals, self.as_of))
 
-    @cached_property
+    @built_once
     def dim_drg_codes(self) -> DataFrame:
         return self.keep("dim_drg_codes", dimensions.dim_drg_codes(self.stg_charges))
 
-    @cached_property
+    @built_once
     def dim_geography(self) -> DataFrame:
         return self.keep("dim_geography", dimensions.dim_geography(self.stg_charges, self.stg_hospitals))
 
-    @cached_property
+    @built_once
     def dim_dates(self) -> DataFrame:
         return self.keep("dim_dates", dimensions.dim_dates(self.spark))
 
@@ -179,73 +198,64 @@ class Marts:
         return self.small(dimensions.current(self.dim_hospitals), of=self.dim_hospitals)
 
     # -- facts -----------------------------------------------------------
-    @cached_property
+    @built_once
     def fct_charges(self) -> DataFrame:
         return self.keep("fct_inpatient_charges", facts.fct_inpatient_charges(
             self.stg_charges, self.dim_hospitals, self.dim_drg_codes, self.dim_geography, self.small))
 
-    @cached_property
+    @built_once
+    def dated_charges(self) -> DataFrame:
+        """The charge fact with the charge landing from which each row exists."""
+        charges = staging.stg_ipps_charges(self.loaded("ipps_charges"), keep=["_loaded_at"]).withColumnRenamed(
+            "_loaded_at", dimensions.SINCE)
+        return self.keep("dated_charges", facts.fct_inpatient_charges(
+            charges, self.dim_hospitals, dimensions.dim_drg_codes(charges),
+            dimensions.dim_geography(charges, self.stg_hospitals)))
+
+    @built_once
     def deduped_readmissions(self) -> DataFrame:
         return self.keep("dedupe_readmissions", facts.dedupe_readmissions(self.stg_readmissions))
 
-    @cached_property
+    @built_once
     def fct_readmissions(self) -> DataFrame:
         return self.keep("fct_readmissions", facts.fct_readmissions(
             self.deduped_readmissions, self.dim_hospitals, self.dim_geography, lookup=self.small))
 
     # -- summaries -------------------------------------------------------
-    @cached_property
+    @built_once
     def hospital_summary(self) -> DataFrame:
         return self.keep("fct_hospital_summary", summaries.fct_hospital_summary(
             self.fct_charges, self.fct_readmissions, self.dim_hospitals))
 
-    @cached_property
+    @built_once
     def state_summary(self) -> DataFrame:
         return self.keep("fct_state_summary", summaries.fct_state_summary(
             self.hospital_summary, self.dim_hospitals, self.dim_geography))
 
-
     # -- intermediate metrics and validation ------------------------------
-    @cached_property
+    @built_once
     def cost_totals(self) -> DataFrame:
         return self.keep("hospital_cost_totals", metrics.hospital_cost_totals(self.stg_charges))
 
-    @cached_property
+    @built_once
     def readmission_totals(self) -> DataFrame:
         return self.keep("hospital_readmission_totals", metrics.hospital_readmission_totals(self.stg_readmissions))
 
-    @cached_property
+    @built_once
     def hospital_cost_metrics(self) -> DataFrame:
         return self.keep("int_hospital_cost_metrics", metrics.int_hospital_cost_metrics(
             self.cost_totals, metrics.state_cost_statistics(self.cost_totals)))
 
-    @cached_property
+    @built_once
     def readmission_analysis(self) -> DataFrame:
         return self.keep("int_readmission_analysis", metrics.int_readmission_analysis(
             self.readmission_totals, metrics.state_readmission_statistics(self.readmission_totals)))
 
-    @cached_property
+    @built_once
     def charge_suite_results(self) -> DataFrame:
         return self.keep("charge_suite_results", quality.validate_charge_suite(self.fct_charges))
 
 
-class MartsUntil(Marts):
-    """The marts as they were when only the charge landings up to a time had come; hospitals are those of ``marts``."""
-
-    def __init__(self, marts: Marts, last_landing):
-        store = marts.store and f"{marts.store}/until-{last_landing:%Y%m%dT%H%M%S%f}"
-        super().__init__(marts.spark, marts.raw_dir, as_of=marts.as_of, store=store,
-                         broadcast_max_bytes=marts.broadcast_max_bytes)
-        self.last_landing = last_landing
-        self._kept = {"loaded_hospital_general_info": marts.loaded("hospital_general_info"),
-                      "dim_hospitals": marts.dim_hospitals}
-        self._sizes = dict(marts._sizes)
-
-    def landed(self, dataset: str) -> DataFrame:
-        df = super().landed(dataset)
-        return df.where(F.col("_loaded_at") <= F.lit(self.last_landing)) if dataset == "ipps_charges" else df
-
-
 _SHARED: dict[tuple, Marts] = {}
 
 

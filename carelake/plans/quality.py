@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from carelake.functions import columns as C
 from carelake.functions import lookups
 from carelake.operators.aggregates import group_percentiles
-from carelake.operators.checks import Check, check_relationship, check_unique, run_checks
+from carelake.operators.checks import Check, check_relationship, check_unique, run_checks, run_checks_over_time
+from carelake.plans.dimensions import SINCE
 from carelake.sources.bronze import new_version
 
 RESULT_COLUMNS = ["check_type", "column_name", "success", "unexpected_count", "element_count"]
@@ -72,18 +73,27 @@ def validation_history(runs: DataFrame) -> DataFrame:
         F.lag("unexpected_count").over(check).alias("previous_unexpected_count"), change.alias("change"))
 
 
+def charge_suites(dated_charges: DataFrame, landings: DataFrame) -> DataFrame:
+    """The charge suite as it stood after each of ``landings`` (run_time), from facts stamped with their first landing."""
+    return run_checks_over_time(dated_charges, CHARGE_SUITE, SINCE, landings).select("run_time", *RESULT_COLUMNS)
+
+
 def store_validation_results(results: DataFrame, root: str, run_id: str, run_time,
                              columns: Sequence[str] = RESULT_COLUMNS) -> DataFrame:
-    """Append one run's results under ``root``, partitioned by run id, and read the store back.
+    """Append one run's results under ``root`` and read the store back."""
+    run = results.withColumns({"run_id": F.lit(run_id), "run_time": F.lit(run_time).cast("timestamp")})
+    return store_validation_runs(run, root, columns)
+
+
+def store_validation_runs(runs: DataFrame, root: str, columns: Sequence[str] = RESULT_COLUMNS) -> DataFrame:
+    """Append results of one or more runs (run_id, run_time) under ``root``, partitioned by run id, and read the store back.
 
     Nothing stored is ever rewritten, so earlier readings stay valid; of a run
     stored twice the later copy is read.
     """
-    out = results.select(F.lit(run_id).alias("run_id"), F.lit(run_time).cast("timestamp").alias("run_time"),
-                         *columns)
-    out = out.withColumn("copy", F.lit(new_version()))
+    out = runs.select("run_id", "run_time", *columns).withColumn("copy", F.lit(new_version()))
     out.write.mode("append").partitionBy("run_id", "copy").parquet(root)
-    return stored_validation_results(results.sparkSession, root, out.schema)
+    return stored_validation_results(runs.sparkSession, root, out.schema)
 
 
 def stored_validation_results(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:

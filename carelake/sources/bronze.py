@@ -1,22 +1,24 @@
 """Writing loaded data: bronze copies, load manifests, quarantine and published tables.
 
 Published tables are versioned folders.  A writer never replaces the folder a
-reader uses: each publication goes to a new ``v=<run>`` folder under the table,
-and readers take the newest version whose write committed (it has Spark's
-``_SUCCESS`` marker).  A stopped run leaves an uncommitted folder that readers
-ignore; running again writes a new, complete version.
+reader uses: each publication goes to a new ``v=<run>`` folder under the table.
+When all tables of a run are written, one small list names their versions; it
+is a single file, so they all become current at the same moment.  Readers take the
+versions from the lists, so they always see tables that belong together.  A stopped run leaves
+folders that no list names; running again writes new, complete versions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.sources import schemas
 
 SOURCE = "CMS"
+RELEASED = "layer string, table_name string, version string"
 
 # Fixed description of each landed dataset.
 DESCRIPTIONS = {
@@ -46,11 +48,11 @@ def bronze_records(loaded: DataFrame, dataset: str, loaded_at, source_file: bool
     )
 
 
-def land_bronze(loaded: DataFrame, root: str, dataset: str, loaded_at, source_file: bool = False) -> DataFrame:
-    """Write a dataset under ``<root>/bronze/<dataset>`` (replacing the earlier copy) and read it back."""
-    path = f"{root.rstrip('/')}/bronze/{dataset}"
-    bronze_records(loaded, dataset, loaded_at, source_file).write.mode("overwrite").parquet(path)
-    return loaded.sparkSession.read.parquet(path)
+def land_bronze(loaded: dict[str, DataFrame], root: str, loaded_at, version: str) -> list[Row]:
+    """Write loaded datasets as bronze copies under ``root``; returns what a release list says of them."""
+    for name, df in loaded.items():
+        publish(bronze_records(df, name, loaded_at, source_file=True), root, "bronze", name, version)
+    return [Row(layer="bronze", table_name=name, version=version) for name in loaded]
 
 
 def load_manifest(landed: dict[str, DataFrame], expected: dict[str, int] | None = None,
@@ -90,15 +92,11 @@ def load_manifest(landed: dict[str, DataFrame], expected: dict[str, int] | None
         size.cast("bigint").alias("expected_size_mb"))
 
 
-def write_manifest(manifest: DataFrame, root: str) -> str:
-    path = f"{root.rstrip('/')}/bronze/_manifest"
-    manifest.coalesce(1).write.mode("overwrite").json(path)
-    return path
-
-
-def quarantine(rejects: DataFrame, root: str, dataset: str) -> str:
-    path = f"{root.rstrip('/')}/quarantine/{dataset}"
-    rejects.write.mode("overwrite").parquet(path)
+def write_manifest(manifest: DataFrame, root: str, version: str) -> str:
+    """Write the manifest of a load as JSON records beside the bronze copies of the same version."""
+    path = f"{root.rstrip('/')}/bronze/_manifest/{version}"
+    exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    manifest.coalesce(1).write.mode("overwrite").option("timestampFormat", exact).json(path)
     return path
 
 
@@ -140,10 +138,25 @@ def publish(df: DataFrame, root: str, layer: str, name: str, version: str) -> Da
     return df.sparkSession.read.parquet(path)
 
 
-def read_published(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """The newest committed version of a published table."""
-    table_dir = f"{root.rstrip('/')}/{layer}/{name}"
-    versions = published_versions(spark, table_dir)
-    if not versions:
-        raise FileNotFoundError(f"no committed version of {layer}.{name} under {root}")
-    return spark.read.parquet(f"{table_dir}/{versions[-1]}")
+def release(tables: list[Row], spark: SparkSession, root: str, version: str) -> None:
+    """Make published tables (layer, table_name, version) current, all at once."""
+    spark.createDataFrame(tables, RELEASED).coalesce(1).write.mode("errorifexists").parquet(
+        f"{root.rstrip('/')}/releases/{version}")
+
+
+def current_versions(spark: SparkSession, root: str) -> dict[tuple[str, str], str]:
+    """(layer, table) -> current version.  A reader that goes by one answer sees tables that belong together."""
+    lists = [f"{root.rstrip('/')}/releases/{v}" for v in published_versions(spark, f"{root.rstrip('/')}/releases")]
+    if not lists:
+        return {}
+    newest = spark.read.schema(RELEASED).parquet(*lists).groupBy("layer", "table_name").agg(F.max("version").alias("version"))
+    return {(r["layer"], r["table_name"]): r["version"] for r in newest.collect()}  # one row per table
+
+
+def read_published(spark: SparkSession, root: str, layer: str, name: str,
+                   versions: dict[tuple[str, str], str] | None = None) -> DataFrame:
+    """A published table in its current version, or in that of an earlier answer of ``current_versions``."""
+    versions = current_versions(spark, root) if versions is None else versions
+    if (layer, name) not in versions:
+        raise FileNotFoundError(f"no released version of {layer}.{name} under {root}")
+    return spark.read.parquet(f"{root.rstrip('/')}/{layer}/{name}/{versions[layer, name]}")

@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import Row
+
+from carelake import jobs
 from carelake.plans import star
+from carelake.plans.marts import Marts
 from carelake.sources import bronze, raw, schemas
 
 
@@ -42,5 +46,35 @@ def test_star_build_publishes_complete_versions(spark, small_dir, scratch):
     second, _ = star.build_star_schema(spark, small_dir, root, as_of=first.as_of)
     versions = bronze.published_versions(spark, f"{root}/marts/fct_inpatient_charges")
     assert len(versions) == 2
+    assert bronze.current_versions(spark, root) == {("marts", name): second.version for name in star.MARTS}
     again = bronze.read_published(spark, root, "marts", "fct_inpatient_charges")
     assert again.exceptAll(fact).count() == 0 and fact.exceptAll(again).count() == 0
+
+
+def test_readers_keep_to_one_set_of_tables_during_a_build(spark, scratch):
+    one, two = (spark.createDataFrame([(n,)], "n int") for n in (1, 2))
+    for version, df in (("v=1", one), ("v=2", two)):
+        bronze.publish(df, scratch, "marts", "a", version)
+        if version == "v=2":  # half of the second build is written
+            assert bronze.read_published(spark, scratch, "marts", "a").first().n == 1
+            before = bronze.current_versions(spark, scratch)
+        bronze.publish(df, scratch, "marts", "b", version)
+        bronze.release([Row(layer="marts", table_name=t, version=version) for t in "ab"], spark, scratch, version)
+    assert [bronze.read_published(spark, scratch, "marts", t).first().n for t in "ab"] == [2, 2]
+    assert [bronze.read_published(spark, scratch, "marts", t, before).first().n for t in "ab"] == [1, 1]
+
+
+def test_reload_replaces_the_bronze_copy_and_writes_its_manifest_beside_it(spark, small_dir):
+    counts = {r.dataset: r.rows_loaded for r in jobs.load_raw_tables(spark, small_dir).collect()}
+    jobs.load_raw_tables(spark, small_dir)
+    lake = Marts(spark, small_dir).lake  # what another application works out
+    versions = bronze.current_versions(spark, lake)
+    assert {layer for layer, _ in versions} == {"bronze", "quarantine"} and len(set(versions.values())) == 1
+    assert {ds: bronze.read_published(spark, lake, "bronze", ds, versions).count() for ds in counts} == counts
+    manifest = jobs.load_manifest(spark, small_dir)
+    written = spark.read.schema(manifest.schema).json(f"{lake}/bronze/_manifest/{versions['bronze', 'readmissions']}")
+    assert written.count() > 3 and sorted(map(str, written.collect())) == sorted(map(str, manifest.collect()))
+    charges = jobs.land_bronze(spark, small_dir)
+    assert charges.count() == counts["ipps_charges"] and "_source_file" not in charges.columns
+    assert bronze.current_versions(spark, lake)["bronze", "ipps_charges"] > versions["bronze", "ipps_charges"]
+    assert {r.data_layer for r in charges.select("data_layer").distinct().collect()} == {"bronze"}

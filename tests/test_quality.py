@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from carelake import jobs
-from carelake.operators.checks import Check, run_checks
+from carelake.operators.checks import Check, run_checks, run_checks_over_time
 from carelake.plans import quality
 
 
@@ -82,6 +82,24 @@ def test_last_run_of_the_history_is_the_suite_itself(spark, small_dir):
     assert first.count() == 10 and first.agg(F.max("element_count")).first()[0] < runs.agg(F.max("element_count")).first()[0]
 
 
+def test_history_and_runs_when_only_the_charges_change(spark, small_dir, scratch):
+    """The history's first run is the suite over the first charge landing alone, and both runs stay readable."""
+    charges = spark.read.parquet(f"{small_dir}/ipps_charges.parquet")
+    landings = sorted(r[0] for r in charges.select("_loaded_at").distinct().collect())
+    for name in ("hospital_general_info", "readmissions", "hospital_info_landings"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    charges.where(F.col("_loaded_at") <= F.lit(landings[0])).write.parquet(f"{scratch}/ipps_charges.parquet")
+    early = jobs.validate_charge_suite(spark, scratch).collect()
+    history = jobs.validation_history(spark, small_dir).where(F.col("run_time") == F.lit(landings[0]))
+    assert sorted(map(str, history.select(*quality.RESULT_COLUMNS).collect())) == sorted(map(str, early))
+    charges.where(F.col("_loaded_at") > F.lit(landings[0])).write.mode("append").parquet(f"{scratch}/ipps_charges.parquet")
+    late = jobs.validate_charge_suite(spark, scratch).collect()
+    assert sorted(map(str, late)) != sorted(map(str, early))
+    stored = jobs.store_validation_results(spark, scratch)
+    runs = {r.run_id for r in stored.select("run_id").distinct().collect()}
+    assert len(runs) == 2 and stored.count() == 20
+
+
 def test_validation_results_store_keeps_other_runs(spark, scratch):
     res = spark.createDataFrame([("t", "c", True, 0, 5)],
                                 "check_type string, column_name string, success boolean, unexpected_count bigint, "
@@ -92,3 +110,17 @@ def test_validation_results_store_keeps_other_runs(spark, scratch):
     stored = quality.store_validation_results(res, root, "run-2", dt.datetime(2024, 4, 3))
     got = sorted((r.run_id, r.run_time) for r in stored.collect())
     assert got == [("run-1", dt.datetime(2024, 4, 1)), ("run-2", dt.datetime(2024, 4, 3))]
+
+
+def test_checks_over_time_equal_those_of_each_moment(spark):
+    """Invented rows that appear over three days; the middle day brings none."""
+    day = [dt.datetime(2024, 4, d) for d in (1, 2, 3)]
+    rows = [(day[0], "a", 5), (day[0], None, 500), (day[2], "a", 7), (day[2], "a", None), (day[2], "b", -1), (day[0], "c", 1)]
+    df = spark.createDataFrame(rows, "since timestamp, k string, n int")
+    checks = [Check("unique", "k"), Check("not_null", "k"), Check("accepted_range", "n", lo=0, hi=100), Check("row_count", lo=4, hi=9)]
+    times = spark.createDataFrame([(t,) for t in day], "run_time timestamp")
+    found = {}
+    for r in run_checks_over_time(df, checks, "since", times).collect():
+        found.setdefault(r.run_time, set()).add(tuple(r)[1:])
+    assert found == {t: {tuple(r) for r in run_checks(df.where(F.col("since") <= F.lit(t)), checks).collect()} for t in day}
+    assert {r[4] for r in found[day[2]]} == {3, 1, 2, 6} and {r[4] for r in found[day[1]]} == {0, 1, 3}

@@ -9,12 +9,15 @@ Spark plans as a per-partition top-k followed by one small merge.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import columns as C
 from carelake.functions import lookups
-from carelake.operators.aggregates import aggregate_with_percentiles, group_percentiles
+from carelake.operators.aggregates import group_percentiles
 from carelake.operators.ordering import null_safe_join
 from carelake.plans.summaries import mean
 
@@ -28,17 +31,50 @@ def _core(prefix_mean: str = "avg_charge_per_discharge") -> list[Column]:
     ]
 
 
+SUMMED = ["total_discharges", "total_covered_charges", "total_payments", "total_medicare_payments"]
+AVERAGED = ["avg_covered_charges", "avg_total_payment", "avg_medicare_payment", "markup_ratio"]
+
+
+def by_charge_key(charges: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
+    """One row per charge key with ``keys``, and sums that the next level adds up.
+
+    A charge key stands for one hospital and one DRG code.  Once its rows are one, keys can be counted without
+    the copy of every fact row that each distinct count would make.  ``weight`` says how often a row counts.
+    """
+    w = F.lit(1) if weight is None else weight
+    return charges.groupBy("charge_key", *keys).agg(
+        F.sum(w).alias("_rows"), F.sum(F.when(F.col("has_data_quality_issues"), w).otherwise(0)).alias("_issues"),
+        F.sum(F.when(F.col("has_orphaned_hospital"), w).otherwise(0)).alias("_orphans"),
+        *[F.sum(F.col(c) * w).alias(c) for c in SUMMED],
+        *[F.struct(F.sum(F.col(c) * w).alias("sum"), F.sum(F.when(F.col(c).isNotNull(), w)).alias("n")).alias(c)
+          for c in AVERAGED])
+
+
+def _sum(c: str) -> Column:
+    """The sum of a column of ``by_charge_key``, in the type that its own sum has there."""
+    return F.sum(c).cast("bigint" if c == "total_discharges" else "decimal(38,2)").alias(c)
+
+
+def _mean(c: str) -> Column:
+    return F.try_divide(F.sum(f"{c}.sum").cast("double"), F.sum(f"{c}.n").cast("double"))
+
+
 def dash_kpis(charges: DataFrame) -> DataFrame:
     """One row: records, discharges, charges, means, hospital and DRG counts, flagged share."""
-    issues = F.count_if(F.col("has_data_quality_issues"))
-    return charges.agg(
-        F.count_distinct("charge_key").alias("total_charge_records"),
-        *_core(),
-        F.count_distinct("hospital_key").alias("hospital_count"),
-        F.count_distinct("drg_key").alias("drg_count"),
-        issues.alias("records_with_quality_issues"),
-        C.percent(issues, F.count(F.lit(1))).alias("quality_issue_percentage"),
-    )
+    keyed = by_charge_key(charges, ["hospital_key", "drg_key"])
+    totals = keyed.agg(
+        F.count("charge_key").alias("total_charge_records"), _sum("total_discharges"),
+        _sum("total_covered_charges").alias("total_charges"), _mean("avg_covered_charges").alias("avg_charge_per_discharge"),
+        _mean("markup_ratio").alias("avg_markup_ratio"),
+        F.coalesce(F.sum("_issues"), F.lit(0)).alias("records_with_quality_issues"),
+        C.percent(F.sum("_issues"), F.sum("_rows")).alias("quality_issue_percentage"))
+    counts = [keyed.groupBy(key).agg(F.lit(1).alias("_one")).agg(F.count(key).alias(name))
+              for key, name in (("hospital_key", "hospital_count"), ("drg_key", "drg_count"))]
+    # Three results of one row each become one row.
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [totals, *counts])
+    columns = ["total_charge_records", "total_discharges", "total_charges", "avg_charge_per_discharge", "avg_markup_ratio",
+               "hospital_count", "drg_count", "records_with_quality_issues", "quality_issue_percentage"]
+    return stacked.agg(*[F.max(c).alias(c) for c in columns])
 
 
 def approx_dash_kpis(charges: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -296,21 +332,16 @@ def bi_readmissions_wide(readm: DataFrame, hospitals: DataFrame, geography: Data
 def bi_drg_summary(charges: DataFrame, drgs: DataFrame) -> DataFrame:
     """Per DRG: records, hospitals, totals, means, charge range and exact median."""
     keys = ["drg_key", "drg_code", "drg_description", "drg_category_description"]
-    by_key = aggregate_with_percentiles(charges, ["drg_key"], [
-        F.count_distinct("charge_key").alias("total_charge_records"),
-        F.count_distinct("hospital_key").alias("hospital_count"),
-        F.sum("total_discharges").alias("total_discharges"),
-        F.sum("total_covered_charges").alias("total_covered_charges"),
-        F.sum("total_payments").alias("total_payments"),
-        F.sum("total_medicare_payments").alias("total_medicare_payments"),
-        mean("avg_covered_charges").alias("avg_covered_charges"),
-        mean("avg_total_payment").alias("avg_total_payment"),
-        mean("avg_medicare_payment").alias("avg_medicare_payment"),
-        F.avg("markup_ratio").alias("avg_markup_ratio"),
-        F.min("avg_covered_charges").alias("min_charge"),
-        F.max("avg_covered_charges").alias("max_charge"),
-        F.count_if(F.col("has_data_quality_issues")).alias("records_with_quality_issues"),
-    ], {"median_charge": ("avg_covered_charges", 0.5)})
+    medians = group_percentiles(charges, ["drg_key"], {"median_charge": ("avg_covered_charges", 0.5)})
+    ranges = charges.groupBy("drg_key").agg(F.min("avg_covered_charges").alias("min_charge"),
+                                            F.max("avg_covered_charges").alias("max_charge"))
+    by_key = by_charge_key(charges, ["hospital_key", "drg_key"]).groupBy("drg_key").agg(
+        F.count("charge_key").alias("total_charge_records"),
+        F.count("hospital_key").alias("hospital_count"),  # each in one charge key of the DRG code
+        *[_sum(c) for c in SUMMED],
+        _mean("avg_covered_charges").alias("avg_covered_charges"), _mean("avg_total_payment").alias("avg_total_payment"),
+        _mean("avg_medicare_payment").alias("avg_medicare_payment"), _mean("markup_ratio").alias("avg_markup_ratio"),
+        F.sum("_issues").alias("records_with_quality_issues")).join(ranges, "drg_key").join(medians, "drg_key", "left")
     return by_key.join(drgs.select(*keys), "drg_key").select(
         *keys, "total_charge_records", "hospital_count", "total_discharges", "total_covered_charges",
         "total_payments", "total_medicare_payments", "avg_covered_charges", "avg_total_payment",
@@ -342,35 +373,17 @@ def bi_hospital_summary(charges: DataFrame, hospitals: DataFrame, geography: Dat
     c = charges.where(F.col("hospital_key").isNotNull()).join(g, "geography_key", "left")
     w = F.coalesce(F.col("_gm"), F.lit(1))
 
-    def wsum(x: str) -> Column:
-        return F.sum(F.col(x) * w)
-
-    per_h = c.groupBy("hospital_key").agg(
-        F.count_distinct("charge_key").alias("total_charge_records"),
-        F.sum(w).alias("_rows"),
-        wsum("total_discharges").alias("total_discharges"),
-        wsum("total_covered_charges").alias("total_covered_charges"),
-        wsum("total_payments").alias("total_payments"),
-        wsum("total_medicare_payments").alias("total_medicare_payments"),
-        wsum("avg_covered_charges").alias("_c_sum"), F.sum(F.when(F.col("avg_covered_charges").isNotNull(), w))
-        .alias("_c_n"),
-        wsum("avg_total_payment").alias("_p_sum"), F.sum(F.when(F.col("avg_total_payment").isNotNull(), w))
-        .alias("_p_n"),
-        wsum("avg_medicare_payment").alias("_m_sum"), F.sum(F.when(F.col("avg_medicare_payment").isNotNull(), w))
-        .alias("_m_n"),
-        wsum("markup_ratio").alias("_k_sum"), F.sum(F.when(F.col("markup_ratio").isNotNull(), w)).alias("_k_n"),
-        F.sum(F.when(F.col("has_data_quality_issues"), w).otherwise(0)).alias("_issues"),
-        F.sum(F.when(F.col("has_orphaned_hospital"), w).otherwise(0)).alias("_orphans"),
-        F.count_distinct("drg_key").alias("distinct_drg_count"),
+    per_h = by_charge_key(c, ["hospital_key", "drg_key", "_cls"], w).groupBy("hospital_key").agg(
+        F.size(F.collect_set("charge_key")).cast("bigint").alias("total_charge_records"),
+        F.size(F.collect_set("drg_key")).cast("bigint").alias("distinct_drg_count"),  # at most all DRG codes
+        F.sum("_rows").alias("_rows"), F.sum("_issues").alias("_issues"), F.sum("_orphans").alias("_orphans"),
+        *[_sum(c) for c in SUMMED], *[_mean(c).alias(c) for c in AVERAGED],
         F.max("_cls").alias("urban_rural_classification"),
     )
     dims = hospitals.select(*HOSPITAL_ATTRIBUTES).groupBy(*HOSPITAL_ATTRIBUTES).agg(F.count(F.lit(1)).alias("_dm"))
     j = dims.join(per_h, "hospital_key")
     dm = F.col("_dm")
 
-    def ratio(s: str, n: str) -> Column:
-        return F.try_divide(F.col(s).cast("double"), F.col(n).cast("double"))
-
     return j.select(
         *HOSPITAL_ATTRIBUTES,
         "total_charge_records",
@@ -378,10 +391,10 @@ def bi_hospital_summary(charges: DataFrame, hospitals: DataFrame, geography: Dat
         (F.col("total_covered_charges") * dm).cast("decimal(38,2)").alias("total_covered_charges"),
         (F.col("total_payments") * dm).cast("decimal(38,2)").alias("total_payments"),
         (F.col("total_medicare_payments") * dm).cast("decimal(38,2)").alias("total_medicare_payments"),
-        ratio("_c_sum", "_c_n").alias("avg_charge_per_discharge"),
-        ratio("_p_sum", "_p_n").alias("avg_total_payment"),
-        ratio("_m_sum", "_m_n").alias("avg_medicare_payment"),
-        ratio("_k_sum", "_k_n").alias("avg_markup_ratio"),
+        F.col("avg_covered_charges").alias("avg_charge_per_discharge"),
+        F.col("avg_total_payment").alias("avg_total_payment"),
+        F.col("avg_medicare_payment").alias("avg_medicare_payment"),
+        F.col("markup_ratio").alias("avg_markup_ratio"),
         (F.col("_issues") * dm).cast("bigint").alias("records_with_quality_issues"),
         (F.col("_orphans") * dm).cast("bigint").alias("orphaned_records"),
         C.percent(F.col("_issues"), F.col("_rows")).alias("quality_issue_percentage"),

@@ -25,9 +25,10 @@ def mean(c: str | Column) -> Column:
 def charges_by_hospital(charges: DataFrame) -> DataFrame:
     """Per hospital key: DRG count, four sums, three means, markup mean and two medians."""
     keyed = charges.where(F.col("hospital_key").isNotNull())
-    # A hospital has one row per DRG code, so its values fit a task.
+    # A hospital has one row per DRG code, so its values fit a task.  A set of its codes leaves the rows as they are,
+    # while a distinct count would first group by code, with a percentile buffer for each row.
     return keyed.groupBy("hospital_key").agg(
-        F.count_distinct("drg_code").alias("distinct_drg_count"),
+        F.size(F.collect_set("drg_code")).cast("bigint").alias("distinct_drg_count"),
         F.sum("total_discharges").alias("total_discharges"),
         F.sum("total_covered_charges").alias("total_covered_charges"),
         F.sum("total_payments").alias("total_payments"),

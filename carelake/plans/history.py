@@ -8,8 +8,8 @@ Two equivalent ways to build it:
   a version ends at the next landing after its last appearance.
 * ``apply_landing`` merges one new landing into a stored history (full outer
   join of the open versions with the landing), for incremental runs;
-  ``SnapshotStore`` applies pending landings in time order, writing each state
-  to a new folder so a stopped run resumes after the last applied landing.
+  ``SnapshotStore`` applies pending landings in time order and writes only the
+  versions that a landing changes; a stopped run resumes after the last applied landing.
 """
 
 from __future__ import annotations
@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 from carelake.functions import columns as C
 from carelake.plans.dimensions import open_end
 from carelake.plans.staging import stg_hospitals
+from carelake.sources.bronze import published_versions
 
 TRACKED = ["hospital_ownership", "hospital_overall_rating", "emergency_services"]
 CARRIED = ["facility_name", "state", "telephone_number"]
 VERSION_COLUMNS = ["facility_id", "facility_name", "state", "telephone_number", *TRACKED, "valid_from", "valid_to"]
+VERSIONS = ("facility_id string, facility_name string, state string, telephone_number string, hospital_ownership string, "
+            "hospital_overall_rating bigint, emergency_services string, valid_from timestamp, valid_to timestamp")
 
 
 class LandingConflict(ValueError):
@@ -177,46 +180,49 @@ def snapshot_change_counts(snapshot: DataFrame, landing_times: DataFrame) -> Dat
 
 
 class SnapshotStore:
-    """A history kept as one folder per applied landing under ``root``.
+    """A history under ``root`` in which a landing writes only what it changes.
 
-    Each state is written to a new folder named after its landing time and
-    read back from there, so no write ever replaces the data it reads.
+    Versions that a landing closes are appended to those closed before.  Open versions lie in buckets of
+    hospitals, and a landing writes new copies only of buckets with a change.  A small list, written last, names
+    the copy of every bucket after each landing, so no write replaces data that is read, and a stopped landing leaves no trace.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+        self.bucket = F.pmod(F.xxhash64("facility_id"), F.lit(buckets)).cast("int")
 
     def states(self) -> list[str]:
-        """Names of complete states (those whose write committed), oldest first."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return []
-        names = []
-        for st in fs.listStatus(root):
-            p = st.getPath()
-            if st.isDirectory() and p.getName().startswith("state=") and \
-                    fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-                names.append(p.getName())
-        return sorted(names)
+        """Names of the applied landings, oldest first."""
+        return published_versions(self.spark, f"{self.root}/applied")
 
     @staticmethod
     def _name(t: dt.datetime) -> str:
-        return "state=" + t.strftime("%Y%m%dT%H%M%S%f")
+        return "v=" + t.strftime("%Y%m%dT%H%M%S%f")
+
+    def _copies(self, state: str) -> dict[int, str]:
+        """Where each bucket's open versions lie after a landing (one row for each bucket)."""
+        listed = self.spark.read.schema("bucket int, copy string").parquet(f"{self.root}/applied/{state}")
+        return {r["bucket"]: r["copy"] for r in listed.collect()}
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], VERSIONS)
+        return self.spark.read.schema(VERSIONS).parquet(*paths)
+
+    def _open(self, state: str) -> DataFrame:
+        return self._read([f"{self.root}/open/{copy}/bucket={b}" for b, copy in sorted(self._copies(state).items())])
 
     def latest(self) -> DataFrame | None:
-        s = self.states()
-        return self.spark.read.parquet(f"{self.root}/{s[-1]}") if s else None
+        """All versions after the last landing."""
+        states = self.states()
+        if not states:
+            return None
+        return self._read([f"{self.root}/closed/{s}" for s in states]).unionByName(self._open(states[-1]))
 
     def last_applied(self) -> dt.datetime | None:
         s = self.states()
-        return dt.datetime.strptime(s[-1][len("state="):], "%Y%m%dT%H%M%S%f") if s else None
+        return dt.datetime.strptime(s[-1][len("v="):], "%Y%m%dT%H%M%S%f") if s else None
 
     def apply(self, landing: DataFrame, landed_at: dt.datetime) -> DataFrame:
         """Apply one staged landing; the same landing again is a no-op, an older one is refused."""
@@ -229,7 +235,17 @@ class SnapshotStore:
         dupes = landing.groupBy("facility_id").count().where(F.col("count") > 1).limit(1).collect()
         if dupes:
             raise LandingConflict(f"landing {stamp} has different records for facility {dupes[0]['facility_id']}")
-        new = apply_landing(self.latest(), landing, stamp)
-        path = f"{self.root}/{self._name(stamp)}"
-        new.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        name, states = self._name(stamp), self.states()
+        before = self._open(states[-1]) if states else None
+        after = apply_landing(before, landing, stamp).withColumn("bucket", self.bucket)
+        opened_or_closed = (F.col("valid_from") == F.lit(stamp)) | F.col("valid_to").isNotNull()
+        changed = [r["bucket"] for r in after.where(opened_or_closed).select("bucket").distinct().collect()]
+        after.where(F.col("valid_to").isNotNull()).drop("bucket").write.mode("overwrite").parquet(f"{self.root}/closed/{name}")
+        still_open = after.where(F.col("valid_to").isNull() & F.col("bucket").isin(changed))
+        still_open.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/open/{name}")
+        filled = {r["bucket"] for r in still_open.select("bucket").distinct().collect()}
+        copies = {b: c for b, c in (self._copies(states[-1]) if states else {}).items() if b not in changed}
+        copies |= dict.fromkeys(filled, name)
+        self.spark.createDataFrame(list(copies.items()), "bucket int, copy string").coalesce(1).write.mode("overwrite").parquet(
+            f"{self.root}/applied/{name}")
+        return self.latest()

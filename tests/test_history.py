@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +108,19 @@ def test_replay_equals_the_stored_snapshot(spark, small_dir):
     replayed = jobs.hospitals_snapshot_replay(spark, small_dir)
     assert replayed.count() > 0
     assert history.version_differences(replayed, jobs.snapshot_hospitals(spark, small_dir)).count() == 0
+
+
+def test_a_landing_writes_only_the_buckets_it_changes(spark, rows, scratch):
+    """Twenty invented hospitals; the second landing changes one rating and closes one hospital."""
+    store = history.SnapshotStore(spark, f"{scratch}/snap", buckets=8)
+    ids = [f"H{i}" for i in range(20)]
+    first = [(i, "Name", "MA", "1", "Tribal", 3, "Yes", T1) for i in ids]
+    second = [(i, "Name", "MA", "2", "Tribal", 5 if i == "H7" else 3, "Yes", T2) for i in ids if i != "H9"]
+    store.apply(spark.createDataFrame(first, SCHEMA), T1)
+    after = {r.facility_id: r for r in store.apply(spark.createDataFrame(second, SCHEMA), T2).where("valid_to is null").collect()}
+    assert sorted(after) == sorted(set(ids) - {"H9"}) and after["H7"].hospital_overall_rating == 5
+    assert store.latest().count() == 21
+    touched = spark.createDataFrame([("H7",), ("H9",)], "facility_id string").select(store.bucket).distinct().count()
+    written = [d for d in os.listdir(f"{scratch}/snap/open/{store.states()[-1]}") if d.startswith("bucket=")]
+    assert 1 <= len(written) <= touched
+    assert spark.read.parquet(f"{scratch}/snap/closed/{store.states()[-1]}").count() == 2

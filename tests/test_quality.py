@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake import jobs
 from carelake.operators.checks import Check, run_checks, run_checks_over_time
 from carelake.plans import quality
+from carelake.plans.marts import shared_marts
 
 
 def test_checks_count_real_violations(spark):
@@ -124,3 +127,33 @@ def test_checks_over_time_equal_those_of_each_moment(spark):
         found.setdefault(r.run_time, set()).add(tuple(r)[1:])
     assert found == {t: {tuple(r) for r in run_checks(df.where(F.col("since") <= F.lit(t)), checks).collect()} for t in day}
     assert {r[4] for r in found[day[2]]} == {3, 1, 2, 6} and {r[4] for r in found[day[1]]} == {0, 1, 3}
+
+
+def test_model_tests_count_the_bad_rows(spark, small_dir):
+    """Real marts with invented faults: a repeated and a missing key, an unknown hospital, a rating of 7."""
+    m = shared_marts(spark, small_dir)
+    clean = {"ipps_charges": m.loaded("ipps_charges").limit(5), "stg_ipps_charges": m.stg_charges.limit(5),
+             "stg_hospitals": m.stg_hospitals.where("hospital_overall_rating is not null").dropDuplicates(["facility_id"]).limit(5),
+             "stg_readmissions": m.stg_readmissions.where("excess_readmission_ratio <= 5").limit(5),
+             "int_charges_quality_merged": m.stg_charges.limit(5), "int_hospital_cost_metrics": m.stg_charges.limit(5),
+             "int_readmission_analysis": m.stg_readmissions.limit(5), "dim_drg_codes": m.dim_drg_codes,
+             "dim_geography": m.dim_geography.limit(5), "dim_dates": m.dim_dates, "fct_readmissions": m.fct_readmissions.limit(0),
+             "fct_hospital_summary": m.hospital_summary.limit(0), "fct_state_summary": m.state_summary.limit(5)}
+    hospitals = m.dim_hospitals.dropDuplicates(["hospital_key"]).orderBy("hospital_key").limit(4)
+    keys = [r.hospital_key for r in hospitals.collect()]
+    wrong = hospitals.where(F.col("hospital_key") == keys[0]).withColumn("hospital_overall_rating", F.lit(7).cast("bigint"))
+    clean["dim_hospitals"] = hospitals.unionByName(wrong)
+    charge = m.fct_charges.where("hospital_key is not null and markup_ratio between 1 and 100").orderBy("charge_key").limit(1)
+    rows = [charge.withColumns({"hospital_key": F.lit(k), "charge_key": F.lit(c)})
+            for k, c in ((keys[0], "a"), (keys[1], "a"), ("nobody", "b"), (None, None))]
+    clean["fct_inpatient_charges"] = reduce(DataFrame.unionByName, rows)
+    got = {(r.table_name, r.test_type, r.column_name): (r.failing_rows, r.status) for r in quality.run_model_tests(clean).collect()}
+    fact, dim = "fct_inpatient_charges", "dim_hospitals"
+    assert got[fact, "expect_column_values_to_be_unique", "charge_key"] == (2, "fail")
+    assert got[fact, "expect_column_values_to_not_be_null", "charge_key"] == (1, "fail")
+    assert got[fact, "expect_column_values_to_exist_in_parent", "hospital_key"] == (1, "fail")
+    assert got[fact, "expect_column_values_to_be_between", "markup_ratio"] == (0, "pass")
+    assert got[dim, "expect_column_values_to_be_unique", "hospital_key"] == (2, "fail")
+    assert got[dim, "expect_column_values_to_be_between", "hospital_overall_rating"] == (1, "fail")
+    assert got["assert_valid_ratings", "singular_test", None] == (1, "fail")
+    assert len(got) == 58

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from carelake.functions import columns as C
 from carelake.plans.dimensions import open_end
 from carelake.plans.staging import stg_hospitals
-from carelake.sources.bronze import published_versions
+from carelake.sources.buckets import BucketedTable
 
 TRACKED = ["hospital_ownership", "hospital_overall_rating", "emergency_services"]
 CARRIED = ["facility_name", "state", "telephone_number"]
@@ -183,42 +183,30 @@ class SnapshotStore:
     """A history under ``root`` in which a landing writes only what it changes.
 
     Versions that a landing closes are appended to those closed before.  Open versions lie in buckets of
-    hospitals, and a landing writes new copies only of buckets with a change.  A small list, written last, names
-    the copy of every bucket after each landing, so no write replaces data that is read, and a stopped landing leaves no trace.
+    hospitals, and a landing writes new copies only of buckets with a change.  Their list is written last, so a
+    stopped landing leaves no trace.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.bucket = F.pmod(F.xxhash64("facility_id"), F.lit(buckets)).cast("int")
+        self.open = BucketedTable(spark, f"{self.root}/open", VERSIONS, [F.col("facility_id")], buckets)
 
     def states(self) -> list[str]:
         """Names of the applied landings, oldest first."""
-        return published_versions(self.spark, f"{self.root}/applied")
+        return self.open.versions()
 
     @staticmethod
     def _name(t: dt.datetime) -> str:
         return "v=" + t.strftime("%Y%m%dT%H%M%S%f")
 
-    def _copies(self, state: str) -> dict[int, str]:
-        """Where each bucket's open versions lie after a landing (one row for each bucket)."""
-        listed = self.spark.read.schema("bucket int, copy string").parquet(f"{self.root}/applied/{state}")
-        return {r["bucket"]: r["copy"] for r in listed.collect()}
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], VERSIONS)
-        return self.spark.read.schema(VERSIONS).parquet(*paths)
-
-    def _open(self, state: str) -> DataFrame:
-        return self._read([f"{self.root}/open/{copy}/bucket={b}" for b, copy in sorted(self._copies(state).items())])
-
     def latest(self) -> DataFrame | None:
         """All versions after the last landing."""
         states = self.states()
         if not states:
             return None
-        return self._read([f"{self.root}/closed/{s}" for s in states]).unionByName(self._open(states[-1]))
+        closed = self.spark.read.schema(VERSIONS).parquet(*[f"{self.root}/closed/{s}" for s in states])
+        return closed.unionByName(self.open.read(states[-1]))
 
     def last_applied(self) -> dt.datetime | None:
         s = self.states()
@@ -235,17 +223,10 @@ class SnapshotStore:
         dupes = landing.groupBy("facility_id").count().where(F.col("count") > 1).limit(1).collect()
         if dupes:
             raise LandingConflict(f"landing {stamp} has different records for facility {dupes[0]['facility_id']}")
-        name, states = self._name(stamp), self.states()
-        before = self._open(states[-1]) if states else None
-        after = apply_landing(before, landing, stamp).withColumn("bucket", self.bucket)
-        opened_or_closed = (F.col("valid_from") == F.lit(stamp)) | F.col("valid_to").isNotNull()
-        changed = [r["bucket"] for r in after.where(opened_or_closed).select("bucket").distinct().collect()]
-        after.where(F.col("valid_to").isNotNull()).drop("bucket").write.mode("overwrite").parquet(f"{self.root}/closed/{name}")
-        still_open = after.where(F.col("valid_to").isNull() & F.col("bucket").isin(changed))
-        still_open.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/open/{name}")
-        filled = {r["bucket"] for r in still_open.select("bucket").distinct().collect()}
-        copies = {b: c for b, c in (self._copies(states[-1]) if states else {}).items() if b not in changed}
-        copies |= dict.fromkeys(filled, name)
-        self.spark.createDataFrame(list(copies.items()), "bucket int, copy string").coalesce(1).write.mode("overwrite").parquet(
-            f"{self.root}/applied/{name}")
+        name, before = self._name(stamp), self.states()[-1] if last is not None else None
+        after = apply_landing(self.open.read(before) if before else None, landing, stamp)
+        closed = F.col("valid_to").isNotNull()
+        changed = self.open.touched(after.where((F.col("valid_from") == F.lit(stamp)) | closed))
+        after.where(closed).write.mode("overwrite").parquet(f"{self.root}/closed/{name}")
+        self.open.write(after.where(~closed & self.open.bucket.isin(changed)), changed, name, before)
         return self.latest()

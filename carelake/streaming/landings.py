@@ -3,8 +3,8 @@
 The file source keeps the list of processed files in the query's checkpoint,
 so a restarted query neither skips nor repeats a file.  Sinks are either
 Spark's file sink (exactly-once through its commit log) or a ``foreachBatch``
-upsert that writes every micro-batch to a new version folder named by its
-batch id, so a re-run of a batch after a failure rewrites the same version.
+upsert into a table in buckets of keys, of which a micro-batch rewrites those it touches.  Its version is
+named by the batch id, so a re-run of a batch after a failure rewrites the same version.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from carelake.plans import facts, staging
 from carelake.sources import raw as raw_io
 from carelake.sources import schemas
-from carelake.sources.bronze import published_versions
+from carelake.sources.buckets import BucketedTable
+from carelake.sources.shared import stored
 
 
 def landed_stream(spark: SparkSession, source: str, dataset: str, files_per_batch: int = 1) -> DataFrame:
@@ -47,29 +48,25 @@ def stream_charge_landings(spark: SparkSession, source: str, output: str, checkp
     return spark.read.parquet(output)
 
 
-def _upsert(keys: Sequence[Column], output: str):
-    """foreachBatch function: previous version minus the batch's keys, plus the batch."""
+def _upserted(totals: DataFrame, keys: Sequence[Column], output: str, checkpoint: str, buckets: int) -> DataFrame:
+    """Run a stream whose every batch replaces the rows with its keys; returns the table once all files are read."""
+    table = BucketedTable(totals.sparkSession, output, totals.schema, keys, buckets)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        name = f"v={batch_id:012d}"
-        earlier = [v for v in published_versions(spark, output) if v < name]
-        merged = batch
-        if earlier:
-            previous = spark.read.parquet(f"{output}/{earlier[-1]}")
-            renewed = batch.select(*[key.alias(f"_key{i}") for i, key in enumerate(keys)])
-            same = reduce(Column.__and__, [key.eqNullSafe(F.col(f"_key{i}")) for i, key in enumerate(keys)])
-            merged = previous.join(renewed, same, "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{output}/{name}")
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        name = f"v={batch_id:012d}"  # a batch that runs again starts from the same earlier version
+        earlier = [v for v in table.versions() if v < name]
+        before = earlier[-1] if earlier else None
+        batch = stored(batch, "stream-batch")
+        changed = table.touched(batch)
+        renewed = batch.select(*[key.alias(f"_key{i}") for i, key in enumerate(keys)])
+        same = reduce(Column.__and__, [key.eqNullSafe(F.col(f"_key{i}")) for i, key in enumerate(keys)])
+        kept = table.read(before, changed).join(renewed, same, "left_anti")
+        table.write(kept.unionByName(batch), changed, name, before)
 
-    return write
-
-
-def latest_version(spark: SparkSession, output: str) -> DataFrame:
-    versions = published_versions(spark, output)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {output}")
-    return spark.read.parquet(f"{output}/{versions[-1]}")
+    _run(totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(upsert).trigger(availableNow=True).start())
+    versions = table.versions()
+    return table.read(versions[-1] if versions else None)
 
 
 def stream_state_charge_totals(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
@@ -82,10 +79,7 @@ def stream_state_charge_totals(spark: SparkSession, source: str, output: str, ch
         F.sum(n).alias("total_discharges"),
         F.sum(F.col("avg_covered_charges") * n).cast("decimal(38,2)").alias("total_covered"),
     )
-    q = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_upsert([F.col("state_abbreviation")], output)).trigger(availableNow=True).start())
-    _run(q)
-    return latest_version(spark, output)
+    return _upserted(totals, [F.col("state_abbreviation")], output, checkpoint, buckets=1)  # one row for each state
 
 
 def stream_readmission_dedupe(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
@@ -93,9 +87,4 @@ def stream_readmission_dedupe(spark: SparkSession, source: str, output: str, che
     staged = staging.stg_readmissions(raw_io.load_dataset(landed_stream(spark, source, "readmissions"),
                                                           "readmissions"))
     best = facts.dedupe_readmissions(staged)
-    q = (best.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_upsert(facts.readmission_key(), output))
-         .trigger(availableNow=True).start())
-    _run(q)
-    return latest_version(spark, output).select(*facts.READMISSION_COLUMNS)
-
+    return _upserted(best, facts.readmission_key(), output, checkpoint, buckets=16).select(*facts.READMISSION_COLUMNS)

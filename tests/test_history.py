@@ -120,7 +120,7 @@ def test_a_landing_writes_only_the_buckets_it_changes(spark, rows, scratch):
     after = {r.facility_id: r for r in store.apply(spark.createDataFrame(second, SCHEMA), T2).where("valid_to is null").collect()}
     assert sorted(after) == sorted(set(ids) - {"H9"}) and after["H7"].hospital_overall_rating == 5
     assert store.latest().count() == 21
-    touched = spark.createDataFrame([("H7",), ("H9",)], "facility_id string").select(store.bucket).distinct().count()
-    written = [d for d in os.listdir(f"{scratch}/snap/open/{store.states()[-1]}") if d.startswith("bucket=")]
+    touched = spark.createDataFrame([("H7",), ("H9",)], "facility_id string").select(store.open.bucket).distinct().count()
+    written = [d for d in os.listdir(f"{scratch}/snap/open/rows/{store.states()[-1]}") if d.startswith("bucket=")]
     assert 1 <= len(written) <= touched
     assert spark.read.parquet(f"{scratch}/snap/closed/{store.states()[-1]}").count() == 2

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from carelake.llm.spans import Cover
 from carelake.llm.words import find_words, text_blocks, word_key
 
 #: Phrases that are a statement by themselves, whatever stands between their words, and their labels.
@@ -124,9 +125,10 @@ def find_licenses(text: str) -> list[tuple[int, int, str, int]]:
             present[rule.keyword] = re.search(re.escape(rule.keyword).replace(r"\ ", r"[\s-]+"), text) is not None \
                 if " " in rule.keyword else rule.keyword in text
         if present[rule.keyword]:
-            for match in rule.pattern.finditer(text):
-                if not any(low <= match.start() and match.end() <= high for low, high, _, _ in taken):
-                    taken.append((match.start(), match.end(), rule.label, rule.priority))
+            found = [match.span() for match in rule.pattern.finditer(text)]  # none of them inside another
+            if found:
+                cover = Cover(span[:2] for span in taken)
+                taken += [(*span, rule.label, rule.priority) for span in found if not cover.contains(*span)]
     return sorted(taken)
 
 

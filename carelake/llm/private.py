@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.spans import SPAN
+from carelake.llm.spans import SPAN, Cover
 from carelake.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone", "name", "number")
@@ -164,7 +164,8 @@ def find_personal_data(documents: DataFrame, accept: float = ACCEPT) -> DataFram
                 if DIGIT.search(text):
                     wider += [(m.start(), 5, m.end()) for m in NUMBER.finditer(text)
                               if 7 <= len(DIGIT.findall(m[0])) <= 19]
-                wider = [s for s in wider if not any(a < s[2] and s[0] < b for a, _, b in spans)]
+                cover = Cover(spans)
+                wider = [s for s in wider if not cover.overlaps(s[0], s[2])]
                 known.append([{"start": a, "kind": k, "end": b} for a, k, b in spans])
                 more.append([{"start": a, "kind": k, "end": b, "pattern": _pattern(text, a, k, b)}
                              for a, k, b in [*spans, *wider]])

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.spans import SPAN
+from carelake.llm.spans import SPAN, Cover
 from carelake.llm.storage import stored
 
 KINDS = ("assign", "access", "hex", "random")
@@ -23,7 +23,7 @@ ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 HEX_HERE = re.compile(r"[0-9a-f]{16}")
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+TOKEN = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
 ASSIGN_WORDS = re.compile(rb"password|passwd|secret|token|api_?key")
 
 #: A token shorter than this says too little; the margin is in nats over the whole token.
@@ -50,6 +50,11 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def secret_value(text: str, start: int, kind: int, end: int) -> str:
+    """What is secret in a known form: of an assignment only the value."""
+    return ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]
+
+
 def pair_codes(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all pairs of neighbouring characters (a start before the first), and the token of each."""
     data = np.frombuffer("\n".join(["", *tokens]).encode("ascii", "replace"), dtype=np.uint8)
@@ -94,7 +99,7 @@ def find_secrets(documents: DataFrame, samples: DataFrame | None = None, margin:
 
     Returns doc_id, known and spans: arrays of (start, kind, end), kind by KINDS; spans has the known
     forms and the random strings outside them.  Without ``samples`` (token, secret) the models
-    learn from the documents' own tokens, labelled by whether they lie in a known form.
+    learn from the values in known forms and from the documents' other tokens.
     Null and empty texts have none; repeated rows are each reported.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,9 +109,10 @@ def find_secrets(documents: DataFrame, samples: DataFrame | None = None, margin:
                 text = value.as_py() or ""
                 spans = known_secrets(text)
                 known.append([{"start": a, "kind": k, "end": b} for a, k, b in spans])
-                tokens.append([{"start": m.start(), "token": m[0],
-                                "secret": any(a < m.end() and m.start() < b for a, _, b in spans)}
-                               for m in TOKEN.finditer(text)])
+                cover = Cover(spans)
+                tokens.append([{"start": a, "token": secret_value(text, a, k, b), "secret": True} for a, k, b in spans]
+                              + [{"start": m.start(), "token": m[0], "secret": False} for m in TOKEN.finditer(text)
+                                 if not cover.overlaps(m.start(), m.end())])
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"],
                 pa.array(known, pa.list_(pa.struct([(name, pa.int32()) for name in ("start", "kind", "end")]))),

@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 
 RECORD = ("record_id string, type string, refers_to string, target_uri string, date string, content_type string, "
           "payload_digest string, block_digest string, source_payload_digest string, block binary")
-TAG = re.compile(r"<(/?)([A-Za-z][A-Za-z0-9]*)[^>]*>|<[!?][^>]*>")
+#: A quoted attribute value may hold a ">"; where the quote never ends, the first ">" ends the tag.
+TAG = re.compile(r"""<(/?)([A-Za-z][A-Za-z0-9]*)(?:(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+>|[^>]*>)|<[!?][^>]*>""")
 UNSEEN = {"script", "style", "template", "noscript", "title"}
 BLOCKS = set("""address article aside blockquote br dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
     header hr li main nav ol option p pre section table td th tr ul body html""".split())
@@ -62,11 +63,11 @@ def page_text(page: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, headers (names in lower case) and payload of an HTTP response."""
+def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status line, headers (names in lower case, in their order, repeats too) and payload of an HTTP response."""
     head, _, payload = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
-    return status, {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}, payload
+    return status, [(k.strip().lower(), v.strip()) for k, _, v in (line.partition(":") for line in lines)], payload
 
 
 def unchunked(data: bytes) -> bytes:
@@ -101,9 +102,14 @@ def inflated(data: bytes) -> bytes:
     return b"".join(parts)
 
 
-def decoded(payload: bytes, headers: dict[str, str]) -> bytes:
+def header(headers: list[tuple[str, str]], name: str) -> str:
+    """The values of all headers of a name, joined as HTTP joins them."""
+    return ", ".join(value for key, value in headers if key == name)
+
+
+def decoded(payload: bytes, headers: list[tuple[str, str]]) -> bytes:
     """The payload without the encodings that the headers name; archives may have undone them already."""
-    named = f"{headers.get('content-encoding', '')},{headers.get('transfer-encoding', '')}".lower()
+    named = f"{header(headers, 'content-encoding')},{header(headers, 'transfer-encoding')}".lower()
     for encoding in reversed([e.strip() for e in named.split(",")]):
         if encoding == "chunked":
             payload = unchunked(payload)
@@ -121,7 +127,7 @@ def derive(record_id: str, target_uri: str | None, date: str | None, block: byte
     """The metadata and the conversion record of one response."""
     status, headers, stored = split_response(block)
     payload = decoded(stored, headers)
-    content_type = headers.get("content-type", "")
+    content_type = header(headers, "content-type")
     charset = (CHARSET.search(content_type) or CHARSET.search(payload[:1024].decode("latin-1"))
                or in_tag(META, CHARSET, payload.decode("latin-1")))
     try:
@@ -131,7 +137,7 @@ def derive(record_id: str, target_uri: str | None, date: str | None, block: byte
     is_page = "html" in content_type.lower() or not content_type
     text = (page_text(page) if is_page else page).encode("utf-8", "replace")
     title, language = TITLE.search(page), in_tag(HTML, LANGUAGE, page)
-    fields = [("http-status", status), *((f"http-header-{k}", v) for k, v in headers.items()),
+    fields = [("http-status", status), *((f"http-header-{k}", v) for k, v in headers),
               ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
               ("language", language[1].lower() if language else "")]
     about = "".join(f"{k}: {v}\r\n" for k, v in fields if v).encode("utf-8", "replace")

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.llm.licenses import find_licenses, license_statements, rules
 from carelake.llm.private import estimate_labels, find_personal_data, passes_luhn, strict_spans
 from carelake.llm.secrets import find_secrets, known_secrets, random_gain, train_models
+from carelake.llm.spans import Cover
 from carelake.llm.toxicity import clause_sums, clause_weights, drop_toxic, likeness, toxicity_scores
 
 SCHEMA = "doc_id long, text string, spans string, score int"
@@ -161,3 +164,33 @@ def test_english_contractions_negate(spark):
     texts = ["you are stupid", "you aren't stupid", "You aren’t stupid", "you aren t stupid", "don't", None]
     found = {r.doc_id: r.weight for r in clause_sums(table(spark, texts)).collect()}
     assert [round(found[i], 2) for i in range(6)] == [1.5, 0.45, 0.45, 1.5, 0, 0]
+
+
+def test_ranges_are_compared_with_all_spans():
+    pick = random.Random(5)
+    for _ in range(300):
+        spans = [(a, 0, a + pick.randrange(1, 9)) for a in pick.choices(range(40), k=pick.randrange(6))]
+        start = pick.randrange(40)
+        end = start + pick.randrange(1, 9)
+        cover = Cover(spans)
+        assert cover.overlaps(start, end) == any(a < end and start < b for a, _, b in spans)
+        assert cover.contains(start, end) == any(a <= start and end <= b for a, _, b in spans)
+
+
+def test_texts_full_of_finds_take_time_in_proportion(spark):
+    """Ten megabytes of invented hex strings, addresses and license lines."""
+    text = "0123456789abcdef0123 joe@example.com Mr Smith (555) 123-4567 abcdefghijklmnop under the MIT License. "
+    docs = table(spark, [text * (10_000_000 // len(text))])
+    began = time.monotonic()
+    assert find_secrets(docs).select(F.size("known")).first()[0] > 90_000
+    assert find_personal_data(docs).select(F.size("known")).first()[0] > 90_000
+    assert license_statements(docs).select(F.size("spans")).first()[0] > 90_000
+    assert time.monotonic() - began < 240
+
+
+def test_models_learn_the_value_and_not_its_name(spark):
+    """Invented assignments: their names must not look random to the models, nor must words like them."""
+    pick = random.Random(6)
+    texts = [f"password={random_string(pick)} and then {identifier(pick)} {identifier(pick)}" for _ in range(3000)]
+    found = find_secrets(table(spark, [*texts, "password_secret_token_reset", f"see {random_string(pick, 32)}"])).collect()
+    assert [len(r.spans) - len(r.known) for r in sorted(found, key=lambda r: r.doc_id)[-2:]] == [0, 1]

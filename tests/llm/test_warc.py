@@ -59,3 +59,17 @@ def test_encoded_payloads_are_decoded():
         _, text = derive("<r>", None, None, f"HTTP/1.1 200 OK\r\n{named}\r\n\r\n".encode() + payload)
         assert text["block"].decode() == ("some text " * 2000).strip(), named
         assert text["source_payload_digest"] == digest(payload)
+
+
+def test_repeated_headers_stay_in_order():
+    head = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nContent-Type: text/plain\r\nSet-Cookie: b=2\r\n\r\n"  # made up
+    about, _ = derive("<r>", None, None, head + b"x")
+    assert [line for line in about["block"].split(b"\r\n") if b"cookie" in line] == [
+        b"http-header-set-cookie: a=1", b"http-header-set-cookie: b=2"]
+
+
+def test_attribute_values_are_read_whole():
+    assert page_text("""<p title="a > b">one</p><a href='x>y' id=z>two</a>""") == "one\ntwo"
+    assert page_text("<p title=it's>one</p> 'two'") == "one\n'two'"
+    assert page_text('<p title="open>one</p>') == "one"
+    assert page_text("<a b='" * 30_000 + ">x").endswith("x")

@@ -18,7 +18,7 @@ from carelake.plans import history, star
 from carelake.plans.marts import adopt_marts, default_store, shared_marts
 from carelake.sources import bronze, landings
 from carelake.sources import raw as raw_io
-from carelake.sources.shared import checkpoint_root
+from carelake.sources.shared import checkpoint_root, stored
 
 DATASETS = ("ipps_charges", "hospital_general_info", "readmissions")
 
@@ -482,7 +482,7 @@ def ingest_hospital_landings(spark: SparkSession, raw_dir: str) -> DataFrame:
 def _all_hospital_landings(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _m(spark, raw_dir)
     earlier = landings.ingest_hospital_landings(_landing_lines(spark, raw_dir)).drop("line_number")
-    return earlier.unionByName(m.loaded("hospital_general_info"))
+    return m.keep("hospital_landings", earlier.unionByName(m.loaded("hospital_general_info")))  # parsed once
 
 
 def _snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -495,7 +495,7 @@ def _snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
     if "snapshot_hospitals" in m._kept:
         return m._kept["snapshot_hospitals"]
     landed = _all_hospital_landings(spark, raw_dir)
-    rows = history.staged_landing_rows(landed, check=False)
+    rows = stored(history.staged_landing_rows(landed, check=False), "staged-landings")
     refused = history.conflicting_landings(landed)
     refused.write.mode("overwrite").parquet(f"{m.lasting}/hospitals_snapshot_refused")
     skip = {r["landed_at"] for r in spark.read.parquet(f"{m.lasting}/hospitals_snapshot_refused").collect()}

@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import columns as C
 from carelake.plans.dimensions import open_end
 from carelake.plans.staging import stg_hospitals
 from carelake.sources.buckets import BucketedTable
+from carelake.sources.shared import stored
 
 TRACKED = ["hospital_ownership", "hospital_overall_rating", "emergency_services"]
 CARRIED = ["facility_name", "state", "telephone_number"]
@@ -224,7 +225,7 @@ class SnapshotStore:
         if dupes:
             raise LandingConflict(f"landing {stamp} has different records for facility {dupes[0]['facility_id']}")
         name, before = self._name(stamp), self.states()[-1] if last is not None else None
-        after = apply_landing(self.open.read(before) if before else None, landing, stamp)
+        after = stored(apply_landing(self.open.read(before) if before else None, landing, stamp), "landing")
         closed = F.col("valid_to").isNotNull()
         changed = self.open.touched(after.where((F.col("valid_from") == F.lit(stamp)) | closed))
         after.where(closed).write.mode("overwrite").parquet(f"{self.root}/closed/{name}")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.plans import analyses, comparisons, diagnostics, dimensions, facts, metrics, quality, reports, staging
-from carelake.plans import history, star
+from carelake.plans import history, pricing, reconciliation, star
 from carelake.plans.marts import adopt_marts, default_store, shared_marts
 from carelake.sources import bronze, landings
 from carelake.sources import raw as raw_io
@@ -358,6 +358,11 @@ def validate_profile_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.validate_profile_checks(_m(spark, raw_dir).fct_charges)
 
 
+def validate_filtered_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _m(spark, raw_dir)
+    return quality.validate_filtered_checks(m.fct_charges, m.dim_hospitals, m.stg_charges, m.stg_hospitals, m.stg_readmissions)
+
+
 def assert_business_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _m(spark, raw_dir)
     return quality.assert_business_rules(m.fct_charges, m.fct_readmissions)
@@ -560,3 +565,50 @@ def orphan_source_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _m(spark, raw_dir)
     earlier = landings.ingest_hospital_landings(_landing_lines(spark, raw_dir))
     return comparisons.orphan_source_summary(m.fct_charges, m.stg_hospitals, earlier)
+
+
+# -- prices ------------------------------------------------------------------
+def charge_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return pricing.charge_outliers(_m(spark, raw_dir).stg_charges)
+
+
+def charge_pivot_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return pricing.charge_pivot_cube(_m(spark, raw_dir).stg_charges, stg_hospitals_corrected(spark, raw_dir))
+
+
+def payment_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments against what each hospital's profile explains; the effect of every attribute value is written beside it."""
+    m = _m(spark, raw_dir)
+    profiles = m.keep("payment_profiles", pricing.payment_profiles(
+        comparisons.case_mix_payment_index(m.stg_charges), stg_hospitals_corrected(spark, raw_dir)))
+    return pricing.payment_drivers(profiles, m.keep("payment_effects", pricing.payment_effects(profiles)))
+
+
+# -- reconciliation ----------------------------------------------------------
+def reconcile_landings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What every landing brought; the earlier and new records of revised keys are written for each dataset."""
+    m = _m(spark, raw_dir)
+    landed_at = ["_loaded_at"]
+    staged = {
+        "charges": (staging.stg_ipps_charges(m.loaded("ipps_charges"), keep=landed_at), ["hospital_id", "drg_code"]),
+        "hospitals": (staging.stg_hospitals(_all_hospital_landings(spark, raw_dir), keep=landed_at), ["facility_id"]),
+        "readmissions": (staging.stg_readmissions(m.loaded("readmissions"), keep=landed_at),
+                         ["facility_id", "measure_name", "start_date", "end_date"])}
+    changes = []
+    for dataset, (records, key) in staged.items():
+        keys = m.keep(f"landed_keys_{dataset}", reconciliation.landed_keys(records, key))
+        m.keep(f"revised_{dataset}", reconciliation.revised_records(records, keys, key))
+        changes.append(reconciliation.landing_changes(keys, dataset))
+    return reduce(DataFrame.unionByName, changes)
+
+
+def resolve_orphan_hospitals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The hospital behind each unlisted id; matched ids are written as a crosswalk, ambiguous ones with all candidates."""
+    m = _m(spark, raw_dir)
+    earlier = staging.stg_hospitals(landings.ingest_hospital_landings(_landing_lines(spark, raw_dir)))
+    matches = m.keep("orphan_matches", reconciliation.orphan_matches(m.stg_charges, m.stg_hospitals, earlier))
+    found = m.keep("resolved_orphans", reconciliation.resolve_orphan_hospitals(matches, m.stg_charges, m.stg_hospitals))
+    m.keep("hospital_crosswalk", found.where("matched_facility_id is not null").select("hospital_id", "matched_facility_id", "evidence"))
+    m.keep("ambiguous_hospitals", matches.join(found.where("candidates > 1").select("hospital_id", "evidence"), "hospital_id")
+           .select("hospital_id", "evidence", "facility_id"))
+    return found

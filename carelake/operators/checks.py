@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 @dataclass(frozen=True)
 class Check:
     """One rule: ``kind`` is not_null, unique, accepted_values, accepted_range, row_count,
-    relationship or expression (a boolean Column that is true on violating rows)."""
+    relationship or expression (a boolean Column that is true on violating rows).
+
+    With ``where`` the rule holds for the rows on which that boolean Column is true; all others
+    neither fail nor count.
+    """
 
     kind: str
     column: str | None = None
@@ -31,6 +35,7 @@ class Check:
     severity: str = "error"
     name: str | None = None
     condition: Column | None = field(default=None, compare=False)
+    where: Column | None = field(default=None, compare=False)
 
     @property
     def check_type(self) -> str:
@@ -77,7 +82,23 @@ def check_row_count(df: DataFrame, lo: int, hi: int) -> DataFrame:
     return df.agg(n.alias("row_count"), n.between(lo, hi).alias("success"))
 
 
+def in_scope(df: DataFrame, check: Check) -> DataFrame:
+    """The rows that a check is about."""
+    return df if check.where is None else df.where(check.where)
+
+
+def scope_size(check: Check) -> Column:
+    """Aggregate that counts the rows that a check is about."""
+    return F.count(F.lit(1)) if check.where is None else F.count_if(check.where)
+
+
 def violation(check: Check) -> Column:
+    """True on the rows that break a rule about single rows."""
+    broken = _broken(check)
+    return broken if check.where is None else F.coalesce(check.where, F.lit(False)) & broken
+
+
+def _broken(check: Check) -> Column:
     c = F.col(check.column) if check.column else None
     if check.kind == "not_null":
         return c.isNull()
@@ -96,12 +117,12 @@ def run_checks(df: DataFrame, checks: Sequence[Check], parents: dict[str, DataFr
     parents = parents or {}
     simple = [(i, c) for i, c in enumerate(checks) if c.kind in ("not_null", "accepted_values", "accepted_range",
                                                                     "expression", "row_count")]
-    total = F.count(F.lit(1))
     parts = []
     if simple:
-        aggs = [total.alias("_n")]
+        aggs = []
         for i, c in simple:
-            aggs.append((total if c.kind == "row_count" else F.count_if(violation(c))).alias(f"_u{i}"))
+            size = scope_size(c)
+            aggs += [size.alias(f"_n{i}"), (size if c.kind == "row_count" else F.count_if(violation(c))).alias(f"_u{i}")]
         one = df.agg(*aggs)
         rows = []
         for i, c in simple:
@@ -110,12 +131,12 @@ def run_checks(df: DataFrame, checks: Sequence[Check], parents: dict[str, DataFr
             rows.append(F.struct(
                 F.lit(i).alias("check_index"), F.lit(c.name or c.check_type).alias("check_type"),
                 F.lit(c.column).cast("string").alias("column_name"), ok.alias("success"),
-                u.cast("bigint").alias("unexpected_count"), F.col("_n").cast("bigint").alias("element_count"),
+                u.cast("bigint").alias("unexpected_count"), F.col(f"_n{i}").cast("bigint").alias("element_count"),
                 F.lit(c.severity).alias("severity")))
         parts.append(one.select(F.inline(F.array(*rows))))
     for i, c in enumerate(checks):
         if c.kind == "unique":
-            g = df.groupBy(c.column).agg(F.count(F.lit(1)).alias("_cnt"))
+            g = in_scope(df, c).groupBy(c.column).agg(F.count(F.lit(1)).alias("_cnt"))
             dup = F.col(c.column).isNotNull() & (F.col("_cnt") > 1)
             u = F.coalesce(F.sum(F.when(dup, F.col("_cnt"))), F.lit(0))
             parts.append(g.agg(u.alias("_u"), F.coalesce(F.sum("_cnt"), F.lit(0)).alias("_n")).select(
@@ -124,9 +145,9 @@ def run_checks(df: DataFrame, checks: Sequence[Check], parents: dict[str, DataFr
                 F.col("_u").cast("bigint").alias("unexpected_count"), F.col("_n").cast("bigint").alias("element_count"),
                 F.lit(c.severity).alias("severity")))
         elif c.kind == "relationship":
-            bad = check_relationship(df, c.column, parents[c.parent], c.parent_key)
+            bad = check_relationship(in_scope(df, c), c.column, parents[c.parent], c.parent_key)
             u = bad.agg(F.coalesce(F.sum("child_rows"), F.lit(0)).alias("_u"))
-            n = df.agg(F.count(F.lit(1)).alias("_n"))
+            n = df.agg(scope_size(c).alias("_n"))
             parts.append(_relationship_result(i, c, u, n))
     out = parts[0]
     for p in parts[1:]:
@@ -140,15 +161,15 @@ def run_checks_over_time(df: DataFrame, checks: Sequence[Check], since: str, tim
     ``since`` is the time from which a row exists.  Failing rows are counted by that time and added up over the
     times, of which there are few; for a uniqueness check each key adds rows from the time it repeats.
     """
-    counted = [F.count(F.lit(1)).alias("_n")] + [
+    counted = [scope_size(c).alias(f"_n{i}") for i, c in enumerate(checks)] + [
         F.count_if(violation(c)).alias(f"_u{i}") for i, c in enumerate(checks) if c.kind not in ("unique", "row_count")]
-    names = ["_n"] + [f"_u{i}" for i, c in enumerate(checks) if c.kind != "row_count"]
+    names = [f"_n{i}" for i in range(len(checks))] + [f"_u{i}" for i, c in enumerate(checks) if c.kind != "row_count"]
     changes = df.groupBy(F.col(since).alias("run_time")).agg(*counted)
     for i, c in enumerate(checks):
         if c.kind == "unique":
             seen = F.sum("_k").over(Window.partitionBy(c.column).orderBy("run_time"))
             repeated = F.when(seen > 1, seen).otherwise(0) - F.when(seen - F.col("_k") > 1, seen - F.col("_k")).otherwise(0)
-            keys = df.where(F.col(c.column).isNotNull()).groupBy(c.column, F.col(since).alias("run_time")).agg(
+            keys = in_scope(df, c).where(F.col(c.column).isNotNull()).groupBy(c.column, F.col(since).alias("run_time")).agg(
                 F.count(F.lit(1)).alias("_k")).withColumn("_more", repeated)
             changes = changes.unionByName(keys.groupBy("run_time").agg(F.sum("_more").alias(f"_u{i}")), allowMissingColumns=True)
     changes = changes.unionByName(times.select("run_time"), allowMissingColumns=True)
@@ -157,12 +178,12 @@ def run_checks_over_time(df: DataFrame, checks: Sequence[Check], since: str, tim
         "run_time", *[F.sum(n).over(upto).alias(n) for n in names])
     rows = []
     for i, c in enumerate(checks):
-        u = F.col("_n" if c.kind == "row_count" else f"_u{i}")
+        u = F.col(f"_n{i}" if c.kind == "row_count" else f"_u{i}")
         ok = u.between(c.lo, c.hi) if c.kind == "row_count" else u == 0
         rows.append(F.struct(
             F.lit(i).alias("check_index"), F.lit(c.name or c.check_type).alias("check_type"),
             F.lit(c.column).cast("string").alias("column_name"), ok.alias("success"), u.alias("unexpected_count"),
-            F.col("_n").alias("element_count"), F.lit(c.severity).alias("severity")))
+            F.col(f"_n{i}").alias("element_count"), F.lit(c.severity).alias("severity")))
     return totals.join(F.broadcast(times), "run_time", "left_semi").select("run_time", F.inline(F.array(*rows)))
 
 

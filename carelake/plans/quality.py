@@ -106,6 +106,35 @@ def stored_validation_results(spark: SparkSession, root: str, schema: T.StructTy
     return stored.withColumn("_newest", newest).where("copy = _newest").select(*[c for c in schema.names if c != "copy"])
 
 
+def validate_filtered_checks(charges: DataFrame, dim_hospitals: DataFrame, stg_charges: DataFrame,
+                             stg_hospitals: DataFrame, stg_readmissions: DataFrame) -> DataFrame:
+    """Checks of rows that can be judged: keys that are present, charges with discharges, measures with enough cases.
+
+    One row per check with the rows it is about and those among them that fail.
+    """
+    billed, enough = F.col("total_discharges") > 0, F.col("number_of_discharges") >= 25
+    rated = F.col("hospital_overall_rating").isNotNull()
+    parents = {"dim_hospitals": dim_hospitals, "stg_hospitals": stg_hospitals}
+    suites = [
+        (charges, [Check("relationship", "hospital_key", parent="dim_hospitals", parent_key="hospital_key",
+                         name="charge_hospital_key", where=F.col("hospital_key").isNotNull())]),
+        (stg_charges, [
+            Check("relationship", "hospital_id", parent="stg_hospitals", parent_key="facility_id", name="charge_hospital", where=billed),
+            Check("accepted_range", "avg_covered_charges", lo=0, hi=9999999, name="charge_range", where=billed)]),
+        (stg_readmissions, [
+            Check("relationship", "facility_id", parent="stg_hospitals", parent_key="facility_id", name="readmission_hospital",
+                  where=enough),
+            Check("not_null", "excess_readmission_ratio", name="readmission_ratio", where=enough)]),
+        (stg_hospitals, [
+            Check("unique", "facility_id", name="rated_hospital_unique", where=rated),
+            Check("expression", "hospital_ownership", name="rated_hospital_ownership", where=rated,
+                  condition=F.col("hospital_ownership") == lookups.OWNERSHIP_DEFAULT)]),
+    ]
+    results = reduce(DataFrame.unionByName, [run_checks(df, checks, parents) for df, checks in suites])
+    return results.select(F.col("check_type").alias("check_name"), F.col("element_count").alias("rows_in_scope"),
+                          F.col("unexpected_count").alias("failing_rows"), "success")
+
+
 def validation_summary(results: DataFrame) -> DataFrame:
     """Passed, failed (severity error) and warned (severity warn) counts of a run."""
     sev = F.col("severity") if "severity" in results.columns else F.lit("error")

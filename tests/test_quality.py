@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -157,3 +158,20 @@ def test_model_tests_count_the_bad_rows(spark, small_dir):
     assert got[dim, "expect_column_values_to_be_between", "hospital_overall_rating"] == (1, "fail")
     assert got["assert_valid_ratings", "singular_test", None] == (1, "fail")
     assert len(got) == 58
+
+
+def test_filtered_checks_count_only_rows_in_scope(spark):
+    """Invented rows: a condition that is false or unknown keeps a row out of its check, failing or not."""
+    rows = [("a", 5, True), ("a", -1, True), ("a", -1, False), ("b", None, True), ("x", 1, True), ("x", -1, None), (None, 1, True)]
+    df = spark.createDataFrame(rows, "k string, n int, on boolean")
+    parents = {"p": spark.createDataFrame([("a",), ("b",)], "id string")}
+    checks = [Check("accepted_range", "n", lo=0, hi=9), Check("not_null", "k"), Check("unique", "k"), Check("row_count", lo=1, hi=5),
+              Check("relationship", "k", parent="p", parent_key="id")]
+    filtered = [replace(c, where=F.col("on")) for c in checks]
+    got = {r.check_index: (r.unexpected_count, r.element_count, r.success) for r in run_checks(df, filtered, parents).collect()}
+    assert got == {0: (1, 5, False), 1: (1, 5, False), 2: (2, 5, False), 3: (5, 5, True), 4: (1, 5, False)}
+    whole = {tuple(r) for r in run_checks(df.where("on"), checks, parents).collect()}
+    assert whole == {tuple(r) for r in run_checks(df, filtered, parents).collect()}
+    day = df.withColumn("since", F.lit(dt.datetime(2024, 4, 1)))
+    times = day.select(F.col("since").alias("run_time")).distinct()
+    assert {tuple(r)[1:] for r in run_checks_over_time(day, filtered[:4], "since", times).collect()} == {r for r in whole if r[0] < 4}

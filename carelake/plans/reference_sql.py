@@ -88,6 +88,9 @@ READS: dict[str, list[str]] = {
     "quality_scorecard": ["validate_charge_suite"],
     "dash_monthly_trend": ["fct_inpatient_charges"],
     "load_manifest": [],
+    "charge_outliers": ["stg_ipps_charges"],
+    "charge_pivot_cube": ["stg_ipps_charges", "stg_hospitals_corrected"],
+    "validate_filtered_checks": ["fct_inpatient_charges", "dim_hospitals", "stg_ipps_charges", "stg_hospitals", "stg_readmissions"],
     "dim_dates": [],
 }
 

@@ -1,7 +1,7 @@
 """License statements in documents, found by ordered signature rules.
 
 A rule is a regular expression with a keyword that any match contains, a label and a
-priority.  Texts without a keyword never meet the rule's expression.  Where detections
+priority; it knows a license by its name or by the words of its text.  Texts without a keyword never meet the rule's expression.  Where detections
 overlap, the rules are taken in order of priority, and a detection that lies inside one
 already taken is dropped.
 """
@@ -86,6 +86,32 @@ FORMS = (
 )
 
 
+#: Label, keyword and words of license texts, which often stand without the license's name.  Between words there may be
+#: punctuation, line ends and comment marks; at '...' also other words.
+TEXTS = """
+mit | hereby | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+mit-0 | furnished | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files ... furnished to do so the software is provided
+bsl-1.0 | hereby | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation
+bsd-2-clause | redistributions | redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met ... redistributions in binary form must reproduce
+bsd-3-clause | neither | redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met ... redistributions in binary form must reproduce ... neither the name of
+bsd-4-clause | advertising | redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met ... redistributions in binary form must reproduce ... all advertising materials mentioning features ... neither the name of
+isc | hereby | permission to use copy modify (?:and )?(?:or )?distribute this software for any purpose with or without fee is hereby granted provided that
+0bsd | hereby | permission to use copy modify (?:and )?(?:or )?distribute this software for any purpose with or without fee is hereby granted the software is provided
+zlib | misrepresented | the origin of this software must not be misrepresented
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
+gpl-2.0 | redistribute | you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2
+gpl-3.0 | redistribute | you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3
+lgpl-2.1 | redistribute | you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1
+lgpl-3.0 | redistribute | you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3
+agpl-3.0 | redistribute | you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3
+mpl-2.0 | mozilla | this source code form is subject to the terms of the mozilla public license v 2 0
+cc0-1.0 | waived | to the extent possible under law ... waived all copyright and related or neighboring rights
+wtfpl | verbatim | everyone is permitted to copy and distribute verbatim or modified copies ... you just do what the
+"""
+TEXT_SCORE = 90
+BETWEEN_WORDS, OTHER_WORDS = "[^a-z0-9]{1,40}", r"\b[\s\S]{1,2000}?\b"
+
+
 class Rule(NamedTuple):
     """``keyword`` stands in every text that ``pattern`` matches."""
 
@@ -99,6 +125,11 @@ def _pattern(text: str) -> re.Pattern:
     return re.compile(rf"(?<![^\W_]){text}(?![^\W_])".replace(" ", r"[\s-]+").replace(r"[\s-]+?", r"[\s-]*"))
 
 
+def _text_pattern(text: str) -> re.Pattern:
+    parts = [part.replace(" ", BETWEEN_WORDS) for part in text.split(" ... ")]
+    return re.compile(rf"(?<![^\W_]){OTHER_WORDS.join(parts)}(?![^\W_])")
+
+
 @cache
 def rules() -> tuple[Rule, ...]:
     """All rules, highest priority first; where equal, longer names first."""
@@ -113,6 +144,8 @@ def rules() -> tuple[Rule, ...]:
     found = [Rule(percent, label, keyword if "{name}" in form else label,
                   _pattern(form.format(label=re.escape(label).replace(r"\-", "-"), name=f"(?:{name})")))
              for label, keyword, name in names for form, percent in FORMS]
+    found += [Rule(TEXT_SCORE, label, keyword, _text_pattern(text))
+              for label, keyword, text in (line.split(" | ") for line in TEXTS.strip().splitlines())]
     return tuple(sorted(found, key=lambda r: (-r.priority, -len(r.pattern.pattern))))
 
 
@@ -133,7 +166,8 @@ def find_licenses(text: str) -> list[tuple[int, int, str, int]]:
 
 
 #: Every keyword has one of these in it; most texts have none.
-GATES = (b"licen", b"copyright", b"public", b"proprietary", b"creative", b"gpl", b"bsd", b"cc", b"attribution")
+GATES = (b"licen", b"copyright", b"public", b"proprietary", b"creative", b"gpl", b"bsd", b"cc", b"attribution",
+         b"hereby", b"redistribut", b"misrepresented", b"unencumbered", b"waived", b"verbatim")
 
 
 def license_statements(documents: DataFrame) -> DataFrame:

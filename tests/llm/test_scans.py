@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.llm.licenses import find_licenses, license_statements, rules
+from carelake.llm.licenses import GATES, find_licenses, license_statements, rules
 from carelake.llm.private import estimate_labels, find_personal_data, passes_luhn, strict_spans
 from carelake.llm.secrets import find_secrets, known_secrets, random_gain, train_models
 from carelake.llm.spans import Cover
@@ -194,3 +194,29 @@ def test_models_learn_the_value_and_not_its_name(spark):
     texts = [f"password={random_string(pick)} and then {identifier(pick)} {identifier(pick)}" for _ in range(3000)]
     found = find_secrets(table(spark, [*texts, "password_secret_token_reset", f"see {random_string(pick, 32)}"])).collect()
     assert [len(r.spans) - len(r.known) for r in sorted(found, key=lambda r: r.doc_id)[-2:]] == [0, 1]
+
+
+def test_license_texts_without_their_names():
+    """Openings of well-known licenses, wrapped and commented as in source files."""
+    grant = "permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated documentation files"
+    bsd = ('redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following '
+           'conditions are met:\n# 1. redistributions of source code must retain the notice.\n# 2. redistributions in binary form must reproduce it.\n')
+    texts = {
+        grant + ' (the "software"), to deal in it; the above notice shall be included.': ["mit"],
+        grant + ', to whom the software is furnished to do so.\n\nthe software is provided "as is"': ["mit-0"],
+        bsd: ["bsd-2-clause"],
+        bsd + "3. neither the name of the holder nor": ["bsd-3-clause"],
+        bsd + "3. all advertising materials mentioning features or use\n4. neither the name of": ["bsd-4-clause"],
+        "permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that": ["isc"],
+        "you can redistribute it and/or modify it under the terms of the gnu general public license as published by\nthe free software "
+        "foundation, either version 3 of the license": ["gpl-3.0"],
+        "this is free and unencumbered software released into the public domain.": ["unlicense"],
+        "permission is hereby granted to enter the garden; redistribution of seeds is welcome": [],
+    }
+    assert [sorted({label for _, _, label, _ in find_licenses(t)}) for t in texts] == list(texts.values())
+
+
+def test_every_license_text_passes_the_gates():
+    for rule in rules():
+        assert any(gate in rule.keyword.encode() or gate in rule.pattern.pattern.encode() for gate in GATES), rule

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from carelake.plans import reports
+from carelake.plans import diagnostics, reports
 
 FACT = ("charge_key string, hospital_key string, drg_key string, geography_key string, total_discharges bigint, "
         "total_covered_charges decimal(38,2), total_payments decimal(38,2), total_medicare_payments decimal(38,2), "
@@ -58,3 +59,52 @@ def test_hospital_summary_by_hand(spark, charges):
     assert r.avg_charge_per_discharge == pytest.approx((100 * 3 + 400 * 2) / 5) and r.avg_markup_ratio == 2.0
     assert (r.records_with_quality_issues, r.orphaned_records, r.quality_issue_percentage) == (2, 0, 40.0)
     assert r.urban_rural_classification == "Urban"
+
+
+def rows_of(df):
+    return [tuple(round(v, 4) if isinstance(v, float) else v for v in r) for r in df.collect()]
+
+
+def test_hospital_tiles_by_hand(spark, charges):
+    hospitals = spark.createDataFrame([("h1", "General", "MA", "Gov", 4), ("h2", "Old", "VT", "Gov", None)],
+                                      "hospital_key string, facility_name string, state string, hospital_ownership string, "
+                                      "hospital_overall_rating bigint")
+    assert rows_of(reports.dash_top_hospitals(charges, hospitals)) == [
+        ("General", "MA", "Gov", 4, 2, 25, 4000, 200.0, 2.0, 0), ("Old", "VT", "Gov", None, 1, 1, 300, 300.0, 5.0, 0)]
+    assert rows_of(reports.dash_by_ownership(charges, hospitals)) == [("Gov", 2, 26, 4300, 225.0, 3.0, 4.0)]
+
+
+def test_place_tiles_by_hand(spark, charges):
+    """Place g1 is listed twice, so its charges count for each of its rows."""
+    places = spark.createDataFrame([("g1", "MA", "Rural"), ("g1", "MA", "Urban"), ("g2", "VT", "Rural")],
+                                   "geography_key string, state_abbreviation string, urban_rural_classification string")
+    assert rows_of(reports.dash_by_state(charges, places)) == [("MA", 1, 30, 6000, 250.0, 2.0), ("VT", 1, 10, 1000, 100.0, 2.0)]
+    assert rows_of(reports.dash_urban_rural(charges, places)) == [("Rural", 1, 25, 4000, 200.0, 2.0), ("Urban", 1, 15, 3000, 250.0, 2.0)]
+
+
+def test_diagnosis_tiles_by_hand(spark, charges):
+    """Code 001 is spelled in two ways, and both get its charges."""
+    drgs = spark.createDataFrame([("d1", "001", "One", "Surgery"), ("d1", "001", "Uno", "Surgery"), ("d2", "002", "Two", "Medicine")],
+                                 "drg_key string, drg_code string, drg_description string, drg_category_description string")
+    one = (2, 21, 166.6667, 83.3333, 3.0, 2300, 250)
+    assert rows_of(reports.dash_top_drgs(charges, drgs)) == [
+        ("001", "One", "Surgery", *one), ("001", "Uno", "Surgery", *one), ("002", "Two", "Medicine", 1, 4, 50.0, 25.0, 3.0, 200, 25)]
+    coded = charges.withColumn("drg_code", charges.drg_key)
+    assert rows_of(reports.dash_by_drg_category(coded, drgs)) == [
+        ("Surgery", 1, 42, 4600, 166.6667, 3.0), ("Medicine", 1, 4, 200, 50.0, 3.0)]
+
+
+def test_quality_and_orphan_tiles_by_hand(spark, charges):
+    flagged = charges.selectExpr("*", "coalesce(hospital_key, '09') as hospital_id", "true as data_quality_flag_covered_charges_issue",
+                                 "markup_ratio > 2 as data_quality_flag_capped_charges", "false as data_quality_flag_capped_markup_ratio")
+    assert rows_of(reports.dash_quality_summary(flagged)) == [(5, 2, 1, 5, 2, 0, 40.0)]
+    assert rows_of(reports.dash_top_orphans(flagged)) == [("09", 1, 4, 200, 50.0)]
+    assert rows_of(reports.dash_monthly_trend(flagged, date(2024, 4, 15))) == [(date(2024, 4, 1), 4, 30, 4500, 190.0)]
+    hospitals = spark.createDataFrame([("h1", True), ("9", True), ("09", False)], "facility_id string, is_current boolean")
+    assert rows_of(diagnostics.null_key_rate(flagged)) == [(5, 4, 1, 20.0)]
+    assert rows_of(diagnostics.key_coverage(flagged, hospitals)) == [
+        ("Charges table", 3), ("dim_hospitals (current)", 2), ("Charges with NULL hospital_key", 1)]
+    assert rows_of(diagnostics.orphan_status(flagged, hospitals)) == [("09", "MISSING from dim_hospitals", 1)]
+    staged = spark.createDataFrame([("09", "North", "VT"), ("09", "North", "VT"), ("8", "x", "y")],
+                                   "facility_id string, facility_name string, state string")
+    assert rows_of(diagnostics.orphan_source_trace(flagged, staged)) == [("09", "EXISTS in stg_hospitals", "North", "VT", 1)]

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ SLOP = 2
 SHARD_BYTES = 1 << 22
 #: Up to so many different words (8 bytes each) the benchmark's vocabulary goes to every executor; beyond, it is joined.
 BROADCAST_WORDS = 1_000_000
+#: Up to so many words and item ids in windows (8 bytes and a short text each) all windows go to every executor once; beyond,
+#: each goes to the shards that have its rarest word.
+BROADCAST_WINDOW_PARTS = 4_000_000
 #: Places left free between two documents of a shard, so that no window reaches across.
 GAP = 64
 LAST_PLACE = 2**62
@@ -123,8 +127,11 @@ def window_places(words: list[int], postings: dict[int, np.ndarray], slop: int =
     return found
 
 
-def _search_shard(texts: pa.Table, entries: pa.Table, slop: int) -> pa.Table:
-    """Hits in each document of one shard; ``entries`` has its postings and the windows to look for."""
+def _search_shard(texts: pa.Table, entries: pa.Table, slop: int, shared: pa.Table | None = None) -> pa.Table:
+    """Hits in each document of one shard; ``entries`` has its postings and the windows to look for.
+
+    ``shared`` has the windows of all shards with their rarest words; those whose rarest word is here are looked for.
+    """
     firsts, counts = (np.array(texts[c][0].as_py(), dtype=np.int64) for c in ("firsts", "counts"))
     listed = entries.filter(entries["item_ids"].is_null())
     postings: dict[int, np.ndarray] = {}
@@ -134,7 +141,10 @@ def _search_shard(texts: pa.Table, entries: pa.Table, slop: int) -> pa.Table:
     change = np.zeros(int(firsts[-1] + counts[-1]) + 2, dtype=np.int64)
     exact: dict[int, set[str]] = {}
     close: dict[int, set[str]] = {}
-    wanted = entries.filter(entries["item_ids"].is_valid())
+    if shared is None:
+        wanted = entries.filter(entries["item_ids"].is_valid())
+    else:
+        wanted = shared.filter(pc.is_in(shared["word"], value_set=listed["word"].combine_chunks()))
     for words, items in zip(wanted["words"].to_pylist(), wanted["item_ids"].to_pylist(), strict=True):
         near = window_places(words, postings, slop)
         if not len(near):
@@ -155,14 +165,14 @@ def _search_shard(texts: pa.Table, entries: pa.Table, slop: int) -> pa.Table:
 
 
 def find_benchmark_text(documents: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS,
-                        slop: int = SLOP) -> DataFrame:
+                        slop: int = SLOP, broadcast_parts: int = BROADCAST_WINDOW_PARTS) -> DataFrame:
     """Benchmark text in each row of ``documents`` (doc_id, text), one result row each.
 
     Returns doc_id, text_key (hash of the text), n_words, n_hit (words inside an exact window of an item), items
     (ids of the items with exact windows), near_items (items with windows found exactly or
     with words displaced by up to ``slop`` places).  ``items`` has item_id and text.  A null
     or empty text has no words; an item without words matches nothing; a null item_id shows
-    as an empty string; repeated rows are each reported.
+    as an empty string; repeated rows are each reported.  ``broadcast_parts`` decides how windows travel, not what is found.
     """
     if window_words + 2 * slop > GAP:
         raise ValueError(f"window_words + 2 * slop must be at most {GAP}")
@@ -178,14 +188,19 @@ def find_benchmark_text(documents: DataFrame, items: DataFrame, window_words: in
     rarest = (terms.join(uses, "word", "left").groupBy("window")
               .agg(F.min(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "word")).alias("rarest"))
               .where("rarest.uses > 0").select("window", F.col("rarest.word").alias("word")))
-    wanted = rarest.join(windows, "window").join(
-        postings.select("shard", "word").distinct(), "word")
+    sought = rarest.join(windows, "window").select("word", "words", "item_ids")
     entries = postings.select("shard", "word", "places", F.lit(None).cast("array<long>").alias("words"),
-                              F.lit(None).cast("array<string>").alias("item_ids")).union(
-        wanted.select("shard", "word", F.lit(None).cast("binary"), "words", "item_ids"))
+                              F.lit(None).cast("array<string>").alias("item_ids"))
+    parts = windows.agg(F.coalesce(F.sum(F.size("words") + F.size("item_ids")), F.lit(0))).first()[0]
+    shared = None
+    if parts <= broadcast_parts:
+        shared = documents.sparkSession.sparkContext.broadcast(sought.toArrow())
+    else:
+        entries = entries.union(sought.join(postings.select("shard", "word").distinct(), "word").select(
+            "shard", "word", F.lit(None).cast("binary"), "words", "item_ids"))
 
     def search(texts: pa.Table, entries: pa.Table) -> pa.Table:
-        return _search_shard(texts, entries, slop)
+        return _search_shard(texts, entries, slop, shared.value if shared else None)
 
     texts = index.texts.withColumn("shard", F.col("shard") + 0)  # a column of its own beside that of the postings
     return texts.groupBy("shard").cogroup(entries.groupBy("shard")).applyInArrow(

@@ -40,8 +40,11 @@ def test_exact_windows_match_a_plain_search(spark):
         at = pick.randrange(len(text))
         texts.append(pick.choice([" ", ", ", "\n"]).join(text[:at] + source[cut:] + source[:cut] + text[at:]))
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    found = find_benchmark_text(table, spark.createDataFrame(items, "item_id long, text string")).collect()
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = find_benchmark_text(table, benchmark).collect()
     assert len(found) == len(texts)
+    by_shard = find_benchmark_text(table, benchmark, broadcast_parts=0).collect()
+    assert sorted(map(str, by_shard)) == sorted(map(str, found))
     for r in found:
         assert (r.n_words, r.n_hit, r["items"]) == plain(texts[r.doc_id], items)
         assert set(r["items"]) <= set(r.near_items)

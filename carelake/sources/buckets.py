@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 
 from carelake.sources.bronze import published_versions
 
+#: So many tasks can write one bucket; adaptive execution merges them for small tables.
+PARTS = 32
+
 
 class BucketedTable:
     """A table under ``root`` whose rows lie in buckets by a hash of ``keys``.
@@ -23,6 +26,7 @@ class BucketedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+        self.part = F.pmod(F.xxhash64(*keys), F.lit(buckets * PARTS))  # all of a part lies in one bucket
 
     def versions(self) -> list[str]:
         """Names of complete writes, oldest first."""
@@ -48,7 +52,7 @@ class BucketedTable:
 
     def write(self, rows: DataFrame, changed: Sequence[int], version: str, before: str | None) -> None:
         """Make ``rows`` the whole content of the ``changed`` buckets; the others stay as they were at ``before``."""
-        placed = rows.withColumn("bucket", self.bucket).repartition("bucket")
+        placed = rows.withColumn("bucket", self.bucket).repartition(self.part)
         path = f"{self.root}/rows/{version}"
         placed.write.mode("overwrite").partitionBy("bucket").parquet(path)
         filled = self.spark.read.schema("bucket int").parquet(path).select("bucket").distinct().collect() if changed else []

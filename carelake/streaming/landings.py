@@ -9,7 +9,7 @@ named by the batch id, so a re-run of a batch after a failure rewrites the same
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,15 +21,17 @@ from carelake.sources import schemas
 from carelake.sources.buckets import BucketedTable
 from carelake.sources.shared import stored
 
+#: (rows that a table holds, rows of a batch) -> what the table holds afterwards.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-def landed_stream(spark: SparkSession, source: str, dataset: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed Parquet files of one dataset as a stream, oldest file first."""
-    return (
-        spark.readStream.schema(schemas.raw_schema(dataset, with_landing=True))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
-        .parquet(source)
-    )
+
+def landed_stream(spark: SparkSession, source: str, dataset: str) -> DataFrame:
+    """Landed Parquet files of one dataset as a stream; a micro-batch takes all that have arrived.
+
+    A landing is written as many files if it is large.  Batches of a fixed number of files would
+    repeat the cost of a batch, and of the table that it updates, for every part of a landing.
+    """
+    return spark.readStream.schema(schemas.raw_schema(dataset, with_landing=True)).parquet(source)
 
 
 def _run(query) -> None:
@@ -48,22 +50,30 @@ def stream_charge_landings(spark: SparkSession, source: str, output: str, checkp
     return spark.read.parquet(output)
 
 
-def _upserted(totals: DataFrame, keys: Sequence[Column], output: str, checkpoint: str, buckets: int) -> DataFrame:
-    """Run a stream whose every batch replaces the rows with its keys; returns the table once all files are read."""
-    table = BucketedTable(totals.sparkSession, output, totals.schema, keys, buckets)
+def _replaced(keys: Sequence[Column]) -> Merge:
+    """A merge in which the rows of a batch replace those with the same keys."""
+    def merge(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+        renewed = batch.select(*[key.alias(f"_key{i}") for i, key in enumerate(keys)])
+        same = reduce(Column.__and__, [key.eqNullSafe(F.col(f"_key{i}")) for i, key in enumerate(keys)])
+        return earlier.join(renewed, same, "left_anti").unionByName(batch)
+
+    return merge
+
+
+def _upserted(rows: DataFrame, keys: Sequence[Column], merge: Merge, output: str, checkpoint: str, buckets: int,
+              reduced: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
+    """Run a stream whose every batch, ``reduced``, is merged into a table; returns the table once all files are read."""
+    table = BucketedTable(rows.sparkSession, output, rows.schema, keys, buckets)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         name = f"v={batch_id:012d}"  # a batch that runs again starts from the same earlier version
         earlier = [v for v in table.versions() if v < name]
         before = earlier[-1] if earlier else None
-        batch = stored(batch, "stream-batch")
+        batch = stored(reduced(batch), "stream-batch")
         changed = table.touched(batch)
-        renewed = batch.select(*[key.alias(f"_key{i}") for i, key in enumerate(keys)])
-        same = reduce(Column.__and__, [key.eqNullSafe(F.col(f"_key{i}")) for i, key in enumerate(keys)])
-        kept = table.read(before, changed).join(renewed, same, "left_anti")
-        table.write(kept.unionByName(batch), changed, name, before)
+        table.write(merge(table.read(before, changed), batch) if before else batch, changed, name, before)
 
-    _run(totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    _run(rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(upsert).trigger(availableNow=True).start())
     versions = table.versions()
     return table.read(versions[-1] if versions else None)
@@ -79,12 +89,21 @@ def stream_state_charge_totals(spark: SparkSession, source: str, output: str, ch
         F.sum(n).alias("total_discharges"),
         F.sum(F.col("avg_covered_charges") * n).cast("decimal(38,2)").alias("total_covered"),
     )
-    return _upserted(totals, [F.col("state_abbreviation")], output, checkpoint, buckets=1)  # one row for each state
+    key = [F.col("state_abbreviation")]
+    return _upserted(totals, key, _replaced(key), output, checkpoint, buckets=1)  # one row for each state
 
 
 def stream_readmission_dedupe(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
-    """Best record per hospital, measure and period kept as landings arrive, upserted per batch."""
+    """Best record per hospital, measure and period kept as landings arrive, upserted per batch.
+
+    The table of best records is the state: the best of a batch compete with those that it holds already, so no
+    executor keeps records in memory between batches.
+    """
     staged = staging.stg_readmissions(raw_io.load_dataset(landed_stream(spark, source, "readmissions"),
-                                                          "readmissions"))
-    best = facts.dedupe_readmissions(staged)
-    return _upserted(best, facts.readmission_key(), output, checkpoint, buckets=16).select(*facts.READMISSION_COLUMNS)
+                                                          "readmissions")).select(*facts.READMISSION_COLUMNS)
+
+    def better(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+        return facts.dedupe_readmissions(earlier.unionByName(batch))
+
+    return _upserted(staged, facts.readmission_key(), better, output, checkpoint, buckets=16,
+                     reduced=facts.dedupe_readmissions)

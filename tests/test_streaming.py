@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from carelake import jobs
+from carelake.sources.bronze import published_versions
 from carelake.streaming import landings as stream
 
 
@@ -40,3 +41,12 @@ def test_dedupe_stream_restarts_to_the_batch_result(spark, small_dir, scratch):
     land(spark, small_dir, "readmissions", f"{scratch}/landed", 1, n)
     final = stream.stream_readmission_dedupe(spark, f"{scratch}/landed/landing-*", out, ck)
     assert same(final, jobs.dedupe_readmissions(spark, small_dir))
+
+
+def test_a_landing_of_many_files_is_one_batch(spark, small_dir, scratch):
+    table = spark.read.parquet(f"{small_dir}/readmissions.parquet")
+    for i, part in enumerate(table.randomSplit([0.5, 0.5], seed=1)):
+        part.repartition(6).write.parquet(f"{scratch}/landed/landing-{i}")
+        best = stream.stream_readmission_dedupe(spark, f"{scratch}/landed/landing-*", f"{scratch}/best", f"{scratch}/ck")
+        assert len(published_versions(spark, f"{scratch}/best/lists")) == i + 1
+    assert same(best, jobs.dedupe_readmissions(spark, small_dir))

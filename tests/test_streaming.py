@@ -50,3 +50,16 @@ def test_a_landing_of_many_files_is_one_batch(spark, small_dir, scratch):
         best = stream.stream_readmission_dedupe(spark, f"{scratch}/landed/landing-*", f"{scratch}/best", f"{scratch}/ck")
         assert len(published_versions(spark, f"{scratch}/best/lists")) == i + 1
     assert same(best, jobs.dedupe_readmissions(spark, small_dir))
+
+
+def land_in_parts(spark, small_dir, folder, files):
+    """Write all charges as one landing of several files."""
+    spark.read.parquet(f"{small_dir}/ipps_charges.parquet").repartition(files).write.parquet(f"{folder}/landing-0")
+
+
+def test_state_totals_take_a_landing_of_many_files_at_once(spark, small_dir, scratch):
+    land_in_parts(spark, small_dir, f"{scratch}/landed", 6)
+    totals = stream.stream_state_charge_totals(spark, f"{scratch}/landed/landing-*", f"{scratch}/totals", f"{scratch}/ck")
+    assert len(published_versions(spark, f"{scratch}/totals/lists")) == 1
+    staged = jobs.stg_ipps_charges(spark, small_dir).where("total_discharges > 0")
+    assert same(totals.select("state_abbreviation", "charge_rows"), staged.groupBy("state_abbreviation").count())

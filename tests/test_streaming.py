@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from carelake import jobs
@@ -63,3 +65,11 @@ def test_state_totals_take_a_landing_of_many_files_at_once(spark, small_dir, scr
     assert len(published_versions(spark, f"{scratch}/totals/lists")) == 1
     staged = jobs.stg_ipps_charges(spark, small_dir).where("total_discharges > 0")
     assert same(totals.select("state_abbreviation", "charge_rows"), staged.groupBy("state_abbreviation").count())
+
+
+def test_charge_landing_of_many_files_is_appended_at_once(spark, small_dir, scratch):
+    land_in_parts(spark, small_dir, f"{scratch}/landed", 6)
+    staged = stream.stream_charge_landings(spark, f"{scratch}/landed/landing-*", f"{scratch}/staged", f"{scratch}/ck")
+    batches = [p.name for p in Path(f"{scratch}/ck/commits").iterdir() if p.name.isdigit()]
+    assert batches == ["0"]
+    assert same(staged.drop("_source_file"), jobs.stg_ipps_charges(spark, small_dir))

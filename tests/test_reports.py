@@ -7,7 +7,10 @@ from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from carelake.plans import diagnostics, reports
+from carelake.plans.marts import Marts
 
 FACT = ("charge_key string, hospital_key string, drg_key string, geography_key string, total_discharges bigint, "
         "total_covered_charges decimal(38,2), total_payments decimal(38,2), total_medicare_payments decimal(38,2), "
@@ -108,3 +111,15 @@ def test_quality_and_orphan_tiles_by_hand(spark, charges):
     staged = spark.createDataFrame([("09", "North", "VT"), ("09", "North", "VT"), ("8", "x", "y")],
                                    "facility_id string, facility_name string, state string")
     assert rows_of(diagnostics.orphan_source_trace(flagged, staged)) == [("09", "EXISTS in stg_hospitals", "North", "VT", 1)]
+
+
+def test_wide_extract_moves_charges_without_attributes(spark, small_dir, capsys):
+    m = Marts(spark, small_dir)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        reports.bi_charges_wide(m.fct_charges, m.dim_hospitals, F.broadcast(m.dim_drg_codes), m.dim_geography).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part]
+    assert moved and not [part for part in moved if "revenue_per_discharge#" in part and "facility_name#" in part]

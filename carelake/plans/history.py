@@ -44,17 +44,18 @@ def staged_landing_rows(loaded: DataFrame, check: bool = True) -> DataFrame:
     :class:`LandingConflict`; without it, :func:`conflicting_landings` lists
     such landings so a caller can leave them out.
     """
-    staged = stg_hospitals(loaded, keep=["_loaded_at"]).distinct()
+    staged = stg_hospitals(loaded, keep=["_loaded_at"]).withColumnRenamed("_loaded_at", "landed_at")
+    # Records are told apart by a digest of all their columns, so that only the columns wanted later are moved.
+    record = F.unhex(F.md5(F.to_json(F.struct(*[c for c in staged.columns if c != "landed_at"]))))
+    rows = staged.select("facility_id", *CARRIED, *TRACKED, "landed_at", record.alias("_record")).distinct().drop("_record")
     if check:
-        check_landings(staged.withColumnRenamed("_loaded_at", "landed_at"))
-    return staged.select("facility_id", *CARRIED, *TRACKED, F.col("_loaded_at").alias("landed_at"))
+        check_landings(rows)
+    return rows
 
 
-def conflicting_landings(loaded: DataFrame) -> DataFrame:
-    """Landing times that hold two different staged records for one facility id."""
-    staged = stg_hospitals(loaded, keep=["_loaded_at"]).distinct()
-    return staged.groupBy("facility_id", "_loaded_at").count().where(F.col("count") > 1) \
-        .select(F.col("_loaded_at").alias("landed_at")).distinct()
+def conflicting_landings(rows: DataFrame) -> DataFrame:
+    """Landing times with two different staged records for one facility id, from ``staged_landing_rows``."""
+    return rows.groupBy("facility_id", "landed_at").count().where(F.col("count") > 1).select("landed_at").distinct()
 
 
 def check_landings(rows: DataFrame) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carelake import jobs
 from carelake.plans import history
+from carelake.sources import raw
 
 T1, T2, T3 = dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)
 SCHEMA = ("facility_id string, facility_name string, state string, telephone_number string, "
@@ -124,3 +125,12 @@ def test_a_landing_writes_only_the_buckets_it_changes(spark, rows, scratch):
     written = [d for d in os.listdir(f"{scratch}/snap/open/rows/{store.states()[-1]}") if d.startswith("bucket=")]
     assert 1 <= len(written) <= touched
     assert spark.read.parquet(f"{scratch}/snap/closed/{store.states()[-1]}").count() == 2
+
+
+def test_records_that_differ_in_any_column_are_a_conflict(spark, small_dir):
+    loaded = raw.load_dataset(raw.read_landed(spark, small_dir, "hospital_general_info"), "hospital_general_info")
+    one = loaded.where("facility_id is not null").orderBy("facility_id").limit(1).localCheckpoint()
+    twice = history.staged_landing_rows(one.union(one), check=False)
+    assert twice.count() == 1 and history.conflicting_landings(twice).count() == 0
+    other = one.withColumn("address", F.lit("1 Made Up Street"))
+    assert history.conflicting_landings(history.staged_landing_rows(one.union(other), check=False)).count() == 1

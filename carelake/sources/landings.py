@@ -25,11 +25,9 @@ def _records(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Raw 38-column text records (untrimmed) with file, load time and line number."""
     ddl = ", ".join(f"`{c}` STRING" for c in schemas.raw_columns("hospital_general_info"))
-    parsed = _records(lines).select(
-        F.from_csv(F.col("line"), ddl, CSV_OPTIONS).alias("_r"),
-        "_source_file", "_loaded_at", "line_number")
-    return parsed.select(*[F.col(f"_r.{c}").alias(c) for c in schemas.raw_columns("hospital_general_info")],
-                         "_source_file", "_loaded_at", "line_number")
+    # As a generator's input a line is parsed once; the width check would otherwise parse it again for every column.
+    return _records(lines).select(
+        F.inline(F.array(F.from_csv(F.col("line"), ddl, CSV_OPTIONS))), "_source_file", "_loaded_at", "line_number")
 
 
 def ingest_hospital_landings(lines: DataFrame) -> DataFrame:

@@ -51,3 +51,9 @@ def test_snapshot_job_equals_one_pass_replay(spark, small_dir):
     assert replay.select(*cols).exceptAll(snap.select(*cols)).count() == 0
     # At most one open version per hospital.
     assert snap.where(F.col("valid_to").isNull()).groupBy("facility_id").count().where("count > 1").count() == 0
+
+
+def test_a_line_is_parsed_once_however_many_columns_are_checked(spark, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/hospital_info_landings.parquet")
+    plan = landings.ingest_hospital_landings(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("from_csv") + plan.lower().count("csvtostructs") == 1

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.operators.copies import copies, number
+
 PROFILED = ("drg_code", "data_quality_flag_covered_charges_issue", "data_quality_flag_capped_charges",
             "data_quality_flag_capped_markup_ratio", "has_orphaned_hospital", "has_data_quality_issues")
 
@@ -44,9 +46,9 @@ def readmission_period_change(deduped: DataFrame) -> DataFrame:
 
 def profile_value_counts(charges: DataFrame) -> DataFrame:
     """How often each value of the low-cardinality columns of the charge fact occurs, NULL included."""
-    values = charges.select(F.explode(F.array(*[
+    values = charges.select(copies(charges).alias("_w"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in PROFILED])).alias("_v"))
-    counts = values.groupBy("_v.column_name", "_v.value").agg(F.count(F.lit(1)).alias("value_count"))
+    counts = values.groupBy("_v.column_name", "_v.value").agg(number(F.col("_w")).alias("value_count"))
     # Every column has as many values as the fact has rows; the window holds its distinct values only.
     rows = F.sum("value_count").over(Window.partitionBy("column_name"))
     return counts.select("column_name", "value", "value_count", (F.col("value_count") / rows).alias("share"))

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import columns as C
+from carelake.operators.copies import copies, number
 from carelake.sources import schemas
 
 
 def orphan_status(charges: DataFrame, hospitals: DataFrame, n: int = 20) -> DataFrame:
     """Orphan hospital ids with the most charge rows, and whether the dimension has the id."""
     orphans = charges.where(F.col("hospital_key").isNull()).groupBy("hospital_id").agg(
-        F.count(F.lit(1)).alias("_rows"))
+        number(copies(charges)).alias("_rows"))
     dim_ids = hospitals.where(F.col("is_current")).groupBy(F.col("facility_id").alias("_fid")).agg(
         F.count(F.lit(1)).alias("_dim_rows"))
     j = orphans.join(dim_ids, orphans["hospital_id"] == dim_ids["_fid"], "left")
@@ -57,11 +58,12 @@ def key_coverage(charges: DataFrame, hospitals: DataFrame) -> DataFrame:
 
 def null_key_rate(df: DataFrame, column: str = "hospital_key") -> DataFrame:
     """Rows, rows with the key, rows without it, and the missing percentage."""
-    total = F.count(F.lit(1))
-    missing = F.count_if(F.col(column).isNull())
+    w = copies(df)
+    total = number(w)
+    missing = number(w, F.col(column).isNull())
     return df.agg(
         total.alias("total_records"),
-        F.count(column).alias("records_with_key"),
+        number(w, F.col(column).isNotNull()).alias("records_with_key"),
         missing.alias("null_hospital_key_count"),
         C.percent(missing, total).alias("null_percentage"),
     )

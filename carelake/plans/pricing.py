@@ -61,7 +61,8 @@ def charge_pivot_cube(stg_charges: DataFrame, stg_hospitals: DataFrame) -> DataF
     owner = F.when(F.col("agreed"), F.col("hospital_ownership"))
     n, m = F.col("total_discharges"), F.col("avg_medicare_payment")
     charge = C.strict_least(C.strict_greatest(F.col("avg_covered_charges"), m), F.lit(lookups.CHARGE_CAP).cast("decimal(18,2)"))
-    rows = _billed(stg_charges).distinct().select(
+    # A hospital's charges come together once, before anything holds them in memory; most steps then stay in place.
+    rows = _billed(stg_charges).repartition("hospital_id").distinct().select(
         "hospital_id", F.coalesce("state_abbreviation", F.lit("Unknown")).alias(PIVOT[0]), C.drg_category("drg_code").alias(PIVOT[2]),
         C.ruca_class("ruca_code", floor=True).alias(PIVOT[3]), n, (charge * n).cast("decimal(38,2)").alias("total_covered_charges"),
         (F.col("avg_total_payment") * n).cast("decimal(38,2)").alias("total_payments"))

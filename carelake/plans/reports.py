@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from carelake.functions import columns as C
 from carelake.functions import lookups
 from carelake.operators.aggregates import group_percentiles
-from carelake.operators.copies import COPIES, copies, counted, mean, number, total
+from carelake.operators.copies import COPIES, copies, counted, mean, number, repeated, total
 from carelake.operators.ordering import null_safe_join
 
 
@@ -456,7 +456,7 @@ def approx_drg_charge_quantiles(charges: DataFrame, accuracy: int = 1000) -> Dat
     ``accuracy`` bounds the rank error at 1/accuracy of each group's size; the
     default keeps it ten times inside a 1% bound.
     """
-    vals = charges.where(F.col("avg_covered_charges").isNotNull())
+    vals = repeated(charges.where(F.col("avg_covered_charges").isNotNull()))
     q = F.percentile_approx(F.col("avg_covered_charges").cast("double"), [0.25, 0.5, 0.75], accuracy)
     return vals.groupBy("drg_code").agg(F.count(F.lit(1)).alias("row_count"), q.alias("_q")).select(
         "drg_code", "row_count", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),

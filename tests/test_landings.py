@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import contextlib
 import csv
+import io
+import re
 
 from pyspark.sql import functions as F
 
 from carelake import jobs
-from carelake.plans import history
+from carelake.plans import history, staging
 from carelake.plans.marts import shared_marts
-from carelake.sources import landings, schemas
+from carelake.sources import landings, raw, schemas
 
 TOKENS = {"NULL", "null", ""}
 
@@ -57,3 +60,16 @@ def test_a_line_is_parsed_once_however_many_columns_are_checked(spark, small_dir
     lines = spark.read.parquet(f"{small_dir}/hospital_info_landings.parquet")
     plan = landings.ingest_hospital_landings(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().count("from_csv") + plan.lower().count("csvtostructs") == 1
+
+
+def largest_method(df):
+    """Bytes of the largest method that Spark generates for a query; the JVM never compiles those above 8,000."""
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        df.explain("codegen")
+    return max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue()))
+
+
+def test_staging_of_landed_charges_can_be_compiled(spark, small_dir):
+    loaded = raw.load_dataset(raw.read_landed(spark, small_dir, "ipps_charges"), "ipps_charges")
+    assert largest_method(staging.stg_ipps_charges(loaded, keep=["_source_file"])) <= 8000

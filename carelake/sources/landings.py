@@ -34,8 +34,10 @@ def ingest_hospital_landings(lines: DataFrame) -> DataFrame:
     """Parsed records that pass the width check: trimmed, NULL tokens as NULL."""
     raw = parse_lines(lines)
     ds = "hospital_general_info"
-    return raw.where(~is_rejected(ds)).select(
-        *[clean_text(c).alias(c) for c in schemas.raw_columns(ds)], "_source_file", "_loaded_at", "line_number")
+    names, place = schemas.raw_columns(ds), ["_source_file", "_loaded_at", "line_number"]
+    # The 38 fields are cleaned as one array, which keeps the generated code small enough for the JVM to compile.
+    cleaned = raw.where(~is_rejected(ds)).select(F.transform(F.array(*names), clean_text).alias("_fields"), *place)
+    return cleaned.select(*[F.col("_fields")[i].alias(c) for i, c in enumerate(names)], *place)
 
 
 def landing_rejects(lines: DataFrame) -> DataFrame:

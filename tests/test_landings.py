@@ -73,3 +73,8 @@ def largest_method(df):
 def test_staging_of_landed_charges_can_be_compiled(spark, small_dir):
     loaded = raw.load_dataset(raw.read_landed(spark, small_dir, "ipps_charges"), "ipps_charges")
     assert largest_method(staging.stg_ipps_charges(loaded, keep=["_source_file"])) <= 8000
+
+
+def test_parsing_of_landed_hospitals_can_be_compiled(spark, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/hospital_info_landings.parquet")
+    assert largest_method(landings.ingest_hospital_landings(lines)) <= 8000

@@ -70,11 +70,14 @@ def largest_method(df):
     return max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue()))
 
 
-def test_staging_of_landed_charges_can_be_compiled(spark, small_dir):
-    loaded = raw.load_dataset(raw.read_landed(spark, small_dir, "ipps_charges"), "ipps_charges")
+def test_staging_of_landed_charges_can_be_compiled(spark, scratch):
+    names = schemas.raw_columns("ipps_charges") + schemas.LANDING_COLUMNS
+    spark.range(1).select(*[F.lit("1").alias(c) for c in names]).write.parquet(f"{scratch}/ipps_charges.parquet")  # made up
+    loaded = raw.load_dataset(raw.read_landed(spark, scratch, "ipps_charges"), "ipps_charges")
     assert largest_method(staging.stg_ipps_charges(loaded, keep=["_source_file"])) <= 8000
 
 
-def test_parsing_of_landed_hospitals_can_be_compiled(spark, small_dir):
-    lines = spark.read.parquet(f"{small_dir}/hospital_info_landings.parquet")
-    assert largest_method(landings.ingest_hospital_landings(lines)) <= 8000
+def test_parsing_of_landed_hospitals_can_be_compiled(spark, scratch):
+    spark.range(2, 3).select(F.col("id").alias("line_number"), F.lit("1,Made Up Hospital").alias("line"), F.lit("a.csv").alias(
+        "_source_file"), F.current_timestamp().alias("_loaded_at")).write.parquet(f"{scratch}/lines")
+    assert largest_method(landings.ingest_hospital_landings(spark.read.parquet(f"{scratch}/lines"))) <= 8000

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import clean_text
 from carelake.sources import schemas
-from carelake.sources.raw import is_rejected, offending_column
+from carelake.sources.raw import cleaned, is_rejected, offending_column
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -34,10 +33,7 @@ def ingest_hospital_landings(lines: DataFrame) -> DataFrame:
     """Parsed records that pass the width check: trimmed, NULL tokens as NULL."""
     raw = parse_lines(lines)
     ds = "hospital_general_info"
-    names, place = schemas.raw_columns(ds), ["_source_file", "_loaded_at", "line_number"]
-    # The 38 fields are cleaned as one array, which keeps the generated code small enough for the JVM to compile.
-    cleaned = raw.where(~is_rejected(ds)).select(F.transform(F.array(*names), clean_text).alias("_fields"), *place)
-    return cleaned.select(*[F.col("_fields")[i].alias(c) for i, c in enumerate(names)], *place)
+    return cleaned(raw.where(~is_rejected(ds)), ds, ["_source_file", "_loaded_at", "line_number"])
 
 
 def landing_rejects(lines: DataFrame) -> DataFrame:

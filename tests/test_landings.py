@@ -81,3 +81,12 @@ def test_parsing_of_landed_hospitals_can_be_compiled(spark, scratch):
     spark.range(2, 3).select(F.col("id").alias("line_number"), F.lit("1,Made Up Hospital").alias("line"), F.lit("a.csv").alias(
         "_source_file"), F.current_timestamp().alias("_loaded_at")).write.parquet(f"{scratch}/lines")
     assert largest_method(landings.ingest_hospital_landings(spark.read.parquet(f"{scratch}/lines"))) <= 8000
+
+
+def test_loading_of_the_hospital_file_can_be_compiled(spark, scratch):
+    ds = "hospital_general_info"
+    names = schemas.raw_columns(ds) + schemas.LANDING_COLUMNS
+    spark.range(1).select(*[F.lit(" 1 ").alias(c) for c in names]).write.parquet(f"{scratch}/{ds}.parquet")  # made up
+    loaded = raw.load_dataset(raw.read_landed(spark, scratch, ds), ds)
+    assert largest_method(loaded) <= 8000
+    assert set(loaded.drop(*schemas.LANDING_COLUMNS).first()) == {"1"}
